@@ -161,7 +161,7 @@ def local_report(clicks: DataFrame, summary: DataFrame, history: DataFrame) -> D
 def _two_places(c):
     # Half-up rounding to two decimals, always two digits after the point.
     return F.when(c.isNull(), F.lit(UNKNOWN_TEXT)).otherwise(
-        F.format_string("%.2f", F.round(c.cast("decimal(30,12)"), 2))
+        F.round(c.cast("decimal(30,12)"), 2).cast("decimal(30,2)").cast("string")
     )
 
 

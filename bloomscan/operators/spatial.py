@@ -215,7 +215,10 @@ def nearest_points(
             pending.join(found, probe_id, "left")
             .select(
                 probe_id,
-                (covers_all | ((F.col("found") >= k) & (F.col("kth") < reach))).alias("done"),
+                (
+                    covers_all
+                    | F.coalesce((F.col("found") >= k) & (F.col("kth") < reach), F.lit(False))
+                ).alias("done"),
             )
             .checkpoint(eager=True)
         )

@@ -383,9 +383,8 @@ def model_roundtrip(spark, data_dir) -> DataFrame:
     mapping = [(r["level"], r["class_index"]) for r in spark.read.parquet(ws.path("model/labels")).collect()]
     fresh = MD.score(reloaded, ws.training(), mapping)
     saved = TR.scores(ws)
-    key = ["site", "obs_date", "label", "split", "obs_key"]
-    pairs = fresh.select(*key, *SCORE_COLUMNS).join(
-        saved.select(*key, *[F.col(c).alias(f"s_{c}") for c in SCORE_COLUMNS]), key
+    pairs = fresh.select("site", "obs_date", "label", "split", "obs_key", *SCORE_COLUMNS).join(
+        saved.select("obs_key", *[F.col(c).alias(f"s_{c}") for c in SCORE_COLUMNS]), "obs_key"
     )
     same = F.lit(True)
     for c in SCORE_COLUMNS:
