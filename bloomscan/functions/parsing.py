@@ -27,8 +27,8 @@ def _ymd(year: Column, month: Column, day: Column) -> Column:
     return F.try_to_timestamp(canon, F.lit("yyyy-MM-dd")).cast("date")
 
 
-def iso_date(text: Column) -> Column:
-    """``yyyy-MM-dd``, optionally followed by a space and ``HH:mm:ss``."""
+def iso_date(text: Column, with_time: bool = True) -> Column:
+    """``yyyy-MM-dd``, optionally (``with_time``) followed by a space and ``HH:mm:ss``."""
     day = _ymd(
         F.regexp_extract(text, _ISO_DAY, 1),
         F.regexp_extract(text, _ISO_DAY, 2),
@@ -37,6 +37,8 @@ def iso_date(text: Column) -> Column:
     time_ok = (F.regexp_extract(text, _ISO_DAY, 4) == "") | F.try_to_timestamp(
         text, F.lit("yyyy-MM-dd HH:mm:ss")
     ).isNotNull()
+    if not with_time:
+        time_ok = F.regexp_extract(text, _ISO_DAY, 4) == ""
     return F.when(text.rlike(_ISO_DAY) & time_ok, day)
 
 
@@ -59,7 +61,7 @@ def observation_date(text: Column) -> Column:
 def request_date(text: Column) -> Column:
     """Forecast-request dates: day-first first, then ISO day, after trimming."""
     t = strip_ws(text)
-    return F.coalesce(day_first_date(t), iso_date(t))
+    return F.coalesce(day_first_date(t), iso_date(t, with_time=False))
 
 
 def severity_level(text: Column) -> Column:
