@@ -97,6 +97,45 @@ def rejected_observations(raw: DataFrame) -> DataFrame:
     )
 
 
+def classified_rows(raw: DataFrame) -> DataFrame:
+    """Every landed row once, tagged ``kind`` = ``clean`` or ``quarantine``.
+
+    Clean rows carry the typed columns (and ``year``); quarantined rows carry
+    their raw date, level and coordinate text (``raw_*``) and ``reasons``.
+    Writing this one frame partitioned by kind and year produces both the
+    clean table and the quarantine from a single scan and parse.
+    """
+    parsed = parse_rows(landed_rows(raw))
+    ok = (
+        F.col("p_date").isNotNull() & F.col("p_level").isNotNull()
+        & F.col("p_lat").isNotNull() & F.col("p_lon").isNotNull()
+    )
+    reasons = F.filter(
+        F.array(
+            F.when(F.col("p_date").isNull(), F.lit("bad_date")),
+            F.when(F.col("p_level").isNull(), F.lit("bad_level")),
+            F.when(F.col("p_lat").isNull() | F.col("p_lon").isNull(), F.lit("bad_coords")),
+        ),
+        lambda r: r.isNotNull(),
+    )
+    return parsed.select(
+        F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"),
+        "site", "region",
+        F.when(ok, F.col("p_date")).alias("obs_date"),
+        F.when(ok, F.col("p_level")).alias("level"),
+        "level_text", "tracking", "upkeep", "notes",
+        F.when(ok, F.col("p_lat")).alias("lat"),
+        F.when(ok, F.col("p_lon")).alias("lon"),
+        F.when(ok, F.year("p_date")).alias("year"),
+        F.when(ok, F.dayofyear("p_date")).alias("doy"),
+        "source_file", *_key(parsed),
+        F.when(~ok, F.col("obs_date")).alias("raw_obs_date"),
+        F.when(~ok, F.col("level")).alias("raw_level"),
+        F.when(~ok, F.col("coords")).alias("raw_coords"),
+        F.when(~ok, reasons).alias("reasons"),
+    )
+
+
 def _text(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

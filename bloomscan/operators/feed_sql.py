@@ -65,3 +65,8 @@ SELECT q.request_id, (SELECT max(day) FROM d) AS latest_day,
             WHERE r.region_id = q.province AND s.date = q.date), 0) AS regional
 FROM region_requests q
 """
+
+CITIZEN_DAILY_COUNTS_SQL = f"""
+SELECT CAST(reported_at AS DATE) AS day, count(*) AS n
+FROM ({CITIZEN_REPORT_LATEST_SQL}) c WHERE reported_at IS NOT NULL GROUP BY 1
+"""

@@ -29,7 +29,7 @@ HOTSPOT_MIN_SCORE = 4
 HOTSPOT_MIN_PEAK = 3
 
 
-def _tagged_files(raw: DataFrame) -> DataFrame:
+def tagged_files(raw: DataFrame) -> DataFrame:
     """Landed files to read: a lower-case name wins over the capitalised one."""
     files = (
         raw.select("source_file")
@@ -56,7 +56,7 @@ def year_tagged_observations(raw: DataFrame) -> DataFrame:
     year is the observation date's year when the date parses, else 2000 plus
     the file's two digits; rows without lenient coordinates are dropped.
     """
-    kept = raw.join(_tagged_files(raw), "source_file", "left_semi")
+    kept = raw.join(tagged_files(raw), "source_file", "left_semi")
     parsed = kept.select(
         "source_file", "site", "region",
         observation_date(F.col("obs_date")).alias("obs_date"),

@@ -37,19 +37,13 @@ def _no_nan(c):
     return F.when(~F.isnan(c), c)
 
 
-def weather_daily(responses: DataFrame) -> DataFrame:
-    """One clean row per (cell, day); the latest fetch of a cell-day wins.
-
-    A response counts only if its time array and all four measure arrays are
-    present.  NaN becomes NULL.  Ties on fetch time go to the larger
-    response id.
-    """
+def response_days(responses: DataFrame) -> DataFrame:
+    """Daily rows of every counted response, before choosing the latest fetch."""
     d = F.col("daily")
     present = d.isNotNull() & d["time"].isNotNull()
     for a in RESPONSE_ARRAYS:
         present = present & d[a].isNotNull()
-    counted = responses.where(present)
-    rows = counted.select(
+    return responses.where(present).select(
         "response_id", *CELL_KEYS, "fetched_at", "daily",
         F.posexplode(d["time"]).alias("i", "t"),
     ).select(
@@ -60,38 +54,65 @@ def weather_daily(responses: DataFrame) -> DataFrame:
             for a, m in zip(RESPONSE_ARRAYS, MEASURES)
         ],
     ).where(F.col("day").isNotNull())
+
+
+def latest_days(rows: DataFrame) -> DataFrame:
+    """One row per (cell, day): the latest fetch, ties to the larger response id."""
     latest = rows.groupBy(*CELL_KEYS, "day").agg(
         F.max_by(F.struct(*MEASURES), F.struct("fetched_at", "response_id")).alias("v")
     )
     return latest.select(*CELL_KEYS, "day", *[F.col("v")[m].alias(m) for m in MEASURES])
 
 
+def weather_daily(responses: DataFrame) -> DataFrame:
+    """One clean row per (cell, day); the latest fetch of a cell-day wins.
+
+    A response counts only if its time array and all four measure arrays are
+    present.  NaN becomes NULL.  Ties on fetch time go to the larger
+    response id.
+    """
+    return latest_days(response_days(responses))
+
+
 def with_cell(df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     return df.withColumns({"cell_lat": cell_floor(F.col(lat)), "cell_lon": cell_floor(F.col(lon))})
 
 
-def _window_days(obs: DataFrame, days: int) -> DataFrame:
-    """Distinct (cell, obs_date) keys expanded to the days of their window."""
-    keys = with_cell(obs).select(*CELL_KEYS, "obs_date").where(F.col("obs_date").isNotNull()).distinct()
+def observation_keys(obs: DataFrame) -> DataFrame:
+    """Distinct (cell, obs_date) keys of dated observations."""
+    return with_cell(obs).select(*CELL_KEYS, "obs_date").where(F.col("obs_date").isNotNull()).distinct()
+
+
+def _window_days(keys: DataFrame, days: int) -> DataFrame:
+    """(cell, obs_date) keys expanded to the days of their window."""
     return keys.select(
         *CELL_KEYS, "obs_date",
         F.explode(F.sequence(F.date_sub("obs_date", days - 1), F.col("obs_date"))).alias("day"),
     )
 
 
-def trailing_weather(obs: DataFrame, daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
-    """Add temp_7d, precip_7d and wind_7d over obs_date-6 .. obs_date.
+def key_measures(keys: DataFrame, daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+    """Trailing measures per (cell, obs_date) key that has any window day.
 
-    Means and sums skip NULL values and absent days.  precip_7d is 0 when
-    window days exist but all precipitation is NULL; with no day in the
-    window all three are NULL.  Every observation row is kept.
+    Means and sums skip NULL values and absent days; precip_7d is 0 when
+    window days exist but all precipitation is NULL.
     """
-    matched = _window_days(obs, days).join(daily, CELL_KEYS + ["day"])
-    per_key = matched.groupBy(*CELL_KEYS, "obs_date").agg(
+    matched = _window_days(keys, days).join(daily, CELL_KEYS + ["day"])
+    return matched.groupBy(*CELL_KEYS, "obs_date").agg(
         F.avg("temp_mean").alias("temp_7d"),
         F.coalesce(F.sum("precip"), F.lit(0.0)).alias("precip_7d"),
         F.avg("wind").alias("wind_7d"),
     )
+
+
+def trailing_weather(obs: DataFrame, daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+    """Add temp_7d, precip_7d and wind_7d over obs_date-6 .. obs_date.
+
+    With no day in the window all three are NULL; every observation row is
+    kept.  The window expansion runs on distinct keys, then the per-key
+    measures are joined back to the rows.
+    """
+    per_key = key_measures(observation_keys(obs), daily, days)
     return (
         with_cell(obs)
         .join(per_key, CELL_KEYS + ["obs_date"], "left")
@@ -101,7 +122,7 @@ def trailing_weather(obs: DataFrame, daily: DataFrame, days: int = TRAILING_DAYS
 
 def weather_detail(obs: DataFrame, daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     """The daily rows behind each observation's trailing measures."""
-    per_key = _window_days(obs, days).join(daily, CELL_KEYS + ["day"]).select(
+    per_key = _window_days(observation_keys(obs), days).join(daily, CELL_KEYS + ["day"]).select(
         *CELL_KEYS, "obs_date", "day", "temp_mean", "precip", "wind"
     )
     return (

@@ -505,3 +505,57 @@ def local_report(spark, data_dir) -> DataFrame:
     pairs = _local_pairs(ws)
     block = RP.local_report(ws.table("map_clicks"), SP.local_summary(pairs), SP.local_history(pairs))
     return materialize_or_reuse(spark, ws.path("handoff/local_report"), lambda: block)
+
+
+# Streaming -----------------------------------------------------------------------
+# Each job streams the landed files of ``data_dir`` until it has caught up and
+# returns the resulting table.  Progress and state stay in the job's
+# checkpoint folder, so calling it again after more files land resumes.
+
+
+def stream_observation_files(spark, data_dir) -> DataFrame:
+    from bloomscan.streaming.observations import stream_observation_files as run
+
+    ws = _ws(spark, data_dir)
+    out = ws.path("stream/observations")
+    ws._once("stream_obs", lambda: run(spark, data_dir, out, ws.path("stream/_checkpoints/observations")))
+    return spark.read.parquet(f"{out}/kind=clean").select(*CL.CLEAN_COLUMNS)
+
+
+def stream_citizen_reports(spark, data_dir) -> DataFrame:
+    from bloomscan.streaming.reports import report_table, stream_citizen_reports as run
+
+    ws = _ws(spark, data_dir)
+    table = ws.path("stream/report_table")
+    ws._once("stream_reports", lambda: run(spark, data_dir, table, ws.path("stream/_checkpoints/reports")))
+    return report_table(spark, table)
+
+
+def stream_feed_daily_counts(spark, data_dir) -> DataFrame:
+    from bloomscan.streaming.reports import day_counts_from_changes, stream_feed_daily_counts as run
+
+    ws = _ws(spark, data_dir)
+    changes = ws.path("stream/day_changes")
+    ws._once("stream_days", lambda: run(spark, data_dir, changes, ws.path("stream/_checkpoints/day_changes")))
+    table = readable_table(spark, changes)
+    if table is None:
+        return spark.createDataFrame([], "day date, n bigint")
+    return day_counts_from_changes(table)
+
+
+def stream_hotspot_map(spark, data_dir) -> DataFrame:
+    from bloomscan.streaming.hotspots import stream_hotspot_map as run
+
+    ws = _ws(spark, data_dir)
+    maxima, table = ws.path("stream/site_year_maxima"), ws.path("stream/hotspots")
+    ws._once("stream_hotspots", lambda: run(spark, data_dir, maxima, table, ws.path("stream/_checkpoints/hotspots")))
+    return spark.read.parquet(table)
+
+
+def stream_enrich_observations(spark, data_dir) -> DataFrame:
+    from bloomscan.streaming.enrichment import enriched_view, stream_enrich_observations as run
+
+    ws = _ws(spark, data_dir)
+    out = ws.path("stream/enrichment")
+    ws._once("stream_enrich", lambda: run(spark, data_dir, out, ws.path("stream/_checkpoints/enrichment")))
+    return enriched_view(spark, out)

@@ -42,35 +42,7 @@ def ingest(raw: DataFrame, out_dir: str) -> dict[str, int]:
     which are also written to ``out_dir/_counts``.
     """
     spark = raw.sparkSession
-    parsed = CL.parse_rows(CL.landed_rows(raw))
-    ok = (
-        F.col("p_date").isNotNull() & F.col("p_level").isNotNull()
-        & F.col("p_lat").isNotNull() & F.col("p_lon").isNotNull()
-    )
-    reasons = F.filter(
-        F.array(
-            F.when(F.col("p_date").isNull(), F.lit("bad_date")),
-            F.when(F.col("p_level").isNull(), F.lit("bad_level")),
-            F.when(F.col("p_lat").isNull() | F.col("p_lon").isNull(), F.lit("bad_coords")),
-        ),
-        lambda r: r.isNotNull(),
-    )
-    both = parsed.select(
-        F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"),
-        "site", "region",
-        F.when(ok, F.col("p_date")).alias("obs_date"),
-        F.when(ok, F.col("p_level")).alias("level"),
-        "level_text", "tracking", "upkeep", "notes",
-        F.when(ok, F.col("p_lat")).alias("lat"),
-        F.when(ok, F.col("p_lon")).alias("lon"),
-        F.when(ok, F.year("p_date")).alias("year"),
-        F.when(ok, F.dayofyear("p_date")).alias("doy"),
-        "source_file", "obs_key",
-        F.when(~ok, F.col("obs_date")).alias("raw_obs_date"),
-        F.when(~ok, F.col("level")).alias("raw_level"),
-        F.when(~ok, F.col("coords")).alias("raw_coords"),
-        F.when(~ok, reasons).alias("reasons"),
-    )
+    both = CL.classified_rows(raw)
     both.write.mode("overwrite").partitionBy("kind", "year").parquet(out_dir)
     kept = spark.read.parquet(f"{out_dir}/kind=clean").count()
     rejected = readable_table(spark, f"{out_dir}/kind=quarantine")
