@@ -24,14 +24,26 @@ STRICT_DMS = r"(\d+)\D+(\d+)\D+([\d.]+)\D+([NnSsEeWw])"
 LENIENT_DMS = "(\\d+)[°\\s]+(\\d+)['\\s]+([\\d.]+)[\"\\s]*([NnSsEeWw]?)"
 
 
+# Marks a part that matched; never part of a coordinate text.
+_MATCHED = "\u0001"
+
+
 def _dms_value(part: Column, pattern: str) -> Column:
-    degrees = F.regexp_extract(part, pattern, 1).try_cast("double")
-    minutes = F.regexp_extract(part, pattern, 2).try_cast("double")
-    seconds = F.regexp_extract(part, pattern, 3).try_cast("double")
-    letter = F.regexp_extract(part, pattern, 4)
+    """deg + min/60 + sec/3600 of the first match of ``pattern`` in ``part``.
+
+    One regex pass rewrites a matching part to ``<mark>deg|min|sec|letter``
+    (a lazy prefix finds the leftmost match, exactly as a search would); a
+    part without a match is left as it was and gives NULL.
+    """
+    rewritten = F.regexp_replace(part, f"(?s)^.*?{pattern}.*$", f"{_MATCHED}$1|$2|$3|$4")
+    fields = F.split(F.substr(rewritten, F.lit(2)), "[|]")
+    degrees = F.get(fields, 0).try_cast("double")
+    minutes = F.get(fields, 1).try_cast("double")
+    seconds = F.get(fields, 2).try_cast("double")
+    letter = F.get(fields, 3)
     value = degrees + minutes / 60.0 + seconds / 3600.0
     signed = F.when(letter.isin("S", "s", "W", "w"), -value).otherwise(value)
-    return F.when(part.rlike(pattern), signed)
+    return F.when(F.startswith(rewritten, F.lit(_MATCHED)), signed)
 
 
 def _part(text: Column, index: int) -> Column:

@@ -68,7 +68,9 @@ def merge_boundaries(scanned: DataFrame, rules: list[tuple[int, str, list[str]]]
         F.col("feature_no").cast("long").alias("seq"),
     )
     for rule_no, new_name, areas in sorted(rules, key=lambda r: r[0]):
-        current = apply_merge_rule(current, rule_no, new_name, list(areas or []))
+        # Each rule reads the current features twice (taken and kept); cutting
+        # the lineage per rule keeps the plan from doubling with every rule.
+        current = apply_merge_rule(current, rule_no, new_name, list(areas or [])).checkpoint(eager=True)
     return current.select("name", "geom_type", "polygons", "merged", "original_areas")
 
 

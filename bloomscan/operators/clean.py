@@ -98,14 +98,19 @@ def rejected_observations(raw: DataFrame) -> DataFrame:
 
 
 def classified_rows(raw: DataFrame) -> DataFrame:
-    """Every landed row once, tagged ``kind`` = ``clean`` or ``quarantine``.
-
-    Clean rows carry the typed columns (and ``year``); quarantined rows carry
-    their raw date, level and coordinate text (``raw_*``) and ``reasons``.
-    Writing this one frame partitioned by kind and year produces both the
-    clean table and the quarantine from a single scan and parse.
+    """Every landed row once, typed, tagged ``kind`` = ``clean`` or ``quarantine``.
+
+    Typed date, level and strict coordinates are kept wherever they are
+    valid (also on quarantined rows), together with the lenient coordinate
+    reading; quarantined rows also keep their raw date, level and
+    coordinate text (``raw_*``) and their ``reasons``.  Writing this one frame
+    partitioned by kind and year gives the clean table, the quarantine, and
+    everything the store and the hotspot analysis need, from a single scan
+    and parse of the landed text.
     """
-    parsed = parse_rows(landed_rows(raw))
+    parsed = parse_rows(landed_rows(raw)).withColumns(
+        {"p_lat_lenient": C.lenient_lat(F.col("coords")), "p_lon_lenient": C.lenient_lon(F.col("coords"))}
+    )
     ok = (
         F.col("p_date").isNotNull() & F.col("p_level").isNotNull()
         & F.col("p_lat").isNotNull() & F.col("p_lon").isNotNull()
@@ -121,14 +126,16 @@ def classified_rows(raw: DataFrame) -> DataFrame:
     return parsed.select(
         F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"),
         "site", "region",
-        F.when(ok, F.col("p_date")).alias("obs_date"),
-        F.when(ok, F.col("p_level")).alias("level"),
+        F.col("p_date").alias("obs_date"),
+        F.col("p_level").alias("level"),
         "level_text", "tracking", "upkeep", "notes",
-        F.when(ok, F.col("p_lat")).alias("lat"),
-        F.when(ok, F.col("p_lon")).alias("lon"),
-        F.when(ok, F.year("p_date")).alias("year"),
-        F.when(ok, F.dayofyear("p_date")).alias("doy"),
+        F.col("p_lat").alias("lat"),
+        F.col("p_lon").alias("lon"),
+        F.year("p_date").alias("year"),
+        F.dayofyear("p_date").alias("doy"),
         "source_file", *_key(parsed),
+        F.col("p_lat_lenient").alias("lat_lenient"),
+        F.col("p_lon_lenient").alias("lon_lenient"),
         F.when(~ok, F.col("obs_date")).alias("raw_obs_date"),
         F.when(~ok, F.col("level")).alias("raw_level"),
         F.when(~ok, F.col("coords")).alias("raw_coords"),
@@ -136,6 +143,23 @@ def classified_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def store_rows_from_typed(typed: DataFrame) -> DataFrame:
+    """Storage profile over already typed rows (output of ``classified_rows``)."""
+    ok = F.col("obs_date").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    return typed.where(ok).select(
+        _text("site").alias("location"),
+        _text("region").alias("operator"),
+        F.col("obs_date").alias("date"),
+        F.coalesce(F.col("level"), F.lit(0)).alias("level"),
+        _text("level_text").alias("txt"),
+        _text("tracking").alias("tracking"),
+        _text("upkeep").alias("upkeep"),
+        _text("notes").alias("description"),
+        F.col("lat").alias("latitude"),
+        F.col("lon").alias("longitude"),
+    )
+
+
 def _text(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

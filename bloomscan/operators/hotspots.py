@@ -71,6 +71,22 @@ def year_tagged_observations(raw: DataFrame) -> DataFrame:
     )
 
 
+def year_tagged_from_typed(typed: DataFrame) -> DataFrame:
+    """``year_tagged_observations`` over already typed rows (``classified_rows``).
+
+    The typed rows carry the lenient coordinate reading, so the landed text
+    is not parsed a second time.
+    """
+    kept = typed.join(tagged_files(typed), "source_file", "left_semi")
+    return kept.where(F.col("lat_lenient").isNotNull() & F.col("lon_lenient").isNotNull()).select(
+        "source_file", "site", "region", "obs_date", "level",
+        F.col("lat_lenient").alias("lat"), F.col("lon_lenient").alias("lon"),
+        F.coalesce(
+            F.year("obs_date"), F.regexp_extract("source_file", TAGGED_FILE, 2).cast("int") + 2000
+        ).alias("year"),
+    )
+
+
 def yearly_max(tagged: DataFrame) -> DataFrame:
     """Highest severity per (site, lat, lon, year); all-null groups give no row."""
     return (

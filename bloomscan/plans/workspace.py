@@ -57,6 +57,11 @@ def ingest(raw: DataFrame, out_dir: str) -> dict[str, int]:
     return counts
 
 
+def typed_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every landed row, typed, clean and quarantined alike."""
+    return spark.read.parquet(out_dir)
+
+
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/kind=clean").select(*CL.CLEAN_COLUMNS, "obs_key")
 
@@ -130,6 +135,10 @@ class Workspace:
         self.ingest_counts()
         return clean_table(self.spark, self.path("observations"))
 
+    def typed(self) -> DataFrame:
+        self.ingest_counts()
+        return typed_table(self.spark, self.path("observations"))
+
     def quarantine(self) -> DataFrame:
         self.ingest_counts()
         return quarantine_table(self.spark, self.path("observations"))
@@ -188,7 +197,7 @@ class Workspace:
         def build():
             existing = readable_table(self.spark, self.path("store"))
             if existing is None:
-                append_to_store(CL.storage_rows(self.raw()), self.path("store"))
+                append_to_store(CL.store_rows_from_typed(self.typed()), self.path("store"))
             return self.spark.read.parquet(self.path("store")).select(*FD.STORE_COLUMNS)
 
         return self._once("store", build)
@@ -206,7 +215,7 @@ class Workspace:
         return self._once(
             "tagged",
             lambda: materialize_or_reuse(
-                self.spark, self.path("year_tagged"), lambda: HS.year_tagged_observations(self.raw())
+                self.spark, self.path("year_tagged"), lambda: HS.year_tagged_from_typed(self.typed())
             ),
         )
 
