@@ -182,3 +182,21 @@ def importance_table(spark, pairs: list[tuple[str, float]]) -> DataFrame:
         "feature", "importance",
         F.row_number().over(w).cast("int").alias("rank"),
     ).withColumn("top5", F.col("rank") <= 5)
+
+
+def top_risk(scored: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` rows of highest score = predicted level + its probability.
+
+    Ties go to the higher predicted level; remaining ties by place and date
+    so reruns agree.  A distributed top-n (take-ordered) keeps only ``n``
+    rows per task.
+    """
+    confidence = F.greatest(*[F.col(f"p{lv}") for lv in LEVELS])
+    order = [F.col("score").desc(), F.col("pred_level").desc(), F.col("place"), F.col("date")]
+    top = scored.select(
+        "place", "date", "pred_level", model_label(F.col("pred_level")).alias("label"),
+        confidence.alias("confidence"), (F.col("pred_level") + confidence).alias("score"),
+        *[f"p{lv}" for lv in LEVELS],
+    ).orderBy(*order).limit(n)
+    # At most n rows remain for the numbering window.
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*")

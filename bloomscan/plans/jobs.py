@@ -439,17 +439,7 @@ def scenario_forecast(spark, data_dir, n: int = 10) -> DataFrame:
         "features",
         F.array(*[F.col(c).cast("double") for c in FE.FEATURES]),
     )
-    scored = MD.score(model, grid, mapping)
-    confidence = F.greatest(*[F.col(f"p{i}") for i in range(4)])
-    ranked = scored.select(
-        "place", "date", "pred_level", F.col("label_text").alias("label"),
-        confidence.alias("confidence"), (F.col("pred_level") + confidence).alias("score"),
-        "p0", "p1", "p2", "p3",
-    ).orderBy(F.col("score").desc(), F.col("pred_level").desc(), F.col("place"), F.col("date")).limit(n)
-    w = Window.orderBy(
-        F.col("score").desc(), F.col("pred_level").desc(), F.col("place"), F.col("date")
-    )
-    return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "*")
+    return MD.top_risk(MD.score(model, grid, mapping), n)
 
 
 # Reports -----------------------------------------------------------------------
