@@ -64,3 +64,47 @@ def lenient_lat(coords: Column) -> Column:
 
 def lenient_lon(coords: Column) -> Column:
     return _dms_value(F.regexp_replace(_part(coords, 1), '"', ""), LENIENT_DMS)
+
+
+def _rewrite(part: Column, pattern: str) -> Column:
+    return F.regexp_replace(part, f"(?s)^.*?{pattern}.*$", f"{_MATCHED}$1|$2|$3|$4")
+
+
+def with_coordinates(df, coords: str = "coords", strict: tuple[str, str] | None = ("lat", "lon"),
+                     lenient: tuple[str, str] | None = None):
+    """Add strict and/or lenient (lat, lon) columns parsed from ``coords``.
+
+    Same values as the column functions above, computed in stages: each
+    stage is a projection whose expensive columns are used several times by
+    the next, so Spark keeps the stages apart and every regex and split runs
+    once per row.  Use this on large tables.
+    """
+    outputs = []
+    stage1 = {}
+    if strict:
+        stage1["_cs"] = F.split(F.regexp_replace(F.col(coords), '"', ""), ",")
+    if lenient:
+        stage1["_cl"] = F.split(F.col(coords), ",")
+    df = df.withColumns(stage1)
+    stage2 = {}
+    if strict:
+        stage2["_r0"] = _rewrite(F.get(F.col("_cs"), 0), STRICT_DMS)
+        stage2["_r1"] = _rewrite(F.get(F.col("_cs"), 1), STRICT_DMS)
+        outputs += [("_r0", strict[0]), ("_r1", strict[1])]
+    if lenient:
+        stage2["_r2"] = _rewrite(F.regexp_replace(F.get(F.col("_cl"), 0), '"', ""), LENIENT_DMS)
+        stage2["_r3"] = _rewrite(F.regexp_replace(F.get(F.col("_cl"), 1), '"', ""), LENIENT_DMS)
+        outputs += [("_r2", lenient[0]), ("_r3", lenient[1])]
+    df = df.withColumns(stage2)
+    df = df.withColumns(
+        {f"{r}_f": F.when(F.startswith(F.col(r), F.lit(_MATCHED)), F.split(F.substr(F.col(r), F.lit(2)), "[|]"))
+         for r, _ in outputs}
+    )
+    finals = {}
+    for r, name in outputs:
+        f = F.col(f"{r}_f")
+        value = F.get(f, 0).try_cast("double") + F.get(f, 1).try_cast("double") / 60.0 \
+            + F.get(f, 2).try_cast("double") / 3600.0
+        finals[name] = F.when(F.get(f, 3).isin("S", "s", "W", "w"), -value).otherwise(value)
+    temps = [c for c in ("_cs", "_cl") if c in stage1] + [r for r, _ in outputs] + [f"{r}_f" for r, _ in outputs]
+    return df.withColumns(finals).drop(*temps)

@@ -15,41 +15,33 @@ _DAY_FIRST = r"^(\d{1,2})\.(\d{1,2})\.(\d{4})$"
 _INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
 
-def strip_ws(text: Column) -> Column:
-    """Trim leading and trailing white space of any kind (spaces, tabs, breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+# White space trimmed from both ends of text values (Java's \\s set).
+WHITESPACE = " \t\n\r\f\u000b"
 
 
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    # Build a canonical text and parse it strictly: impossible days (31.2.)
-    # give NULL instead of rolling over.
-    canon = F.format_string("%04d-%02d-%02d", year.cast("int"), month.cast("int"), day.cast("int"))
-    return F.try_to_timestamp(canon, F.lit("yyyy-MM-dd")).cast("date")
+def strip_ws(text: Column) -> Column:
+    """Trim leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
 def iso_date(text: Column, with_time: bool = True) -> Column:
-    """``yyyy-MM-dd``, optionally (``with_time``) followed by a space and ``HH:mm:ss``."""
-    day = _ymd(
-        F.regexp_extract(text, _ISO_DAY, 1),
-        F.regexp_extract(text, _ISO_DAY, 2),
-        F.regexp_extract(text, _ISO_DAY, 3),
-    )
-    time_ok = (F.regexp_extract(text, _ISO_DAY, 4) == "") | F.try_to_timestamp(
-        text, F.lit("yyyy-MM-dd HH:mm:ss")
-    ).isNotNull()
-    if not with_time:
-        time_ok = F.regexp_extract(text, _ISO_DAY, 4) == ""
-    return F.when(text.rlike(_ISO_DAY) & time_ok, day)
+    """``yyyy-MM-dd``, optionally (``with_time``) followed by a space and ``HH:mm:ss``.
+
+    Parsing is strict: impossible days (2023-02-29) give NULL.
+    """
+    day = F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))
+    if with_time:
+        timed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+        day = F.when(F.length(text) == 10, day).otherwise(timed)
+        pattern = _ISO_DAY
+    else:
+        pattern = r"^\d{4}-\d{2}-\d{2}$"
+    return F.when(text.rlike(pattern), day).cast("date")
 
 
 def day_first_date(text: Column) -> Column:
-    """``d.M.yyyy`` with one- or two-digit day and month."""
-    day = _ymd(
-        F.regexp_extract(text, _DAY_FIRST, 3),
-        F.regexp_extract(text, _DAY_FIRST, 2),
-        F.regexp_extract(text, _DAY_FIRST, 1),
-    )
-    return F.when(text.rlike(_DAY_FIRST), day)
+    """``d.M.yyyy`` with one- or two-digit day and month (31.2. gives NULL)."""
+    return F.when(text.rlike(_DAY_FIRST), F.try_to_timestamp(text, F.lit("d.M.yyyy"))).cast("date")
 
 
 def observation_date(text: Column) -> Column:
@@ -66,7 +58,7 @@ def request_date(text: Column) -> Column:
 
 def severity_level(text: Column) -> Column:
     """Severity 0-3 from text trimmed of spaces and tabs; ``2.0`` reads as 2."""
-    t = F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    t = F.btrim(text, F.lit(" \t"))
     number = F.when(t.rlike(_NUMBER), t.try_cast("double"))
     return F.when(number.isin(0.0, 1.0, 2.0, 3.0), number.cast("int"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bloomscan.functions import coords as C
-from bloomscan.functions.parsing import observation_date, severity_level
+from bloomscan.functions.parsing import day_first_date, iso_date, severity_level, strip_ws
 
 # Landed yearly files: name ends in Havainto, two digits and .csv, any case.
 LANDED_FILE = r"(?i)havainto\d{2}\.csv$"
@@ -36,15 +36,24 @@ def _key(df: DataFrame) -> list[Column]:
     return [F.col("obs_key")] if "obs_key" in df.columns else []
 
 
-def parse_rows(raw: DataFrame) -> DataFrame:
-    """Raw text plus parsed ``p_date``, ``p_level``, ``p_lat``, ``p_lon``."""
-    return raw.withColumns(
+def parse_rows(raw: DataFrame, lenient: bool = False) -> DataFrame:
+    """Raw text plus parsed ``p_date``, ``p_level``, ``p_lat``, ``p_lon``
+    (and ``p_lat_lenient``, ``p_lon_lenient`` when ``lenient``).
+
+    Parsing is staged (trimmed text first, values next) so each regex and
+    split runs once per row.
+    """
+    staged = raw.withColumns(
+        {"_t_date": strip_ws(F.col("obs_date")), "_t_level": F.btrim(F.col("level"), F.lit(" \t"))}
+    )
+    staged = staged.withColumns(
         {
-            "p_date": observation_date(F.col("obs_date")),
-            "p_level": severity_level(F.col("level")),
-            "p_lat": C.strict_lat(F.col("coords")),
-            "p_lon": C.strict_lon(F.col("coords")),
+            "p_date": F.coalesce(iso_date(F.col("_t_date")), day_first_date(F.col("_t_date"))),
+            "p_level": severity_level(F.col("_t_level")),
         }
+    ).drop("_t_date", "_t_level")
+    return C.with_coordinates(
+        staged, "coords", ("p_lat", "p_lon"), ("p_lat_lenient", "p_lon_lenient") if lenient else None
     )
 
 
@@ -108,9 +117,7 @@ def classified_rows(raw: DataFrame) -> DataFrame:
     everything the store and the hotspot analysis need, from a single scan
     and parse of the landed text.
     """
-    parsed = parse_rows(landed_rows(raw)).withColumns(
-        {"p_lat_lenient": C.lenient_lat(F.col("coords")), "p_lon_lenient": C.lenient_lon(F.col("coords"))}
-    )
+    parsed = parse_rows(landed_rows(raw), lenient=True)
     ok = (
         F.col("p_date").isNotNull() & F.col("p_level").isNotNull()
         & F.col("p_lat").isNotNull() & F.col("p_lon").isNotNull()
