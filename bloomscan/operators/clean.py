@@ -24,7 +24,20 @@ CLEAN_COLUMNS = [
     "notes", "lat", "lon", "year", "doy", "source_file",
 ]
 
-REJECT_REASONS = ["bad_date", "bad_level", "bad_coords"]
+# Rejection reasons, in the ascending order they are listed in.
+REJECT_REASONS = ["bad_coords", "bad_date", "bad_level"]
+
+
+def _reasons() -> Column:
+    """Why a parsed row fails the analysis rules, in ascending order."""
+    return F.filter(
+        F.array(
+            F.when(F.col("p_lat").isNull() | F.col("p_lon").isNull(), F.lit("bad_coords")),
+            F.when(F.col("p_date").isNull(), F.lit("bad_date")),
+            F.when(F.col("p_level").isNull(), F.lit("bad_level")),
+        ),
+        lambda r: r.isNotNull(),
+    )
 
 
 def landed_rows(raw: DataFrame) -> DataFrame:
@@ -76,7 +89,9 @@ def clean_observations(raw: DataFrame) -> DataFrame:
     """Analysis profile: typed rows with valid date, level and coordinates.
 
     Repeated rows stay repeated; text columns pass through unchanged.
-    Carries ``obs_key`` when the input has it.
+    Carries ``obs_key`` when the input has it.  On large inputs prefer
+    writing ``classified_rows`` and filtering the written table: a filter on
+    parsed values is pushed below the parse, which then runs more than once.
     """
     parsed = parse_rows(landed_rows(raw))
     ok = (
@@ -91,14 +106,7 @@ def clean_observations(raw: DataFrame) -> DataFrame:
 def rejected_observations(raw: DataFrame) -> DataFrame:
     """Landed rows the analysis profile rejects, with every reason."""
     parsed = parse_rows(landed_rows(raw))
-    reasons = F.filter(
-        F.array(
-            F.when(F.col("p_date").isNull(), F.lit("bad_date")),
-            F.when(F.col("p_level").isNull(), F.lit("bad_level")),
-            F.when(F.col("p_lat").isNull() | F.col("p_lon").isNull(), F.lit("bad_coords")),
-        ),
-        lambda r: r.isNotNull(),
-    )
+    reasons = _reasons()
     return (
         parsed.withColumn("reasons", reasons)
         .where(F.size("reasons") > 0)
@@ -122,14 +130,7 @@ def classified_rows(raw: DataFrame) -> DataFrame:
         F.col("p_date").isNotNull() & F.col("p_level").isNotNull()
         & F.col("p_lat").isNotNull() & F.col("p_lon").isNotNull()
     )
-    reasons = F.filter(
-        F.array(
-            F.when(F.col("p_date").isNull(), F.lit("bad_date")),
-            F.when(F.col("p_level").isNull(), F.lit("bad_level")),
-            F.when(F.col("p_lat").isNull() | F.col("p_lon").isNull(), F.lit("bad_coords")),
-        ),
-        lambda r: r.isNotNull(),
-    )
+    reasons = _reasons()
     return parsed.select(
         F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"),
         "site", "region",

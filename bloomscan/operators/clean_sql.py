@@ -80,10 +80,10 @@ WHERE p_date IS NOT NULL AND p_level IS NOT NULL AND p_lat IS NOT NULL AND p_lon
 
 REJECTED_OBSERVATIONS_SQL = f"""
 SELECT source_file, site, region, obs_date, level, coords,
-       list_filter([
+       list_sort(list_filter([
          CASE WHEN p_date IS NULL THEN 'bad_date' END,
          CASE WHEN p_level IS NULL THEN 'bad_level' END,
-         CASE WHEN p_lat IS NULL OR p_lon IS NULL THEN 'bad_coords' END], lambda x: x IS NOT NULL) AS reasons
+         CASE WHEN p_lat IS NULL OR p_lon IS NULL THEN 'bad_coords' END], lambda x: x IS NOT NULL)) AS reasons
 FROM ({PARSED_ROWS_SQL}) p
 WHERE p_date IS NULL OR p_level IS NULL OR p_lat IS NULL OR p_lon IS NULL
 """

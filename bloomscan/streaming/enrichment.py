@@ -30,39 +30,58 @@ WEATHER_FIELDS = [f.name for f in WEATHER_RESPONSE_SCHEMA.fields]
 KEYS = WE.CELL_KEYS + ["obs_date"]
 
 
-def _affected_by_weather(new_days: DataFrame, obs_keys: DataFrame, days: int) -> DataFrame:
-    """Observation keys whose window [obs_date - days + 1, obs_date] holds a new cell-day."""
-    reach = new_days.select(
-        *WE.CELL_KEYS,
-        F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("obs_date"),
-    ).distinct()
-    return obs_keys.join(reach, KEYS, "left_semi")
+def _ym(day) -> F.Column:
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
+
+def _months(df: DataFrame, col: str) -> list[int]:
+    # Distinct months of a micro-batch: a handful of values.
+    return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str, days: int = WE.TRAILING_DAYS) -> None:
+    """One micro-batch: store its rows, then refresh the measures it affects.
+
+    Observations, weather rows and measures are partitioned by month
+    (``ym``), so a batch reads only the months its rows can reach: an
+    observation needs the weather of its own and the previous month, a
+    weather day affects observations of its own and the next month.
+    """
     spark = batch.sparkSession
     batch = batch.persist()
     obs_dir, wx_dir, measures_dir = f"{out_dir}/observations", f"{out_dir}/weather_rows", f"{out_dir}/measures"
 
-    new_obs = CL.clean_observations(batch.where(F.col("kind") == "obs").select(*RAW_COLUMNS, "obs_key"))
-    write_batch(WE.with_cell(new_obs), obs_dir, batch_id)
+    # Classify once into a cached frame: a filter on parsed values placed on
+    # the lazy plan would be pushed below the parse and repeat its regexes.
+    typed = CL.classified_rows(batch.where(F.col("kind") == "obs").select(*RAW_COLUMNS, "obs_key")).persist()
+    new_obs = typed.where(F.col("kind") == "clean").select(*CL.CLEAN_COLUMNS, "obs_key")
+    write_batch(WE.with_cell(new_obs).withColumn("ym", _ym(F.col("obs_date"))), obs_dir, batch_id, ("ym",))
+    typed.unpersist()
     new_rows = WE.response_days(batch.where(F.col("kind") == "weather").select(*WEATHER_FIELDS))
-    write_batch(new_rows, wx_dir, batch_id)
+    write_batch(new_rows.withColumn("ym", _ym(F.col("day"))), wx_dir, batch_id, ("ym",))
+    batch.unpersist()
 
     obs_table = readable_table(spark, obs_dir)
     wx_table = readable_table(spark, wx_dir)
-    if obs_table is not None and wx_table is not None:
-        all_keys = obs_table.select(*KEYS).distinct()
-        touched_days = spark.read.parquet(wx_dir).where(F.col("batch_id") == batch_id).select(*WE.CELL_KEYS, "day").distinct()
-        keys = (
-            spark.read.parquet(obs_dir).where(F.col("batch_id") == batch_id).select(*KEYS).distinct()
-            .unionByName(_affected_by_weather(touched_days, all_keys, days))
-            .distinct()
-        )
-        cells = keys.select(*WE.CELL_KEYS).distinct()
-        daily = WE.latest_days(wx_table.join(cells, WE.CELL_KEYS, "left_semi"))
-        write_batch(WE.key_measures(keys, daily, days), measures_dir, batch_id)
-    batch.unpersist()
+    if obs_table is None or wx_table is None:
+        return
+    this_obs = obs_table.where(F.col("batch_id") == batch_id).select(*KEYS).distinct()
+    touched = wx_table.where(F.col("batch_id") == batch_id).select(*WE.CELL_KEYS, "day").distinct()
+    reach = touched.select(
+        *WE.CELL_KEYS,
+        F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("obs_date"),
+    ).distinct().withColumn("ym", _ym(F.col("obs_date")))
+    reach_months = _months(reach, "ym")
+    earlier = obs_table.where(F.col("ym").isin(reach_months)).select(*KEYS, "ym").join(reach, KEYS + ["ym"], "left_semi")
+    keys = this_obs.unionByName(earlier.select(*KEYS)).distinct().persist()
+    window_months = _months(
+        keys.select(F.explode(F.array(_ym(F.col("obs_date")), _ym(F.date_sub("obs_date", days - 1)))).alias("ym")),
+        "ym",
+    )
+    cells = keys.select(*WE.CELL_KEYS).distinct()
+    rows = wx_table.where(F.col("ym").isin(window_months)).join(cells, WE.CELL_KEYS, "left_semi")
+    write_batch(WE.key_measures(keys, WE.latest_days(rows), days), measures_dir, batch_id)
+    keys.unpersist()
 
 
 def stream_enrich_observations(
@@ -90,7 +109,7 @@ def stream_enrich_observations(
 
 def enriched_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Observations with the newest measures of their key (NULL when none)."""
-    obs = spark.read.parquet(f"{out_dir}/observations")
+    obs = spark.read.parquet(f"{out_dir}/observations").drop("ym")
     measures = readable_table(spark, f"{out_dir}/measures")
     cols = CL.CLEAN_COLUMNS + ["temp_7d", "precip_7d", "wind_7d"]
     if measures is None:
