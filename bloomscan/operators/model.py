@@ -30,6 +30,10 @@ TEST_SHARE = 0.2
 VALIDATION_SHARE_OF_REST = 0.25
 # Hash buckets per label for the split's ranking; bounds each sort task.
 SPLIT_BUCKETS = 1024
+# Training rows per partition while fitting: every boosting round runs a few
+# jobs over the cached data, so small sets fit fastest in few tasks and large
+# sets still spread over the cluster.
+ROWS_PER_FIT_PARTITION = 250_000
 
 
 def encode_labels(training: DataFrame) -> DataFrame:
@@ -108,7 +112,10 @@ def fit_model(
 ) -> OneVsRestModel:
     """Fit one boosted-tree model per class on the train rows."""
     data = _with_class(train, mapping).select(array_to_vector("features").alias("fv"), "class_index")
-    data = data.persist()
+    rows = data.count()
+    parts = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
+    current = data.rdd.getNumPartitions()
+    data = (data.coalesce(parts) if parts < current else data.repartition(parts)).persist()
     gbt = GBTClassifier(
         featuresCol="fv", labelCol="class_index", maxIter=rounds, stepSize=learning_rate,
         maxDepth=max_depth, seed=seed,

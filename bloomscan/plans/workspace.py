@@ -271,12 +271,20 @@ _WORKSPACES: dict[tuple[int, str], Workspace] = {}
 _RUN = uuid.uuid4().hex[:12]
 
 
-def workspace_for(spark: SparkSession, data_dir: str, model_rounds: int = WORKSPACE_ROUNDS) -> Workspace:
+# Session setting that overrides the workspace's boosting rounds.
+ROUNDS_SETTING = "spark.bloomscan.model.rounds"
+
+
+def workspace_for(spark: SparkSession, data_dir: str, model_rounds: int | None = None) -> Workspace:
     """The process-wide workspace of ``data_dir`` under the checkpoint folder.
 
     Each process run gets fresh folders, so tables built by an older version
-    of the jobs are never picked up by accident.
+    of the jobs are never picked up by accident.  The model's round count is
+    ``model_rounds``, else the session setting ``spark.bloomscan.model.rounds``,
+    else ``WORKSPACE_ROUNDS``.
     """
+    if model_rounds is None:
+        model_rounds = int(spark.conf.get(ROUNDS_SETTING, str(WORKSPACE_ROUNDS)))
     # Calendar days of timestamps are UTC days throughout.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     key = (id(spark), data_dir.rstrip("/"))
