@@ -23,7 +23,7 @@ from bloomscan.operators import model as MD
 from bloomscan.operators import weather as WE
 from bloomscan.plans.materialize import materialize_or_reuse, readable_table
 from bloomscan.session import checkpoint_root
-from bloomscan.sources.tables import read_raw_observations, read_table
+from bloomscan.sources.tables import read_raw_observations, read_table, spread_small_scan
 
 # Boosting rounds used by the workspace's severity model.  The classifier's
 # own default is 500 rounds; the workspace trains fewer (stated in the
@@ -42,7 +42,7 @@ def ingest(raw: DataFrame, out_dir: str) -> dict[str, int]:
     which are also written to ``out_dir/_counts``.
     """
     spark = raw.sparkSession
-    both = CL.classified_rows(raw)
+    both = CL.classified_rows(spread_small_scan(raw))
     both.write.mode("overwrite").partitionBy("kind", "year").parquet(out_dir)
     kept = spark.read.parquet(f"{out_dir}/kind=clean").count()
     rejected = readable_table(spark, f"{out_dir}/kind=quarantine")

@@ -149,3 +149,15 @@ def read_raw_observations(spark: SparkSession, base: str) -> DataFrame:
         *RAW_COLUMNS,
         F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("obs_key"),
     )
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than task slots over all slots.
+
+    A small landed file can scan into a handful of row-group partitions,
+    which leaves most cores idle during CPU-heavy parsing.  Large inputs
+    already have more partitions than slots and pass through untouched, so
+    the round-robin shuffle is only paid on small data.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

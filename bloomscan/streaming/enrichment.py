@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bloomscan.operators import clean as CL
 from bloomscan.operators import weather as WE
 from bloomscan.plans.materialize import readable_table
-from bloomscan.sources.tables import RAW_COLUMNS, RAW_OBSERVATION_SCHEMA, WEATHER_RESPONSE_SCHEMA
+from bloomscan.sources.tables import RAW_COLUMNS, RAW_OBSERVATION_SCHEMA, WEATHER_RESPONSE_SCHEMA, spread_small_scan
 from bloomscan.streaming.common import run_until_caught_up, stream_table, with_row_key, write_batch
 
 WEATHER_FIELDS = [f.name for f in WEATHER_RESPONSE_SCHEMA.fields]
@@ -53,7 +53,8 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, days: int = WE.
 
     # Classify once into a cached frame: a filter on parsed values placed on
     # the lazy plan would be pushed below the parse and repeat its regexes.
-    typed = CL.classified_rows(batch.where(F.col("kind") == "obs").select(*RAW_COLUMNS, "obs_key")).persist()
+    landed = spread_small_scan(batch.where(F.col("kind") == "obs").select(*RAW_COLUMNS, "obs_key"))
+    typed = CL.classified_rows(landed).persist()
     new_obs = typed.where(F.col("kind") == "clean").select(*CL.CLEAN_COLUMNS, "obs_key")
     write_batch(WE.with_cell(new_obs).withColumn("ym", _ym(F.col("obs_date"))), obs_dir, batch_id, ("ym",))
     typed.unpersist()

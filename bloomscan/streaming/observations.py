@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bloomscan.operators.clean import classified_rows
-from bloomscan.sources.tables import RAW_COLUMNS, RAW_OBSERVATION_SCHEMA
+from bloomscan.sources.tables import RAW_COLUMNS, RAW_OBSERVATION_SCHEMA, spread_small_scan
 from bloomscan.streaming.common import run_until_caught_up, stream_table, with_row_key, write_batch
 
 
@@ -28,7 +28,7 @@ def stream_observation_files(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(classified_rows(batch), out_dir, batch_id, ("kind", "year"))
+        write_batch(classified_rows(spread_small_scan(batch)), out_dir, batch_id, ("kind", "year"))
 
     run_until_caught_up(
         source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
