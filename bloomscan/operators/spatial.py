@@ -178,7 +178,7 @@ def nearest_points(
     pending = probes.select(probe_id, F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon")).withColumns(
         {"qy": F.floor(F.col("q_lat") / cell_deg), "qx": F.floor(F.col("q_lon") / cell_deg)}
     )
-    results = []
+    results, cached = [], []
     m = 1
     while True:
         # Square of half-side m cells around the probe, clamped to the extent
@@ -203,7 +203,7 @@ def nearest_points(
             cand.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select(*out_cols)
-            .checkpoint(eager=True)
+            .persist()
         )
         # Radius (in the same units as the distance) certainly searched.
         reach = float(m * cell_deg) ** 2 if squared else float(m * cell_deg)
@@ -214,20 +214,28 @@ def nearest_points(
         status = (
             pending.join(found, probe_id, "left")
             .select(
-                probe_id,
+                probe_id, "q_lat", "q_lon", "qy", "qx",
                 (
                     covers_all
                     | F.coalesce((F.col("found") >= k) & (F.col("kth") < reach), F.lit(False))
                 ).alias("done"),
             )
-            .checkpoint(eager=True)
+            .persist()
         )
-        results.append(top.join(status.where("done"), probe_id, "left_semi").select(*out_cols))
-        pending = pending.join(status.where(~F.col("done")), probe_id, "left_semi").checkpoint(eager=True)
+        cached += [top, status]
+        results.append(top.join(status.where("done").select(probe_id), probe_id, "left_semi"))
+        # The probes still open feed both sides of the next round; a checkpoint
+        # (read from the cached status) keeps the plan from doubling per round.
+        pending = status.where(~F.col("done")).drop("done").checkpoint(eager=True)
         if pending.isEmpty():
             break
         m *= 2
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
+    # Rounds keep their small frames in memory; one reliable checkpoint of
+    # the answer cuts the lineage before they are released.
+    out = out.checkpoint(eager=True)
+    for df in cached:
+        df.unpersist()
     return out

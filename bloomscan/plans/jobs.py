@@ -168,7 +168,7 @@ def nearest_hotspot(spark, data_dir) -> DataFrame:
         )
         return near.select("click_id", "site", "lat", "lon", "risk_score", "bloom_years", "focus_max", "band", "dist2")
 
-    return ws._once("nearest_hotspot", lambda: materialize_or_reuse(spark, ws.path("nearest_hotspot"), build))
+    return ws.once("nearest_hotspot", lambda: materialize_or_reuse(spark, ws.path("nearest_hotspot"), build))
 
 
 def site_history(spark, data_dir) -> DataFrame:
@@ -238,7 +238,7 @@ def upsert_reports(updates: DataFrame, table_dir: str) -> DataFrame:
 def citizen_report_latest(spark, data_dir) -> DataFrame:
     """Latest state of every citizen report, upserted into the report table."""
     ws = _ws(spark, data_dir)
-    return ws._once(
+    return ws.once(
         "report_table",
         lambda: upsert_reports(FD.flatten_reports(ws.table("citizen_reports")), ws.path("report_table")),
     )
@@ -321,7 +321,7 @@ def monthly_climatology(spark, data_dir) -> DataFrame:
 
 def typical_weather(spark, data_dir) -> DataFrame:
     ws = _ws(spark, data_dir)
-    return ws._once(
+    return ws.once(
         "typical",
         lambda: materialize_or_reuse(
             spark, ws.path("typical_weather"),
@@ -424,7 +424,7 @@ def point_forecast(spark, data_dir) -> DataFrame:
             F.col("err").alias("error"),
         )
 
-    return ws._once("point_forecast", lambda: materialize_or_reuse(spark, ws.path("point_forecast"), build))
+    return ws.once("point_forecast", lambda: materialize_or_reuse(spark, ws.path("point_forecast"), build))
 
 
 def forecast_cards(spark, data_dir) -> DataFrame:
@@ -470,7 +470,7 @@ def _local_pairs(ws: Workspace) -> DataFrame:
         points = ws.clean().select("site", "obs_date", "level", "notes", "lat", "lon")
         return SP.radius_join(clicks, points)
 
-    return ws._once("local_pairs", lambda: materialize_or_reuse(ws.spark, ws.path("local_pairs"), build))
+    return ws.once("local_pairs", lambda: materialize_or_reuse(ws.spark, ws.path("local_pairs"), build))
 
 
 def radius_join(spark, data_dir) -> DataFrame:
@@ -508,7 +508,7 @@ def stream_observation_files(spark, data_dir) -> DataFrame:
 
     ws = _ws(spark, data_dir)
     out = ws.path("stream/observations")
-    ws._once("stream_obs", lambda: run(spark, data_dir, out, ws.path("stream/_checkpoints/observations")))
+    ws.once("stream_obs", lambda: run(spark, data_dir, out, ws.path("stream/_checkpoints/observations")))
     return spark.read.parquet(f"{out}/kind=clean").select(*CL.CLEAN_COLUMNS)
 
 
@@ -517,7 +517,7 @@ def stream_citizen_reports(spark, data_dir) -> DataFrame:
 
     ws = _ws(spark, data_dir)
     table = ws.path("stream/report_table")
-    ws._once("stream_reports", lambda: run(spark, data_dir, table, ws.path("stream/_checkpoints/reports")))
+    ws.once("stream_reports", lambda: run(spark, data_dir, table, ws.path("stream/_checkpoints/reports")))
     return report_table(spark, table)
 
 
@@ -526,7 +526,7 @@ def stream_feed_daily_counts(spark, data_dir) -> DataFrame:
 
     ws = _ws(spark, data_dir)
     changes = ws.path("stream/day_changes")
-    ws._once("stream_days", lambda: run(spark, data_dir, changes, ws.path("stream/_checkpoints/day_changes")))
+    ws.once("stream_days", lambda: run(spark, data_dir, changes, ws.path("stream/_checkpoints/day_changes")))
     table = readable_table(spark, changes)
     if table is None:
         return spark.createDataFrame([], "day date, n bigint")
@@ -538,7 +538,7 @@ def stream_hotspot_map(spark, data_dir) -> DataFrame:
 
     ws = _ws(spark, data_dir)
     maxima, table = ws.path("stream/site_year_maxima"), ws.path("stream/hotspots")
-    ws._once("stream_hotspots", lambda: run(spark, data_dir, maxima, table, ws.path("stream/_checkpoints/hotspots")))
+    ws.once("stream_hotspots", lambda: run(spark, data_dir, maxima, table, ws.path("stream/_checkpoints/hotspots")))
     return spark.read.parquet(table)
 
 
@@ -547,5 +547,5 @@ def stream_enrich_observations(spark, data_dir) -> DataFrame:
 
     ws = _ws(spark, data_dir)
     out = ws.path("stream/enrichment")
-    ws._once("stream_enrich", lambda: run(spark, data_dir, out, ws.path("stream/_checkpoints/enrichment")))
+    ws.once("stream_enrich", lambda: run(spark, data_dir, out, ws.path("stream/_checkpoints/enrichment")))
     return enriched_view(spark, out)

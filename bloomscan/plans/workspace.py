@@ -123,13 +123,14 @@ class Workspace:
         return read_table(self.spark, self.data_dir, name)
 
     # Materialized tables -------------------------------------------------
-    def _once(self, key, build):
+    def once(self, key, build):
+        """Build ``key`` on first use in this workspace, then return the same value."""
         if key not in self._cache:
             self._cache[key] = build()
         return self._cache[key]
 
     def ingest_counts(self) -> dict[str, int]:
-        return self._once("ingest", lambda: ingest(self.raw(), self.path("observations")))
+        return self.once("ingest", lambda: ingest(self.raw(), self.path("observations")))
 
     def clean(self) -> DataFrame:
         self.ingest_counts()
@@ -144,7 +145,7 @@ class Workspace:
         return quarantine_table(self.spark, self.path("observations"))
 
     def weather_daily(self) -> DataFrame:
-        return self._once(
+        return self.once(
             "weather_daily",
             lambda: materialize_or_reuse(
                 self.spark, self.path("weather_daily"),
@@ -165,7 +166,7 @@ class Workspace:
             )
             return table
 
-        return self._once("enriched", build)
+        return self.once("enriched", build)
 
     def weather_detail(self) -> DataFrame:
         self.enriched()
@@ -173,7 +174,7 @@ class Workspace:
 
     def training(self) -> DataFrame:
         """Training rows with their split, materialized."""
-        return self._once(
+        return self.once(
             "training",
             lambda: materialize_or_reuse(
                 self.spark, self.path("training"),
@@ -182,7 +183,7 @@ class Workspace:
         )
 
     def label_mapping(self) -> DataFrame:
-        return self._once(
+        return self.once(
             "labels",
             lambda: materialize_or_reuse(
                 self.spark, self.path("model/labels"), lambda: MD.encode_labels(self.training())
@@ -200,10 +201,10 @@ class Workspace:
                 append_to_store(CL.store_rows_from_typed(self.typed()), self.path("store"))
             return self.spark.read.parquet(self.path("store")).select(*FD.STORE_COLUMNS)
 
-        return self._once("store", build)
+        return self.once("store", build)
 
     def citizen_latest(self) -> DataFrame:
-        return self._once(
+        return self.once(
             "citizen",
             lambda: materialize_or_reuse(
                 self.spark, self.path("citizen_reports"),
@@ -212,7 +213,7 @@ class Workspace:
         )
 
     def year_tagged(self) -> DataFrame:
-        return self._once(
+        return self.once(
             "tagged",
             lambda: materialize_or_reuse(
                 self.spark, self.path("year_tagged"), lambda: HS.year_tagged_from_typed(self.typed())
@@ -220,7 +221,7 @@ class Workspace:
         )
 
     def hotspots(self) -> DataFrame:
-        return self._once(
+        return self.once(
             "hotspots",
             lambda: materialize_or_reuse(
                 self.spark, self.path("hotspots"),
@@ -229,7 +230,7 @@ class Workspace:
         )
 
     def sites(self) -> DataFrame:
-        return self._once(
+        return self.once(
             "sites",
             lambda: materialize_or_reuse(
                 self.spark, self.path("sites"), lambda: FE.distinct_sites(self.training())
@@ -237,7 +238,7 @@ class Workspace:
         )
 
     def climatology(self) -> DataFrame:
-        return self._once(
+        return self.once(
             "climatology",
             lambda: materialize_or_reuse(
                 self.spark, self.path("climatology"), lambda: FE.monthly_climatology(self.training())
@@ -245,7 +246,7 @@ class Workspace:
         )
 
     def requests(self) -> DataFrame:
-        return self._once(
+        return self.once(
             "requests",
             lambda: materialize_or_reuse(
                 self.spark, self.path("requests"), lambda: FE.validate_requests(self.table("forecast_requests"))
@@ -253,7 +254,7 @@ class Workspace:
         )
 
     def knn(self) -> DataFrame:
-        return self._once(
+        return self.once(
             "knn",
             lambda: materialize_or_reuse(
                 self.spark, self.path("knn"), lambda: FE.knn_sites(self.requests(), self.sites())
@@ -264,7 +265,7 @@ class Workspace:
         """The fitted classifier, trained once and saved with its metadata."""
         from bloomscan.plans.training import load_or_train
 
-        return self._once("model", lambda: load_or_train(self))
+        return self.once("model", lambda: load_or_train(self))
 
 
 _WORKSPACES: dict[tuple[int, str], Workspace] = {}
