@@ -169,10 +169,21 @@ def scenario_weather(
     )
 
 
+def round_half_even(value, places: int = 4) -> F.Column:
+    """Half-even rounding of the scaled value, as array libraries round floats.
+
+    The value is multiplied by 10^places, rounded half to even and divided
+    back; 61.19975 gives 61.1998 even though its binary value lies just below
+    the half.
+    """
+    scale = float(10 ** places)
+    return F.bround(value * scale, 0) / scale
+
+
 def place_label(lat, lon) -> F.Column:
     """``Lat: x, Lon: y`` with half-even rounding to 4 places, shortest text."""
     return F.concat(
-        F.lit("Lat: "), F.bround(lat, 4).cast("string"), F.lit(", Lon: "), F.bround(lon, 4).cast("string")
+        F.lit("Lat: "), round_half_even(lat).cast("string"), F.lit(", Lon: "), round_half_even(lon).cast("string")
     )
 
 
