@@ -130,3 +130,11 @@ WITH c AS ({INGEST_OBSERVATIONS_SQL})
 SELECT site, region, obs_date, level, notes, lat, lon FROM c
 WHERE obs_date BETWEEN (SELECT max(obs_date) FROM c) - INTERVAL 20 DAY AND (SELECT max(obs_date) FROM c)
 """
+
+BLOOM_ONSET_SQL = f"""
+SELECT site, year, min(obs_date) AS first_bloom, max(obs_date) AS last_bloom,
+       count(DISTINCT obs_date) AS bloom_days, max(level) AS peak_level
+FROM ({INGEST_OBSERVATIONS_SQL}) c
+WHERE level >= 2 AND site IS NOT NULL
+GROUP BY site, year
+"""

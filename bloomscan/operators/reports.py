@@ -217,3 +217,24 @@ def year_level_counts(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("year", "level").agg(F.count("*").alias("n")).select(
         "year", "level", model_label(F.col("level")).alias("label"), "n"
     )
+
+
+def bloom_onset(clean: DataFrame, min_level: int = 2) -> DataFrame:
+    """First abundant-bloom date per site and year, with the season's extent.
+
+    Over rows with level >= ``min_level`` and a site: first and last such
+    date, the number of distinct days with such a finding and the highest
+    level seen.  All parts are partial aggregates, so a busy site is combined
+    map-side.
+    """
+    return (
+        clean.where((F.col("level") >= min_level) & F.col("site").isNotNull())
+        .groupBy("site", "year")
+        .agg(
+            F.min("obs_date").alias("first_bloom"),
+            F.max("obs_date").alias("last_bloom"),
+            F.countDistinct("obs_date").alias("bloom_days"),
+            F.max("level").alias("peak_level"),
+        )
+        .select("site", "year", "first_bloom", "last_bloom", "bloom_days", "peak_level")
+    )

@@ -445,6 +445,11 @@ def scenario_forecast(spark, data_dir, n: int = 10) -> DataFrame:
 # Reports -----------------------------------------------------------------------
 
 
+def bloom_onset(spark, data_dir) -> DataFrame:
+    """First abundant-bloom date, last date, bloom days and peak per site and year."""
+    return RP.bloom_onset(_ws(spark, data_dir).clean())
+
+
 def recent_window(spark, data_dir) -> DataFrame:
     return RP.recent_window(_ws(spark, data_dir).clean())
 

@@ -91,6 +91,7 @@ def scan_observation_files(spark: SparkSession, folder: str, glob: str = YEARLY_
             spark.read.options(**CSV_OPTIONS)
             .option("encoding", encoding)
             .option("inferSchema", "false")
+            .option("ignoreCorruptFiles", "true")
             .csv(paths)
         )
         out = out.unionByName(_rename(part), allowMissingColumns=True)
