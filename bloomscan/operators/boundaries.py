@@ -30,36 +30,42 @@ def scan_boundaries(features: DataFrame) -> DataFrame:
     )
 
 
-def apply_merge_rule(current: DataFrame, rule_no: int, new_name: str, areas: list[str]) -> DataFrame:
-    """Apply one rule: take the named areas, add one merged feature if any."""
-    spark = current.sparkSession
-    rule = spark.createDataFrame(
-        [(a, i) for i, a in enumerate(areas)], "area string, pos int"
-    ).groupBy("area").agg(F.min("pos").alias("pos"))
-    tagged = current.join(F.broadcast(rule), current["name"] == rule["area"], "left")
+def apply_merge_rule(current: DataFrame, rule: DataFrame) -> DataFrame:
+    """Apply one rule (a one-row frame: rule_no, new_name, areas).
+
+    Takes every feature whose name is in the rule's areas and, if any was
+    taken, adds one merged feature; the rest pass through.
+    """
+    areas = (
+        rule.select("rule_no", "new_name", "areas", F.posexplode("areas").alias("pos", "area"))
+        .groupBy("rule_no", "new_name", "areas", "area")
+        .agg(F.min("pos").alias("pos"))
+    )
+    tagged = current.join(F.broadcast(areas), current["name"] == areas["area"], "left")
     taken = tagged.where(F.col("pos").isNotNull())
     kept = tagged.where(F.col("pos").isNull()).select(*current.columns)
-    parts = taken.agg(
-        F.count("*").alias("n"),
-        F.array_sort(F.collect_list(F.struct("pos", "seq", "polygons"))).alias("parts"),
-    ).where(F.col("n") > 0)
+    # One group per rule: the rule's columns travel with every taken feature.
+    parts = taken.groupBy("rule_no", "new_name", "areas").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "seq", "polygons"))).alias("parts")
+    )
     poly = F.flatten(F.transform(F.filter("parts", lambda p: p["polygons"].isNotNull()), lambda p: p["polygons"]))
     merged = parts.select(
-        F.lit(new_name).alias("name"),
+        F.col("new_name").alias("name"),
         F.when(F.size(poly) == 1, F.lit("Polygon")).otherwise(F.lit("MultiPolygon")).alias("geom_type"),
         poly.alias("polygons"),
         F.lit(True).alias("merged"),
-        F.array(*[F.lit(a) for a in areas]).cast("array<string>").alias("original_areas"),
-        F.lit(rule_no * 1_000_000).cast("long").alias("seq"),
+        F.col("areas").alias("original_areas"),
+        (F.col("rule_no").cast("long") * 1_000_000).alias("seq"),
     )
     return kept.unionByName(merged.select(*current.columns))
 
 
-def merge_boundaries(scanned: DataFrame, rules: list[tuple[int, str, list[str]]]) -> DataFrame:
-    """Apply ``rules`` (rule_no, new_name, areas) in rule_no order.
+def merge_boundaries(scanned: DataFrame, rules: DataFrame) -> DataFrame:
+    """Apply the merge ``rules`` (rule_no, new_name, areas) in rule_no order.
 
-    Rules chain: a later rule can take an earlier rule's result.  Rules are a
-    handful of configuration rows; the features stay a DataFrame throughout.
+    Rules chain: a later rule can take an earlier rule's result, so they run
+    one after another; only the handful of rule numbers is read on the driver.
+    The features stay a DataFrame throughout.
     """
     current = scanned.select(
         "name", "geom_type", "polygons",
@@ -67,10 +73,20 @@ def merge_boundaries(scanned: DataFrame, rules: list[tuple[int, str, list[str]]]
         F.lit(None).cast("array<string>").alias("original_areas"),
         F.col("feature_no").cast("long").alias("seq"),
     )
-    for rule_no, new_name, areas in sorted(rules, key=lambda r: r[0]):
-        # Each rule reads the current features twice (taken and kept); cutting
-        # the lineage per rule keeps the plan from doubling with every rule.
-        current = apply_merge_rule(current, rule_no, new_name, list(areas or [])).checkpoint(eager=True)
+    numbers = sorted(r[0] for r in rules.select("rule_no").distinct().collect())
+    held = []
+    for number in numbers:
+        rule = rules.where(F.col("rule_no") == number).select(
+            "rule_no", "new_name", F.coalesce("areas", F.array().cast("array<string>")).alias("areas")
+        )
+        # Each rule reads the current features twice (taken and kept); the
+        # checkpoint keeps the plan from doubling with every rule, and the
+        # cache lets it write without recomputing.
+        step = apply_merge_rule(current, rule).persist()
+        held.append(step)
+        current = step.checkpoint(eager=True)
+    for df in held:
+        df.unpersist()
     return current.select("name", "geom_type", "polygons", "merged", "original_areas")
 
 

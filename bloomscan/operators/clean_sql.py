@@ -138,3 +138,19 @@ FROM ({INGEST_OBSERVATIONS_SQL}) c
 WHERE level >= 2 AND site IS NOT NULL
 GROUP BY site, year
 """
+
+BULLETIN_STATS_SQL = f"""
+WITH c AS ({INGEST_OBSERVATIONS_SQL}),
+l AS (SELECT max(obs_date) AS m FROM c),
+r AS (SELECT c.* FROM c, l WHERE c.obs_date BETWEEN l.m - 20 AND l.m),
+t AS (SELECT count(*) AS rows, count(*) FILTER (WHERE level >= 1) AS algae_rows,
+             count(*) FILTER (WHERE level >= 2) AS high_rows FROM r),
+g AS (SELECT region, count(*) AS region_high_rows,
+             list_sort(list_distinct(list(site) FILTER (WHERE site IS NOT NULL))) AS sites
+      FROM r WHERE level >= 2 AND region IS NOT NULL GROUP BY region),
+k AS (SELECT CAST(row_number() OVER (ORDER BY region_high_rows DESC, region) AS INTEGER) AS region_rank, *
+      FROM g QUALIFY region_rank <= 3)
+SELECT CAST(l.m - 20 AS DATE) AS period_start, l.m AS period_end, t.rows, t.algae_rows, t.high_rows,
+       k.region_rank, k.region, k.region_high_rows, k.sites
+FROM l CROSS JOIN t LEFT JOIN k ON TRUE
+"""

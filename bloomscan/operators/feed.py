@@ -132,7 +132,7 @@ def daily_counts(feed: DataFrame) -> DataFrame:
 
 def day_status(counts: DataFrame, requests: DataFrame, regions: DataFrame, store: DataFrame) -> DataFrame:
     """Latest day plus national (feed) and regional (store) counts per request."""
-    latest = counts.agg(F.max("day").alias("latest_day"))
+    latest = counts.select(F.max("day")).scalar()
     region_text = regions.where(F.col("region").isNotNull()).select(
         F.col("region_id").alias("province"), F.col("region").alias("operator")
     )
@@ -145,9 +145,8 @@ def day_status(counts: DataFrame, requests: DataFrame, regions: DataFrame, store
     return (
         requests.join(national, "date", "left")
         .join(regional, ["province", "date"], "left")
-        .crossJoin(latest)
         .select(
-            "request_id", "latest_day",
+            "request_id", latest.alias("latest_day"),
             F.coalesce("national", F.lit(0)).cast("long").alias("national"),
             F.coalesce("regional", F.lit(0)).cast("long").alias("regional"),
         )

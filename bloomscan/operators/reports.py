@@ -65,28 +65,31 @@ def bulletin_stats(clean: DataFrame, days: int = RECENT_DAYS, top: int = TOP_REG
     """Window totals plus the top regions by abundant-bloom rows, with sites."""
     latest = clean.select(F.max("obs_date")).scalar()
     recent = recent_window(clean, days)
-    totals = recent.agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("level") >= 1).alias("algae_rows"),
-        F.count_if(F.col("level") >= 2).alias("high_rows"),
-    ).select(
-        F.date_sub(latest, days - 1).alias("period_start"),
-        latest.alias("period_end"),
-        "rows", "algae_rows", "high_rows",
-    )
     high = recent.where((F.col("level") >= 2) & F.col("region").isNotNull())
     per_region = high.groupBy("region").agg(
         F.count("*").alias("region_high_rows"),
         F.array_sort(F.collect_set("site")).alias("sites"),
     )
-    ranked = per_region.orderBy(F.col("region_high_rows").desc(), F.col("region")).limit(top)
-    ranked = ranked.withColumn(
-        "region_rank",
-        F.row_number().over(Window.orderBy(F.col("region_high_rows").desc(), F.col("region"))).cast("int"),
-    )
-    # Both sides are bounded: one totals row and at most ``top`` regions.
-    return totals.join(F.broadcast(ranked), F.lit(True), "left").select(
-        "period_start", "period_end", "rows", "algae_rows", "high_rows",
+    order = [F.col("region_high_rows").desc(), F.col("region")]
+    ranked = per_region.orderBy(*order).limit(top)
+    ranked = ranked.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("region_rank"),
+        "region", "region_high_rows", "sites",
+    )
+    # With no qualifying region the result is one row with empty region fields.
+    none = ranked.sparkSession.range(1).where(~ranked.exists()).select(
+        F.lit(None).cast("int").alias("region_rank"),
+        F.lit(None).cast("string").alias("region"),
+        F.lit(None).cast("long").alias("region_high_rows"),
+        F.lit(None).cast("array<string>").alias("sites"),
+    )
+    # Window totals are scalar subqueries over the recent rows.
+    return ranked.unionByName(none).select(
+        F.date_sub(latest, days - 1).alias("period_start"),
+        latest.alias("period_end"),
+        recent.select(F.count("*")).scalar().alias("rows"),
+        recent.select(F.count_if(F.col("level") >= 1)).scalar().alias("algae_rows"),
+        recent.select(F.count_if(F.col("level") >= 2)).scalar().alias("high_rows"),
         "region_rank", "region", "region_high_rows", "sites",
     )
 
@@ -132,9 +135,9 @@ def national_bulletin(rows: DataFrame, stats: DataFrame) -> DataFrame:
             lambda x: x["region"],
         ).alias("top_regions")
     )
-    return head.join(F.broadcast(text), F.lit(True)).where(F.col("rows") > 0).select(
+    return head.where(F.col("rows") > 0).select(
         F.concat(_fi_date(F.col("period_start")), F.lit(" - "), _fi_date(F.col("period_end"))).alias("period"),
-        "rows", "algae_rows", "high_rows", "top_regions", "lines",
+        "rows", "algae_rows", "high_rows", "top_regions", text.select("lines").scalar().alias("lines"),
     )
 
 

@@ -283,9 +283,7 @@ def scan_boundaries(spark, data_dir) -> DataFrame:
 def merge_boundaries(spark, data_dir) -> DataFrame:
     """Merged map areas, also written as GeoJSON (one Feature per line)."""
     ws = _ws(spark, data_dir)
-    # A handful of configuration rows.
-    rules = [(r["rule_no"], r["new_name"], r["areas"]) for r in ws.table("merge_rules").collect()]
-    merged = BD.merge_boundaries(BD.scan_boundaries(ws.table("boundaries")), rules)
+    merged = BD.merge_boundaries(BD.scan_boundaries(ws.table("boundaries")), ws.table("merge_rules"))
     path = ws.path("export/boundaries_geojson")
     BD.write_geojson(merged, path)
     return merged

@@ -252,7 +252,9 @@ def test_merge_rules_chain_and_concatenate(spark):
         "feature_no int, type string, properties struct<name:string>, geometry struct<type:string, coordinates:string>",
     )
     scanned = BD.scan_boundaries(feats)
-    rules = [(1, "AB", ["B", "A", "Missing"]), (2, "ABC", ["AB", "C"])]
+    rules = spark.createDataFrame(
+        [(2, "ABC", ["AB", "C"]), (1, "AB", ["B", "A", "Missing"])], "rule_no int, new_name string, areas array<string>"
+    )
     got = {r["name"]: r for r in BD.merge_boundaries(scanned, rules).collect()}
     assert set(got) == {"ABC", "D"}
     abc = got["ABC"]
@@ -269,3 +271,30 @@ def test_histogram_edges(spark):
     spread = spark.createDataFrame([(100,), (280,), (190,)], "doy int")
     by_bin = {r["bin"]: r["n"] for r in RP.seasonal_histogram(spread).collect()}
     assert by_bin[1] == 1 and by_bin[180] == 1 and by_bin[91] == 1 and sum(by_bin.values()) == 3
+
+
+def test_bulletin_top_regions(spark):
+    d = dt.date(2025, 7, 31)
+    rows = [
+        ("Järvi A", "R1", d, 3, None), ("Järvi B", "R1", d, 2, None), ("Järvi A", "R1", d, 2, None),
+        ("Järvi C", "R2", d - dt.timedelta(days=20), 2, ""), ("Järvi D", "R2", d, 2, "n"),
+        ("Järvi E", "R3", d, 2, None), ("Järvi F", "R4", d, 2, None), (None, None, d, 3, None),
+        ("Järvi G", "R5", d - dt.timedelta(days=21), 3, None), ("Järvi H", "R1", d, 1, None),
+    ]
+    clean = spark.createDataFrame(rows, "site string, region string, obs_date date, level int, notes string").withColumns(
+        {"lat": F.lit(60.0), "lon": F.lit(25.0)}
+    )
+    stats = RP.bulletin_stats(clean).orderBy("region_rank").collect()
+    assert [(r["region_rank"], r["region"], r["region_high_rows"], r["sites"]) for r in stats] == [
+        (1, "R1", 3, ["Järvi A", "Järvi B"]), (2, "R2", 2, ["Järvi C", "Järvi D"]), (3, "R3", 1, ["Järvi E"]),
+    ]
+    assert {(r["rows"], r["algae_rows"], r["high_rows"]) for r in stats} == {(9, 9, 8)}
+    assert stats[0]["period_start"] == dt.date(2025, 7, 11)
+    ranked = RP.bulletin_rows(RP.recent_window(clean)).collect()
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 10))
+    assert all(a["obs_date"] >= b["obs_date"] for a, b in zip(
+        sorted(ranked, key=lambda r: r["rank"]), sorted(ranked, key=lambda r: r["rank"])[1:]))
+    assert {r["notes"] for r in ranked} == {"Ei lisätietoja.", "", "n"}
+    block = RP.national_bulletin(RP.bulletin_rows(RP.recent_window(clean)), RP.bulletin_stats(clean)).first()
+    assert block["period"] == "11.07.2025 - 31.07.2025" and block["top_regions"] == ["R1", "R2", "R3"]
+    assert len(block["lines"].split("\n")) == 9

@@ -19,6 +19,7 @@ CASES = [
     ("region_codes", CS.REGION_CODES_SQL),
     ("recent_window", CS.RECENT_WINDOW_SQL),
     ("bloom_onset", CS.BLOOM_ONSET_SQL),
+    ("bulletin_stats", CS.BULLETIN_STATS_SQL),
     ("year_tagged_observations", HS.YEAR_TAGGED_OBSERVATIONS_SQL),
     ("yearly_max", HS.YEARLY_MAX_SQL),
     ("site_year_pivot", HS.SITE_YEAR_PIVOT_SQL),

@@ -70,7 +70,8 @@ def test_geojson_lines_parse_back(spark):
         [(0, "Feature", ("A",), ("Polygon", "[[[0,0],[1,0],[1,1],[0,0]]]")), (1, "Feature", ("B",), None)],
         "feature_no int, type string, properties struct<name:string>, geometry struct<type:string, coordinates:string>",
     )
-    merged = BD.merge_boundaries(BD.scan_boundaries(feats), [])
+    no_rules = spark.createDataFrame([], "rule_no int, new_name string, areas array<string>")
+    merged = BD.merge_boundaries(BD.scan_boundaries(feats), no_rules)
     lines = [json.loads(r["value"]) for r in BD.geojson_lines(merged).collect()]
     by_name = {f["properties"]["name"]: f for f in lines}
     assert by_name["A"]["geometry"] == {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}
