@@ -8,6 +8,7 @@ storage.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import OneVsRestModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from bloomscan.operators import stats as ST
 from bloomscan.operators import weather as WE
 from bloomscan.plans import training as TR
 from bloomscan.plans.materialize import materialize_or_reuse, readable_table
+from bloomscan.plans.report_table import report_table
 from bloomscan.plans.workspace import Workspace, workspace_for
 from bloomscan.sources.csv_files import read_csv, write_csv
 
@@ -221,27 +223,9 @@ def hotspot_drilldown(spark, data_dir) -> DataFrame:
 # Feed ----------------------------------------------------------------------
 
 
-def upsert_reports(updates: DataFrame, table_dir: str) -> DataFrame:
-    """Merge report states into the report table by id; newer fetch wins.
-
-    The merged state is checkpointed before it replaces the table, so the
-    table is never read and overwritten in the same plan.
-    """
-    spark = updates.sparkSession
-    current = readable_table(spark, table_dir)
-    merged = updates if current is None else FD.merge_latest(current, updates)
-    merged = FD.latest_state(merged.select(*FD.REPORT_COLUMNS)).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_dir)
-    return spark.read.parquet(table_dir)
-
-
 def citizen_report_latest(spark, data_dir) -> DataFrame:
-    """Latest state of every citizen report, upserted into the report table."""
-    ws = _ws(spark, data_dir)
-    return ws.once(
-        "report_table",
-        lambda: upsert_reports(FD.flatten_reports(ws.table("citizen_reports")), ws.path("report_table")),
-    )
+    """Latest state of every citizen report, upserted into the report table by id."""
+    return _ws(spark, data_dir).citizen_latest()
 
 
 def unified_feed(spark, data_dir) -> DataFrame:
@@ -373,8 +357,6 @@ def model_roundtrip(spark, data_dir) -> DataFrame:
     Returns the re-scored rows with ``same_as_saved``: whether the reloaded
     model reproduces the saved scores.
     """
-    from pyspark.ml.classification import OneVsRestModel
-
     ws = _ws(spark, data_dir)
     ws.model()
     reloaded = OneVsRestModel.load(ws.path("model/classifier"))
@@ -516,7 +498,7 @@ def stream_observation_files(spark, data_dir) -> DataFrame:
 
 
 def stream_citizen_reports(spark, data_dir) -> DataFrame:
-    from bloomscan.streaming.reports import report_table, stream_citizen_reports as run
+    from bloomscan.streaming.reports import stream_citizen_reports as run
 
     ws = _ws(spark, data_dir)
     table = ws.path("stream/report_table")

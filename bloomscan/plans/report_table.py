@@ -1,0 +1,41 @@
+"""The citizen report table: latest state per report id, upserted in buckets."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bloomscan.operators import feed as FD
+from bloomscan.plans.materialize import readable_table
+
+REPORT_BUCKETS = 64
+
+
+def upsert_report_buckets(updates: DataFrame, table_dir: str, buckets: int = REPORT_BUCKETS) -> None:
+    """Upsert report states by id; the newer ``fetched_at`` wins.
+
+    The table is partitioned by a hash bucket of the id; only buckets that
+    received updates are read, merged and rewritten (dynamic overwrite).  The
+    merge is idempotent, so a replayed micro-batch changes nothing.
+    """
+    spark = updates.sparkSession
+    keyed = updates.select(*FD.REPORT_COLUMNS).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
+    current = readable_table(spark, table_dir)
+    if current is not None:
+        touched = keyed.select("bucket").distinct()
+        keyed = current.join(touched, "bucket", "left_semi").select(*FD.REPORT_COLUMNS, "bucket").unionByName(keyed)
+    merged = (
+        FD.latest_state(keyed.select(*FD.REPORT_COLUMNS))
+        .withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
+        .checkpoint(eager=True)
+    )
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table_dir)
+    )
+
+
+def report_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.parquet(table_dir).select(*FD.REPORT_COLUMNS)

@@ -22,6 +22,7 @@ from bloomscan.operators import hotspots as HS
 from bloomscan.operators import model as MD
 from bloomscan.operators import weather as WE
 from bloomscan.plans.materialize import materialize_or_reuse, readable_table
+from bloomscan.plans.report_table import report_table, upsert_report_buckets
 from bloomscan.session import checkpoint_root
 from bloomscan.sources.tables import read_raw_observations, read_table, spread_small_scan
 
@@ -204,13 +205,12 @@ class Workspace:
         return self.once("store", build)
 
     def citizen_latest(self) -> DataFrame:
-        return self.once(
-            "citizen",
-            lambda: materialize_or_reuse(
-                self.spark, self.path("citizen_reports"),
-                lambda: FD.citizen_report_latest(self.table("citizen_reports")),
-            ),
-        )
+        """Latest report states, upserted into the report table (newer fetch wins)."""
+        def build():
+            upsert_report_buckets(FD.flatten_reports(self.table("citizen_reports")), self.path("report_table"))
+            return report_table(self.spark, self.path("report_table"))
+
+        return self.once("citizen", build)
 
     def year_tagged(self) -> DataFrame:
         return self.once(

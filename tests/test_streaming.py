@@ -13,6 +13,7 @@ from bloomscan.operators import feed as FD
 from bloomscan.operators import hotspots as HS
 from bloomscan.operators import weather as WE
 from bloomscan.operators import clean as CL
+from bloomscan.plans.report_table import report_table
 from bloomscan.sources.tables import read_raw_observations, read_table
 from bloomscan.streaming import enrichment as SE
 from bloomscan.streaming import hotspots as SH
@@ -62,7 +63,7 @@ def test_report_stream_keeps_latest_state_and_day_counts(spark, odd_dir):
     SR.stream_citizen_reports(spark, landing, f"{work}/table", f"{work}/ck1", max_files_per_trigger=1)
     SR.stream_feed_daily_counts(spark, landing, f"{work}/changes", f"{work}/ck2", max_files_per_trigger=1)
     latest = FD.citizen_report_latest(read_table(spark, odd_dir, "citizen_reports"))
-    assert rows_of_spark(SR.report_table(spark, f"{work}/table")) == rows_of_spark(latest)
+    assert rows_of_spark(report_table(spark, f"{work}/table")) == rows_of_spark(latest)
     want = FD.citizen_report_latest(read_table(spark, odd_dir, "citizen_reports")).where(
         F.col("reported_at").isNotNull()
     ).groupBy(F.to_date("reported_at").alias("day")).agg(F.count("*").alias("n"))
