@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bloomscan.functions.geo import doy_cos, doy_sin
 from bloomscan.functions.parsing import request_date, strip_ws
+from bloomscan.operators.joins import broadcast_if_small
 from bloomscan.operators.spatial import nearest_points
 
 WEATHER = ["temp_7d", "precip_7d", "wind_7d"]
@@ -103,7 +104,7 @@ def neighbour_observations(knn: DataFrame, valid: DataFrame, training: DataFrame
     probes = knn.join(
         valid.select("request_id", F.month("target_date").alias("month")), "request_id"
     ).select("request_id", "lat", "lon", "month")
-    return probes.join(training, ["lat", "lon", "month"]).select(
+    return broadcast_if_small(probes).join(training, ["lat", "lon", "month"]).select(
         "request_id", "lat", "lon", "obs_date", *WEATHER
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bloomscan.functions.parsing import decimal_text, iso_instant
+from bloomscan.operators.joins import broadcast_if_small
 
 # Attribute key holding the citizen's severity answer.
 LEVEL_ATTRIBUTE = "algae_level"
@@ -115,7 +116,7 @@ def region_day_lookup(requests: DataFrame, regions: DataFrame, store: DataFrame)
         ),
         "province",
     ).where(F.col("date").isNotNull())
-    return probes.join(store, ["operator", "date"]).select(
+    return broadcast_if_small(probes).join(store, ["operator", "date"]).select(
         "request_id", "province", "date", "location", "level", "txt", "description",
         "latitude", "longitude",
     )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from bloomscan.functions.geo import EARTH_RADIUS_KM, degree_dist, degree_dist2, haversine_km
 from bloomscan.functions.labels import NO_NOTES, report_label
 from bloomscan.functions.parsing import strip_ws
+from bloomscan.operators.joins import broadcast_if_small
 
 RADIUS_KM = 10.0
 # Grid cell for radius searches, degrees.  A 10 km box spans 2-3 cells in
@@ -80,7 +81,9 @@ def radius_join(
         }
     )
     payload = list(points.columns)
-    joined = expanded.join(pts, ["gy", "gx"])
+    # Probes x cells is small next to the points: broadcast it after a count so
+    # the points are scanned once and never shuffled.
+    joined = broadcast_if_small(expanded).join(pts, ["gy", "gx"])
     dist = haversine_km(F.col("p_lat"), F.col("p_lon"), F.col("lat"), F.col("lon"))
     return (
         joined.select(probe_id, *payload, dist.alias("dist_km"))

@@ -105,6 +105,15 @@ def key_measures(keys: DataFrame, daily: DataFrame, days: int = TRAILING_DAYS) -
     )
 
 
+def attach_measures(obs: DataFrame, per_key: DataFrame) -> DataFrame:
+    """Join per-key measures back to every observation row (NULL when none).
+
+    ``per_key`` is bounded by grid cells x days, not by observations; pass it
+    through ``joins.broadcast_if_small`` so the observations are not shuffled.
+    """
+    return with_cell(obs).join(per_key, CELL_KEYS + ["obs_date"], "left").drop(*CELL_KEYS)
+
+
 def trailing_weather(obs: DataFrame, daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     """Add temp_7d, precip_7d and wind_7d over obs_date-6 .. obs_date.
 
@@ -112,19 +121,23 @@ def trailing_weather(obs: DataFrame, daily: DataFrame, days: int = TRAILING_DAYS
     kept.  The window expansion runs on distinct keys, then the per-key
     measures are joined back to the rows.
     """
-    per_key = key_measures(observation_keys(obs), daily, days)
-    return (
-        with_cell(obs)
-        .join(per_key, CELL_KEYS + ["obs_date"], "left")
-        .drop(*CELL_KEYS)
-    )
+    return attach_measures(obs, key_measures(observation_keys(obs), daily, days))
 
 
-def weather_detail(obs: DataFrame, daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
-    """The daily rows behind each observation's trailing measures."""
-    per_key = _window_days(observation_keys(obs), days).join(daily, CELL_KEYS + ["day"]).select(
+def key_days(keys: DataFrame, daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+    """The daily weather rows inside each (cell, obs_date) key's window."""
+    return _window_days(keys, days).join(daily, CELL_KEYS + ["day"]).select(
         *CELL_KEYS, "obs_date", "day", "temp_mean", "precip", "wind"
     )
+
+
+def weather_detail(obs: DataFrame, daily: DataFrame, days: int = TRAILING_DAYS, per_key: DataFrame | None = None) -> DataFrame:
+    """The daily rows behind each observation's trailing measures.
+
+    ``per_key`` may carry precomputed ``key_days`` rows.
+    """
+    if per_key is None:
+        per_key = key_days(observation_keys(obs), daily, days)
     return (
         with_cell(obs)
         .select("site", "obs_date", "lat", "lon", *CELL_KEYS)

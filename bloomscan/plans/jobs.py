@@ -23,6 +23,7 @@ from bloomscan.operators import reports as RP
 from bloomscan.operators import spatial as SP
 from bloomscan.operators import stats as ST
 from bloomscan.operators import weather as WE
+from bloomscan.operators.joins import broadcast_if_small
 from bloomscan.plans import training as TR
 from bloomscan.plans.materialize import materialize_or_reuse, readable_table
 from bloomscan.plans.report_table import report_table
@@ -181,7 +182,8 @@ def site_history(spark, data_dir) -> DataFrame:
         ws.year_tagged().where(F.col("obs_date").isNotNull())
         .select("site", "obs_date", "level").distinct()
     )
-    pairs = nearest_hotspot(spark, data_dir).select("click_id", "site").join(entries, "site")
+    clicked = broadcast_if_small(nearest_hotspot(spark, data_dir).select("click_id", "site"))
+    pairs = clicked.join(entries, "site")
     w = F.row_number().over(
         Window.partitionBy("click_id").orderBy(
             F.col("obs_date").desc(), F.col("level").desc_nulls_last()

@@ -21,6 +21,7 @@ from bloomscan.operators import feed as FD
 from bloomscan.operators import hotspots as HS
 from bloomscan.operators import model as MD
 from bloomscan.operators import weather as WE
+from bloomscan.operators.joins import broadcast_if_small
 from bloomscan.plans.materialize import materialize_or_reuse, readable_table
 from bloomscan.plans.report_table import report_table, upsert_report_buckets
 from bloomscan.session import checkpoint_root
@@ -155,15 +156,30 @@ class Workspace:
         )
 
     def enriched(self) -> DataFrame:
+        """Clean rows with trailing weather; the weather detail is written alongside.
+
+        Per-key tables (measures and window days per (cell, obs_date)) are
+        written first; they grow with cells x days, not with observations,
+        and are broadcast when their counted size allows, so the observation
+        rows are joined without a shuffle.
+        """
+
         def build():
+            keys = WE.observation_keys(self.clean())
+            measures = materialize_or_reuse(
+                self.spark, self.path("key_measures"), lambda: WE.key_measures(keys, self.weather_daily())
+            )
             table = materialize_or_reuse(
                 self.spark, self.path("enriched"),
-                lambda: WE.trailing_weather(self.clean(), self.weather_daily()),
+                lambda: WE.attach_measures(self.clean(), broadcast_if_small(measures)),
                 partition_by=["year"],
             )
+            days = materialize_or_reuse(
+                self.spark, self.path("key_days"), lambda: WE.key_days(keys, self.weather_daily())
+            )
             materialize_or_reuse(
                 self.spark, self.path("weather_detail"),
-                lambda: WE.weather_detail(self.clean(), self.weather_daily()),
+                lambda: WE.weather_detail(self.clean(), self.weather_daily(), per_key=broadcast_if_small(days)),
             )
             return table
 
