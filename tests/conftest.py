@@ -38,7 +38,11 @@ def tiny_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables next to the scale folders")
+    return path
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
