@@ -108,5 +108,6 @@ def geojson_lines(features: DataFrame) -> DataFrame:
     return features.select(text.alias("value"))
 
 
-def write_geojson(features: DataFrame, path: str) -> None:
-    geojson_lines(features).write.mode("overwrite").text(path)
+def write_geojson(features: DataFrame, path: str, replace: bool = False) -> None:
+    """One Feature per line; an existing folder is replaced only with ``replace=True``."""
+    geojson_lines(features).write.mode("overwrite" if replace else "errorifexists").text(path)

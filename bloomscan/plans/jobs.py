@@ -25,7 +25,7 @@ from bloomscan.operators import stats as ST
 from bloomscan.operators import weather as WE
 from bloomscan.operators.joins import broadcast_if_small
 from bloomscan.plans import training as TR
-from bloomscan.plans.materialize import materialize_or_reuse, readable_table
+from bloomscan.plans.materialize import readable_table
 from bloomscan.plans.report_table import report_table
 from bloomscan.plans.workspace import Workspace, workspace_for
 from bloomscan.sources.csv_files import read_csv, write_csv
@@ -113,7 +113,7 @@ def enriched_csv_roundtrip(spark, data_dir) -> DataFrame:
     ws = _ws(spark, data_dir)
     enriched = ws.enriched().select(*ENRICHED_COLUMNS)
     path = ws.path("export/enriched_csv")
-    write_csv(enriched, path)
+    ws.once("csv_export", lambda: write_csv(enriched, path, replace=True))
     return read_csv(spark, path, enriched.schema)
 
 
@@ -171,7 +171,7 @@ def nearest_hotspot(spark, data_dir) -> DataFrame:
         )
         return near.select("click_id", "site", "lat", "lon", "risk_score", "bloom_years", "focus_max", "band", "dist2")
 
-    return ws.once("nearest_hotspot", lambda: materialize_or_reuse(spark, ws.path("nearest_hotspot"), build))
+    return ws.once("nearest_hotspot", lambda: ws.materialize(spark, ws.path("nearest_hotspot"), build))
 
 
 def site_history(spark, data_dir) -> DataFrame:
@@ -271,7 +271,7 @@ def merge_boundaries(spark, data_dir) -> DataFrame:
     ws = _ws(spark, data_dir)
     merged = BD.merge_boundaries(BD.scan_boundaries(ws.table("boundaries")), ws.table("merge_rules"))
     path = ws.path("export/boundaries_geojson")
-    BD.write_geojson(merged, path)
+    ws.once("geojson_export", lambda: BD.write_geojson(merged, path, replace=True))
     return merged
 
 
@@ -307,7 +307,7 @@ def typical_weather(spark, data_dir) -> DataFrame:
     ws = _ws(spark, data_dir)
     return ws.once(
         "typical",
-        lambda: materialize_or_reuse(
+        lambda: ws.materialize(
             spark, ws.path("typical_weather"),
             lambda: FE.typical_weather(
                 ws.requests(), ws.knn(), ws.training(), ws.climatology(), ws.sites().count()
@@ -406,7 +406,7 @@ def point_forecast(spark, data_dir) -> DataFrame:
             F.col("err").alias("error"),
         )
 
-    return ws.once("point_forecast", lambda: materialize_or_reuse(spark, ws.path("point_forecast"), build))
+    return ws.once("point_forecast", lambda: ws.materialize(spark, ws.path("point_forecast"), build))
 
 
 def forecast_cards(spark, data_dir) -> DataFrame:
@@ -448,7 +448,7 @@ def national_bulletin(spark, data_dir) -> DataFrame:
     """The bulletin's data block, handed to the text-writing service as a table."""
     ws = _ws(spark, data_dir)
     block = RP.national_bulletin(bulletin_rows(spark, data_dir), bulletin_stats(spark, data_dir))
-    return materialize_or_reuse(spark, ws.path("handoff/national_bulletin"), lambda: block)
+    return ws.materialize(spark, ws.path("handoff/national_bulletin"), lambda: block)
 
 
 def _local_pairs(ws: Workspace) -> DataFrame:
@@ -457,7 +457,7 @@ def _local_pairs(ws: Workspace) -> DataFrame:
         points = ws.clean().select("site", "obs_date", "level", "notes", "lat", "lon")
         return SP.radius_join(clicks, points)
 
-    return ws.once("local_pairs", lambda: materialize_or_reuse(ws.spark, ws.path("local_pairs"), build))
+    return ws.once("local_pairs", lambda: ws.materialize(ws.spark, ws.path("local_pairs"), build))
 
 
 def radius_join(spark, data_dir) -> DataFrame:
@@ -481,7 +481,7 @@ def local_report(spark, data_dir) -> DataFrame:
     ws = _ws(spark, data_dir)
     pairs = _local_pairs(ws)
     block = RP.local_report(ws.table("map_clicks"), SP.local_summary(pairs), SP.local_history(pairs))
-    return materialize_or_reuse(spark, ws.path("handoff/local_report"), lambda: block)
+    return ws.materialize(spark, ws.path("handoff/local_report"), lambda: block)
 
 
 # Streaming -----------------------------------------------------------------------

@@ -19,21 +19,29 @@ def readable_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def write_mode(replace: bool) -> str:
+    """Spark save mode: replace only folders the caller owns, else never delete."""
+    return "overwrite" if replace else "errorifexists"
+
+
 def materialize_or_reuse(
     spark: SparkSession,
     path: str,
     build: Callable[[], DataFrame],
     partition_by: list[str] | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Reuse the table at ``path`` when usable; otherwise build, write, re-read.
 
     Re-reading the written files cuts the lineage, so later jobs start from
-    the table rather than recomputing its plan.
+    the table rather than recomputing its plan.  An unusable folder at
+    ``path`` is replaced only with ``replace=True`` (for folders the job made
+    itself); otherwise the write fails instead of deleting it.
     """
     existing = readable_table(spark, path)
     if existing is not None:
         return existing
-    writer = build().write.mode("overwrite")
+    writer = build().write.mode(write_mode(replace))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

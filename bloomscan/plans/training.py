@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bloomscan.operators import model as MD
-from bloomscan.plans.materialize import materialize_or_reuse
 
 
 def load_or_train(ws) -> tuple[OneVsRestModel, list[tuple[int, int]]]:
@@ -29,14 +28,14 @@ def load_or_train(ws) -> tuple[OneVsRestModel, list[tuple[int, int]]]:
         model = MD.fit_model(train, ws.label_mapping(), rounds=ws.model_rounds)
         model.write().overwrite().save(model_path)
         model = OneVsRestModel.load(model_path)
-    scored = materialize_or_reuse(
+    scored = ws.materialize(
         spark, ws.path("model/scores"), lambda: MD.score(model, ws.training(), mapping)
     )
-    materialize_or_reuse(
+    ws.materialize(
         spark, ws.path("model/metrics"),
         lambda: MD.split_accuracy(scored).withColumn("rounds", F.lit(ws.model_rounds)),
     )
-    materialize_or_reuse(
+    ws.materialize(
         spark, ws.path("model/importance"),
         lambda: MD.importance_table(spark, MD.feature_importance(model)),
     )

@@ -22,7 +22,8 @@ from bloomscan.operators import hotspots as HS
 from bloomscan.operators import model as MD
 from bloomscan.operators import weather as WE
 from bloomscan.operators.joins import broadcast_if_small
-from bloomscan.plans.materialize import materialize_or_reuse, readable_table
+from bloomscan.plans.materialize import readable_table, write_mode
+from bloomscan.plans.materialize import materialize_or_reuse as _materialize
 from bloomscan.plans.report_table import report_table, upsert_report_buckets
 from bloomscan.session import checkpoint_root
 from bloomscan.sources.tables import read_raw_observations, read_table, spread_small_scan
@@ -33,19 +34,20 @@ from bloomscan.sources.tables import read_raw_observations, read_table, spread_s
 WORKSPACE_ROUNDS = 40
 
 
-def ingest(raw: DataFrame, out_dir: str) -> dict[str, int]:
+def ingest(raw: DataFrame, out_dir: str, replace: bool = False) -> dict[str, int]:
     """Validate and type the landed rows; write clean and quarantine tables.
 
     One scan and one parse feed both outputs: rows are written once,
     partitioned by ``kind`` (``clean`` / ``quarantine``) and ``year``, so the
     clean table is ``out_dir/kind=clean`` (by year; late rows land in their
     own date's year) and the quarantine is ``out_dir/kind=quarantine``.
-    Reruns replace earlier output.  Returns the raw, kept and rejected counts,
-    which are also written to ``out_dir/_counts``.
+    With ``replace=True`` a rerun replaces earlier output in ``out_dir``.
+    Returns the raw, kept and rejected counts, which are also written to
+    ``out_dir/_counts``.
     """
     spark = raw.sparkSession
     both = CL.classified_rows(spread_small_scan(raw))
-    both.write.mode("overwrite").partitionBy("kind", "year").parquet(out_dir)
+    both.write.mode(write_mode(replace)).partitionBy("kind", "year").parquet(out_dir)
     kept = spark.read.parquet(f"{out_dir}/kind=clean").count()
     rejected = readable_table(spark, f"{out_dir}/kind=quarantine")
     counts = {
@@ -54,7 +56,7 @@ def ingest(raw: DataFrame, out_dir: str) -> dict[str, int]:
         "rejected_rows": 0 if rejected is None else rejected.count(),
     }
     spark.createDataFrame([counts]).select("raw_rows", "kept_rows", "rejected_rows").write.mode(
-        "overwrite"
+        write_mode(replace)
     ).json(f"{out_dir}/_counts")
     return counts
 
@@ -117,6 +119,10 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
+    def materialize(self, spark: SparkSession, path: str, build, partition_by: list[str] | None = None) -> DataFrame:
+        """``materialize_or_reuse`` inside the workspace's own folder, which it may replace."""
+        return _materialize(spark, path, build, partition_by=partition_by, replace=True)
+
     # Landed inputs -------------------------------------------------------
     def raw(self) -> DataFrame:
         return read_raw_observations(self.spark, self.data_dir)
@@ -132,7 +138,7 @@ class Workspace:
         return self._cache[key]
 
     def ingest_counts(self) -> dict[str, int]:
-        return self.once("ingest", lambda: ingest(self.raw(), self.path("observations")))
+        return self.once("ingest", lambda: ingest(self.raw(), self.path("observations"), replace=True))
 
     def clean(self) -> DataFrame:
         self.ingest_counts()
@@ -149,7 +155,7 @@ class Workspace:
     def weather_daily(self) -> DataFrame:
         return self.once(
             "weather_daily",
-            lambda: materialize_or_reuse(
+            lambda: self.materialize(
                 self.spark, self.path("weather_daily"),
                 lambda: WE.weather_daily(self.table("weather_responses")),
             ),
@@ -166,18 +172,18 @@ class Workspace:
 
         def build():
             keys = WE.observation_keys(self.clean())
-            measures = materialize_or_reuse(
+            measures = self.materialize(
                 self.spark, self.path("key_measures"), lambda: WE.key_measures(keys, self.weather_daily())
             )
-            table = materialize_or_reuse(
+            table = self.materialize(
                 self.spark, self.path("enriched"),
                 lambda: WE.attach_measures(self.clean(), broadcast_if_small(measures)),
                 partition_by=["year"],
             )
-            days = materialize_or_reuse(
+            days = self.materialize(
                 self.spark, self.path("key_days"), lambda: WE.key_days(keys, self.weather_daily())
             )
-            materialize_or_reuse(
+            self.materialize(
                 self.spark, self.path("weather_detail"),
                 lambda: WE.weather_detail(self.clean(), self.weather_daily(), per_key=broadcast_if_small(days)),
             )
@@ -193,7 +199,7 @@ class Workspace:
         """Training rows with their split, materialized."""
         return self.once(
             "training",
-            lambda: materialize_or_reuse(
+            lambda: self.materialize(
                 self.spark, self.path("training"),
                 lambda: MD.stratified_split(FE.training_rows(self.enriched())),
             ),
@@ -202,7 +208,7 @@ class Workspace:
     def label_mapping(self) -> DataFrame:
         return self.once(
             "labels",
-            lambda: materialize_or_reuse(
+            lambda: self.materialize(
                 self.spark, self.path("model/labels"), lambda: MD.encode_labels(self.training())
             ),
         )
@@ -231,7 +237,7 @@ class Workspace:
     def year_tagged(self) -> DataFrame:
         return self.once(
             "tagged",
-            lambda: materialize_or_reuse(
+            lambda: self.materialize(
                 self.spark, self.path("year_tagged"), lambda: HS.year_tagged_from_typed(self.typed())
             ),
         )
@@ -239,7 +245,7 @@ class Workspace:
     def hotspots(self) -> DataFrame:
         return self.once(
             "hotspots",
-            lambda: materialize_or_reuse(
+            lambda: self.materialize(
                 self.spark, self.path("hotspots"),
                 lambda: HS.hotspots(HS.site_risk(HS.yearly_max(self.year_tagged()))),
             ),
@@ -248,7 +254,7 @@ class Workspace:
     def sites(self) -> DataFrame:
         return self.once(
             "sites",
-            lambda: materialize_or_reuse(
+            lambda: self.materialize(
                 self.spark, self.path("sites"), lambda: FE.distinct_sites(self.training())
             ),
         )
@@ -256,7 +262,7 @@ class Workspace:
     def climatology(self) -> DataFrame:
         return self.once(
             "climatology",
-            lambda: materialize_or_reuse(
+            lambda: self.materialize(
                 self.spark, self.path("climatology"), lambda: FE.monthly_climatology(self.training())
             ),
         )
@@ -264,7 +270,7 @@ class Workspace:
     def requests(self) -> DataFrame:
         return self.once(
             "requests",
-            lambda: materialize_or_reuse(
+            lambda: self.materialize(
                 self.spark, self.path("requests"), lambda: FE.validate_requests(self.table("forecast_requests"))
             ),
         )
@@ -272,7 +278,7 @@ class Workspace:
     def knn(self) -> DataFrame:
         return self.once(
             "knn",
-            lambda: materialize_or_reuse(
+            lambda: self.materialize(
                 self.spark, self.path("knn"), lambda: FE.knn_sites(self.requests(), self.sites())
             ),
         )

@@ -98,9 +98,13 @@ def scan_observation_files(spark: SparkSession, folder: str, glob: str = YEARLY_
     return out.select(*RAW_COLUMNS)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """``;``-separated CSV with a header and no index column, UTF-8."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("encoding", "UTF-8").csv(path)
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """``;``-separated CSV with a header and no index column, UTF-8.
+
+    An existing folder at ``path`` is replaced only with ``replace=True``.
+    """
+    mode = "overwrite" if replace else "errorifexists"
+    df.write.mode(mode).options(**CSV_OPTIONS).option("encoding", "UTF-8").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
