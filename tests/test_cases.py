@@ -298,3 +298,33 @@ def test_bulletin_top_regions(spark):
     block = RP.national_bulletin(RP.bulletin_rows(RP.recent_window(clean)), RP.bulletin_stats(clean)).first()
     assert block["period"] == "11.07.2025 - 31.07.2025" and block["top_regions"] == ["R1", "R2", "R3"]
     assert len(block["lines"].split("\n")) == 9
+
+
+def test_radius_join_equals_brute_force_anywhere(spark):
+    import math
+    import random
+
+    rnd = random.Random(11)
+    # Points cluster around a few centres, including near a pole and across the antimeridian.
+    centres = [(61.5, 25.0), (89.95, 0.0), (-89.95, 100.0), (10.0, 179.98), (10.0, -179.98), (0.0, 0.0)]
+    pts = []
+    for i in range(600):
+        la, lo = centres[i % len(centres)]
+        lat = max(-90.0, min(90.0, la + rnd.uniform(-0.2, 0.2)))
+        lon = (lo + rnd.uniform(-0.3, 0.3) + 180.0) % 360.0 - 180.0
+        pts.append((f"p{i}", lat, lon))
+    probes = [(j, *centres[j % len(centres)]) for j in range(len(centres))]
+    probes += [(100 + j, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for j in range(10)]
+
+    def hav(a, b, c, d):
+        p1, p2 = math.radians(a), math.radians(c)
+        x = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((math.radians(d) - math.radians(b)) / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(min(x, 1.0)))
+
+    want = {(j, s) for j, la, lo in probes for s, pa, po in pts if hav(la, lo, pa, po) <= 10.0}
+    got = SP.radius_join(
+        spark.createDataFrame(probes, "click_id long, lat double, lon double"),
+        spark.createDataFrame(pts, "site string, lat double, lon double"),
+    ).collect()
+    assert {(r["click_id"], r["site"]) for r in got} == want
+    assert len(got) == len(want) and len(want) > 100
