@@ -107,3 +107,20 @@ SELECT g.lat, g.lon, g.month, g.date, CAST(dayofyear(g.date) AS INTEGER) AS doy,
   'Lat: ' || CAST(round_even(g.lat, 4) AS VARCHAR) || ', Lon: ' || CAST(round_even(g.lon, 4) AS VARCHAR) AS place
 FROM g LEFT JOIN ({SCENARIO_WEATHER_SQL}) w ON w.month = g.month
 """
+
+TRAINING_ROWS_OUTPUT_SQL = f"""
+SELECT site, obs_date,
+  [lat, lon, temp_7d, precip_7d, wind_7d, sin(2 * pi() * doy / 365), cos(2 * pi() * doy / 365),
+   CAST(year AS DOUBLE)] AS features,
+  level AS label
+FROM ({TRAINING_ROWS_SQL}) t
+"""
+
+SCAN_BOUNDARIES_SQL = """
+SELECT feature_no, properties.name AS name, geometry.type AS geom_type,
+  CASE geometry.type
+    WHEN 'Polygon' THEN [CAST(json(geometry.coordinates) AS DOUBLE[][][])]
+    WHEN 'MultiPolygon' THEN CAST(json(geometry.coordinates) AS DOUBLE[][][][])
+  END AS polygons
+FROM boundaries
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bloomscan.operators.clean_sql import INGEST_OBSERVATIONS_SQL
+from bloomscan.operators.hotspots_sql import NEAREST_HOTSPOT_SQL, SITE_HISTORY_SQL
 
 
 def _no_nan(x: str) -> str:
@@ -127,3 +128,12 @@ SELECT CAST(i AS INTEGER) AS bin,
 FROM range(1, 181) t(i), b
 WHERE b.lo IS NOT NULL
 """
+
+HOTSPOT_DRILLDOWN_SQL = f"""
+WITH n AS ({NEAREST_HOTSPOT_SQL}),
+h AS (SELECT click_id, count(*) AS history_rows, max(obs_date) AS latest_obs FROM ({SITE_HISTORY_SQL}) x GROUP BY click_id),
+d AS ({BLOOM_DRIVER_SQL})
+SELECT n.click_id, n.site, n.lat, n.lon, n.risk_score, n.bloom_years, n.focus_max, n.band,
+       coalesce(h.history_rows, 0) AS history_rows, h.latest_obs, d.peak_water, d.driver
+FROM n LEFT JOIN h ON h.click_id = n.click_id LEFT JOIN d ON d.click_id = n.click_id
+"""

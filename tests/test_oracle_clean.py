@@ -37,6 +37,7 @@ CASES = [
     ("high_severity", WS.HIGH_SEVERITY_SQL),
     ("year_level_counts", WS.YEAR_LEVEL_COUNTS_SQL),
     ("seasonal_histogram", WS.SEASONAL_HISTOGRAM_SQL),
+    ("hotspot_drilldown", WS.HOTSPOT_DRILLDOWN_SQL),
 ]
 
 

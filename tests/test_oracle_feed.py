@@ -31,6 +31,8 @@ CASES = [
     ("typical_weather", FS.TYPICAL_WEATHER_SQL, None),
     ("scenario_weather", FS.SCENARIO_WEATHER_SQL, None),
     ("scenario_grid", FS.SCENARIO_GRID_SQL, None),
+    ("training_rows", FS.TRAINING_ROWS_OUTPUT_SQL, None),
+    ("scan_boundaries", FS.SCAN_BOUNDARIES_SQL, None),
 ]
 
 
