@@ -328,3 +328,29 @@ def test_radius_join_equals_brute_force_anywhere(spark):
     ).collect()
     assert {(r["click_id"], r["site"]) for r in got} == want
     assert len(got) == len(want) and len(want) > 100
+
+
+def test_file_name_rules(spark):
+    from bloomscan.operators import clean as CL
+
+    coords = "61° 0' 0\" N, 25° 0' 0\" E"
+    rows = [
+        ("a/Havainto23.csv", "S1", "R", "2023-07-01", "1", "t", "u", "k", "n", coords),
+        ("a/havainto23.csv", "S1", "R", "2023-07-02", "2", "t", "u", "k", "n", coords),
+        ("b/Havainto23.csv", "S1", "R", "junk", "3", "t", "u", "k", "n", coords),
+        ("b/havainto22.csv", "S1", "R", "2021-07-02", "0", "t", "u", "k", "n", coords),
+        ("c/HAVAINTO24.CSV", "S1", "R", "2024-07-02", "2", "t", "u", "k", "n", coords),
+        ("c/Havainto26.csv", "S1", "R", "2026-07-02", "2", "t", "u", "k", "n", coords),
+        ("c/notes.csv", "S1", "R", "2024-07-02", "2", "t", "u", "k", "n", coords),
+    ]
+    raw = spark.createDataFrame(
+        rows, "source_file string, site string, region string, obs_date string, level string, level_text string,"
+        " tracking string, upkeep string, notes string, coords string",
+    )
+    tagged = {(r["source_file"], r["year"]) for r in HS.year_tagged_observations(raw).collect()}
+    # Lower case wins in folder a; b keeps both years (no twin); upper-case-only and year 26 files are not tagged.
+    assert tagged == {("a/havainto23.csv", 2023), ("b/Havainto23.csv", 2023), ("b/havainto22.csv", 2021)}
+    ingested = {r["source_file"] for r in CL.clean_observations(raw).collect()}
+    assert ingested == {"a/Havainto23.csv", "a/havainto23.csv", "b/havainto22.csv", "c/HAVAINTO24.CSV", "c/Havainto26.csv"}
+    typed_path = {(r["source_file"], r["year"]) for r in HS.year_tagged_from_typed(CL.classified_rows(raw)).collect()}
+    assert typed_path == tagged
