@@ -113,7 +113,10 @@ def fit_model(
     """Fit one boosted-tree model per class on the train rows."""
     data = _with_class(train, mapping).select(array_to_vector("features").alias("fv"), "class_index")
     rows = data.count()
-    parts = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
+    # Enough partitions for the rows, and at least enough that the classes
+    # fitted side by side keep every task slot busy.
+    slots = data.sparkSession.sparkContext.defaultParallelism
+    parts = max(-(-rows // ROWS_PER_FIT_PARTITION), max(1, slots // parallelism))
     current = data.rdd.getNumPartitions()
     data = (data.coalesce(parts) if parts < current else data.repartition(parts)).persist()
     gbt = GBTClassifier(
