@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 POLYGONS = "array<array<array<array<double>>>>"
 POLYGON = "array<array<array<double>>>"
+# Merge rules applied between two lineage-cutting checkpoints.
+RULES_PER_CHECKPOINT = 4
 
 
 def scan_boundaries(features: DataFrame) -> DataFrame:
@@ -75,19 +77,21 @@ def merge_boundaries(scanned: DataFrame, rules: DataFrame) -> DataFrame:
     )
     numbers = sorted(r[0] for r in rules.select("rule_no").distinct().collect())
     held = []
-    for number in numbers:
+    for i, number in enumerate(numbers, start=1):
         rule = rules.where(F.col("rule_no") == number).select(
             "rule_no", "new_name", F.coalesce("areas", F.array().cast("array<string>")).alias("areas")
         )
-        # Each rule reads the current features twice (taken and kept); the
-        # checkpoint keeps the plan from doubling with every rule, and the
-        # cache lets it write without recomputing.
-        step = apply_merge_rule(current, rule).persist()
-        held.append(step)
-        current = step.checkpoint(eager=True)
+        # Each rule reads the current features twice (taken and kept).  The
+        # cached step stands in for that subtree in the next rule's plan, and
+        # every few rules a checkpoint cuts the lineage.
+        current = apply_merge_rule(current, rule).persist()
+        held.append(current)
+        if i % RULES_PER_CHECKPOINT == 0:
+            current = current.checkpoint(eager=True)
+    result = current.select("name", "geom_type", "polygons", "merged", "original_areas").checkpoint(eager=True)
     for df in held:
         df.unpersist()
-    return current.select("name", "geom_type", "polygons", "merged", "original_areas")
+    return result
 
 
 def geojson_lines(features: DataFrame) -> DataFrame:

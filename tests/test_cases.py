@@ -354,3 +354,21 @@ def test_file_name_rules(spark):
     assert ingested == {"a/Havainto23.csv", "a/havainto23.csv", "b/havainto22.csv", "c/HAVAINTO24.CSV", "c/Havainto26.csv"}
     typed_path = {(r["source_file"], r["year"]) for r in HS.year_tagged_from_typed(CL.classified_rows(raw)).collect()}
     assert typed_path == tagged
+
+
+def test_profiles_keep_or_drop_a_bad_level(spark):
+    from bloomscan.operators import clean as CL
+
+    raw = spark.createDataFrame(
+        [("x/Havainto23.csv", "Järvi", "R", "2023-07-01", "x", "t", "u", "k", None, "61° 0' 0\" N, 25° 0' 0\" E")],
+        "source_file string, site string, region string, obs_date string, level string, level_text string,"
+        " tracking string, upkeep string, notes string, coords string",
+    )
+    assert CL.clean_observations(raw).count() == 0
+    assert [r["reasons"] for r in CL.rejected_observations(raw).collect()] == [["bad_level"]]
+    stored = CL.storage_rows(raw).collect()
+    assert len(stored) == 1 and stored[0]["level"] == 0 and stored[0]["description"] == ""
+    tagged = HS.year_tagged_observations(raw).collect()
+    assert len(tagged) == 1 and tagged[0]["level"] is None and tagged[0]["year"] == 2023
+    typed = CL.classified_rows(raw)
+    assert CL.store_rows_from_typed(typed).collect() == stored

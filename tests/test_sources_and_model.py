@@ -128,6 +128,8 @@ def test_model_laws(spark, tiny_dir):
 
 def test_split_law(spark, tiny_dir):
     split = jobs.stratified_split(spark, tiny_dir)
+    assert split.count() == jobs.training_rows(spark, tiny_dir).count()
+    assert {r["split"] for r in split.select("split").distinct().collect()} == {"train", "validation", "test"}
     per = split.groupBy("label").agg(
         F.count("*").alias("n"),
         F.count_if(F.col("split") == "test").alias("test"),
