@@ -16,6 +16,7 @@ from bloomscan.session import build_session
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs."""
     return sorted(
         name for name in dir(jobs)
         if not name.startswith("_") and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__
@@ -23,6 +24,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="bloomscan", description="Run a bloomscan job over landed tables.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir", help="folder holding the landed Parquet tables")

@@ -51,18 +51,22 @@ def _part(text: Column, index: int) -> Column:
 
 
 def strict_lat(coords: Column) -> Column:
+    """Latitude by the strict rule (first comma part)."""
     return _dms_value(_part(F.regexp_replace(coords, '"', ""), 0), STRICT_DMS)
 
 
 def strict_lon(coords: Column) -> Column:
+    """Longitude by the strict rule (second comma part)."""
     return _dms_value(_part(F.regexp_replace(coords, '"', ""), 1), STRICT_DMS)
 
 
 def lenient_lat(coords: Column) -> Column:
+    """Latitude by the lenient rule (first comma part)."""
     return _dms_value(F.regexp_replace(_part(coords, 0), '"', ""), LENIENT_DMS)
 
 
 def lenient_lon(coords: Column) -> Column:
+    """Longitude by the lenient rule (second comma part)."""
     return _dms_value(F.regexp_replace(_part(coords, 1), '"', ""), LENIENT_DMS)
 
 

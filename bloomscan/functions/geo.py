@@ -33,6 +33,7 @@ def doy_sin(doy: Column) -> Column:
 
 
 def doy_cos(doy: Column) -> Column:
+    """Seasonal cosine; the divisor is 365 in leap years too."""
     return F.cos(F.lit(2.0 * math.pi) * doy / 365.0)
 
 

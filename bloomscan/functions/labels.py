@@ -29,8 +29,10 @@ def _label(level: Column, labels: list[str], unknown: str) -> Column:
 
 
 def model_label(level: Column) -> Column:
+    """The model vocabulary's label of a level."""
     return _label(level, MODEL_LABELS, MODEL_UNKNOWN)
 
 
 def report_label(level: Column) -> Column:
+    """The bulletin vocabulary's label of a level."""
     return _label(level, REPORT_LABELS, REPORT_UNKNOWN)

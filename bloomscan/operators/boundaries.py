@@ -18,6 +18,7 @@ RULES_PER_CHECKPOINT = 4
 
 
 def scan_boundaries(features: DataFrame) -> DataFrame:
+    """One row per feature: name, geometry type and its polygons (NULL for other geometries)."""
     geom_type = F.col("geometry")["type"]
     text = F.col("geometry")["coordinates"]
     polygons = (

@@ -36,6 +36,7 @@ SCENARIO_YEAR = 2026
 
 
 def calendar_features(clean: DataFrame) -> DataFrame:
+    """Year, day of year and its seasonal sine and cosine per clean observation."""
     return clean.select(
         "site", "obs_date",
         F.year("obs_date").alias("year"),
@@ -73,10 +74,12 @@ def training_rows(enriched: DataFrame) -> DataFrame:
 
 
 def distinct_sites(training: DataFrame) -> DataFrame:
+    """Distinct (lat, lon) points of the training rows with their row counts."""
     return training.groupBy("lat", "lon").agg(F.count("*").alias("rows"))
 
 
 def monthly_climatology(training: DataFrame) -> DataFrame:
+    """Row count and mean 7-day weather per calendar month."""
     return training.groupBy("month").agg(
         F.count("*").alias("rows"), *[F.avg(c).alias(c) for c in WEATHER]
     )
@@ -162,6 +165,7 @@ def scenario_weather(
     precip_factor: float = SCENARIO_PRECIP_FACTOR,
     wind_factor: float = SCENARIO_WIND_FACTOR,
 ) -> DataFrame:
+    """Monthly climatology scaled by the scenario factors (Celsius scaled as is)."""
     return climatology.select(
         "month",
         (F.col("temp_7d") * temp_factor).alias("temp_7d"),

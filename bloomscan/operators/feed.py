@@ -66,6 +66,7 @@ def latest_state(flat: DataFrame) -> DataFrame:
 
 
 def citizen_report_latest(reports: DataFrame) -> DataFrame:
+    """Latest snapshot of every report, in the feed's fields."""
     return latest_state(flatten_reports(reports))
 
 

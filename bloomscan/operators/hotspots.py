@@ -120,6 +120,7 @@ def site_risk(maxima: DataFrame, focus_year: int = DEFAULT_FOCUS_YEAR, years=DEF
 
 
 def risk_band(score):
+    """Colour band of a risk score."""
     expr = F.lit(LOW_BAND)
     for threshold, colour in reversed(RISK_BANDS):
         expr = F.when(score >= threshold, F.lit(colour)).otherwise(expr)

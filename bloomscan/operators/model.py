@@ -166,6 +166,7 @@ def split_accuracy(scored: DataFrame) -> DataFrame:
 
 
 def confusion_counts(scored: DataFrame) -> DataFrame:
+    """Rows per (split, label, predicted level) on the validation and test splits."""
     return (
         scored.where(F.col("split").isin("validation", "test"))
         .groupBy("split", "label", F.col("pred_level").alias("predicted"))
@@ -186,6 +187,7 @@ def feature_importance(model: OneVsRestModel) -> list[tuple[str, float]]:
 
 
 def importance_table(spark, pairs: list[tuple[str, float]]) -> DataFrame:
+    """Feature importances ranked, with a top-five flag."""
     df = spark.createDataFrame(pairs, "feature string, importance double")
     w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
     return df.select(

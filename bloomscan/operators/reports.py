@@ -53,6 +53,7 @@ def rank_by_date_desc(df: DataFrame, date_col: str = "obs_date") -> DataFrame:
 
 
 def bulletin_rows(recent: DataFrame) -> DataFrame:
+    """Recent rows with report labels and default notes, ranked newest first."""
     rows = recent.select(
         "obs_date", "site", "region",
         report_label(F.col("level")).alias("label"),
@@ -188,6 +189,7 @@ def forecast_cards(forecasts: DataFrame) -> DataFrame:
 
 
 def high_severity(enriched: DataFrame) -> DataFrame:
+    """Enriched rows with level 2 or more, with day of year and MM-dd."""
     return enriched.where(F.col("level") >= 2).select(
         "obs_date", "doy", "temp_7d", "level", F.date_format("obs_date", "MM-dd").alias("month_day")
     )
@@ -217,6 +219,7 @@ def seasonal_histogram(high: DataFrame, bins: int = HIST_BINS) -> DataFrame:
 
 
 def year_level_counts(enriched: DataFrame) -> DataFrame:
+    """Rows per (year, level) with the model's label."""
     return enriched.groupBy("year", "level").agg(F.count("*").alias("n")).select(
         "year", "level", model_label(F.col("level")).alias("label"), "n"
     )

@@ -75,6 +75,7 @@ def weather_daily(responses: DataFrame) -> DataFrame:
 
 
 def with_cell(df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Add the weather grid cell (south-west corner) of each row's point."""
     return df.withColumns({"cell_lat": cell_floor(F.col(lat)), "cell_lon": cell_floor(F.col(lon))})
 
 

@@ -52,6 +52,7 @@ def rejected_observations(spark, data_dir) -> DataFrame:
 
 
 def normalize_coordinates(spark, data_dir) -> DataFrame:
+    """Every distinct coordinate text with strict and lenient decimal degrees."""
     return CL.coordinate_forms(_ws(spark, data_dir).raw())
 
 
@@ -73,6 +74,7 @@ def ingest_coverage(spark, data_dir) -> DataFrame:
 
 
 def level_labels(spark, data_dir) -> DataFrame:
+    """Clean observations with the model's and the bulletin's label for their level."""
     return _ws(spark, data_dir).clean().select(
         "site", "obs_date", "level",
         model_label(F.col("level")).alias("model_label"),
@@ -81,10 +83,12 @@ def level_labels(spark, data_dir) -> DataFrame:
 
 
 def calendar_features(spark, data_dir) -> DataFrame:
+    """Year, day of year and its seasonal sine and cosine for each clean observation."""
     return FE.calendar_features(_ws(spark, data_dir).clean())
 
 
 def approx_distinct_sites(spark, data_dir) -> DataFrame:
+    """Rows and an estimate of distinct sites per region and year."""
     return ST.approx_distinct_sites(_ws(spark, data_dir).clean())
 
 
@@ -97,14 +101,17 @@ def load_observation_store(spark, data_dir) -> DataFrame:
 
 
 def weather_daily(spark, data_dir) -> DataFrame:
+    """One row per weather grid cell and day, from the latest fetch."""
     return _ws(spark, data_dir).weather_daily()
 
 
 def enrich_observations(spark, data_dir) -> DataFrame:
+    """Clean observations with trailing 7-day weather; reused once written."""
     return _ws(spark, data_dir).enriched().select(*ENRICHED_COLUMNS)
 
 
 def weather_detail(spark, data_dir) -> DataFrame:
+    """The daily weather rows behind each observation's 7-day measures."""
     return _ws(spark, data_dir).weather_detail()
 
 
@@ -118,18 +125,22 @@ def enriched_csv_roundtrip(spark, data_dir) -> DataFrame:
 
 
 def bloom_temperature_quantiles(spark, data_dir) -> DataFrame:
+    """Quartiles of the 7-day temperature for each severity level."""
     return ST.bloom_temperature_quantiles(_ws(spark, data_dir).enriched())
 
 
 def year_level_counts(spark, data_dir) -> DataFrame:
+    """Observations per year and level with the model's label."""
     return RP.year_level_counts(_ws(spark, data_dir).enriched())
 
 
 def high_severity(spark, data_dir) -> DataFrame:
+    """Observations of abundant algae with day of year, 7-day temperature and MM-dd."""
     return RP.high_severity(_ws(spark, data_dir).enriched())
 
 
 def seasonal_histogram(spark, data_dir) -> DataFrame:
+    """Abundant-algae days of year in 180 equal bins between the first and last."""
     return RP.seasonal_histogram(RP.high_severity(_ws(spark, data_dir).enriched()))
 
 
@@ -137,18 +148,22 @@ def seasonal_histogram(spark, data_dir) -> DataFrame:
 
 
 def year_tagged_observations(spark, data_dir) -> DataFrame:
+    """Rows of the yearly files with a year tag and lenient coordinates."""
     return _ws(spark, data_dir).year_tagged()
 
 
 def yearly_max(spark, data_dir) -> DataFrame:
+    """Highest level per site, coordinates and year."""
     return HS.yearly_max(_ws(spark, data_dir).year_tagged())
 
 
 def site_year_pivot(spark, data_dir) -> DataFrame:
+    """Each site's yearly maxima for 2021-2025 side by side."""
     return HS.site_year_pivot(HS.yearly_max(_ws(spark, data_dir).year_tagged()))
 
 
 def site_risk(spark, data_dir) -> DataFrame:
+    """Risk score, bloom years, focus-year maximum and recent peak per site."""
     return HS.site_risk(HS.yearly_max(_ws(spark, data_dir).year_tagged()))
 
 
@@ -162,6 +177,7 @@ def _hotspot_clicks(ws: Workspace) -> DataFrame:
 
 
 def nearest_hotspot(spark, data_dir) -> DataFrame:
+    """For each hotspot click, the nearest hotspot (squared degrees, no limit)."""
     ws = _ws(spark, data_dir)
 
     def build():
@@ -193,19 +209,23 @@ def site_history(spark, data_dir) -> DataFrame:
 
 
 def event_weather(spark, data_dir) -> DataFrame:
+    """Daily maximum air temperature from 30 days before to 5 after each chosen date."""
     ws = _ws(spark, data_dir)
     return WE.event_weather(ws.table("map_clicks"), ws.weather_daily())
 
 
 def water_temperature(spark, data_dir) -> DataFrame:
+    """Smoothed surface water temperature along each click's air temperature series."""
     return WE.water_temperature(event_weather(spark, data_dir))
 
 
 def bloom_driver(spark, data_dir) -> DataFrame:
+    """Whether each drilled-down bloom looks driven by warm water or by nutrients."""
     return WE.bloom_driver(water_temperature(spark, data_dir))
 
 
 def hotspot_drilldown(spark, data_dir) -> DataFrame:
+    """Per hotspot click: nearest hotspot, its history size and latest date, and the verdict."""
     near = nearest_hotspot(spark, data_dir)
     hist = site_history(spark, data_dir).groupBy("click_id").agg(
         F.count("*").alias("history_rows"), F.max("obs_date").alias("latest_obs")
@@ -231,25 +251,30 @@ def citizen_report_latest(spark, data_dir) -> DataFrame:
 
 
 def unified_feed(spark, data_dir) -> DataFrame:
+    """Latest citizen reports and stored official rows in one feed, duplicates kept."""
     ws = _ws(spark, data_dir)
     return FD.unified_feed(ws.citizen_latest(), ws.store(), ws.table("regions"))
 
 
 def region_codes(spark, data_dir) -> DataFrame:
+    """Each distinct region text with its id and map name (exact match) and row count."""
     ws = _ws(spark, data_dir)
     return FD.region_codes(ws.clean(), ws.table("regions"))
 
 
 def region_day_lookup(spark, data_dir) -> DataFrame:
+    """For each region-and-day request, the stored rows of that region on that day."""
     ws = _ws(spark, data_dir)
     return FD.region_day_lookup(ws.table("region_requests"), ws.table("regions"), ws.store())
 
 
 def daily_counts(spark, data_dir) -> DataFrame:
+    """Feed items per UTC calendar day."""
     return FD.daily_counts(unified_feed(spark, data_dir))
 
 
 def day_status(spark, data_dir) -> DataFrame:
+    """Per region-and-day request: latest day, national and regional counts."""
     ws = _ws(spark, data_dir)
     return FD.day_status(daily_counts(spark, data_dir), ws.table("region_requests"), ws.table("regions"), ws.store())
 
@@ -263,6 +288,7 @@ def feed_sample(spark, data_dir, n: int = 101) -> DataFrame:
 
 
 def scan_boundaries(spark, data_dir) -> DataFrame:
+    """Map-area features as rows with parsed polygon coordinates."""
     return BD.scan_boundaries(_ws(spark, data_dir).table("boundaries"))
 
 
@@ -279,31 +305,38 @@ def merge_boundaries(spark, data_dir) -> DataFrame:
 
 
 def validate_requests(spark, data_dir) -> DataFrame:
+    """Forecast requests with their parsed target date and an error where unusable."""
     return _ws(spark, data_dir).requests()
 
 
 def training_rows(spark, data_dir) -> DataFrame:
+    """Feature rows (eight doubles) and labels of enriched rows with complete weather."""
     return _ws(spark, data_dir).training().select("site", "obs_date", "features", "label")
 
 
 def distinct_sites(spark, data_dir) -> DataFrame:
+    """Distinct measurement points of the training rows with their row counts."""
     return _ws(spark, data_dir).sites()
 
 
 def knn_sites(spark, data_dir) -> DataFrame:
+    """The five nearest measurement points (degrees) of each valid forecast request."""
     return _ws(spark, data_dir).knn()
 
 
 def neighbour_observations(spark, data_dir) -> DataFrame:
+    """Training rows at each request's nearest points in the request's month."""
     ws = _ws(spark, data_dir)
     return FE.neighbour_observations(ws.knn(), ws.requests(), ws.training())
 
 
 def monthly_climatology(spark, data_dir) -> DataFrame:
+    """Mean 7-day weather of the training rows per calendar month."""
     return _ws(spark, data_dir).climatology()
 
 
 def typical_weather(spark, data_dir) -> DataFrame:
+    """Each valid request's typical weather: nearby means or the month's means."""
     ws = _ws(spark, data_dir)
     return ws.once(
         "typical",
@@ -317,10 +350,12 @@ def typical_weather(spark, data_dir) -> DataFrame:
 
 
 def scenario_weather(spark, data_dir) -> DataFrame:
+    """Monthly climatology projected onto the climate scenario."""
     return FE.scenario_weather(_ws(spark, data_dir).climatology())
 
 
 def scenario_grid(spark, data_dir) -> DataFrame:
+    """Every measurement point x scenario month with scenario weather and calendar features."""
     ws = _ws(spark, data_dir)
     return FE.scenario_grid(ws.sites(), FE.scenario_weather(ws.climatology()))
 
@@ -329,10 +364,12 @@ def scenario_grid(spark, data_dir) -> DataFrame:
 
 
 def encode_labels(spark, data_dir) -> DataFrame:
+    """Distinct training levels mapped to consecutive class indices."""
     return _ws(spark, data_dir).label_mapping()
 
 
 def stratified_split(spark, data_dir) -> DataFrame:
+    """Each training row's split (train, validation, test), stratified by level."""
     return _ws(spark, data_dir).training().select("site", "obs_date", "label", "split")
 
 
@@ -342,14 +379,17 @@ def train_severity_model(spark, data_dir) -> DataFrame:
 
 
 def model_accuracy(spark, data_dir) -> DataFrame:
+    """Confusion counts of the model on the validation and test splits."""
     return MD.confusion_counts(TR.scores(_ws(spark, data_dir)))
 
 
 def feature_importance(spark, data_dir) -> DataFrame:
+    """The eight features ranked by the model's importance."""
     return TR.importance(_ws(spark, data_dir))
 
 
 def batch_score(spark, data_dir) -> DataFrame:
+    """Predicted level and class probabilities for every training row."""
     return TR.scores(_ws(spark, data_dir)).select("site", "obs_date", "label", "split", *SCORE_COLUMNS)
 
 
@@ -410,6 +450,7 @@ def point_forecast(spark, data_dir) -> DataFrame:
 
 
 def forecast_cards(spark, data_dir) -> DataFrame:
+    """Point forecasts formatted for display."""
     return RP.forecast_cards(point_forecast(spark, data_dir))
 
 
@@ -433,14 +474,17 @@ def bloom_onset(spark, data_dir) -> DataFrame:
 
 
 def recent_window(spark, data_dir) -> DataFrame:
+    """Clean observations of the latest 21 days of data."""
     return RP.recent_window(_ws(spark, data_dir).clean())
 
 
 def bulletin_rows(spark, data_dir) -> DataFrame:
+    """The national bulletin's observations with report labels, newest first."""
     return RP.bulletin_rows(RP.recent_window(_ws(spark, data_dir).clean()))
 
 
 def bulletin_stats(spark, data_dir) -> DataFrame:
+    """Counts for the latest 21 days and the top regions by abundant blooms, with sites."""
     return RP.bulletin_stats(_ws(spark, data_dir).clean())
 
 
@@ -461,18 +505,22 @@ def _local_pairs(ws: Workspace) -> DataFrame:
 
 
 def radius_join(spark, data_dir) -> DataFrame:
+    """Clean observations within 10 km of each local-report click."""
     return _local_pairs(_ws(spark, data_dir))
 
 
 def nearest_site_name(spark, data_dir) -> DataFrame:
+    """Each local click named after its nearest observation's site, without the code."""
     return SP.nearest_site_name(_local_pairs(_ws(spark, data_dir)))
 
 
 def local_summary(spark, data_dir) -> DataFrame:
+    """Per local click: count, nearest name and the latest observation within 10 km."""
     return SP.local_summary(_local_pairs(_ws(spark, data_dir)))
 
 
 def local_history(spark, data_dir) -> DataFrame:
+    """The ten latest observations within 10 km of each local click."""
     return SP.local_history(_local_pairs(_ws(spark, data_dir)))
 
 
@@ -491,6 +539,7 @@ def local_report(spark, data_dir) -> DataFrame:
 
 
 def stream_observation_files(spark, data_dir) -> DataFrame:
+    """Clean rows ingested by the observation stream (same rules as the batch ingest)."""
     from bloomscan.streaming.observations import stream_observation_files as run
 
     ws = _ws(spark, data_dir)
@@ -500,6 +549,7 @@ def stream_observation_files(spark, data_dir) -> DataFrame:
 
 
 def stream_citizen_reports(spark, data_dir) -> DataFrame:
+    """The report table maintained by the snapshot stream."""
     from bloomscan.streaming.reports import stream_citizen_reports as run
 
     ws = _ws(spark, data_dir)
@@ -509,6 +559,7 @@ def stream_citizen_reports(spark, data_dir) -> DataFrame:
 
 
 def stream_feed_daily_counts(spark, data_dir) -> DataFrame:
+    """Per-day report counts maintained by the snapshot stream."""
     from bloomscan.streaming.reports import day_counts_from_changes, stream_feed_daily_counts as run
 
     ws = _ws(spark, data_dir)
@@ -521,6 +572,7 @@ def stream_feed_daily_counts(spark, data_dir) -> DataFrame:
 
 
 def stream_hotspot_map(spark, data_dir) -> DataFrame:
+    """The hotspot table kept current by the observation stream."""
     from bloomscan.streaming.hotspots import stream_hotspot_map as run
 
     ws = _ws(spark, data_dir)
@@ -530,6 +582,7 @@ def stream_hotspot_map(spark, data_dir) -> DataFrame:
 
 
 def stream_enrich_observations(spark, data_dir) -> DataFrame:
+    """Observations enriched by the stream as observations and weather land."""
     from bloomscan.streaming.enrichment import enriched_view, stream_enrich_observations as run
 
     ws = _ws(spark, data_dir)

@@ -38,4 +38,5 @@ def upsert_report_buckets(updates: DataFrame, table_dir: str, buckets: int = REP
 
 
 def report_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The report table's rows in the feed's report columns."""
     return spark.read.parquet(table_dir).select(*FD.REPORT_COLUMNS)

@@ -43,15 +43,18 @@ def load_or_train(ws) -> tuple[OneVsRestModel, list[tuple[int, int]]]:
 
 
 def scores(ws) -> DataFrame:
+    """Saved scores of every training row."""
     ws.model()
     return ws.spark.read.parquet(ws.path("model/scores"))
 
 
 def metrics(ws) -> DataFrame:
+    """Saved validation and test metrics, with the round count used."""
     ws.model()
     return ws.spark.read.parquet(ws.path("model/metrics"))
 
 
 def importance(ws) -> DataFrame:
+    """Saved feature importances."""
     ws.model()
     return ws.spark.read.parquet(ws.path("model/importance"))

@@ -67,10 +67,12 @@ def typed_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean observations written by ``ingest``."""
     return spark.read.parquet(f"{out_dir}/kind=clean").select(*CL.CLEAN_COLUMNS, "obs_key")
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected rows written by ``ingest``, in raw text with reasons."""
     df = readable_table(spark, f"{out_dir}/kind=quarantine")
     if df is None:
         return CL.rejected_observations(spark.createDataFrame([], CL_EMPTY_RAW))

@@ -130,6 +130,7 @@ SCHEMAS = {
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of table ``name`` inside ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

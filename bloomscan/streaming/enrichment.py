@@ -94,6 +94,7 @@ def stream_enrich_observations(
     weather_pattern: str = "weather_responses*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
+    """Run the enrichment stream over ``landing_dir`` until it has caught up."""
     obs = with_row_key(
         stream_table(spark, landing_dir, obs_pattern, RAW_OBSERVATION_SCHEMA, max_files_per_trigger), RAW_COLUMNS
     ).withColumn("kind", F.lit("obs"))

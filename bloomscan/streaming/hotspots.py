@@ -62,6 +62,7 @@ def stream_hotspot_map(
     pattern: str = "raw_observations*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
+    """Run the hotspot stream over ``landing_dir`` until it has caught up."""
     source = stream_table(spark, landing_dir, pattern, RAW_OBSERVATION_SCHEMA, max_files_per_trigger)
     maxima = _tagged(source).groupBy(*KEY).agg(F.max("level").alias("max_level"))
 

@@ -31,6 +31,7 @@ def stream_citizen_reports(
     pattern: str = "citizen_reports*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
+    """Run the report stream until caught up, upserting the report table."""
     source = stream_table(spark, landing_dir, pattern, CITIZEN_REPORT_SCHEMA, max_files_per_trigger)
     value_cols = [c for c in FD.REPORT_COLUMNS if c != "id"]
     latest = (
@@ -91,6 +92,7 @@ def stream_feed_daily_counts(
     pattern: str = "citizen_reports*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
+    """Run the day-count stream until caught up, appending +1 / -1 changes."""
     source = stream_table(spark, landing_dir, pattern, CITIZEN_REPORT_SCHEMA, max_files_per_trigger)
     flat = FD.flatten_reports(source).select(
         "id",
