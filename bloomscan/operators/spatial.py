@@ -53,9 +53,12 @@ def radius_join(
     ``lon`` plus any payload columns, which are returned with ``dist_km``.
     """
     ang = radius_km / EARTH_RADIUS_KM
-    dlat = math.degrees(ang)
+    # The box is padded by a hair so float rounding at its edge never drops a
+    # pair that the exact distance test keeps.
+    pad = 1e-9
+    dlat = math.degrees(ang) + pad
     plat, plon = F.col("p_lat"), F.col("p_lon")
-    half_w = F.degrees(F.asin(F.least(F.lit(1.0), F.lit(math.sin(ang)) / F.cos(F.radians(plat)))))
+    half_w = F.degrees(F.asin(F.least(F.lit(1.0), F.lit(math.sin(ang)) / F.cos(F.radians(plat))))) + pad
     near_pole = (F.abs(plat) + F.lit(dlat) >= 90.0) | (half_w >= 180.0)
     lon_lo = F.when(near_pole, F.lit(-180.0)).otherwise(plon - half_w)
     lon_hi = F.when(near_pole, F.lit(180.0)).otherwise(plon + half_w)
