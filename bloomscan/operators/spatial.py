@@ -211,8 +211,9 @@ def nearest_points(
             .select(*out_cols)
             .persist()
         )
-        # Radius (in the same units as the distance) certainly searched.
-        reach = float(m * cell_deg) ** 2 if squared else float(m * cell_deg)
+        # Radius (in the same units as the distance) certainly searched, less a
+        # hair for float rounding at cell edges.
+        reach = float(m * cell_deg - 1e-9) ** 2 if squared else float(m * cell_deg - 1e-9)
         found = top.groupBy(probe_id).agg(F.count("*").alias("found"), F.max(dist_name).alias("kth"))
         covers_all = F.lit(True) if no_points else (
             (F.col("qy") - m <= y0) & (F.col("qy") + m >= y1) & (F.col("qx") - m <= x0) & (F.col("qx") + m >= x1)
