@@ -212,3 +212,29 @@ def top_risk(scored: DataFrame, n: int = 10) -> DataFrame:
     ).orderBy(*order).limit(n)
     # At most n rows remain for the numbering window.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*")
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Reliability of the stated probabilities on the validation and test splits.
+
+    Rows fall in ``bands`` equal bands of their top-class probability; per
+    (split, band): rows, mean stated probability and the observed share of
+    correct predictions.  Well-calibrated forecasts have the two close.
+    """
+    confidence = F.greatest(*[F.col(f"p{lv}") for lv in LEVELS])
+    band = F.least(F.floor(confidence * bands).cast("int"), F.lit(bands - 1))
+    return (
+        scored.where(F.col("split").isin("validation", "test"))
+        .groupBy("split", band.alias("band"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.avg(confidence).alias("mean_confidence"),
+            F.avg((F.col("pred_level") == F.col("label")).cast("double")).alias("accuracy"),
+        )
+        .select(
+            "split", "band",
+            (F.col("band") / F.lit(float(bands))).alias("band_lo"),
+            ((F.col("band") + 1) / F.lit(float(bands))).alias("band_hi"),
+            "rows", "mean_confidence", "accuracy",
+        )
+    )

@@ -388,6 +388,11 @@ def feature_importance(spark, data_dir) -> DataFrame:
     return TR.importance(_ws(spark, data_dir))
 
 
+def model_calibration(spark, data_dir) -> DataFrame:
+    """Per confidence band on validation and test: rows, mean stated probability, observed accuracy."""
+    return MD.calibration(TR.scores(_ws(spark, data_dir)))
+
+
 def batch_score(spark, data_dir) -> DataFrame:
     """Predicted level and class probabilities for every training row."""
     return TR.scores(_ws(spark, data_dir)).select("site", "obs_date", "label", "split", *SCORE_COLUMNS)

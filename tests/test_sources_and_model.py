@@ -126,6 +126,17 @@ def test_model_laws(spark, tiny_dir):
     assert len(imp) == 8 and sum(r["importance"] for r in imp) == pytest.approx(1.0, abs=1e-6)
 
 
+def test_calibration_law(spark, tiny_dir):
+    cal = jobs.model_calibration(spark, tiny_dir).collect()
+    metrics = {r["split"]: r for r in jobs.train_severity_model(spark, tiny_dir).collect()}
+    for split, m in metrics.items():
+        rows = [r for r in cal if r["split"] == split]
+        assert sum(r["rows"] for r in rows) == m["rows"]
+        assert sum(r["rows"] * r["accuracy"] for r in rows) / m["rows"] == pytest.approx(m["accuracy"])
+        for r in rows:
+            assert r["band_lo"] <= r["mean_confidence"] <= r["band_hi"] and 0.0 <= r["accuracy"] <= 1.0
+
+
 def test_split_law(spark, tiny_dir):
     split = jobs.stratified_split(spark, tiny_dir)
     assert split.count() == jobs.training_rows(spark, tiny_dir).count()
