@@ -39,10 +39,9 @@ def apply_merge_rule(current: DataFrame, rule: DataFrame) -> DataFrame:
     Takes every feature whose name is in the rule's areas and, if any was
     taken, adds one merged feature; the rest pass through.
     """
-    areas = (
-        rule.select("rule_no", "new_name", "areas", F.posexplode("areas").alias("pos", "area"))
-        .groupBy("rule_no", "new_name", "areas", "area")
-        .agg(F.min("pos").alias("pos"))
+    # array_distinct keeps each name's first position in the rule's list.
+    areas = rule.select(
+        "rule_no", "new_name", "areas", F.posexplode(F.array_distinct("areas")).alias("pos", "area")
     )
     tagged = current.join(F.broadcast(areas), current["name"] == areas["area"], "left")
     taken = tagged.where(F.col("pos").isNotNull())
@@ -77,7 +76,7 @@ def merge_boundaries(scanned: DataFrame, rules: DataFrame) -> DataFrame:
         F.col("feature_no").cast("long").alias("seq"),
     )
     numbers = sorted(r[0] for r in rules.select("rule_no").distinct().collect())
-    held = []
+    held, cut = [], False
     for i, number in enumerate(numbers, start=1):
         rule = rules.where(F.col("rule_no") == number).select(
             "rule_no", "new_name", F.coalesce("areas", F.array().cast("array<string>")).alias("areas")
@@ -87,9 +86,12 @@ def merge_boundaries(scanned: DataFrame, rules: DataFrame) -> DataFrame:
         # every few rules a checkpoint cuts the lineage.
         current = apply_merge_rule(current, rule).persist()
         held.append(current)
-        if i % RULES_PER_CHECKPOINT == 0:
+        cut = i % RULES_PER_CHECKPOINT == 0
+        if cut:
             current = current.checkpoint(eager=True)
-    result = current.select("name", "geom_type", "polygons", "merged", "original_areas").checkpoint(eager=True)
+    if not cut:
+        current = current.checkpoint(eager=True)
+    result = current.select("name", "geom_type", "polygons", "merged", "original_areas")
     for df in held:
         df.unpersist()
     return result
