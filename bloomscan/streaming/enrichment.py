@@ -34,6 +34,11 @@ def _ym(day) -> F.Column:
     return (F.year(day) * 100 + F.month(day)).cast("int")
 
 
+def _previous_month(ym: int) -> int:
+    year, month = divmod(ym, 100)
+    return ym - 1 if month > 1 else (year - 1) * 100 + 12
+
+
 def _months(df: DataFrame, col: str) -> list[int]:
     # Distinct months of a micro-batch: a handful of values.
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
@@ -75,10 +80,10 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, days: int = WE.
     reach_months = _months(reach, "ym")
     earlier = obs_table.where(F.col("ym").isin(reach_months)).select(*KEYS, "ym").join(reach, KEYS + ["ym"], "left_semi")
     keys = this_obs.unionByName(earlier.select(*KEYS)).distinct().persist()
-    window_months = _months(
-        keys.select(F.explode(F.array(_ym(F.col("obs_date")), _ym(F.date_sub("obs_date", days - 1)))).alias("ym")),
-        "ym",
-    )
+    # A window of ``days`` (at most a month) reaches back into the previous
+    # month at most; the keys' months are this batch's and the reached ones.
+    key_months = set(_months(obs_table.where(F.col("batch_id") == batch_id), "ym")) | set(reach_months)
+    window_months = sorted(key_months | {_previous_month(m) for m in key_months})
     cells = keys.select(*WE.CELL_KEYS).distinct()
     rows = wx_table.where(F.col("ym").isin(window_months)).join(cells, WE.CELL_KEYS, "left_semi")
     write_batch(WE.key_measures(keys, WE.latest_days(rows), days), measures_dir, batch_id)
