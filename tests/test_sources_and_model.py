@@ -182,3 +182,33 @@ def test_feed_sample_rows_are_latest_states(spark, odd_dir):
     assert len(rows) == min(101, latest.count())
     assert sample.select("id").distinct().count() == len(rows)
     assert set(rows) <= set(rows_of_spark(latest))
+
+
+def test_writers_never_delete_a_callers_folder(spark):
+    from bloomscan.operators import boundaries as BD2
+
+    folder = tempfile.mkdtemp(prefix="keep-")
+    marker = os.path.join(folder, "keep.txt")
+    with open(marker, "w") as f:
+        f.write("made up for the test")
+    with pytest.raises(Exception):
+        materialize_or_reuse(spark, folder, lambda: spark.range(3))
+    with pytest.raises(Exception):
+        write_csv(spark.range(3), folder)
+    feats = spark.createDataFrame([], "name string, geom_type string, polygons array<array<array<array<double>>>>,"
+                                  " merged boolean, original_areas array<string>")
+    with pytest.raises(Exception):
+        BD2.write_geojson(feats, folder)
+    assert os.path.exists(marker)
+
+
+def test_split_exact_with_a_third_of_rows_identical(spark):
+    from bloomscan.operators import model as MD
+
+    rows = [(0, "Järvi", 0)] * 300 + [(i, f"s{i}", i % 2) for i in range(1, 601)]
+    df = spark.createDataFrame(rows, "n int, site string, label int")
+    split = MD.stratified_split(df, buckets=16)
+    counts = {(r["label"], r["split"]): r["c"] for r in split.groupBy("label", "split").agg(F.count("*").alias("c")).collect()}
+    for label, n in ((0, 600), (1, 300)):
+        assert abs(counts[(label, "test")] - 0.2 * n) <= 1 and abs(counts[(label, "validation")] - 0.2 * n) <= 1
+        assert counts[(label, "train")] + counts[(label, "test")] + counts[(label, "validation")] == n
