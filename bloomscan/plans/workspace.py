@@ -127,9 +127,11 @@ class Workspace:
 
     # Landed inputs -------------------------------------------------------
     def raw(self) -> DataFrame:
+        """Landed observation rows with their stable row key."""
         return read_raw_observations(self.spark, self.data_dir)
 
     def table(self, name: str) -> DataFrame:
+        """A landed table read with its declared schema."""
         return read_table(self.spark, self.data_dir, name)
 
     # Materialized tables -------------------------------------------------
@@ -230,6 +232,7 @@ class Workspace:
 
     def citizen_latest(self) -> DataFrame:
         """Latest report states, upserted into the report table (newer fetch wins)."""
+
         def build():
             upsert_report_buckets(FD.flatten_reports(self.table("citizen_reports")), self.path("report_table"))
             return report_table(self.spark, self.path("report_table"))
