@@ -18,6 +18,9 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files of datasets that are no longer referenced are removed
+    # by Spark (they were written by this session's own jobs).
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
