@@ -98,3 +98,15 @@ def test_enrichment_stream_updates_rows_when_weather_lands_late(spark, tiny_dir)
     daily = WE.weather_daily(read_table(spark, tiny_dir, "weather_responses"))
     want = WE.trailing_weather(CL.clean_observations(raw), daily).select(*got.columns)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_hotspot_stream_resumes_after_a_stop(spark, tiny_dir):
+    work = tempfile.mkdtemp(prefix="stream-hot2-")
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    _land(tiny_dir, "raw_observations", landing, 3, 0, 2)
+    SH.stream_hotspot_map(spark, landing, f"{work}/maxima", f"{work}/hot", f"{work}/ck", max_files_per_trigger=1)
+    _land(tiny_dir, "raw_observations", landing, 3, 2, 3)
+    SH.stream_hotspot_map(spark, landing, f"{work}/maxima", f"{work}/hot", f"{work}/ck", max_files_per_trigger=1)
+    want = HS.hotspot_map(read_raw_observations(spark, tiny_dir))
+    assert rows_of_spark(spark.read.parquet(f"{work}/hot")) == rows_of_spark(want)
