@@ -372,3 +372,67 @@ def test_profiles_keep_or_drop_a_bad_level(spark):
     assert len(tagged) == 1 and tagged[0]["level"] is None and tagged[0]["year"] == 2023
     typed = CL.classified_rows(raw)
     assert CL.store_rows_from_typed(typed).collect() == stored
+
+
+def _python_dms(part, pattern):
+    import re
+
+    if part is None:
+        return None
+    m = re.search(pattern, part)
+    if not m:
+        return None
+    try:
+        sec = float(m.group(3))
+    except ValueError:
+        return None
+    value = float(m.group(1)) + float(m.group(2)) / 60 + sec / 3600
+    return -value if m.group(4) in ("S", "s", "W", "w") else value
+
+
+def test_coordinate_parsing_matches_a_direct_regex_search(spark):
+    import random
+
+    rnd = random.Random(5)
+    layouts = [
+        "{d}° {m}' {s}\" {h}", "{d}°{m}'{s}\"{h}", "{d} {m} {s}", "{d}° {m}' {s}\"", "{d}.{m}.{s}",
+        "{d}:{m}:{s} {h}", "\"{d}° {m}' {s}\" {h}", "{d}° {m}'", "x{d}y{m}z{s}w{h}", "{d}",
+    ]
+    texts = []
+    for _ in range(3000):
+        parts = []
+        for hemis in ("NS", "EW"):
+            lay = rnd.choice(layouts)
+            sec = rnd.choice([str(rnd.randint(0, 59)), f"{rnd.uniform(0, 60):.1f}", "1.2.3", "."])
+            parts.append(lay.format(d=rnd.randint(0, 89), m=rnd.randint(0, 59), s=sec, h=rnd.choice(hemis + hemis.lower())))
+        extra = rnd.choice(["", ", 12 m", ",", ", x"])
+        texts.append(rnd.choice(["", " "]) + ", ".join(parts) + extra)
+    texts += ["", ",", "junk", "1 2 3", None]
+    df = spark.createDataFrame([(t,) for t in texts], "coords string")
+    staged = C.with_coordinates(df, "coords", ("sl", "so"), ("ll", "lo")).collect()
+    columns = df.select(
+        "coords", C.strict_lat(F.col("coords")).alias("sl"), C.strict_lon(F.col("coords")).alias("so"),
+        C.lenient_lat(F.col("coords")).alias("ll"), C.lenient_lon(F.col("coords")).alias("lo"),
+    ).collect()
+
+    def expected(t):
+        if t is None:
+            return (None, None, None, None)
+        strict_parts = t.replace('"', "").split(",")
+        lenient_parts = t.split(",")
+        def get(ps, i):
+            return ps[i] if i < len(ps) else None
+        return (
+            _python_dms(get(strict_parts, 0), C.STRICT_DMS), _python_dms(get(strict_parts, 1), C.STRICT_DMS),
+            _python_dms(None if get(lenient_parts, 0) is None else get(lenient_parts, 0).replace('"', ""), C.LENIENT_DMS),
+            _python_dms(None if get(lenient_parts, 1) is None else get(lenient_parts, 1).replace('"', ""), C.LENIENT_DMS),
+        )
+
+    def same(a, b):
+        return (a is None and b is None) or (a is not None and b is not None and abs(a - b) < 1e-9)
+
+    for rows in (staged, columns):
+        for r in rows:
+            want = expected(r["coords"])
+            got = (r["sl"], r["so"], r["ll"], r["lo"])
+            assert all(same(g, w) for g, w in zip(got, want)), (r["coords"], got, want)
