@@ -50,10 +50,24 @@ def observation_date(text: Column) -> Column:
     return F.coalesce(iso_date(t), day_first_date(t))
 
 
-def request_date(text: Column) -> Column:
-    """Forecast-request dates: day-first first, then ISO day, after trimming."""
+# Accepted forecast-request date formats, tried in order: (Spark pattern,
+# shape the trimmed text must have).  Day and month may have one or two digits.
+REQUEST_DATE_FORMATS = (
+    ("d.M.yyyy", r"^\d{1,2}\.\d{1,2}\.\d{4}$"),
+    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$"),
+)
+
+
+def request_date(text: Column, formats=REQUEST_DATE_FORMATS) -> Column:
+    """Forecast-request dates: the first of ``formats`` that reads the trimmed text.
+
+    Each format is tried only on text of its shape and parsed strictly, so
+    impossible days (31.2.2026) give NULL.
+    """
     t = strip_ws(text)
-    return F.coalesce(day_first_date(t), iso_date(t, with_time=False))
+    return F.coalesce(
+        *[F.when(t.rlike(shape), F.try_to_timestamp(t, F.lit(pattern))).cast("date") for pattern, shape in formats]
+    )
 
 
 def severity_level(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bloomscan.functions.geo import doy_cos, doy_sin
-from bloomscan.functions.parsing import request_date, strip_ws
+from bloomscan.functions.parsing import REQUEST_DATE_FORMATS, request_date, strip_ws
 from bloomscan.operators.joins import broadcast_if_small
 from bloomscan.operators.spatial import nearest_points
 
@@ -85,9 +85,9 @@ def monthly_climatology(training: DataFrame) -> DataFrame:
     )
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Parsed target date and an error for unusable requests."""
-    target = request_date(F.col("date"))
+def validate_requests(requests: DataFrame, formats=REQUEST_DATE_FORMATS) -> DataFrame:
+    """Parsed target date (first matching format) and an error for unusable requests."""
+    target = request_date(F.col("date"), formats)
     bad = F.col("lat").isNull() | F.col("lon").isNull() | F.col("name").isNull() | (strip_ws(F.col("name")) == "")
     return requests.select(
         "request_id", target.alias("target_date"), "lat", "lon", "name",

@@ -436,3 +436,11 @@ def test_coordinate_parsing_matches_a_direct_regex_search(spark):
             want = expected(r["coords"])
             got = (r["sl"], r["so"], r["ll"], r["lo"])
             assert all(same(g, w) for g, w in zip(got, want)), (r["coords"], got, want)
+
+
+def test_request_date_formats_are_configurable(spark):
+    df = spark.createDataFrame([("15.7.2026",), ("2026/07/15",), ("2026-07-15",)], "t string")
+    default = [r[0] for r in df.select(request_date(F.col("t"))).collect()]
+    assert default == [dt.date(2026, 7, 15), None, dt.date(2026, 7, 15)]
+    slashes = (("yyyy/MM/dd", r"^\d{4}/\d{2}/\d{2}$"),)
+    assert [r[0] for r in df.select(request_date(F.col("t"), slashes)).collect()] == [None, dt.date(2026, 7, 15), None]
