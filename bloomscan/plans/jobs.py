@@ -280,8 +280,12 @@ def day_status(spark, data_dir) -> DataFrame:
 
 
 def feed_sample(spark, data_dir, n: int = 101) -> DataFrame:
-    """A bounded preview: ``n`` latest-state reports."""
-    return _ws(spark, data_dir).citizen_latest().limit(n)
+    """A bounded preview: ``n`` latest-state reports, the ones with the smallest ids.
+
+    Ordering before the limit makes the preview the same on every run; Spark
+    plans it as a distributed top-n that keeps ``n`` rows per task.
+    """
+    return _ws(spark, data_dir).citizen_latest().orderBy("id").limit(n)
 
 
 # Boundaries ----------------------------------------------------------------
