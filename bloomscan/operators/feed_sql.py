@@ -70,3 +70,7 @@ CITIZEN_DAILY_COUNTS_SQL = f"""
 SELECT CAST(reported_at AS DATE) AS day, count(*) AS n
 FROM ({CITIZEN_REPORT_LATEST_SQL}) c WHERE reported_at IS NOT NULL GROUP BY 1
 """
+
+FEED_SAMPLE_SQL = f"""
+SELECT * FROM ({CITIZEN_REPORT_LATEST_SQL}) c ORDER BY id LIMIT 101
+"""

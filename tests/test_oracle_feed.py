@@ -14,6 +14,7 @@ CASES = [
     ("citizen_report_latest", DS.CITIZEN_REPORT_LATEST_SQL, None),
     ("region_day_lookup", DS.REGION_DAY_LOOKUP_SQL, None),
     ("daily_counts", DS.DAILY_COUNTS_SQL, None),
+    ("feed_sample", DS.FEED_SAMPLE_SQL, None),
     ("day_status", DS.DAY_STATUS_SQL, None),
     ("unified_feed", DS.UNIFIED_FEED_WITHOUT_IDS_SQL,
      ["source", "location", "operator", "region_id", "date_time", "level", "txt", "tracking", "upkeep",
