@@ -44,3 +44,11 @@ SELECT click_id, CAST(rn AS INTEGER) AS rank, obs_date FROM (
 LOCAL_SUMMARY_COUNTS_SQL = f"""
 SELECT click_id, count(*) AS rows, max(obs_date) AS latest_date FROM ({RADIUS_JOIN_SQL}) p GROUP BY click_id
 """
+
+LOCAL_HISTORY_SQL = f"""
+SELECT click_id, CAST(rn AS INTEGER) AS rank, obs_date, level FROM (
+  SELECT click_id, obs_date, level,
+         row_number() OVER (PARTITION BY click_id ORDER BY obs_date DESC, level DESC NULLS LAST) AS rn
+  FROM ({RADIUS_JOIN_SQL}) p
+) WHERE rn <= 10
+"""

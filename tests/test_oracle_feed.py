@@ -22,6 +22,7 @@ CASES = [
     ("radius_join", SS.RADIUS_JOIN_SQL, None),
     ("nearest_site_name", SS.NEAREST_SITE_NAME_SQL, None),
     ("local_history", SS.LOCAL_HISTORY_DATES_SQL, ["click_id", "rank", "obs_date"]),
+    ("local_history", SS.LOCAL_HISTORY_SQL, None),
     ("local_summary", SS.LOCAL_SUMMARY_COUNTS_SQL, ["click_id", "rows", "latest_date"]),
     ("validate_requests", FS.VALIDATE_REQUESTS_SQL, None),
     ("distinct_sites", FS.DISTINCT_SITES_SQL, None),
