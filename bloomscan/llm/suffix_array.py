@@ -169,7 +169,7 @@ class _Induction:
         return min(*runs, self.depth)
 
 
-def _ranked(names: np.ndarray) -> np.ndarray:
+def suffixes_by_doubling(names: np.ndarray) -> np.ndarray:
     """The order of all suffixes of a short text over a large alphabet, by doubling."""
     rank, width = names.astype("i8"), 1
     while True:
@@ -221,7 +221,7 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         open_ = open_[lengths[open_] > k]
     names = np.empty(len(turns), "i8")
     names[number[pieces]] = np.cumsum(~same) - 1
-    turns = turns[_ranked(names)]
+    turns = turns[suffixes_by_doubling(names)]
     return level.sort(turns, _shared_prefix(text, turns, depth))
 
 
