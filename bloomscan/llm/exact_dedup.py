@@ -37,8 +37,9 @@ class DigestIndex:
         )
 
 
-def new_index(spark: SparkSession, buckets: int = 64) -> DigestIndex:
-    """An empty index below the shared folder."""
+def new_index(spark: SparkSession, buckets: int | None = None) -> DigestIndex:
+    """An empty index below the shared folder, with as many buckets as shuffles have partitions."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}", new_folder(spark, "text-digests"), buckets)
 
 

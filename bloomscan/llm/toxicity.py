@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from bloomscan.llm.common import cut_lineage, read_table, text_or_empty
 
@@ -114,19 +115,18 @@ def _scored(docs: DataFrame, ratios: dict[str, float], threshold: float) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array([score(text.as_py()) for text in batch.column(batch.num_columns - 1)], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), scores], ["key", "score"])
+            scores = [score(text.as_py() or "") for text in batch.column("text")]
+            yield batch.append_column("_toxicity", pa.array(scores, pa.float64()))
 
-    kind = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", text_or_empty().alias("text")).mapInArrow(run, f"key {kind}, score double")
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField("_toxicity", DoubleType())]))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give every document a toxicity ``score`` from 0 to 1, as ``labels`` marks it.
+    """Add ``_toxicity`` to every document: a score from 0 to 1, as ``labels`` marks it.
 
     ``docs`` has ``doc_id`` and ``text`` (null counts as empty); ``labels`` has
     ``doc_id`` and ``toxic``, and rows without either are not used.  Other
-    columns are ignored.  The models are learned from a sample of the labelled
+    columns of ``docs`` are kept.  The models are learned from a sample of the labelled
     documents, bounded by ``SAMPLE_DOCUMENTS``; all documents are scored over
     their whole texts.  0.5 is the split with the best F1 on that sample.
     Texts without words score 0, as do all if only one class has labels.
@@ -139,14 +139,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id").select("toxic", "text")
     )
     ratios = log_ratios(labelled)
-    known = _scored(labelled.withColumnRenamed("toxic", "key"), ratios, 0.0).toPandas()
-    threshold = best_threshold(known["score"].to_numpy("f8"), known["key"].to_numpy("i8"))
-    return _scored(docs.withColumnRenamed("doc_id", "key"), ratios, threshold).toDF("doc_id", "score")
+    known = _scored(labelled, ratios, 0.0).select("toxic", "_toxicity").toPandas()
+    threshold = best_threshold(known["_toxicity"].to_numpy("f8"), known["toxic"].to_numpy("i8"))
+    return _scored(docs, ratios, threshold)
 
 
 def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labelled ones is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    scored = score_toxicity(read_table(spark, data_dir, "documents"), labels)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_toxicity(docs, labels).select(
+        "doc_id", held_out.alias("held_out"), F.col("_toxicity").alias("score"),
+        (F.col("_toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
