@@ -145,13 +145,23 @@ def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _by_part(parts: int, block: int, keys: np.ndarray, columns: list[np.ndarray]) -> pa.Table:
+def _places(anchors: np.ndarray, parts: int) -> np.ndarray:
+    """Each anchor's shard and, in the lower half, its 32-bit key there.
+
+    Shards grow in number with the data, so keys stay short.  Different anchors
+    with one key cost a comparison, nothing else.
+    """
+    spread = mixed(anchors)
+    return (spread >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | spread & np.uint64(0xFFFFFFFF)
+
+
+def _by_part(block: int, places: np.ndarray, columns: list[np.ndarray]) -> pa.Table:
     """One row of packed arrays per shard."""
-    part = (keys >> np.uint64(20)) % np.uint64(parts)
+    part = places >> np.uint64(32)
     order = np.argsort(part, kind="stable")
     cuts = np.flatnonzero(np.diff(part[order])) + 1
-    numbers = part[order][np.concatenate([[0], cuts]).astype("i8")] if len(keys) else part
-    packed = [[x.tobytes() for x in np.split(c[order], cuts)] if len(keys) else [] for c in columns]
+    numbers = part[order][np.concatenate([[0], cuts]).astype("i8")] if len(part) else part
+    packed = [[x.tobytes() for x in np.split(c[order], cuts)] if len(part) else [] for c in columns]
     return pa.table(
         [pa.array(numbers.astype("i4")), pa.array([block] * len(numbers), pa.int32()), *(pa.array(p, pa.binary()) for p in packed)],
         names=["part", "block", *(f"c{i}" for i in range(len(columns)))],
@@ -168,12 +178,15 @@ def _ids(table: pa.Table) -> np.ndarray:
     return table["doc_id"].cast(pa.int64()).fill_null(NO_ID).to_numpy()
 
 
-def _shared(found: Stretches, anchors: np.ndarray, hot: np.ndarray, hashes: Hashes, window: int) -> Stretches:
-    """The stretches whose anchor other documents have too; ``anchors`` is sorted."""
+def _shared(
+    found: Stretches, anchors: np.ndarray, hot: np.ndarray, hashes: Hashes, window: int, parts: int
+) -> Stretches:
+    """The stretches whose anchor other documents have too; ``anchors`` are sorted places."""
     if not len(anchors):
         return Stretches(*(x[:0] for x in (found.document, found.first, found.last, found.anchor)))
-    at = np.minimum(np.searchsorted(anchors, found.anchor), len(anchors) - 1)
-    hit = anchors[at] == found.anchor
+    places = _places(found.anchor, parts)
+    at = np.minimum(np.searchsorted(anchors, places), len(anchors) - 1)
+    hit = anchors[at] == places
     kept = Stretches(found.document[hit], found.first[hit], found.last[hit], found.anchor[hit])
     return _split_hot(kept, hot[at[hit]], hashes, window)
 
@@ -209,7 +222,7 @@ def remove_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
         anchors, documents = [], []
         for begin, symbols, ends in _chunks(table["text"], rule):
             found = _stretches(Hashes(symbols), ends, rule)
-            anchors.append(found.anchor)
+            anchors.append(_places(found.anchor, parts))
             documents.append(found.document + begin)
         keys, owners = np.concatenate([np.zeros(0, "u8"), *anchors]), np.concatenate([np.zeros(0, "i8"), *documents])
         order = np.argsort(keys, kind="stable")
@@ -220,11 +233,12 @@ def remove_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
         once[1:] |= owners[1:] != owners[:-1]
         starts = np.flatnonzero(new)
         counts = np.add.reduceat(once.astype("i4"), starts) if len(starts) else np.zeros(0, "i4")
-        return _by_part(parts, table["block"][0].as_py(), keys[starts], [keys[starts], counts.astype("i4")])
+        return _by_part(table["block"][0].as_py(), keys[starts], [keys[starts].astype("u4"), counts.astype("i4")])
 
     def repeated(table: pa.Table) -> pa.Table:
-        sizes = [len(x) // 8 for x in table["c0"].to_pylist()]
-        keys, counts = _joined(table["c0"], "u8"), _joined(table["c1"], "i4")
+        sizes = [len(x) // 4 for x in table["c0"].to_pylist()]
+        keys = _joined(table["c0"], "u4") | np.uint64(table["part"][0].as_py() << 32)
+        counts = _joined(table["c1"], "i4")
         distinct, at = np.unique(keys, return_inverse=True)
         total = np.bincount(at, counts, len(distinct))[at]
         rows = [
@@ -240,7 +254,7 @@ def remove_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
         out: list[pa.Table] = []
         for begin, symbols, ends in _chunks(table["text"], rule):
             hashes = Hashes(symbols)
-            found = _shared(_stretches(hashes, ends, rule), anchors, hot, hashes, rule.window)
+            found = _shared(_stretches(hashes, ends, rule), anchors, hot, hashes, rule.window, parts)
             address = hashes.runs(found.first, found.last + rule.window)
             order = np.lexsort((ids[found.document + begin], address))
             address, owner = address[order], ids[found.document + begin][order]
@@ -248,25 +262,25 @@ def remove_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
             lowest, highest = owner[starts], owner[np.append(starts[1:], len(owner)) - 1] if len(starts) else owner
             one = order[starts]
             lengths = found.last[one] - found.first[one] + rule.window
-            split = _by_part(parts, 0, found.anchor[one], [np.arange(len(one))])
+            split = _by_part(0, _places(found.anchor[one], parts), [np.arange(len(one))])
             for part, rows in zip(split["part"].to_pylist(), split["c0"].to_pylist()):
                 rows = np.frombuffer(rows, "i8")
                 text = _gather(symbols, found.first[one[rows]], lengths[rows]).astype(rule.stored)
-                arrays = (text, lengths[rows].astype("i4"), lowest[rows], highest[rows], address[starts[rows]])
+                arrays = (text, lengths[rows].astype("i4"), lowest[rows], highest[rows] - lowest[rows])
                 out.append((part, table["block"][0].as_py(), *(a.tobytes() for a in arrays)))
-        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
-        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], names=["part", "block", "c0", "c1", "c2", "c3", "c4"])
+        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
+        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], names=["part", "block", "c0", "c1", "c2", "c3"])
 
     def compared(table: pa.Table) -> pa.Table:
         return _smallest_owners(table, rule)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        return _cut_texts(table, answers, rule)
+        return _cut_texts(table, answers, rule, parts)
 
     anchors = slim.groupBy("block").applyInArrow(anchors_of, _PARTS.format("c0 binary, c1 binary"))
     shared = cut_lineage(anchors.groupBy("part").applyInArrow(repeated, "block int, c0 binary, c1 binary"))
     stretches = slim.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        stretches_of, _PARTS.format("c0 binary, c1 binary, c2 binary, c3 binary, c4 binary")
+        stretches_of, _PARTS.format("c0 binary, c1 binary, c2 binary, c3 binary")
     )
     owners = stretches.groupBy("part").applyInArrow(compared, "block int, c2 binary, c3 binary, c4 binary")
     nothing = F.lit(None).cast("binary")
@@ -286,14 +300,17 @@ _ANSWER = np.dtype([("first", "<i4"), ("count", "<i4")])
 
 def _smallest_owners(table: pa.Table, rule: Rule) -> pa.Table:
     """For one shard's stretches: which windows start in a document with a smaller id."""
-    lengths, address = _joined(table["c1"], "i4").astype("i8"), _joined(table["c4"], "u8")
-    lowest, highest = _joined(table["c2"], "i8"), _joined(table["c3"], "i8")
+    lengths, all_symbols = _joined(table["c1"], "i4").astype("i8"), _joined(table["c0"], rule.stored)
+    lowest = _joined(table["c2"], "i8")
+    highest = lowest + _joined(table["c3"], "i8")
+    stops = np.cumsum(lengths)
+    address = Hashes(all_symbols).runs(stops - lengths, stops)
     block = np.repeat(table["block"].to_numpy(), [len(x) // 4 for x in table["c1"].to_pylist()])
     distinct, one, at = np.unique(address, return_index=True, return_inverse=True)
     smallest = np.full(len(distinct), NO_ID)
     np.minimum.at(smallest, at, lowest)
-    begins, sizes = (np.cumsum(lengths) - lengths)[one], lengths[one]
-    symbols = _gather(_joined(table["c0"], rule.stored), begins, sizes)
+    begins, sizes = (stops - lengths)[one], lengths[one]
+    symbols = _gather(all_symbols, begins, sizes)
     classes = rule.classes(symbols, sizes, rule.window)
     windows = sizes - rule.window + 1
     least = np.full(int(classes.max()) + 1, NO_ID)
@@ -326,7 +343,7 @@ def _smallest_owners(table: pa.Table, rule: Rule) -> pa.Table:
     )
 
 
-def _cut_texts(table: pa.Table, answers: pa.Table, rule: Rule) -> pa.Table:
+def _cut_texts(table: pa.Table, answers: pa.Table, rule: Rule, parts: int) -> pa.Table:
     """Apply the answers to one block's texts."""
     present = answers["c0"].is_valid()
     anchors, hot = _sorted_anchors(answers.filter(present))
@@ -341,7 +358,7 @@ def _cut_texts(table: pa.Table, answers: pa.Table, rule: Rule) -> pa.Table:
         gone = np.zeros(len(symbols), bool)
         if len(address):
             hashes = Hashes(symbols)
-            mine = _shared(_stretches(hashes, ends, rule), anchors, hot, hashes, rule.window)
+            mine = _shared(_stretches(hashes, ends, rule), anchors, hot, hashes, rule.window, parts)
             here = hashes.runs(mine.first, mine.last + rule.window)
             low, high = np.searchsorted(address, here), np.searchsorted(address, here, side="right")
             row = np.repeat(np.arange(len(here)), high - low)

@@ -247,8 +247,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int) -> DataFrame:
 
     See ``remove_repeats`` for columns and odd rows; ``_symbols`` counts bytes.
     """
-    gram = max(1, min(16, window // 2))
-    rule = Rule(window, gram, lambda t: np.frombuffer(t, "u1"), equal_windows, "u1", _without)
+    rule = Rule(window, max(1, window // 2), lambda t: np.frombuffer(t, "u1"), equal_windows, "u1", _without)
     return remove_repeats(docs, rule)
 
 
