@@ -37,7 +37,7 @@ class FmIndex:
     """
 
     def __init__(self, text: np.ndarray):
-        order = suffixes_by_doubling(text)
+        order = suffixes_by_doubling(text, len(text))
         last = text[order - 1]
         counts = np.bincount(text)
         #: Suffixes that begin with a smaller symbol.

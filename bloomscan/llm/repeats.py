@@ -23,7 +23,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 from bloomscan.llm.common import cut_lineage, new_folder, text_or_empty
 
 #: Symbols hashed at a time.
-CHUNK = 1_000_000
+CHUNK = 1 << 17
 #: An anchor found in more documents has its windows dealt out one by one, by
 #: their own hashes, so a passage that very many documents quote is not one shard's.
 HOT_DOCUMENTS = 200
@@ -65,7 +65,7 @@ class Hashes:
     def __init__(self, symbols: np.ndarray):
         n = len(symbols)
         if len(Hashes._powers[0]) <= n:
-            size = max(n + 1, CHUNK * 2)
+            size = max(n + 1, CHUNK * 4)
             Hashes._powers = tuple(
                 np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, b)])) for b in (_BASE, _INVERSE)
             )

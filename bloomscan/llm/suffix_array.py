@@ -39,7 +39,7 @@ class InducedQueue:
         bounds = [0, *cuts.tolist(), len(symbols)]
         for a, b in zip(bounds, bounds[1:]):
             self.lanes[symbols[a]].append((positions[a:b], shared[a:b]))
-        self.held += len(symbols) * 9
+        self.held += len(symbols) * 5
         if self.held > QUEUE_BYTES:
             self._to_disk()
 
@@ -60,11 +60,11 @@ class InducedQueue:
         for i, part in enumerate(parts):
             if isinstance(part[0], int):
                 self.file.seek(part[0])
-                parts[i] = (np.frombuffer(self.file.read(8 * part[1]), "i8"), np.frombuffer(self.file.read(part[1]), "u1"))
+                parts[i] = (np.frombuffer(self.file.read(4 * part[1]), "i4"), np.frombuffer(self.file.read(part[1]), "u1"))
             else:
-                self.held -= 9 * len(part[0])
+                self.held -= 5 * len(part[0])
         if not parts:
-            return np.zeros(0, "i8"), np.zeros(0, "u1")
+            return np.zeros(0, "i4"), np.zeros(0, "u1")
         return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
@@ -84,6 +84,8 @@ class _Induction:
     """One level of induced sorting over a text that ends with its only 0."""
 
     def __init__(self, text: np.ndarray, depth: int):
+        # Sixteen-bit keys are sorted by radix.
+        text = text.astype("u2") if text.max() < 1 << 16 else text
         self.text, self.depth, self.symbols = text, depth, int(text.max()) + 1
         differs = np.append(text[1:] != text[:-1], True)
         #: The last position of the run of equal symbols that each position is in.
@@ -91,7 +93,7 @@ class _Induction:
         following = text[np.minimum(self.run_end + 1, len(text) - 1)]
         self.rising = text < following
         self.rising[-1] = True
-        self.turns = np.flatnonzero(self.rising[1:] & ~self.rising[:-1]) + 1
+        self.turns = (np.flatnonzero(self.rising[1:] & ~self.rising[:-1]) + 1).astype("i4")
 
     def _induce(self, queue: InducedQueue, at: np.ndarray, shared: np.ndarray, rising: bool) -> None:
         """Put the suffixes one symbol longer than these, if they are of the wanted type."""
@@ -131,7 +133,7 @@ class _Induction:
             while len((wave := queue.take(symbol))[0]):
                 waves.append(wave)
                 self._induce(queue, *wave, rising=False)
-            done = tuple(np.concatenate(x) for x in zip(*waves)) if waves else (np.zeros(0, "i8"), np.zeros(0, "u1"))
+            done = tuple(np.concatenate(x) for x in zip(*waves)) if waves else (np.zeros(0, "i4"), np.zeros(0, "u1"))
             falling.append(done)
             here = slice(bounds[symbol], bounds[symbol + 1])
             seeds, common = turns[here], shared[here].copy()
@@ -146,7 +148,7 @@ class _Induction:
             while len((wave := queue.take(symbol))[0]):
                 waves.append(wave)
                 self._induce(queue, *wave, rising=True)
-            up = tuple(np.concatenate(x) for x in zip(*waves)) if waves else (np.zeros(0, "i8"), np.zeros(0, "u1"))
+            up = tuple(np.concatenate(x) for x in zip(*waves)) if waves else (np.zeros(0, "i4"), np.zeros(0, "u1"))
             down, common = falling[symbol]
             falling[symbol] = None
             # Downwards, each prefix is the one shared with the suffix above.
@@ -157,7 +159,7 @@ class _Induction:
             order += [up[0], down]
             prefixes += [up[1], common]
         # The end of the text is the smallest suffix and is induced by nothing.
-        positions = np.append(np.concatenate(order), len(self.text) - 1)[::-1]
+        positions = np.append(np.concatenate(order), np.int32(len(self.text) - 1))[::-1]
         with_next = np.append(np.concatenate(prefixes), 0)[::-1]
         return positions, np.append(0, with_next[:-1]).astype("u1")
 
@@ -169,16 +171,28 @@ class _Induction:
         return min(*runs, self.depth)
 
 
-def suffixes_by_doubling(names: np.ndarray) -> np.ndarray:
-    """The order of all suffixes of a short text over a large alphabet, by doubling."""
-    rank, width = names.astype("i8"), 1
+def suffixes_by_doubling(names: np.ndarray, enough: int) -> np.ndarray:
+    """The order of all suffixes over a large alphabet, by their first ``enough`` names at least.
+
+    The first ranks come from as many names as fit into 63 bits; every round
+    then ranks twice as many.
+    """
+    bits = int(names.max() + 1).bit_length()
+    rank, width = np.zeros(len(names), "i8"), 63 // bits
+    for k in range(width):
+        rank <<= bits
+        rank[: len(names) - k] += names[k:] + 1
     while True:
-        after = np.zeros(len(rank), "i8")
+        order = np.argsort(rank)
+        ranked = rank[order]
+        new = np.append(0, np.cumsum(ranked[1:] != ranked[:-1]))
+        if width >= min(enough, len(names)) or new[-1] + 1 == len(names):
+            return order
+        rank = np.empty(len(names), "i8")
+        rank[order] = new
+        after = np.zeros(len(names), "i8")
         after[:-width] = rank[width:] + 1
-        _, rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)
-        width *= 2
-        if int(rank.max()) + 1 == len(rank) or width >= len(rank):
-            return np.argsort(rank, kind="stable")
+        rank, width = rank * (len(names) + 1) + after, width * 2
 
 
 def _shared_prefix(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
@@ -195,6 +209,8 @@ def _shared_prefix(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarra
 def sorted_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffix array and common prefixes (up to ``depth``) of a text that ends with its only 0.
 
+    Suffixes that share ``depth`` symbols or more stand in any order.
+
     Suffixes at turning points, where the text stops falling and starts to
     rise, are sorted first: a first induction sorts the pieces between them,
     equal pieces get one name, and the much shorter text of names is sorted.
@@ -221,15 +237,16 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         open_ = open_[lengths[open_] > k]
     names = np.empty(len(turns), "i8")
     names[number[pieces]] = np.cumsum(~same) - 1
-    turns = turns[suffixes_by_doubling(names)]
+    # Every piece has at least two symbols that are its own.
+    turns = turns[suffixes_by_doubling(names, depth // 2 + 1)]
     return level.sort(turns, _shared_prefix(text, turns, depth))
 
 
 def equal_windows(symbols: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
     """A number per window start, the same where the windows are equal."""
     ends = np.cumsum(lengths)
-    text = np.insert(symbols.astype("i8") + 2, ends, 1)
-    order, shared = sorted_suffixes(np.append(text, 0), window)
+    text = np.insert(symbols.astype("u2") + np.uint16(2), ends, 1)
+    order, shared = sorted_suffixes(np.append(text, np.uint16(0)), window)
     classes = np.empty(len(order), "i8")
     classes[order] = np.cumsum(shared < window) - 1
     starts = np.ones(len(text), bool)
