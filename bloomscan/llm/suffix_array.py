@@ -181,7 +181,7 @@ def suffixes_by_doubling(names: np.ndarray, enough: int) -> np.ndarray:
     rank, width = np.zeros(len(names), "i8"), 63 // bits
     for k in range(width):
         rank <<= bits
-        rank[: len(names) - k] += names[k:] + 1
+        rank[: max(len(names) - k, 0)] += names[k:] + 1
     while True:
         order = np.argsort(rank)
         ranked = rank[order]
