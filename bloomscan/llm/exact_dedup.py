@@ -59,7 +59,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
         rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     )
     index.append(groups, batch)
-    decided = groups.drop("keep_id").join(index.read(), "digest")
+    # Stored apart from the buckets, so that rows of a very common text can be split among tasks.
+    decided = cut_lineage(groups.drop("keep_id").join(index.read(), "digest"))
     stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("batch") == batch)
     return rows.join(decided, "digest").select(
         "doc_id", "keep_id", "group_size", stays.alias("kept"), "text_sha256"
