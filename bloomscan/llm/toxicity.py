@@ -22,6 +22,8 @@ DISCOUNT = 0.75
 BACKOFF_COUNTS = 5.0
 #: Expressions whose class log-likelihoods differ by less use the shared model only.
 LEAST_RATIO = 1.0
+#: With these settings, no expression after fewer different words gets that far.
+LEAST_CONTEXTS = 4
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -30,7 +32,10 @@ def words_of(text: str) -> list[str]:
 
 
 def _contexts(labelled: DataFrame) -> DataFrame:
-    """Distinct (class, expression, word before it) for expressions of one and two words."""
+    """Distinct (class, expression, word before it) for expressions of one and two words.
+
+    Rows are dealt by expression, so they can be counted where they are.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -42,7 +47,7 @@ def _contexts(labelled: DataFrame) -> DataFrame:
                     columns = [pa.array([toxic] * len(grams), pa.int32()), pa.array(grams), pa.array(before)]
                     yield pa.RecordBatch.from_arrays(columns, ["toxic", "gram", "before"])
 
-    return labelled.select("toxic", "text").mapInArrow(run, "toxic int, gram string, before string").distinct()
+    return labelled.select("toxic", "text").mapInArrow(run, "toxic int, gram string, before string").repartition("gram").distinct()
 
 
 def log_ratios(labelled: DataFrame) -> dict[str, float]:
@@ -56,7 +61,12 @@ def log_ratios(labelled: DataFrame) -> dict[str, float]:
     classes = _contexts(labelled).groupBy("gram").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")
     )
-    counts = cut_lineage(classes.withColumn("pair", F.col("gram").contains(" ")))
+    # Rare expressions only count in the totals, as one row without a name.
+    frequent = F.when(F.col("toxic") + F.col("ordinary") >= LEAST_CONTEXTS, F.col("gram"))
+    counts = cut_lineage(
+        classes.groupBy(F.col("gram").contains(" ").alias("pair"), frequent.alias("gram"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    )
     totals = {r["pair"]: r for r in counts.groupBy("pair").agg(F.sum("toxic").alias("t"), F.sum("ordinary").alias("o")).collect()}
 
     def estimated(pair: bool, prior_toxic, prior_ordinary):
@@ -73,6 +83,7 @@ def log_ratios(labelled: DataFrame) -> dict[str, float]:
     if not all(x in totals and totals[x]["t"] and totals[x]["o"] for x in (False, True)):
         return {}
     toxic, ordinary = estimated(False, F.lit(1.0), F.lit(1.0))
+    counts = counts.where("gram IS NOT NULL")
     single = counts.where("not pair").select("gram", toxic.alias("rt"), ordinary.alias("ro"))
     kept_single = single.withColumn("ratio", F.log(F.col("rt") / F.col("ro"))).where(F.abs("ratio") >= LEAST_RATIO)
     last = kept_single.select(F.col("gram").alias("last"), "rt", "ro", F.col("ratio").alias("lower"))
