@@ -11,6 +11,7 @@ the documents.  Texts stay where they were read: only hashes and stretches move.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -251,7 +252,7 @@ def remove_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
     def stretches_of(table: pa.Table, shared: pa.Table) -> pa.Table:
         anchors, hot = _sorted_anchors(shared)
         ids = _ids(table)
-        out: list[pa.Table] = []
+        out: dict[int, list[tuple]] = defaultdict(list)
         for begin, symbols, ends in _chunks(table["text"], rule):
             hashes = Hashes(symbols)
             found = _shared(_stretches(hashes, ends, rule), anchors, hot, hashes, rule.window, parts)
@@ -267,9 +268,10 @@ def remove_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
                 rows = np.frombuffer(rows, "i8")
                 text = _gather(symbols, found.first[one[rows]], lengths[rows]).astype(rule.stored)
                 arrays = (text, lengths[rows].astype("i4"), lowest[rows], highest[rows] - lowest[rows])
-                out.append((part, table["block"][0].as_py(), *(a.tobytes() for a in arrays)))
-        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
-        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], names=["part", "block", "c0", "c1", "c2", "c3"])
+                out[part].append(tuple(a.tobytes() for a in arrays))
+        numbers = [pa.array(list(out), pa.int32()), pa.array([table["block"][0].as_py() for _ in out], pa.int32())]
+        packed = [pa.array([b"".join(r[i] for r in rows) for rows in out.values()], pa.binary()) for i in range(4)]
+        return pa.table([*numbers, *packed], names=["part", "block", "c0", "c1", "c2", "c3"])
 
     def compared(table: pa.Table) -> pa.Table:
         return _smallest_owners(table, rule)
