@@ -205,7 +205,8 @@ def seasonal_histogram(high: DataFrame, bins: int = HIST_BINS) -> DataFrame:
     hi = high.select(F.max("doy")).scalar()
     width = (hi - lo) / F.lit(float(bins))
     b = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("doy") - lo) / width).cast("int") + 1, F.lit(bins))
+        # Multiplied first, so that a day on a bin's edge is not rounded below it.
+        F.least(F.floor((F.col("doy") - lo) * bins / (hi - lo)).cast("int") + 1, F.lit(bins))
     )
     counts = high.groupBy(b.alias("bin")).agg(F.count("*").alias("n"))
     spark = high.sparkSession

@@ -100,9 +100,9 @@ def strip_site_code(site):
 
 
 def nearest_site_name(pairs: DataFrame, probe_id: str = "click_id") -> DataFrame:
-    """Name of the nearest point's site; ties go to the smallest site text."""
+    """Name of the nearest point's site; ties go to the smallest site text, a missing one last."""
     best = pairs.groupBy(probe_id).agg(
-        F.min_by(F.struct("site", "dist_km"), F.struct("dist_km", "site")).alias("b")
+        F.min_by(F.struct("site", "dist_km"), F.struct("dist_km", F.col("site").isNull(), "site")).alias("b")
     )
     return best.select(
         probe_id,
@@ -119,7 +119,7 @@ def local_summary(pairs: DataFrame, probe_id: str = "click_id") -> DataFrame:
     """
     agg = pairs.groupBy(probe_id).agg(
         F.count("*").alias("rows"),
-        F.min_by(F.col("site"), F.struct("dist_km", "site")).alias("near_site"),
+        F.min_by(F.col("site"), F.struct("dist_km", F.col("site").isNull(), "site")).alias("near_site"),
         F.max_by(F.struct("site", "obs_date", "level", "notes"), F.col("obs_date")).alias("latest"),
     )
     return agg.select(

@@ -28,7 +28,7 @@ SELECT click_id,
   regexp_replace(regexp_replace(site, '\\s*\\([\\d.]+\\)', '', 'g'), '^\\s+|\\s+$', '', 'g') AS name,
   dist_km
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY click_id ORDER BY dist_km, site NULLS FIRST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY click_id ORDER BY dist_km, site NULLS LAST) AS rn
   FROM ({RADIUS_JOIN_SQL}) p
 ) WHERE rn = 1
 """

@@ -118,7 +118,7 @@ WITH h AS ({HIGH_SEVERITY_SQL}),
 b AS (SELECT min(doy) AS lo, max(doy) AS hi FROM h),
 binned AS (
   SELECT CASE WHEN b.hi = b.lo THEN 1
-              ELSE least(CAST(floor((h.doy - b.lo) / ((b.hi - b.lo) / 180.0)) AS INTEGER) + 1, 180) END AS bin
+              ELSE least(CAST(floor((h.doy - b.lo) * 180.0 / (b.hi - b.lo)) AS INTEGER) + 1, 180) END AS bin
   FROM h, b
 )
 SELECT CAST(i AS INTEGER) AS bin,

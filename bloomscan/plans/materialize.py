@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def readable_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path`` if it exists, is readable and has a row."""
+    """The Parquet table at ``path`` if it exists and has a row."""
     try:
         df = spark.read.parquet(path)
         return None if df.isEmpty() else df
-    except (PySparkException, Py4JJavaError):
-        # Missing, unreadable or half-written: the caller rebuilds it.
-        return None
+    except AnalysisException as error:
+        # Missing or without a file; any other failure may pass and must not
+        # be taken for an empty table.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def write_mode(replace: bool) -> str:

@@ -48,7 +48,7 @@ def ingest(raw: DataFrame, out_dir: str, replace: bool = False) -> dict[str, int
     spark = raw.sparkSession
     both = CL.classified_rows(spread_small_scan(raw))
     both.write.mode(write_mode(replace)).partitionBy("kind", "year").parquet(out_dir)
-    kept = spark.read.parquet(f"{out_dir}/kind=clean").count()
+    kept = clean_table(spark, out_dir).count()
     rejected = readable_table(spark, f"{out_dir}/kind=quarantine")
     counts = {
         "raw_rows": raw.count(),
@@ -68,7 +68,10 @@ def typed_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean observations written by ``ingest``."""
-    return spark.read.parquet(f"{out_dir}/kind=clean").select(*CL.CLEAN_COLUMNS, "obs_key")
+    df = readable_table(spark, f"{out_dir}/kind=clean")
+    if df is None:
+        df = CL.classified_rows(spark.createDataFrame([], CL_EMPTY_RAW))
+    return df.select(*CL.CLEAN_COLUMNS, "obs_key")
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -96,7 +99,8 @@ def append_to_store(rows: DataFrame, store_dir: str) -> DataFrame:
     """
     spark = rows.sparkSession
     existing = readable_table(spark, store_dir)
-    start = -1 if existing is None else (existing.agg(F.max("id")).first()[0] or -1)
+    highest = None if existing is None else existing.agg(F.max("id")).first()[0]
+    start = -1 if highest is None else highest
     batch = str(uuid.uuid4())
     with_ids = rows.select(
         (F.lit(start + 1) + F.monotonically_increasing_id()).alias("id"),
