@@ -46,7 +46,7 @@ def landed_rows(raw: DataFrame) -> DataFrame:
 
 
 def _key(df: DataFrame) -> list[Column]:
-    return [F.col("obs_key")] if "obs_key" in df.columns else []
+    return [F.col(c) for c in ("obs_key", "file_id") if c in df.columns]
 
 
 def parse_rows(raw: DataFrame, lenient: bool = False) -> DataFrame:

@@ -30,10 +30,10 @@ TEST_SHARE = 0.2
 VALIDATION_SHARE_OF_REST = 0.25
 # Hash buckets per label for the split's ranking; bounds each sort task.
 SPLIT_BUCKETS = 1024
-# Training rows per partition while fitting: every boosting round runs a few
-# jobs over the cached data, so small sets fit fastest in few tasks and large
-# sets still spread over the cluster.
-ROWS_PER_FIT_PARTITION = 250_000
+# Partitions of the cached training rows.  Split points are sampled per
+# partition, so the count is a setting and never follows rows or cores: the same
+# data gives the same model on every cluster.  Raise it for large histories.
+FIT_PARTITIONS = 2
 
 
 def encode_labels(training: DataFrame) -> DataFrame:
@@ -64,9 +64,10 @@ def stratified_split(
 ) -> DataFrame:
     """Exact per-label split into train / validation / test.
 
-    Per label with n rows: test takes round(test_share * n) rows and
-    validation round(validation_share_of_rest * rest), by a seeded hash
-    order.  Rows are ranked inside (label, hash bucket) partitions and offset
+    Labels share out the running totals: with c rows up to and including a
+    label, test holds round(test_share * c) rows of them and validation
+    floor(share * c), so each label is within one row of its share and so is the
+    whole table.  Which rows are taken follows a seeded hash order.  Rows are ranked inside (label, hash bucket) partitions and offset
     by the cumulative size of the earlier buckets, so no task sorts a whole
     label.
     """
@@ -75,24 +76,37 @@ def stratified_split(
     with_bucket = training.withColumns({"_h": h, "_k": key, "_b": F.pmod(h, F.lit(buckets))})
     counts = with_bucket.groupBy("label", "_b").agg(F.count("*").alias("_c"))
     earlier = Window.partitionBy("label").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "label", "_b",
-        F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off"),
-        F.sum("_c").over(Window.partitionBy("label")).alias("_n"),
+    # One row per label, so this window is as small as the list of levels.
+    upto = counts.groupBy("label").agg(F.sum("_c").alias("_n")).select(
+        "label", "_n", F.sum("_n").over(Window.orderBy("label")).alias("_upto")
+    )
+    validation_share = (1 - test_share) * validation_share_of_rest
+
+    def share(rows: F.Column, part: float, rounding: float) -> F.Column:
+        return F.floor(rows * part + rounding)
+
+    before = F.col("_upto") - F.col("_n")
+    quotas = upto.select(
+        "label",
+        (share(F.col("_upto"), test_share, 0.5) - share(before, test_share, 0.5)).alias("_test"),
+        (share(F.col("_upto"), validation_share, 1e-9) - share(before, validation_share, 1e-9)).alias("_validation"),
     )
+    offsets = counts.select(
+        "label", "_b", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off")
+    ).join(quotas, "label")
     ranked = with_bucket.withColumn(
         "_r", F.row_number().over(Window.partitionBy("label", "_b").orderBy("_h", "_k"))
     )
     # At most (levels x buckets) rows: a bounded broadcast.
     pos = F.col("_off") + F.col("_r") - 1
-    n = F.col("_n")
-    n_test = F.floor(n * test_share + 0.5)
-    n_val = F.floor((n - n_test) * validation_share_of_rest + 0.5)
-    split = F.when(pos < n_test, "test").when(pos < n_test + n_val, "validation").otherwise("train")
+    split = (
+        F.when(pos < F.col("_test"), "test")
+        .when(pos < F.col("_test") + F.col("_validation"), "validation").otherwise("train")
+    )
     return (
         ranked.join(F.broadcast(offsets), ["label", "_b"])
         .withColumn("split", split)
-        .drop("_h", "_k", "_b", "_r", "_off", "_n")
+        .drop("_h", "_k", "_b", "_r", "_off", "_test", "_validation")
     )
 
 
@@ -109,16 +123,14 @@ def fit_model(
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
     parallelism: int = 4,
+    partitions: int = FIT_PARTITIONS,
 ) -> OneVsRestModel:
     """Fit one boosted-tree model per class on the train rows."""
-    data = _with_class(train, mapping).select(array_to_vector("features").alias("fv"), "class_index")
-    rows = data.count()
-    # Enough partitions for the rows, and at least enough that the classes
-    # fitted side by side keep every task slot busy.
-    slots = data.sparkSession.sparkContext.defaultParallelism
-    parts = max(-(-rows // ROWS_PER_FIT_PARTITION), max(1, slots // parallelism))
-    current = data.rdd.getNumPartitions()
-    data = (data.coalesce(parts) if parts < current else data.repartition(parts)).persist()
+    keyed = _with_class(train, mapping).withColumn("_key", _row_key(train))
+    data = (
+        keyed.repartition(partitions, "_key").sortWithinPartitions("_key")
+        .select(array_to_vector("features").alias("fv"), "class_index").persist()
+    )
     gbt = GBTClassifier(
         featuresCol="fv", labelCol="class_index", maxIter=rounds, stepSize=learning_rate,
         maxDepth=max_depth, seed=seed,

@@ -39,14 +39,20 @@ def rank_by_date_desc(df: DataFrame, date_col: str = "obs_date") -> DataFrame:
     """
     tagged = df.withColumn("_p", F.spark_partition_id()).checkpoint(eager=True)
     sizes = tagged.groupBy(date_col, "_p").agg(F.count("*").alias("_c"))
-    order = Window.orderBy(F.col(date_col).desc(), F.col("_p")).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (date, input partition): small and bounded by dates x partitions.
-    offsets = sizes.select(date_col, "_p", F.coalesce(F.sum("_c").over(order), F.lit(0)).alias("_off"))
+    # Rows of later dates (one row per date), then of the date's earlier partitions.
+    later = Window.orderBy(F.col(date_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(date_col).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    dates = sizes.groupBy(date_col).agg(F.sum("_c").alias("_d")).select(
+        date_col, F.coalesce(F.sum("_d").over(later), F.lit(0)).alias("_later")
+    )
+    offsets = sizes.withColumn("_earlier", F.coalesce(F.sum("_c").over(earlier), F.lit(0))).join(dates, date_col).select(
+        date_col, "_p", (F.col("_later") + F.col("_earlier")).alias("_off")
+    )
     numbered = tagged.withColumn(
         "_r", F.row_number().over(Window.partitionBy(date_col, "_p").orderBy(F.col(date_col)))
     )
     return (
-        numbered.join(F.broadcast(offsets), [date_col, "_p"])
+        numbered.join(offsets, [date_col, "_p"])
         .withColumn("rank", (F.col("_off") + F.col("_r")).cast("int"))
         .drop("_p", "_r", "_off")
     )

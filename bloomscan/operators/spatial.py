@@ -8,9 +8,9 @@ distance is applied afterwards.  Results equal a brute-force scan.
 * radius: a probe covers the cells of its bounding box, whose half-height is
   r/R radians and half-width asin(sin(r/R)/cos(lat)); near a pole every
   longitude is searched.
-* k nearest: rings of cells grow around each probe (doubling) until the k-th
-  distance is strictly inside the searched square or the square covers every
-  point; probes stop early once resolved, so most finish in the first round.
+* k nearest: a probe searches its own cell and the eight around it; cells double
+  in size until the k-th distance is certainly inside or the nine cells cover
+  every point; probes stop early once resolved, so most finish in the first round.
 """
 
 from __future__ import annotations
@@ -111,17 +111,38 @@ def nearest_site_name(pairs: DataFrame, probe_id: str = "click_id") -> DataFrame
     )
 
 
-def local_summary(pairs: DataFrame, probe_id: str = "click_id") -> DataFrame:
-    """Count, nearest name and the latest observation per probe.
+def point_summaries(observations: DataFrame, by: tuple[str, ...] = ("lat", "lon"), n: int = 10) -> DataFrame:
+    """One row per measurement point with all that local reports need of it.
 
-    All parts are partial aggregates, so a probe matching a huge share of the
-    observations is combined map-side.
+    ``rows``; ``site``, the smallest site text, null only where all are;
+    ``latest``, the newest observation; ``recent``, date and level of the ``n``
+    newest.  Reports then join clicks with points instead of observations.  A
+    point with a huge share of the rows is combined map-side.
     """
-    agg = pairs.groupBy(probe_id).agg(
+    totals = observations.groupBy(*by).agg(
         F.count("*").alias("rows"),
-        F.min_by(F.col("site"), F.struct("dist_km", F.col("site").isNull(), "site")).alias("near_site"),
+        F.min("site").alias("site"),
         F.max_by(F.struct("site", "obs_date", "level", "notes"), F.col("obs_date")).alias("latest"),
     )
+    newest_first = Window.partitionBy(*by).orderBy(F.col("obs_date").desc(), F.col("level").desc())
+    recent = (
+        observations.select(*by, "obs_date", "level").withColumn("_rank", F.row_number().over(newest_first))
+        .where(F.col("_rank") <= n)
+        .groupBy(*by).agg(F.collect_list(F.struct("obs_date", "level")).alias("recent"))
+    )
+    return totals.join(recent, [*by])
+
+
+def local_summary(points: DataFrame, probe_id: str = "click_id") -> DataFrame:
+    """Count, nearest name and the latest observation per probe.
+
+    ``points`` holds the ``point_summaries`` near each probe, with ``dist_km``.
+    """
+    agg = points.groupBy(probe_id).agg(
+        F.sum("rows").alias("rows"),
+        F.min_by(F.col("site"), F.struct("dist_km", F.col("site").isNull(), "site")).alias("near_site"),
+        F.max_by("latest", F.col("latest")["obs_date"]).alias("latest"),
+    )
     return agg.select(
         probe_id, "rows",
         strip_site_code(F.col("near_site")).alias("name"),
@@ -133,15 +154,17 @@ def local_summary(pairs: DataFrame, probe_id: str = "click_id") -> DataFrame:
     )
 
 
-def local_history(pairs: DataFrame, probe_id: str = "click_id", n: int = 10) -> DataFrame:
+def local_history(points: DataFrame, probe_id: str = "click_id", n: int = 10) -> DataFrame:
     """The ``n`` latest rows per probe, ranked by obs_date descending.
 
+    ``points`` holds at least the ``n`` newest rows of each point as ``recent``.
+
     A row_number filter plans as a window group limit, which keeps only the
     top ``n`` per probe in every task before the shuffle.
     """
     w = Window.partitionBy(probe_id).orderBy(F.col("obs_date").desc(), F.col("level").desc())
     return (
-        pairs.select(probe_id, "obs_date", "level")
+        points.select(probe_id, F.inline("recent"))
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)
         .select(probe_id, F.col("rank").cast("int").alias("rank"), "obs_date", "level")
@@ -162,40 +185,35 @@ def nearest_points(
 
     ``points`` has ``lat``, ``lon`` and payload columns; ``order`` breaks
     distance ties (e.g. ``["lat", "lon"]``).  Output: probe id, ``rank``
-    1..k, the point's columns and the distance.  Each round explodes a probe
-    to the cells of a square of half-side ``m`` cells clamped to the points'
-    extent; the answer is final when the k-th distance is below ``m`` cells
-    (no point outside the square can be that close) or the square holds every
-    point.  ``m`` doubles between rounds.
+    1..k, the point's columns and the distance.  Each round looks at a
+    probe's own cell and the eight around it; the answer is final when the k-th
+    distance is below one cell (no point outside can be that close) or the nine
+    cells hold every point.  Cells double in size between rounds, so a round
+    costs nine cells a probe however far away its neighbours are.
     """
-    pts = points.withColumns(
-        {"gy": F.floor(F.col("lat") / cell_deg), "gx": F.floor(F.col("lon") / cell_deg)}
-    )
-    ext = pts.agg(
-        F.min("gy").alias("y0"), F.max("gy").alias("y1"), F.min("gx").alias("x0"), F.max("gx").alias("x1")
+    ext = points.agg(
+        F.min("lat").alias("y0"), F.max("lat").alias("y1"), F.min("lon").alias("x0"), F.max("lon").alias("x1")
     ).first()
     out_cols = [probe_id, "rank", *points.columns, dist_name]
     no_points = ext is None or ext["y0"] is None
     if no_points:
         # No points: one round finds nothing and is final.
         ext = {"y0": 0, "y1": 0, "x0": 0, "x1": 0}
-    y0, y1, x0, x1 = ext["y0"], ext["y1"], ext["x0"], ext["x1"]
     dist_fn = degree_dist2 if squared else degree_dist
-    pending = probes.select(probe_id, F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon")).withColumns(
-        {"qy": F.floor(F.col("q_lat") / cell_deg), "qx": F.floor(F.col("q_lon") / cell_deg)}
-    )
+    pending = probes.select(probe_id, F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"))
     results, cached = [], []
-    m = 1
+    size = cell_deg
     while True:
-        # Square of half-side m cells around the probe, clamped to the extent
-        # (an empty range when the probe is still too far from every point).
+        y0, y1, x0, x1 = (math.floor(ext[side] / size) for side in ("y0", "y1", "x0", "x1"))
+        qy, qx = F.floor(F.col("q_lat") / size), F.floor(F.col("q_lon") / size)
+        pts = points.withColumns({"gy": F.floor(F.col("lat") / size), "gx": F.floor(F.col("lon") / size)})
+        # Clamped to the extent: an empty range when the probe is still too
+        # far from every point.
         expanded = (
             pending.select(
                 probe_id, "q_lat", "q_lon",
-                F.greatest(F.col("qy") - m, F.lit(y0)).alias("ya"),
-                F.least(F.col("qy") + m, F.lit(y1)).alias("yb"),
-                F.greatest(F.col("qx") - m, F.lit(x0)).alias("xa"),
-                F.least(F.col("qx") + m, F.lit(x1)).alias("xb"),
+                F.greatest(qy - 1, F.lit(y0)).alias("ya"), F.least(qy + 1, F.lit(y1)).alias("yb"),
+                F.greatest(qx - 1, F.lit(x0)).alias("xa"), F.least(qx + 1, F.lit(x1)).alias("xb"),
             )
             .where((F.col("ya") <= F.col("yb")) & (F.col("xa") <= F.col("xb")))
             .select(probe_id, "q_lat", "q_lon", "xa", "xb", F.explode(F.sequence("ya", "yb")).alias("gy"))
@@ -213,15 +231,15 @@ def nearest_points(
         )
         # Radius (in the same units as the distance) certainly searched, less a
         # hair for float rounding at cell edges.
-        reach = float(m * cell_deg - 1e-9) ** 2 if squared else float(m * cell_deg - 1e-9)
+        reach = (size - 1e-9) ** 2 if squared else size - 1e-9
         found = top.groupBy(probe_id).agg(F.count("*").alias("found"), F.max(dist_name).alias("kth"))
         covers_all = F.lit(True) if no_points else (
-            (F.col("qy") - m <= y0) & (F.col("qy") + m >= y1) & (F.col("qx") - m <= x0) & (F.col("qx") + m >= x1)
+            (qy - 1 <= y0) & (qy + 1 >= y1) & (qx - 1 <= x0) & (qx + 1 >= x1)
         )
         status = (
             pending.join(found, probe_id, "left")
             .select(
-                probe_id, "q_lat", "q_lon", "qy", "qx",
+                probe_id, "q_lat", "q_lon",
                 (
                     covers_all
                     | F.coalesce((F.col("found") >= k) & (F.col("kth") < reach), F.lit(False))
@@ -236,7 +254,7 @@ def nearest_points(
         pending = status.where(~F.col("done")).drop("done").checkpoint(eager=True)
         if pending.isEmpty():
             break
-        m *= 2
+        size *= 2
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

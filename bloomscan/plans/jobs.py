@@ -27,8 +27,9 @@ from bloomscan.operators.joins import broadcast_if_small
 from bloomscan.plans import training as TR
 from bloomscan.plans.materialize import readable_table
 from bloomscan.plans.report_table import report_table
-from bloomscan.plans.workspace import Workspace, workspace_for
-from bloomscan.sources.csv_files import read_csv, write_csv
+from bloomscan.plans.workspace import Workspace, clean_table, workspace_for
+from bloomscan.sources.csv_files import parse_observation_files, read_csv, write_csv
+from bloomscan.sources.tables import RAW_COLUMNS, read_table
 
 ENRICHED_COLUMNS = CL.CLEAN_COLUMNS + ["temp_7d", "precip_7d", "wind_7d"]
 SCORE_COLUMNS = ["pred_level", "p0", "p1", "p2", "p3"]
@@ -41,6 +42,12 @@ def _ws(spark: SparkSession, data_dir: str) -> Workspace:
 # Ingest and clean --------------------------------------------------------
 
 
+def scan_observation_files(spark, data_dir) -> DataFrame:
+    """Records of all landed yearly files, whatever their encoding and column order."""
+    files = read_table(spark, data_dir, "observation_files")
+    return parse_observation_files(files).select("file_id", *[c for c in RAW_COLUMNS if c != "source_file"], "source_file")
+
+
 def ingest_observations(spark, data_dir) -> DataFrame:
     """Validated, typed observation rows (the clean table, by year)."""
     return _ws(spark, data_dir).clean().select(*CL.CLEAN_COLUMNS)
@@ -107,7 +114,9 @@ def weather_daily(spark, data_dir) -> DataFrame:
 
 def enrich_observations(spark, data_dir) -> DataFrame:
     """Clean observations with trailing 7-day weather; reused once written."""
-    return _ws(spark, data_dir).enriched().select(*ENRICHED_COLUMNS)
+    ws = _ws(spark, data_dir)
+    ws.weather_detail()
+    return ws.enriched().select(*ENRICHED_COLUMNS)
 
 
 def weather_detail(spark, data_dir) -> DataFrame:
@@ -119,8 +128,8 @@ def enriched_csv_roundtrip(spark, data_dir) -> DataFrame:
     """The enriched table written as ``;`` CSV and read back with its types."""
     ws = _ws(spark, data_dir)
     enriched = ws.enriched().select(*ENRICHED_COLUMNS)
-    path = ws.path("export/enriched_csv")
-    ws.once("csv_export", lambda: write_csv(enriched, path, replace=True))
+    path = ws.once("csv_export", lambda: ws.new_path("export/enriched_csv"))
+    ws.once("csv_written", lambda: write_csv(enriched, path))
     return read_csv(spark, path, enriched.schema)
 
 
@@ -300,8 +309,7 @@ def merge_boundaries(spark, data_dir) -> DataFrame:
     """Merged map areas, also written as GeoJSON (one Feature per line)."""
     ws = _ws(spark, data_dir)
     merged = BD.merge_boundaries(BD.scan_boundaries(ws.table("boundaries")), ws.table("merge_rules"))
-    path = ws.path("export/boundaries_geojson")
-    ws.once("geojson_export", lambda: BD.write_geojson(merged, path, replace=True))
+    ws.once("geojson_export", lambda: BD.write_geojson(merged, ws.new_path("export/boundaries_geojson")))
     return merged
 
 
@@ -378,8 +386,8 @@ def stratified_split(spark, data_dir) -> DataFrame:
 
 
 def train_severity_model(spark, data_dir) -> DataFrame:
-    """Validation and test accuracy of the saved model (see ``rounds`` in its metrics)."""
-    return TR.metrics(_ws(spark, data_dir)).select("split", "rows", "accuracy", "majority")
+    """Validation and test accuracy of the saved model, with its boosting rounds."""
+    return TR.metrics(_ws(spark, data_dir)).select("split", "rows", "accuracy", "majority", "rounds")
 
 
 def model_accuracy(spark, data_dir) -> DataFrame:
@@ -410,8 +418,8 @@ def model_roundtrip(spark, data_dir) -> DataFrame:
     """
     ws = _ws(spark, data_dir)
     ws.model()
-    reloaded = OneVsRestModel.load(ws.path("model/classifier"))
-    mapping = [(r["level"], r["class_index"]) for r in spark.read.parquet(ws.path("model/labels")).collect()]
+    reloaded = OneVsRestModel.load(ws.model_path("classifier"))
+    mapping = [(r["level"], r["class_index"]) for r in spark.read.parquet(ws.model_path("labels")).collect()]
     fresh = MD.score(reloaded, ws.training(), mapping)
     saved = TR.scores(ws)
     pairs = fresh.select("site", "obs_date", "label", "split", "obs_key", *SCORE_COLUMNS).join(
@@ -504,40 +512,46 @@ def national_bulletin(spark, data_dir) -> DataFrame:
     return ws.materialize(spark, ws.path("handoff/national_bulletin"), lambda: block)
 
 
-def _local_pairs(ws: Workspace) -> DataFrame:
+def _local_clicks(ws: Workspace) -> DataFrame:
+    return ws.table("map_clicks").where(F.col("kind") == "local").select("click_id", "lat", "lon")
+
+
+def _local_points(ws: Workspace) -> DataFrame:
+    """Summaries of the measurement points within 10 km of each local click."""
+
     def build():
-        clicks = ws.table("map_clicks").where(F.col("kind") == "local").select("click_id", "lat", "lon")
-        points = ws.clean().select("site", "obs_date", "level", "notes", "lat", "lon")
-        return SP.radius_join(clicks, points)
+        points = ws.materialize(ws.spark, ws.path("point_summaries"), lambda: SP.point_summaries(ws.clean()))
+        return SP.radius_join(_local_clicks(ws), points)
 
-    return ws.once("local_pairs", lambda: ws.materialize(ws.spark, ws.path("local_pairs"), build))
+    return ws.once("local_points", lambda: ws.materialize(ws.spark, ws.path("local_points"), build))
 
 
 def radius_join(spark, data_dir) -> DataFrame:
     """Clean observations within 10 km of each local-report click."""
-    return _local_pairs(_ws(spark, data_dir))
+    ws = _ws(spark, data_dir)
+    return SP.radius_join(_local_clicks(ws), ws.clean().select("site", "obs_date", "level", "notes", "lat", "lon"))
 
 
 def nearest_site_name(spark, data_dir) -> DataFrame:
     """Each local click named after its nearest observation's site, without the code."""
-    return SP.nearest_site_name(_local_pairs(_ws(spark, data_dir)))
+    return SP.nearest_site_name(_local_points(_ws(spark, data_dir)))
 
 
 def local_summary(spark, data_dir) -> DataFrame:
     """Per local click: count, nearest name and the latest observation within 10 km."""
-    return SP.local_summary(_local_pairs(_ws(spark, data_dir)))
+    return SP.local_summary(_local_points(_ws(spark, data_dir)))
 
 
 def local_history(spark, data_dir) -> DataFrame:
     """The ten latest observations within 10 km of each local click."""
-    return SP.local_history(_local_pairs(_ws(spark, data_dir)))
+    return SP.local_history(_local_points(_ws(spark, data_dir)))
 
 
 def local_report(spark, data_dir) -> DataFrame:
     """One block per local click, handed to the text-writing service as a table."""
     ws = _ws(spark, data_dir)
-    pairs = _local_pairs(ws)
-    block = RP.local_report(ws.table("map_clicks"), SP.local_summary(pairs), SP.local_history(pairs))
+    points = _local_points(ws)
+    block = RP.local_report(ws.table("map_clicks"), SP.local_summary(points), SP.local_history(points))
     return ws.materialize(spark, ws.path("handoff/local_report"), lambda: block)
 
 
@@ -552,9 +566,19 @@ def stream_observation_files(spark, data_dir) -> DataFrame:
     from bloomscan.streaming.observations import stream_observation_files as run
 
     ws = _ws(spark, data_dir)
-    out = ws.path("stream/observations")
-    ws.once("stream_obs", lambda: run(spark, data_dir, out, ws.path("stream/_checkpoints/observations")))
-    return spark.read.parquet(f"{out}/kind=clean").select(*CL.CLEAN_COLUMNS)
+    out = ws.stream_path("observations")
+    run(spark, data_dir, out, ws.stream_path("_checkpoints/observations"))
+    return clean_table(spark, out).select(*CL.CLEAN_COLUMNS)
+
+
+def refresh_observation_table(spark, data_dir) -> DataFrame:
+    """Clean rows of the newest delivery of every yearly file, kept by a stream of deliveries."""
+    from bloomscan.streaming.deliveries import current_rows, stream_deliveries
+
+    ws = _ws(spark, data_dir)
+    table = ws.stream_path("delivered")
+    stream_deliveries(spark, data_dir, table, ws.stream_path("_checkpoints/delivered"))
+    return current_rows(spark, table).select("file_id", *CL.CLEAN_COLUMNS)
 
 
 def stream_citizen_reports(spark, data_dir) -> DataFrame:
@@ -562,8 +586,8 @@ def stream_citizen_reports(spark, data_dir) -> DataFrame:
     from bloomscan.streaming.reports import stream_citizen_reports as run
 
     ws = _ws(spark, data_dir)
-    table = ws.path("stream/report_table")
-    ws.once("stream_reports", lambda: run(spark, data_dir, table, ws.path("stream/_checkpoints/reports")))
+    table = ws.stream_path("report_table")
+    run(spark, data_dir, table, ws.stream_path("_checkpoints/reports"))
     return report_table(spark, table)
 
 
@@ -572,8 +596,8 @@ def stream_feed_daily_counts(spark, data_dir) -> DataFrame:
     from bloomscan.streaming.reports import day_counts_from_changes, stream_feed_daily_counts as run
 
     ws = _ws(spark, data_dir)
-    changes = ws.path("stream/day_changes")
-    ws.once("stream_days", lambda: run(spark, data_dir, changes, ws.path("stream/_checkpoints/day_changes")))
+    changes = ws.stream_path("day_changes")
+    run(spark, data_dir, changes, ws.stream_path("_checkpoints/day_changes"))
     table = readable_table(spark, changes)
     if table is None:
         return spark.createDataFrame([], "day date, n bigint")
@@ -585,8 +609,8 @@ def stream_hotspot_map(spark, data_dir) -> DataFrame:
     from bloomscan.streaming.hotspots import stream_hotspot_map as run
 
     ws = _ws(spark, data_dir)
-    maxima, table = ws.path("stream/site_year_maxima"), ws.path("stream/hotspots")
-    ws.once("stream_hotspots", lambda: run(spark, data_dir, maxima, table, ws.path("stream/_checkpoints/hotspots")))
+    maxima, table = ws.stream_path("site_year_maxima"), ws.stream_path("hotspots")
+    run(spark, data_dir, maxima, table, ws.stream_path("_checkpoints/hotspots"))
     return spark.read.parquet(table)
 
 
@@ -595,6 +619,6 @@ def stream_enrich_observations(spark, data_dir) -> DataFrame:
     from bloomscan.streaming.enrichment import enriched_view, stream_enrich_observations as run
 
     ws = _ws(spark, data_dir)
-    out = ws.path("stream/enrichment")
-    ws.once("stream_enrich", lambda: run(spark, data_dir, out, ws.path("stream/_checkpoints/enrichment")))
+    out = ws.stream_path("enrichment")
+    run(spark, data_dir, out, ws.stream_path("_checkpoints/enrichment"))
     return enriched_view(spark, out)

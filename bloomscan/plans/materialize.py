@@ -26,24 +26,31 @@ def write_mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"
 
 
+def _finished(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's marker of a completed write lies in the folder."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def materialize_or_reuse(
     spark: SparkSession,
     path: str,
     build: Callable[[], DataFrame],
     partition_by: list[str] | None = None,
-    replace: bool = False,
 ) -> DataFrame:
     """Reuse the table at ``path`` when usable; otherwise build, write, re-read.
 
     Re-reading the written files cuts the lineage, so later jobs start from
-    the table rather than recomputing its plan.  An unusable folder at
-    ``path`` is replaced only with ``replace=True`` (for folders the job made
-    itself); otherwise the write fails instead of deleting it.
+    the table rather than recomputing its plan.  Nothing is ever deleted: an
+    earlier table without rows is written into, and any other folder at ``path``,
+    such as a write that was cut short, raises an error.
     """
-    existing = readable_table(spark, path)
+    existing, finished = readable_table(spark, path), _finished(spark, path)
     if existing is not None:
+        if not finished:
+            raise RuntimeError(f"unfinished table: remove {path} to have it built again")
         return existing
-    writer = build().write.mode(write_mode(replace))
+    writer = build().write.mode("append" if finished else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

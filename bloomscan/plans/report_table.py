@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bloomscan.operators import feed as FD
 from bloomscan.plans.materialize import readable_table
 
+# Buckets of a new table; about one file of 128 MB each is a good size.
 REPORT_BUCKETS = 64
 
 
@@ -16,11 +17,13 @@ def upsert_report_buckets(updates: DataFrame, table_dir: str, buckets: int = REP
 
     The table is partitioned by a hash bucket of the id; only buckets that
     received updates are read, merged and rewritten (dynamic overwrite).  The
-    merge is idempotent, so a replayed micro-batch changes nothing.
+    merge is idempotent, so a replayed micro-batch changes nothing.  ``buckets``
+    holds for a new table, which then keeps its number.
     """
-    spark = updates.sparkSession
+    current = readable_table(updates.sparkSession, table_dir)
+    if current is not None:
+        buckets = current.select("buckets").first()[0]
     keyed = updates.select(*FD.REPORT_COLUMNS).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-    current = readable_table(spark, table_dir)
     if current is not None:
         touched = keyed.select("bucket").distinct()
         keyed = current.join(touched, "bucket", "left_semi").select(*FD.REPORT_COLUMNS, "bucket").unionByName(keyed)
@@ -30,9 +33,10 @@ def upsert_report_buckets(updates: DataFrame, table_dir: str, buckets: int = REP
         .checkpoint(eager=True)
     )
     (
-        merged.write.mode("overwrite")
+        # One task and so one file per bucket.
+        merged.withColumn("buckets", F.lit(buckets)).repartition("bucket").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy("buckets", "bucket")
         .parquet(table_dir)
     )
 

@@ -14,29 +14,29 @@ from bloomscan.operators import model as MD
 def load_or_train(ws) -> tuple[OneVsRestModel, list[tuple[int, int]]]:
     """Reload the saved model of ``ws`` or fit it on the train split and save it.
 
-    Saved next to the model: the label mapping (``model/labels``), split sizes
-    and accuracies with the round count used (``model/metrics``) and the
-    feature importances (``model/importance``).
+    Saved next to the model: the label mapping (``labels``), split sizes
+    and accuracies with the round count used (``metrics``) and the
+    feature importances (``importance``).
     """
     spark = ws.spark
-    model_path = ws.path("model/classifier")
+    model_path = ws.model_path("classifier")
     mapping = ws.mapping_rows()
     try:
         model = OneVsRestModel.load(model_path)
     except (PySparkException, Py4JJavaError):
         train = ws.training().where(F.col("split") == "train")
         model = MD.fit_model(train, ws.label_mapping(), rounds=ws.model_rounds)
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
         model = OneVsRestModel.load(model_path)
     scored = ws.materialize(
-        spark, ws.path("model/scores"), lambda: MD.score(model, ws.training(), mapping)
+        spark, ws.model_path("scores"), lambda: MD.score(model, ws.training(), mapping)
     )
     ws.materialize(
-        spark, ws.path("model/metrics"),
+        spark, ws.model_path("metrics"),
         lambda: MD.split_accuracy(scored).withColumn("rounds", F.lit(ws.model_rounds)),
     )
     ws.materialize(
-        spark, ws.path("model/importance"),
+        spark, ws.model_path("importance"),
         lambda: MD.importance_table(spark, MD.feature_importance(model)),
     )
     return model, mapping
@@ -45,16 +45,16 @@ def load_or_train(ws) -> tuple[OneVsRestModel, list[tuple[int, int]]]:
 def scores(ws) -> DataFrame:
     """Saved scores of every training row."""
     ws.model()
-    return ws.spark.read.parquet(ws.path("model/scores"))
+    return ws.spark.read.parquet(ws.model_path("scores"))
 
 
 def metrics(ws) -> DataFrame:
     """Saved validation and test metrics, with the round count used."""
     ws.model()
-    return ws.spark.read.parquet(ws.path("model/metrics"))
+    return ws.spark.read.parquet(ws.model_path("metrics"))
 
 
 def importance(ws) -> DataFrame:
     """Saved feature importances."""
     ws.model()
-    return ws.spark.read.parquet(ws.path("model/importance"))
+    return ws.spark.read.parquet(ws.model_path("importance"))

@@ -28,12 +28,6 @@ from bloomscan.plans.report_table import report_table, upsert_report_buckets
 from bloomscan.session import checkpoint_root
 from bloomscan.sources.tables import read_raw_observations, read_table, spread_small_scan
 
-# Boosting rounds used by the workspace's severity model.  The classifier's
-# own default is 500 rounds; the workspace trains fewer (stated in the
-# written metrics) so a full set of reports finishes in minutes.
-WORKSPACE_ROUNDS = 40
-
-
 def ingest(raw: DataFrame, out_dir: str, replace: bool = False) -> dict[str, int]:
     """Validate and type the landed rows; write clean and quarantine tables.
 
@@ -115,19 +109,32 @@ def append_to_store(rows: DataFrame, store_dir: str) -> DataFrame:
 class Workspace:
     """Tables of one data folder, built on first use and then reused."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str, model_rounds: int = WORKSPACE_ROUNDS):
+    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str, model_rounds: int = MD.ROUNDS, stream_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.work_dir = work_dir.rstrip("/")
         self.model_rounds = model_rounds
+        self.stream_dir = (stream_dir or f"{self.work_dir}/streams").rstrip("/")
         self._cache: dict[str, object] = {}
 
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """A folder that no earlier run has written."""
+        return self.path(f"{name}-{uuid.uuid4().hex}")
+
+    def model_path(self, name: str) -> str:
+        """Models with different settings lie side by side."""
+        return self.path(f"model-{self.model_rounds}-rounds/{name}")
+
+    def stream_path(self, name: str) -> str:
+        """Stream results and progress outlive changes of the landed files."""
+        return f"{self.stream_dir}/{name}"
+
     def materialize(self, spark: SparkSession, path: str, build, partition_by: list[str] | None = None) -> DataFrame:
-        """``materialize_or_reuse`` inside the workspace's own folder, which it may replace."""
-        return _materialize(spark, path, build, partition_by=partition_by, replace=True)
+        """``materialize_or_reuse`` inside the workspace's own folder."""
+        return _materialize(spark, path, build, partition_by=partition_by)
 
     # Landed inputs -------------------------------------------------------
     def raw(self) -> DataFrame:
@@ -146,7 +153,16 @@ class Workspace:
         return self._cache[key]
 
     def ingest_counts(self) -> dict[str, int]:
-        return self.once("ingest", lambda: ingest(self.raw(), self.path("observations"), replace=True))
+        def build():
+            # Written last, so these counts also say that the ingest is complete.
+            done = readable_table(self.spark, self.path("ingest_counts"))
+            if done is not None:
+                return done.first().asDict()
+            counts = ingest(self.raw(), self.path("observations"))
+            self.spark.createDataFrame([counts]).write.parquet(self.path("ingest_counts"))
+            return counts
+
+        return self.once("ingest", build)
 
     def clean(self) -> DataFrame:
         self.ingest_counts()
@@ -170,10 +186,9 @@ class Workspace:
         )
 
     def enriched(self) -> DataFrame:
-        """Clean rows with trailing weather; the weather detail is written alongside.
+        """Clean rows with trailing weather.
 
-        Per-key tables (measures and window days per (cell, obs_date)) are
-        written first; they grow with cells x days, not with observations,
+        The measures per (cell, obs_date) are written first; they grow with cells x days, not with observations,
         and are broadcast when their counted size allows, so the observation
         rows are joined without a shuffle.
         """
@@ -183,25 +198,28 @@ class Workspace:
             measures = self.materialize(
                 self.spark, self.path("key_measures"), lambda: WE.key_measures(keys, self.weather_daily())
             )
-            table = self.materialize(
+            return self.materialize(
                 self.spark, self.path("enriched"),
                 lambda: WE.attach_measures(self.clean(), broadcast_if_small(measures)),
                 partition_by=["year"],
             )
+
+        return self.once("enriched", build)
+
+    def weather_detail(self) -> DataFrame:
+        """The days behind each observation's measures, up to seven rows for each."""
+
+        def build():
+            keys = WE.observation_keys(self.clean())
             days = self.materialize(
                 self.spark, self.path("key_days"), lambda: WE.key_days(keys, self.weather_daily())
             )
-            self.materialize(
+            return self.materialize(
                 self.spark, self.path("weather_detail"),
                 lambda: WE.weather_detail(self.clean(), self.weather_daily(), per_key=broadcast_if_small(days)),
             )
-            return table
 
-        return self.once("enriched", build)
-
-    def weather_detail(self) -> DataFrame:
-        self.enriched()
-        return self.spark.read.parquet(self.path("weather_detail"))
+        return self.once("weather_detail", build)
 
     def training(self) -> DataFrame:
         """Training rows with their split, materialized."""
@@ -217,7 +235,7 @@ class Workspace:
         return self.once(
             "labels",
             lambda: self.materialize(
-                self.spark, self.path("model/labels"), lambda: MD.encode_labels(self.training())
+                self.spark, self.model_path("labels"), lambda: MD.encode_labels(self.training())
             ),
         )
 
@@ -299,29 +317,47 @@ class Workspace:
         return self.once("model", lambda: load_or_train(self))
 
 
-_WORKSPACES: dict[tuple[int, str], Workspace] = {}
+_WORKSPACES: dict[tuple[int, str, str], Workspace] = {}
 _RUN = uuid.uuid4().hex[:12]
 
 
-# Session setting that overrides the workspace's boosting rounds.
+# Session settings: boosting rounds other than the classifier's own, and a shared
+# folder whose tables, model and stream progress later runs continue with.
 ROUNDS_SETTING = "spark.bloomscan.model.rounds"
+WORK_SETTING = "spark.bloomscan.work.dir"
 
 
-def workspace_for(spark: SparkSession, data_dir: str, model_rounds: int | None = None) -> Workspace:
-    """The process-wide workspace of ``data_dir`` under the checkpoint folder.
+def landed_version(spark: SparkSession, data_dir: str) -> str:
+    """A short text that changes when a file below ``data_dir`` lands, changes or goes.
+
+    Only the listing is read (path, time and size of each file), not contents.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+    state = files.agg(
+        F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(path, modificationTime, length))").alias("h")
+    ).first()
+    return f"{state['n']}-{(state['h'] or 0) & (2**64 - 1):016x}"
 
-    Each process run gets fresh folders, so tables built by an older version
-    of the jobs are never picked up by accident.  The model's round count is
-    ``model_rounds``, else the session setting ``spark.bloomscan.model.rounds``,
-    else ``WORKSPACE_ROUNDS``.
+
+def workspace_for(spark: SparkSession, data_dir: str, model_rounds: int | None = None) -> Workspace:
+    """The workspace of ``data_dir`` as its files are now.
+
+    Landed files are listed on every call: new or changed ones start a new set of
+    tables, while streams resume where they stopped.  With the session setting
+    ``spark.bloomscan.work.dir``, tables and stream progress stay in that folder
+    and later processes continue with them; without it each process starts afresh
+    below the checkpoint folder.  The model's round count is ``model_rounds``, else
+    the setting ``spark.bloomscan.model.rounds``, else the classifier's own.
     """
     if model_rounds is None:
-        model_rounds = int(spark.conf.get(ROUNDS_SETTING, str(WORKSPACE_ROUNDS)))
+        model_rounds = int(spark.conf.get(ROUNDS_SETTING, str(MD.ROUNDS)))
     # Calendar days of timestamps are UTC days throughout.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    key = (id(spark), data_dir.rstrip("/"))
+    version = landed_version(spark, data_dir)
+    key = (id(spark), data_dir.rstrip("/"), version)
     if key not in _WORKSPACES:
         digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-        root = f"{checkpoint_root(spark)}/bloomscan-work/{_RUN}/{digest}"
-        _WORKSPACES[key] = Workspace(spark, data_dir, root, model_rounds)
+        work = spark.conf.get(WORK_SETTING, None) or f"{checkpoint_root(spark)}/bloomscan-work/{_RUN}"
+        root = f"{work.rstrip('/')}/{digest}"
+        _WORKSPACES[key] = Workspace(spark, data_dir, f"{root}/{version}", model_rounds, f"{root}/streams")
     return _WORKSPACES[key]

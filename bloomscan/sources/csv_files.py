@@ -1,16 +1,18 @@
 """Semicolon-separated observation files and CSV export/import of tables.
 
-Landed yearly files may be UTF-8 or ISO-8859-1 and may order their columns
-differently.  A first pass over the file list (``binaryFile``) decides each
-file's encoding and reads its header; files are then read in groups of equal
-(encoding, header), renamed to the package's column names and stacked by
-name.  The listing pass is one row per file, so only the file list reaches
-the driver.  ``binaryFile`` holds a whole file in one row, so files over
-2 GB must be read with an explicit ``encoding``.
+Landed yearly files may be UTF-8 or ISO-8859-1 and order their columns
+differently.  Every file is one row (its bytes) and is parsed where it lies, so
+files are read in parallel and the list of files never reaches the driver.
 """
 
 from __future__ import annotations
 
+import codecs
+import csv
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,57 +47,76 @@ CSV_OPTIONS = {
 }
 
 
-def list_observation_files(spark: SparkSession, folder: str, glob: str = YEARLY_GLOB) -> list[tuple[str, str, str]]:
-    """(path, encoding, header line) of every yearly file under ``folder``."""
-    content = F.col("content")
-    valid = F.is_valid_utf8(content.cast("string"))
-    head = F.substring(content, 1, 65536)
-    header = F.when(valid, head.cast("string")).otherwise(F.decode(head, "ISO-8859-1"))
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(
-            "path",
-            F.when(valid, F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("encoding"),
-            F.substring_index(header, "\n", 1).alias("header"),
-        )
-    )
-    return [(r["path"], r["encoding"], (r["header"] or "").rstrip("\r")) for r in files.collect()]
-
-
-def _column_name(header_name: str) -> str:
-    name = header_name.strip().lstrip("\ufeff")
-    return FILE_COLUMNS.get(name, name)
-
+YEARLY_NAME = r"(?i)(^|/)havainto[0-9]{2}\.csv$"
+FILE_ROW_SCHEMA = "file_id long, path string, record long, " + ", ".join(
+    f"{name} string" for name in FILE_COLUMNS.values()
+)
+
+
+def _records(content: bytes, encoding: str | None) -> list[list[str | None]]:
+    """A file's records in the order of ``FILE_COLUMNS``; none if it is unreadable."""
+    content = content.removeprefix(codecs.BOM_UTF8)
+    try:
+        text = content.decode(encoding or "utf-8")
+    except UnicodeDecodeError:
+        text = content.decode("iso-8859-1")
+    csv.field_size_limit(max(len(text), 1 << 17))
+    try:
+        # Strict, so that a quote left open is an error.
+        records = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=";", strict=True) if r]
+    except csv.Error:
+        return []
+    if not records or max(map(len, records)) > len(records[0]):
+        return []
+    header = records[0]
+    places = [header.index(name) if name in header else len(header) for name in FILE_COLUMNS]
+    return [[(r[i] or None) if i < len(r) else None for i in places] for r in records[1:]]
+
+
+def parse_observation_files(files: DataFrame, encoding: str | None = None) -> DataFrame:
+    """The records of yearly files as raw text columns, stacked by column name.
+
+    ``files`` has ``file_id``, ``path`` and ``content`` (the file's bytes).  Files
+    with other names are left out.  Without ``encoding`` a file is UTF-8 if all of
+    it is valid, else ISO-8859-1.  Absent columns, missing fields and empty text
+    become null; other text stays as it is.  A file gives no rows if it is empty,
+    leaves a quote open or has a record longer than its header.  Adds
+    ``source_file`` and ``obs_key``, a stable key of each record.
+    """
 
-def _rename(df: DataFrame) -> DataFrame:
-    cols = [F.col(f"`{c}`").alias(_column_name(c)) for c in df.columns if _column_name(c) in RAW_COLUMNS]
-    return df.select(*cols, F.col("_metadata.file_path").alias("source_file"))
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, path, content in zip(*(batch.column(i) for i in range(3))):
+                rows = _records(content.as_py() or b"", encoding)
+                if rows:
+                    columns = [pa.array(c, pa.string()) for c in zip(*rows)]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([file_id.as_py()] * len(rows), pa.int64()),
+                            pa.array([path.as_py()] * len(rows), pa.string()),
+                            pa.array(range(len(rows)), pa.int64()), *columns,
+                        ],
+                        names=["file_id", "path", "record", *FILE_COLUMNS.values()],
+                    )
+
+    yearly = files.where(F.col("path").rlike(YEARLY_NAME)).select("file_id", "path", "content")
+    return yearly.mapInArrow(parse, FILE_ROW_SCHEMA).select(
+        "file_id", *FILE_COLUMNS.values(), F.col("path").alias("source_file"),
+        F.xxhash64("file_id", "path", "record").alias("obs_key"),
+    )
 
 
-def scan_observation_files(spark: SparkSession, folder: str, glob: str = YEARLY_GLOB) -> DataFrame:
-    """All yearly files under ``folder`` as raw all-string rows, stacked by name.
+def scan_observation_files(spark: SparkSession, folder: str, encoding: str | None = None) -> DataFrame:
+    """All yearly files under ``folder`` as raw text rows, ready for the ingest.
 
-    Unreadable files are skipped; absent columns become NULL; ``source_file``
-    is the file's path.
+    See ``parse_observation_files``; ``source_file`` is the file's path.
     """
-    groups: dict[tuple[str, str], list[str]] = {}
-    for path, encoding, header in list_observation_files(spark, folder, glob):
-        groups.setdefault((encoding, header), []).append(path)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
-    out = spark.createDataFrame([], schema)
-    for (encoding, _header), paths in sorted(groups.items()):
-        part = (
-            spark.read.options(**CSV_OPTIONS)
-            .option("encoding", encoding)
-            .option("inferSchema", "false")
-            .option("ignoreCorruptFiles", "true")
-            .csv(paths)
-        )
-        out = out.unionByName(_rename(part), allowMissingColumns=True)
-    return out.select(*RAW_COLUMNS)
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", YEARLY_GLOB).load(folder)
+        .select(F.lit(None).cast("long").alias("file_id"), "path", "content")
+    )
+    return parse_observation_files(files, encoding).select(*RAW_COLUMNS, "obs_key")
 
 
 def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:

@@ -116,7 +116,18 @@ MERGE_RULE_SCHEMA = T.StructType(
     ]
 )
 
+# Yearly files of single districts, delivered with their original bytes.
+OBSERVATION_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("path", S),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 SCHEMAS = {
+    "observation_files": OBSERVATION_FILE_SCHEMA,
     "raw_observations": RAW_OBSERVATION_SCHEMA,
     "weather_responses": WEATHER_RESPONSE_SCHEMA,
     "citizen_reports": CITIZEN_REPORT_SCHEMA,

@@ -20,6 +20,8 @@ from bloomscan.sources.tables import RAW_OBSERVATION_SCHEMA
 from bloomscan.streaming.common import run_until_caught_up, stream_table, write_batch
 
 KEY = ["source_file", "site", "lat", "lon", "year"]
+# Declared, because a first batch without a tagged file leaves an empty folder.
+MAXIMA_SCHEMA = "source_file string, site string, lat double, lon double, year int, max_level int, batch_id int"
 
 
 def _tagged(raw: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def stream_hotspot_map(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, maxima_dir, batch_id)
-        table = spark.read.parquet(maxima_dir)
+        table = spark.read.schema(MAXIMA_SCHEMA).parquet(maxima_dir)
         hotspots_from_maxima(table).write.mode("overwrite").parquet(hotspot_dir)
 
     run_until_caught_up(

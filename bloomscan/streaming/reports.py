@@ -3,19 +3,15 @@
 Latest state is a streaming aggregation (``max_by`` on fetch time) whose
 per-report state lives in the query checkpoint; each micro-batch's changed
 reports are upserted into the report table, touching only the hash buckets
-they fall in.  Day counts come from a stateful operator that remembers each
-report's current day and emits +1 / -1 changes, so a report that moves moves
-its count; the counts are the sum of the changes per day.
+they fall in.  Day counts keep the same state with each report's day only: a
+changed report is written again with its new day, and the counts take the
+newest day of each report, so a report that moves moves its count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bloomscan.operators import feed as FD
 from bloomscan.plans.report_table import upsert_report_buckets
@@ -49,41 +45,6 @@ def stream_citizen_reports(
     )
 
 
-DELTA_SCHEMA = "day_num int, delta long"
-STATE_SCHEMA = "fetched_us long, day_num int"
-
-
-def _day_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per report: compare the newest snapshot with the remembered one.
-
-    Emits -1 for the old day and +1 for the new day when the newest snapshot
-    is newer than the state and its day differs; a report without a
-    readable time counts nowhere.
-    """
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[pdf["fetched_us"].idxmax()]
-        if best is None or row["fetched_us"] > best[0]:
-            best = (int(row["fetched_us"]), None if pd.isna(row["day_num"]) else int(row["day_num"]))
-    if best is None:
-        return
-    old_fetched, old_day = (state.get if state.exists else (None, None))
-    if old_fetched is not None and best[0] <= old_fetched:
-        return
-    state.update(best)
-    if old_fetched is not None and old_day == best[1]:
-        return
-    out = []
-    if old_fetched is not None and old_day is not None:
-        out.append((old_day, -1))
-    if best[1] is not None:
-        out.append((best[1], 1))
-    if out:
-        yield pd.DataFrame(out, columns=["day_num", "delta"]).astype({"day_num": "int32", "delta": "int64"})
-
-
 def stream_feed_daily_counts(
     spark: SparkSession,
     landing_dir: str,
@@ -92,29 +53,25 @@ def stream_feed_daily_counts(
     pattern: str = "citizen_reports*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Run the day-count stream until caught up, appending +1 / -1 changes."""
+    """Run the day-count stream until caught up, appending each changed report's day."""
     source = stream_table(spark, landing_dir, pattern, CITIZEN_REPORT_SCHEMA, max_files_per_trigger)
-    flat = FD.flatten_reports(source).select(
-        "id",
-        F.unix_micros("fetched_at").alias("fetched_us"),
-        F.unix_date(F.to_date("reported_at")).cast("int").alias("day_num"),
-    )
-    changes = flat.groupBy("id").applyInPandasWithState(
-        _day_changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    changes = (
+        FD.flatten_reports(source)
+        .select("id", "fetched_at", F.to_date("reported_at").alias("day"))
+        .groupBy("id")
+        .agg(F.max_by(F.struct("fetched_at", "day"), F.col("fetched_at")).alias("v"))
+        .select("id", "v.fetched_at", "v.day")
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes_dir, batch_id)
 
     run_until_caught_up(
-        changes.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+        changes.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     )
 
 
 def day_counts_from_changes(changes: DataFrame) -> DataFrame:
-    """Current per-day report counts: the sum of the +1 / -1 changes."""
-    return (
-        changes.groupBy("day_num").agg(F.sum("delta").alias("n"))
-        .where(F.col("n") > 0)
-        .select(F.date_from_unix_date("day_num").alias("day"), F.col("n").cast("long").alias("n"))
-    )
+    """Current per-day report counts; reports without a readable time count nowhere."""
+    newest = changes.groupBy("id").agg(F.max_by(F.struct("day"), F.col("fetched_at"))["day"].alias("day"))
+    return newest.where(F.col("day").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("n"))

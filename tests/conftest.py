@@ -25,7 +25,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="bloomscan-tests", shuffle_partitions=4)
+    session = build_session("local[4]", app_name="bloomscan-tests", shuffle_partitions=4, extra={"spark.bloomscan.model.rounds": "20"})
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bloomscan-test-ckpt-"))
     yield session

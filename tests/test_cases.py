@@ -6,6 +6,7 @@ Site names, dates and values below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,7 +180,8 @@ def test_site_name_and_summary(spark):
         "click_id long, site string, obs_date date, level int, notes string, lat double, lon double, dist_km double",
     )
     assert SP.nearest_site_name(pairs).first()["name"] == "Testijärvi"
-    s = SP.local_summary(pairs).first()
+    points = SP.point_summaries(pairs, by=("click_id", "lat", "lon", "dist_km"))
+    s = SP.local_summary(points).first()
     assert (s["rows"], s["latest_site"], s["latest_label"], s["latest_notes"]) == (2, "Toinen ranta", "Vähäinen määrä levää", "ok")
 
 
@@ -444,3 +446,24 @@ def test_request_date_formats_are_configurable(spark):
     assert default == [dt.date(2026, 7, 15), None, dt.date(2026, 7, 15)]
     slashes = (("yyyy/MM/dd", r"^\d{4}/\d{2}/\d{2}$"),)
     assert [r[0] for r in df.select(request_date(F.col("t"), slashes)).collect()] == [None, dt.date(2026, 7, 15), None]
+
+
+def test_split_shares_hold_for_each_level_and_overall(spark):
+    df = spark.range(52).select(F.col("id").alias("obs_key"), (F.col("id") % 4).cast("int").alias("label"))
+    split = MD.stratified_split(df)
+    total = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    assert abs(total["test"] - 10.4) <= 1 and abs(total["validation"] - 10.4) <= 1 and abs(total["train"] - 31.2) <= 2
+    for r in split.groupBy("label").pivot("split").count().collect():
+        assert abs(r["test"] - 2.6) <= 1 and abs(r["validation"] - 2.6) <= 1
+
+
+def test_nearest_points_with_one_far_away(spark):
+    points = [(60.0 + i / 10, 25.0) for i in range(4)] + [(-60.0, -170.0)]
+    probes = [(i, 61.0 + i, 24.0) for i in range(5)]
+    got = SP.nearest_points(
+        spark.createDataFrame(probes, "request_id long, lat double, lon double"),
+        spark.createDataFrame(points, "lat double, lon double"), 5, "request_id", ["lat", "lon"],
+    ).collect()
+    for i, lat, lon in probes:
+        want = sorted(points, key=lambda p: math.dist(p, (lat, lon)))
+        assert [(r["lat"], r["lon"]) for r in sorted(got, key=lambda r: r["rank"]) if r["request_id"] == i] == want
