@@ -2,85 +2,81 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomscan.llm.common import cut_lineage, read_table
 from bloomscan.llm.components import components
 
-#: The rotation is learned on at most so many vectors; all vectors are indexed.
+#: The rotations are learned on at most so many vectors; all vectors are indexed.
 SAMPLE_ROWS = 10_000
 CODE_BITS = 64
-#: Codes at most so many bits apart in total share a table entry or a neighbour of one.
-RADIUS = 7
+#: Vectors are compared if one of so many tables holds both under the same key of so
+#: many bits.  At a cosine of 0.9 that finds over 90% of the pairs, however many vectors
+#: there are; closer pairs are found more often.
+TABLES, KEY_BITS = 96, 21
 #: Vectors at the cosine threshold differ in far fewer bits, unrelated ones in far more.
 CANDIDATE_BITS = 20
 
 
-def learn_rotation(sample: np.ndarray, rounds: int = 50, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the projection whose signs are balanced binary codes.
+def learn_rotations(sample: np.ndarray, count_bits: int, rounds: int = 50, seed: int = 42) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The mean and projections whose signs are balanced binary codes, of so many bits in all.
 
     Principal directions are rotated so that the projected vectors lie close to
-    the corners of a cube: corners and rotation are fitted in turn.
+    the corners of a cube: corners and rotation are fitted in turn.  Every
+    projection starts from another random rotation and ends in another code.
     """
     mean = sample.mean(axis=0)
     centred = sample - mean
     bits = min(CODE_BITS, sample.shape[1])
     _, directions = np.linalg.eigh(centred.T @ centred)
     directions = directions[:, ::-1][:, :bits]
-    projected = centred @ directions
-    rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, bits)))[0]
-    for _ in range(rounds):
-        left, _, right = np.linalg.svd(np.sign(projected @ rotation).T @ projected)
-        rotation = (left @ right).T
-    return mean, directions @ rotation
-
-
-def binary_codes(vectors: DataFrame, mean: np.ndarray, projection: np.ndarray) -> DataFrame:
-    """Add ``code``, a long whose bits are the signs of the projected unit vector."""
+    projected = (centred @ directions).astype("f4")
+    rng = np.random.default_rng(seed)
+    projections = []
+    for _ in range(-(-count_bits // bits)):
+        rotation = np.linalg.qr(rng.standard_normal((bits, bits)))[0].astype("f4")
+        for _ in range(rounds):
+            left, _, right = np.linalg.svd(np.sign(projected @ rotation).T @ projected)
+            rotation = (left @ right).T
+        projections.append(directions @ rotation)
+    return mean, projections
+
+
+def binary_codes(vectors: DataFrame, mean: np.ndarray, projections: list[np.ndarray]) -> DataFrame:
+    """Add ``code``, a long with the first projection's signs, and ``keys``, one for each table.
+
+    Keys are cut from the signs of all projections, laid end to end.
+    """
+    weights = 1 << np.arange(KEY_BITS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = batch.column("unit").flatten().to_numpy().reshape(-1, len(mean))
-            bits = np.zeros((len(units), CODE_BITS), bool)
-            bits[:, : projection.shape[1]] = (units - mean) @ projection > 0
-            yield batch.append_column("code", pa.array(np.packbits(bits, axis=1).view("<i8").ravel()))
-
-    return vectors.mapInArrow(run, "vec_id bigint, unit array<double>, code bigint")
-
-
-def _candidates(codes: DataFrame, rows: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` from tables over the segments of the codes.
-
-    A segment is about as wide as the logarithm of the rows, so entries stay
-    short however many vectors there are.  One side is looked up with every
-    segment that differs in few enough bits.
-    """
-    tables = max(1, min(8, CODE_BITS // max(8, round(math.log2(max(rows, 2))))))
-    width = -(-CODE_BITS // tables)
-    flips = [0]
-    for _ in range(RADIUS // tables):
-        flips = sorted({f ^ (1 << i) for f in flips for i in range(width)} | set(flips))
-
-    def segment(number: Column) -> Column:
-        mask = F.lit((1 << width) - 1 if width < CODE_BITS else -1)
-        cut = [F.shiftrightunsigned("code", t * width).bitwiseAND(mask) for t in range(tables)]
-        return F.element_at(F.array(*cut), number + 1)
-
-    entries = codes.select("vec_id", "code", F.explode(F.array(*map(F.lit, range(tables)))).alias("number"))
-    entries = entries.withColumn("segment", segment(F.col("number")))
-    probes = entries.withColumn("flip", F.explode(F.array(*[F.lit(f).cast("long") for f in flips]))).select(
-        F.col("vec_id").alias("a"), F.col("code").alias("code_a"), "number",
-        F.col("segment").bitwiseXOR(F.col("flip")).alias("segment"),
+            centred = batch.column("unit").flatten().to_numpy().reshape(-1, len(mean)) - mean
+            signs = np.concatenate([centred @ p > 0 for p in projections], axis=1)
+            code = np.zeros((len(signs), CODE_BITS), bool)
+            code[:, : projections[0].shape[1]] = signs[:, : projections[0].shape[1]]
+            keys = np.stack([signs[:, t * KEY_BITS : (t + 1) * KEY_BITS] @ weights for t in range(TABLES)], axis=1)
+            ends = pa.array(np.arange(len(keys) + 1) * TABLES, pa.int32())
+            batch = batch.append_column("code", pa.array(np.packbits(code, axis=1).view("<i8").ravel()))
+            yield batch.append_column("keys", pa.ListArray.from_arrays(ends, pa.array(keys.ravel(), pa.int64())))
+
+    return vectors.mapInArrow(run, "vec_id bigint, unit array<double>, code bigint, keys array<bigint>")
+
+
+def _candidates(codes: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` with a common key in a table and codes that differ in few bits."""
+    entries = codes.select("vec_id", "code", F.posexplode("keys").alias("number", "key")).select(
+        "vec_id", "code", (F.col("number") * (1 << KEY_BITS) + F.col("key")).alias("key")
     )
-    index = entries.select(F.col("vec_id").alias("b"), F.col("code").alias("code_b"), "number", "segment")
-    near = F.bit_count(F.col("code_a").bitwiseXOR(F.col("code_b"))) <= CANDIDATE_BITS
-    return probes.join(index, ["number", "segment"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    x, y = entries.alias("x"), entries.alias("y")
+    near = F.bit_count(F.col("x.code").bitwiseXOR(F.col("y.code"))) <= CANDIDATE_BITS
+    both = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.vec_id") < F.col("y.vec_id")) & near)
+    return both.select(F.col("x.vec_id").alias("a"), F.col("y.vec_id").alias("b")).distinct()
 
 
 def linked_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
@@ -95,9 +91,9 @@ def linked_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
     if sample.empty:
         return units.select(F.col("vec_id").alias("a"), F.col("vec_id").alias("b")).limit(0)
     size = int(sample.map(len).mode()[0])
-    mean, projection = learn_rotation(np.stack([v for v in sample if len(v) == size]))
-    coded = cut_lineage(binary_codes(units.where(F.size("unit") == size), mean, projection))
-    pairs = _candidates(coded.select("vec_id", "code").distinct(), coded.count())
+    mean, projections = learn_rotations(np.stack([v for v in sample if len(v) == size]), TABLES * KEY_BITS)
+    coded = cut_lineage(binary_codes(units.where(F.size("unit") == size), mean, projections))
+    pairs = _candidates(coded)
     unit = coded.select("vec_id", "unit").dropDuplicates(["vec_id"])
     both = pairs.join(unit.toDF("a", "unit_a"), "a").join(unit.toDF("b", "unit_b"), "b")
     dot = F.aggregate(F.zip_with("unit_a", "unit_b", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)

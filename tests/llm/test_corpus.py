@@ -195,6 +195,19 @@ def test_vectors_find_their_neighbours(spark):
     assert embeddings.near_duplicate_vectors(table.limit(0), 0.9).count() == 0
 
 
+def test_vectors_at_the_threshold_are_found_in_larger_tables(spark):
+    rng = np.random.default_rng(3)
+    units = rng.standard_normal((6000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    aside = rng.standard_normal(units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    partners = 0.9001 * units + np.sqrt(1 - 0.9001**2) * aside
+    table = spark.createDataFrame(list(enumerate([*units.tolist(), *partners.tolist()])), "vec_id long, embedding array<double>")
+    got = embeddings.near_duplicate_vectors(table, 0.9).where("vec_id >= 6000 AND component_id = vec_id - 6000").count()
+    assert got >= 0.9 * len(units)
+
+
 def test_toxicity_on_texts_not_seen(spark):
     # Made-up texts; "blarg" and "zonk" stand for insults.
     rng = random.Random(4)
