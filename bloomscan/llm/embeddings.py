@@ -79,23 +79,25 @@ def _candidates(codes: DataFrame) -> DataFrame:
     return both.select(F.col("x.vec_id").alias("a"), F.col("y.vec_id").alias("b")).distinct()
 
 
-def linked_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ``vec_id`` whose vectors have at least this cosine."""
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """``vec_id`` and ``unit``, the vector at length 1, for one usable vector of every id."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     exact = vectors.where("vec_id IS NOT NULL").where(finite).select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    units = exact.withColumn("norm", norm).where("norm > 0").select(
+    return exact.withColumn("norm", norm).where("norm > 0").select(
         "vec_id", F.transform("v", lambda x: x / F.col("norm")).alias("unit")
-    )
+    ).dropDuplicates(["vec_id"])
+
+
+def linked_vectors(units: DataFrame, cosine: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of ``vec_id`` whose unit vectors, all of one size, have at least this cosine."""
     sample = units.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()["unit"]
     if sample.empty:
         return units.select(F.col("vec_id").alias("a"), F.col("vec_id").alias("b")).limit(0)
-    size = int(sample.map(len).mode()[0])
-    mean, projections = learn_rotations(np.stack([v for v in sample if len(v) == size]), TABLES * KEY_BITS)
-    coded = cut_lineage(binary_codes(units.where(F.size("unit") == size), mean, projections))
-    pairs = _candidates(coded)
-    unit = coded.select("vec_id", "unit").dropDuplicates(["vec_id"])
-    both = pairs.join(unit.toDF("a", "unit_a"), "a").join(unit.toDF("b", "unit_b"), "b")
+    mean, projections = learn_rotations(np.stack(sample), TABLES * KEY_BITS)
+    coded = cut_lineage(binary_codes(units, mean, projections))
+    unit = coded.select("vec_id", "unit")
+    both = _candidates(coded).join(unit.toDF("a", "unit_a"), "a").join(unit.toDF("b", "unit_b"), "b")
     dot = F.aggregate(F.zip_with("unit_a", "unit_b", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
     return both.where(dot >= cosine).select("a", "b")
 
@@ -108,13 +110,30 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
     than most link with nothing.  Rows that repeat an id get the same result.
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable)
     and ``kept`` (whether that is the row's own id).
+
+    Equal vectors are searched as one, under their smallest id, and links are
+    counted from the sizes of such groups: a vector with very many copies costs
+    no more than another.
     """
-    links = cut_lineage(linked_vectors(vectors, cosine))
-    ends = links.select(F.col("a").alias("vec_id")).union(links.select("b"))
-    counts = ends.groupBy("vec_id").agg(F.count(F.lit(1)).alias("n_links"))
-    groups = components(links).toDF("vec_id", "component_id")
+    units = cut_lineage(unit_vectors(vectors))
+    usual = units.agg(F.mode(F.size("unit"), True)).first()[0]
+    units = units.where(F.size("unit") == F.lit(usual))
+    groups = cut_lineage(units.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
+    links = cut_lineage(linked_vectors(groups.select("vec_id", "unit"), cosine))
+    sizes = groups.select(F.col("vec_id").alias("b"), "copies")
+    ends = links.union(links.select("b", "a"))
+    counts = ends.join(sizes, "b").groupBy(F.col("a").alias("vec_id")).agg(F.sum("copies").alias("others"))
+    reached = components(links).toDF("vec_id", "component_id")
+    # Stored apart from the groups, so that rows of a very common vector can be split among tasks.
+    decided = cut_lineage(
+        groups.join(counts, "vec_id", "left").join(reached, "vec_id", "left").where("copies > 1 OR others > 0").select(
+            "unit", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+            F.coalesce("component_id", "vec_id").alias("component_id"),
+        )
+    )
+    linked = units.join(decided, "unit").select("vec_id", "n_links", "component_id")
     component = F.coalesce("component_id", "vec_id")
-    return vectors.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left").select(
+    return vectors.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )

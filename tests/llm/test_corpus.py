@@ -208,6 +208,17 @@ def test_vectors_at_the_threshold_are_found_in_larger_tables(spark):
     assert got >= 0.9 * len(units)
 
 
+def test_equal_vectors_are_searched_once(spark, monkeypatch):
+    searched = []
+    search = embeddings.linked_vectors
+    monkeypatch.setattr(embeddings, "linked_vectors", lambda units, cosine: searched.append(units.count()) or search(units, cosine))
+    vectors = [[1.0, 0.0, 0.0]] * 50 + [[1.0, 0.01, 0.0]] * 3 + [[0.0, 0.0, 1.0]] + [[1.0, 0.0]] * 2
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = sorted(tuple(r) for r in embeddings.near_duplicate_vectors(table, 0.9).collect())
+    assert got == [(i, 52, 0, i == 0) for i in range(53)] + [(i, 0, i, True) for i in (53, 54, 55)]
+    assert searched == [3]
+
+
 def test_toxicity_on_texts_not_seen(spark):
     # Made-up texts; "blarg" and "zonk" stand for insults.
     rng = random.Random(4)
