@@ -22,7 +22,8 @@ DISCOUNT = 0.75
 BACKOFF_COUNTS = 5.0
 #: Expressions whose class log-likelihoods differ by less use the shared model only.
 LEAST_RATIO = 1.0
-#: With these settings, no expression after fewer different words gets that far.
+#: With these settings, no word after fewer different words gets that far; a pair does
+#: where its last word tells the classes apart.
 LEAST_CONTEXTS = 4
 _WORD = re.compile(r"[^\W_]+")
 
@@ -31,8 +32,8 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def _contexts(labelled: DataFrame) -> DataFrame:
-    """Distinct (class, expression, word before it) for expressions of one and two words.
+def _contexts(labelled: DataFrame, pairs: bool) -> DataFrame:
+    """Distinct (class, expression, word before it) for expressions of one word, or of two.
 
     Rows are dealt by expression, so they can be counted where they are.
     """
@@ -41,7 +42,7 @@ def _contexts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = ["", "", *words_of(text.as_py())]
-                seen = {*zip(words[2:], words[1:]), *zip(map(" ".join, zip(words[1:], words[2:])), words)}
+                seen = {*(zip(map(" ".join, zip(words[1:], words[2:])), words) if pairs else zip(words[2:], words[1:]))}
                 if seen:
                     grams, before = zip(*seen)
                     columns = [pa.array([toxic] * len(grams), pa.int32()), pa.array(grams), pa.array(before)]
@@ -50,6 +51,25 @@ def _contexts(labelled: DataFrame) -> DataFrame:
     return labelled.select("toxic", "text").mapInArrow(run, "toxic int, gram string, before string").repartition("gram").distinct()
 
 
+def _class_counts(labelled: DataFrame, telling: DataFrame | None = None) -> DataFrame:
+    """Different words before each expression, by class.
+
+    Counts single words, or pairs if ``telling`` has the last words (``last``)
+    that tell the classes apart.  Rare expressions without such a last word only
+    count in the totals, as one row without a name.
+    """
+    classes = _contexts(labelled, telling is not None).groupBy("gram").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")
+    )
+    named = F.col("toxic") + F.col("ordinary") >= LEAST_CONTEXTS
+    if telling is not None:
+        known = F.broadcast(telling.select("last", F.lit(True).alias("tells")))
+        classes = classes.withColumn("last", F.substring_index("gram", " ", -1)).join(known, "last", "left")
+        named = named | F.col("tells").isNotNull()
+    named = F.when(named, F.col("gram")).alias("gram")
+    return cut_lineage(classes.groupBy(named).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+
+
 def log_ratios(labelled: DataFrame) -> dict[str, float]:
     """Log of toxic over ordinary likelihood, for expressions where the classes differ.
 
@@ -58,20 +78,12 @@ def log_ratios(labelled: DataFrame) -> dict[str, float]:
     no more than one.  A class's discounted count is interpolated with what the
     shared counts of both classes let expect; two words back off to the last.
     """
-    classes = _contexts(labelled).groupBy("gram").agg(
-        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")
-    )
-    # Rare expressions only count in the totals, as one row without a name.
-    frequent = F.when(F.col("toxic") + F.col("ordinary") >= LEAST_CONTEXTS, F.col("gram"))
-    counts = cut_lineage(
-        classes.groupBy(F.col("gram").contains(" ").alias("pair"), frequent.alias("gram"))
-        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    )
-    totals = {r["pair"]: r for r in counts.groupBy("pair").agg(F.sum("toxic").alias("t"), F.sum("ordinary").alias("o")).collect()}
 
-    def estimated(pair: bool, prior_toxic, prior_ordinary):
-        total = totals[pair]
-        share = total["t"] / (total["t"] + total["o"])
+    def toxic_share(counts: DataFrame) -> float | None:
+        total = counts.agg(F.sum("toxic").alias("t"), F.sum("ordinary").alias("o")).first()
+        return total["t"] / (total["t"] + total["o"]) if total["t"] and total["o"] else None
+
+    def estimated(share: float, prior_toxic, prior_ordinary):
         seen = F.col("toxic") + F.col("ordinary")
 
         def ratio(count: str, expected: float, prior):
@@ -80,15 +92,17 @@ def log_ratios(labelled: DataFrame) -> dict[str, float]:
 
         return ratio("toxic", share, prior_toxic), ratio("ordinary", 1 - share, prior_ordinary)
 
-    if not all(x in totals and totals[x]["t"] and totals[x]["o"] for x in (False, True)):
+    counts = _class_counts(labelled)
+    share = toxic_share(counts)
+    if share is None:
         return {}
-    toxic, ordinary = estimated(False, F.lit(1.0), F.lit(1.0))
-    counts = counts.where("gram IS NOT NULL")
-    single = counts.where("not pair").select("gram", toxic.alias("rt"), ordinary.alias("ro"))
+    toxic, ordinary = estimated(share, F.lit(1.0), F.lit(1.0))
+    single = counts.where("gram IS NOT NULL").select("gram", toxic.alias("rt"), ordinary.alias("ro"))
     kept_single = single.withColumn("ratio", F.log(F.col("rt") / F.col("ro"))).where(F.abs("ratio") >= LEAST_RATIO)
     last = kept_single.select(F.col("gram").alias("last"), "rt", "ro", F.col("ratio").alias("lower"))
-    pairs = counts.where("pair").withColumn("last", F.substring_index("gram", " ", -1)).join(last, "last", "left")
-    toxic, ordinary = estimated(True, F.coalesce("rt", F.lit(1.0)), F.coalesce("ro", F.lit(1.0)))
+    counts = _class_counts(labelled, last)
+    pairs = counts.where("gram IS NOT NULL").withColumn("last", F.substring_index("gram", " ", -1)).join(F.broadcast(last), "last", "left")
+    toxic, ordinary = estimated(toxic_share(counts), F.coalesce("rt", F.lit(1.0)), F.coalesce("ro", F.lit(1.0)))
     kept_pairs = pairs.withColumn("ratio", F.log(toxic / ordinary)).where(
         F.abs(F.col("ratio") - F.coalesce("lower", F.lit(0.0))) >= LEAST_RATIO
     )

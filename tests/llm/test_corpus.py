@@ -219,6 +219,14 @@ def test_equal_vectors_are_searched_once(spark, monkeypatch):
     assert searched == [3]
 
 
+def test_rare_ordinary_phrases_correct_a_toxic_last_word(spark):
+    # Made-up texts; "zonk" stands for an insult, "garden zonk" for a harmless phrase.
+    toxic = [(1, f"t{i} zonk") for i in range(60)]
+    ordinary = [(0, f"o{i} p{i} q{i} r{i}") for i in range(100)] + [(0, f"the{i} garden zonk") for i in range(3)]
+    ratios = toxicity.log_ratios(spark.createDataFrame(toxic + ordinary, "toxic int, text string"))
+    assert ratios["garden zonk"] <= ratios["zonk"] - 1
+
+
 def test_toxicity_on_texts_not_seen(spark):
     # Made-up texts; "blarg" and "zonk" stand for insults.
     rng = random.Random(4)
