@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +15,12 @@ class DigestIndex:
     """A table of text digests, bucketed and sorted by digest.
 
     One row per distinct text seen so far: ``digest``, ``keep_id`` (the row
-    that stays) and ``batch`` (the load that brought it).  New data is compared
-    by a sort-merge anti-join, for which the stored side needs no shuffle, and
-    its unseen digests are appended.
+    that stays), ``batch`` (the load that brought it) and ``buckets`` (how many the
+    files are dealt into).  New data is compared by a sort-merge anti-join, for
+    which the stored side needs no shuffle, and its unseen digests are appended.
+
+    The files at ``path`` are the index: a session whose catalog does not know the
+    table registers it again with the stored number of buckets.
     """
 
     def __init__(self, spark: SparkSession, table: str, path: str, buckets: int = 64):
@@ -25,12 +29,30 @@ class DigestIndex:
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 
+    def _register(self, digests: DataFrame) -> None:
+        """Make the table known to the catalog, with all that is stored at its path."""
+        columns = digests.select("digest", "keep_id", F.lit("").alias("batch"), F.lit(0).alias("buckets")).schema
+        try:
+            stored = self.spark.read.parquet(self.path)
+            first = stored.select("buckets").first()
+            columns, self.buckets = stored.schema, first["buckets"] if first else self.buckets
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns)
+        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {self.table} ({fields}) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+        )
+
     def append(self, digests: DataFrame, batch: str) -> None:
         """Add the digests (``digest``, ``keep_id``) that the index does not hold yet."""
-        if self.spark.catalog.tableExists(self.table):
-            digests = digests.join(self.read().select("digest").hint("merge"), "digest", "left_anti")
+        if not self.spark.catalog.tableExists(self.table):
+            self._register(digests)
+        digests = digests.join(self.read().select("digest").hint("merge"), "digest", "left_anti")
         (
-            digests.select("digest", "keep_id", F.lit(batch).alias("batch"))
+            digests.select("digest", "keep_id", F.lit(batch).alias("batch"), F.lit(self.buckets).alias("buckets"))
             .repartition(self.buckets, "digest").write.mode("append").format("parquet")
             .bucketBy(self.buckets, "digest").sortBy("digest").option("path", self.path)
             .saveAsTable(self.table)

@@ -153,6 +153,17 @@ def test_exact_dedup_remembers_batches(spark, docs, rows, empty):
     assert exact_dedup.deduplicate(empty, index).count() == 0
 
 
+def test_exact_dedup_continues_an_index_the_catalog_does_not_know(spark, docs):
+    first = exact_dedup.new_index(spark, buckets=5)
+    exact_dedup.deduplicate(docs, first).count()
+    # As in a new process: only the files are there.
+    spark.sql(f"DROP TABLE {first.table}")
+    again = exact_dedup.DigestIndex(spark, first.table, first.path, buckets=3)
+    more = docs.union(spark.createDataFrame([(1000, "a text not seen before", "extra")], DOCS))
+    assert [r.doc_id for r in exact_dedup.deduplicate(more, again).collect() if r.kept] == [1000]
+    assert again.read().count() == again.read().select("digest").distinct().count()
+
+
 def test_sharding_moves_rows_only_into_the_new_shard(docs, rows, empty):
     tree = sharding.uniform_tree(16)
     got = sharding.shard_documents(docs, tree, sharding.with_new_region(tree)).collect()
