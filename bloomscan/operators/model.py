@@ -1,22 +1,14 @@
-"""Severity classifier: label encoding, stratified split, boosted trees, scoring.
-
-MLlib's gradient-boosted trees are binary, so the four-class model is one
-boosted-tree model per class (one-vs-rest, fitted in parallel); each class
-model's margin m gives p = 1 / (1 + exp(-2m)) and the class probabilities
-are normalised to sum to 1.  This is not a softmax objective, so
-probabilities differ from a native multiclass booster, while the settings
-(rounds, learning rate, depth, seed) are the same.
-"""
+"""Severity classifier: label encoding, stratified split, boosted trees, scoring."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier, OneVsRest, OneVsRestModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bloomscan.functions.labels import model_label
+from bloomscan.operators.boosting import BoostedTrees, fit_boosted_trees
 from bloomscan.operators.features import FEATURES
+from bloomscan.sources.tables import spread_small_scan
 
 LEVELS = (0, 1, 2, 3)
 
@@ -30,10 +22,10 @@ TEST_SHARE = 0.2
 VALIDATION_SHARE_OF_REST = 0.25
 # Hash buckets per label for the split's ranking; bounds each sort task.
 SPLIT_BUCKETS = 1024
-# Partitions of the cached training rows.  Split points are sampled per
-# partition, so the count is a setting and never follows rows or cores: the same
-# data gives the same model on every cluster.  Raise it for large histories.
-FIT_PARTITIONS = 2
+# Parts of the training rows that grow trees of their own.  A setting that never
+# follows rows or cores: the same data gives the same model on every cluster.
+# Raise it for histories whose parts would not fit a task (about 30 bytes a row).
+FIT_PARTS = 4
 
 
 def encode_labels(training: DataFrame) -> DataFrame:
@@ -122,40 +114,27 @@ def fit_model(
     learning_rate: float = LEARNING_RATE,
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
-    parallelism: int = 4,
-    partitions: int = FIT_PARTITIONS,
-) -> OneVsRestModel:
-    """Fit one boosted-tree model per class on the train rows."""
-    keyed = _with_class(train, mapping).withColumn("_key", _row_key(train))
-    data = (
-        keyed.repartition(partitions, "_key").sortWithinPartitions("_key")
-        .select(array_to_vector("features").alias("fv"), "class_index").persist()
-    )
-    gbt = GBTClassifier(
-        featuresCol="fv", labelCol="class_index", maxIter=rounds, stepSize=learning_rate,
-        maxDepth=max_depth, seed=seed,
-    )
-    ovr = OneVsRest(classifier=gbt, featuresCol="fv", labelCol="class_index", parallelism=parallelism)
-    model = ovr.fit(data)
-    data.unpersist()
-    return model
+    parts: int = FIT_PARTS,
+) -> BoostedTrees:
+    """Fit the boosted trees of all classes on the train rows; ``seed`` deals the rows into parts."""
+    keyed = _with_class(train, mapping).withColumn("_key", F.xxhash64(F.lit(seed), _row_key(train)))
+    # Rows with equal keys are ordered by their values, so that a repeated fit gives the same trees.
+    dealt = keyed.repartition(parts, "_key").sortWithinPartitions("_key", "class_index", "features")
+    return fit_boosted_trees(dealt, mapping.count(), rounds, learning_rate, max_depth)
 
 
-def score(model: OneVsRestModel, rows: DataFrame, mapping_rows: list[tuple[int, int]]) -> DataFrame:
+def score(model: BoostedTrees, rows: DataFrame, mapping_rows: list[tuple[int, int]]) -> DataFrame:
     """Add p0..p3 (by level), pred_level and label to rows with ``features``.
 
     ``mapping_rows`` is the (level, class_index) list, at most four pairs.
     A level absent from training gets probability 0; the predicted level is
     the most probable one, ties to the lower level.
     """
-    scored = model.transform(rows.withColumn("fv", array_to_vector("features")))
-    raw = vector_to_array("rawPrediction")
-    per_class = F.transform(raw, lambda m: F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * m)))
-    total = F.aggregate(per_class, F.lit(0.0), lambda acc, x: acc + x)
-    by_class = {cls: F.element_at(per_class, cls + 1) / total for level, cls in mapping_rows}
-    level_of = dict(mapping_rows)
-    probs = {lv: (by_class[level_of[lv]] if lv in level_of else F.lit(0.0)) for lv in LEVELS}
-    out = scored.withColumns({f"p{lv}": probs[lv] for lv in LEVELS}).drop("fv", "rawPrediction", "prediction")
+    scored = spread_small_scan(rows).withColumn("_chances", model.column(rows.sparkSession, "features"))
+    class_of = dict(mapping_rows)
+    out = scored.withColumns({
+        f"p{lv}": F.element_at("_chances", class_of[lv] + 1) if lv in class_of else F.lit(0.0) for lv in LEVELS
+    }).drop("_chances")
     best = F.greatest(*[F.col(f"p{lv}") for lv in LEVELS])
     pred = F.lit(None).cast("int")
     for lv in reversed(LEVELS):
@@ -187,15 +166,10 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-def feature_importance(model: OneVsRestModel) -> list[tuple[str, float]]:
-    """Mean of the class models' importances, renormalised to sum to 1."""
-    sums = [0.0] * len(FEATURES)
-    for m in model.models:
-        imp = m.featureImportances.toArray()
-        for i in range(len(FEATURES)):
-            sums[i] += float(imp[i])
-    total = sum(sums)
-    return [(name, (v / total) if total > 0 else 1.0 / len(FEATURES)) for name, v in zip(FEATURES, sums)]
+def feature_importance(model: BoostedTrees) -> list[tuple[str, float]]:
+    """Each feature's share of the gain of all splits; equal shares where nothing was split."""
+    total = float(model.gain.sum())
+    return [(name, float(g) / total if total > 0 else 1.0 / len(FEATURES)) for name, g in zip(FEATURES, model.gain)]
 
 
 def importance_table(spark, pairs: list[tuple[str, float]]) -> DataFrame:

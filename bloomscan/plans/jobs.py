@@ -8,7 +8,6 @@ storage.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import OneVsRestModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from bloomscan.operators import reports as RP
 from bloomscan.operators import spatial as SP
 from bloomscan.operators import stats as ST
 from bloomscan.operators import weather as WE
+from bloomscan.operators.boosting import BoostedTrees
 from bloomscan.operators.joins import broadcast_if_small
 from bloomscan.plans import training as TR
 from bloomscan.plans.materialize import readable_table
@@ -418,9 +418,9 @@ def model_roundtrip(spark, data_dir) -> DataFrame:
     """
     ws = _ws(spark, data_dir)
     ws.model()
-    reloaded = OneVsRestModel.load(ws.model_path("classifier"))
+    reloaded = BoostedTrees.load(spark, ws.model_path("classifier"))
     mapping = [(r["level"], r["class_index"]) for r in spark.read.parquet(ws.model_path("labels")).collect()]
-    fresh = MD.score(reloaded, ws.training(), mapping)
+    fresh = ws.materialize(spark, ws.new_path("rescored"), lambda: MD.score(reloaded, ws.training(), mapping))
     saved = TR.scores(ws)
     pairs = fresh.select("site", "obs_date", "label", "split", "obs_key", *SCORE_COLUMNS).join(
         saved.select("obs_key", *[F.col(c).alias(f"s_{c}") for c in SCORE_COLUMNS]), "obs_key"

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.ml.classification import OneVsRestModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bloomscan.operators import model as MD
+from bloomscan.operators.boosting import BoostedTrees
+from bloomscan.plans.materialize import readable_table
 
+#: Session setting: parts of the training rows that grow trees of their own.
+PARTS_SETTING = "spark.bloomscan.model.parts"
 
-def load_or_train(ws) -> tuple[OneVsRestModel, list[tuple[int, int]]]:
+
+def load_or_train(ws) -> tuple[BoostedTrees, list[tuple[int, int]]]:
     """Reload the saved model of ``ws`` or fit it on the train split and save it.
 
     Saved next to the model: the label mapping (``labels``), split sizes
@@ -21,13 +23,13 @@ def load_or_train(ws) -> tuple[OneVsRestModel, list[tuple[int, int]]]:
     spark = ws.spark
     model_path = ws.model_path("classifier")
     mapping = ws.mapping_rows()
-    try:
-        model = OneVsRestModel.load(model_path)
-    except (PySparkException, Py4JJavaError):
+    if readable_table(spark, model_path) is None:
         train = ws.training().where(F.col("split") == "train")
-        model = MD.fit_model(train, ws.label_mapping(), rounds=ws.model_rounds)
-        model.write().save(model_path)
-        model = OneVsRestModel.load(model_path)
+        parts = int(spark.conf.get(PARTS_SETTING, str(MD.FIT_PARTS)))
+        model = MD.fit_model(train, ws.label_mapping(), rounds=ws.model_rounds, parts=parts)
+        model.save(spark, model_path)
+    else:
+        model = BoostedTrees.load(spark, model_path)
     scored = ws.materialize(
         spark, ws.model_path("scores"), lambda: MD.score(model, ws.training(), mapping)
     )

@@ -317,7 +317,7 @@ class Workspace:
         return self.once("model", lambda: load_or_train(self))
 
 
-_WORKSPACES: dict[tuple[int, str, str], Workspace] = {}
+_WORKSPACES: dict[tuple[int, str, str, int], Workspace] = {}
 _RUN = uuid.uuid4().hex[:12]
 
 
@@ -354,7 +354,7 @@ def workspace_for(spark: SparkSession, data_dir: str, model_rounds: int | None =
     # Calendar days of timestamps are UTC days throughout.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     version = landed_version(spark, data_dir)
-    key = (id(spark), data_dir.rstrip("/"), version)
+    key = (id(spark), data_dir.rstrip("/"), version, model_rounds)
     if key not in _WORKSPACES:
         digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
         work = spark.conf.get(WORK_SETTING, None) or f"{checkpoint_root(spark)}/bloomscan-work/{_RUN}"
