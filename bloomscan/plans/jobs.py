@@ -606,12 +606,12 @@ def stream_feed_daily_counts(spark, data_dir) -> DataFrame:
 
 def stream_hotspot_map(spark, data_dir) -> DataFrame:
     """The hotspot table kept current by the observation stream."""
-    from bloomscan.streaming.hotspots import stream_hotspot_map as run
+    from bloomscan.streaming.hotspots import hotspot_table, stream_hotspot_map as run
 
     ws = _ws(spark, data_dir)
     maxima, table = ws.stream_path("site_year_maxima"), ws.stream_path("hotspots")
     run(spark, data_dir, maxima, table, ws.stream_path("_checkpoints/hotspots"))
-    return spark.read.parquet(table)
+    return hotspot_table(spark, table)
 
 
 def stream_enrich_observations(spark, data_dir) -> DataFrame:

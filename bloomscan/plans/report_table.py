@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bloomscan.operators import feed as FD
 from bloomscan.plans.materialize import readable_table
+from bloomscan.sources.tables import CITIZEN_REPORT_SCHEMA
 
 # Buckets of a new table; about one file of 128 MB each is a good size.
 REPORT_BUCKETS = 64
@@ -42,5 +43,8 @@ def upsert_report_buckets(updates: DataFrame, table_dir: str, buckets: int = REP
 
 
 def report_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The report table's rows in the feed's report columns."""
-    return spark.read.parquet(table_dir).select(*FD.REPORT_COLUMNS)
+    """The report table's rows in the feed's report columns; none before the first report."""
+    table = readable_table(spark, table_dir)
+    if table is None:
+        table = FD.flatten_reports(spark.createDataFrame([], CITIZEN_REPORT_SCHEMA))
+    return table.select(*FD.REPORT_COLUMNS)

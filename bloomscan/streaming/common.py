@@ -22,11 +22,15 @@ def stream_table(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Files named like ``pattern`` landing in ``folder``, read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """What lands in ``folder`` under names like ``pattern``, read as a stream.
+
+    A name may stand for a file or for a table folder, whose part files count as
+    they land.  Names that appear later are found too.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def with_row_key(stream: DataFrame, columns: list[str]) -> DataFrame:

@@ -116,7 +116,9 @@ def stream_enrich_observations(
 
 def enriched_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Observations with the newest measures of their key (NULL when none)."""
-    obs = spark.read.parquet(f"{out_dir}/observations").drop("ym")
+    obs = readable_table(spark, f"{out_dir}/observations")
+    if obs is None:
+        obs = CL.classified_rows(spark.createDataFrame([], RAW_OBSERVATION_SCHEMA).withColumn("obs_key", F.lit(0).cast("long")))
     measures = readable_table(spark, f"{out_dir}/measures")
     cols = CL.CLEAN_COLUMNS + ["temp_7d", "precip_7d", "wind_7d"]
     if measures is None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bloomscan.functions import coords as C
 from bloomscan.functions.parsing import observation_date, severity_level
 from bloomscan.operators import hotspots as HS
+from bloomscan.plans.materialize import readable_table
 from bloomscan.sources.tables import RAW_OBSERVATION_SCHEMA
 from bloomscan.streaming.common import run_until_caught_up, stream_table, write_batch
 
@@ -55,6 +56,12 @@ def hotspots_from_maxima(maxima: DataFrame, focus_year: int = HS.DEFAULT_FOCUS_Y
     return HS.hotspots(HS.site_risk(yearly, focus_year, years))
 
 
+def hotspot_table(spark: SparkSession, hotspot_dir: str) -> DataFrame:
+    """The hotspot table as the stream last wrote it; empty before the first observation."""
+    table = readable_table(spark, hotspot_dir)
+    return hotspots_from_maxima(spark.createDataFrame([], MAXIMA_SCHEMA)) if table is None else table
+
+
 def stream_hotspot_map(
     spark: SparkSession,
     landing_dir: str,

@@ -7,12 +7,14 @@ import tempfile
 import time
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from bloomscan.operators import feed as FD
 from bloomscan.operators import hotspots as HS
 from bloomscan.operators import weather as WE
 from bloomscan.operators import clean as CL
+from bloomscan.plans import jobs
 from bloomscan.plans.report_table import report_table
 from bloomscan.sources.tables import read_raw_observations, read_table
 from bloomscan.streaming import enrichment as SE
@@ -110,3 +112,30 @@ def test_hotspot_stream_resumes_after_a_stop(spark, tiny_dir):
     SH.stream_hotspot_map(spark, landing, f"{work}/maxima", f"{work}/hot", f"{work}/ck", max_files_per_trigger=1)
     want = HS.hotspot_map(read_raw_observations(spark, tiny_dir))
     assert rows_of_spark(spark.read.parquet(f"{work}/hot")) == rows_of_spark(want)
+
+
+STREAM_JOBS = {
+    "stream_observation_files": "raw_observations", "stream_hotspot_map": "raw_observations",
+    "stream_enrich_observations": "raw_observations", "stream_citizen_reports": "citizen_reports",
+    "stream_feed_daily_counts": "citizen_reports", "refresh_observation_table": "observation_files",
+}
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_streams_follow_the_part_files_of_a_table_folder(spark, tiny_dir, tmp_path, name):
+    run, table = getattr(jobs, name), STREAM_JOBS[name]
+    others = ["weather_responses"] if name == "stream_enrich_observations" else []
+    (tmp_path / "other.txt").write_text("not a table")
+    assert run(spark, str(tmp_path)).count() == 0
+    rows = read_table(spark, tiny_dir, table)
+    for other in others:
+        read_table(spark, tiny_dir, other).repartition(2).write.parquet(str(tmp_path / f"{other}.parquet"))
+    first = F.coalesce(F.xxhash64(*[c for c in rows.columns if c != "attributes"]) % 2 == 0, F.lit(False))
+    folder = str(tmp_path / f"{table}.parquet")
+    rows.where(first).repartition(2).write.parquet(folder)
+    early = run(spark, str(tmp_path))
+    assert not early.isEmpty()
+    rows.where(~first).repartition(2).write.mode("append").parquet(folder)
+    got, want = run(spark, str(tmp_path)), run(spark, tiny_dir)
+    assert got.columns == want.columns
+    assert rows_of_spark(got) == rows_of_spark(want)
