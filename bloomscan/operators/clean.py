@@ -151,10 +151,15 @@ def classified_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def store_rows_from_typed(typed: DataFrame) -> DataFrame:
-    """Storage profile over already typed rows (output of ``classified_rows``)."""
+def store_rows_from_typed(typed: DataFrame, keep_all: bool = False) -> DataFrame:
+    """Storage profile over already typed rows (output of ``classified_rows``).
+
+    With ``keep_all`` the other rows stay too, told apart by ``kept``, and so does ``load_id``.
+    """
     ok = F.col("obs_date").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    return typed.where(ok).select(
+    rows = typed if keep_all else typed.where(ok)
+    return rows.select(
+        *(["load_id", ok.alias("kept")] if keep_all else []),
         _text("site").alias("location"),
         _text("region").alias("operator"),
         F.col("obs_date").alias("date"),

@@ -22,8 +22,8 @@ from bloomscan.operators import reports as RP
 from bloomscan.operators import spatial as SP
 from bloomscan.operators import stats as ST
 from bloomscan.operators import weather as WE
-from bloomscan.operators.boosting import BoostedTrees
 from bloomscan.operators.joins import broadcast_if_small
+from bloomscan.plans import store
 from bloomscan.plans import training as TR
 from bloomscan.plans.materialize import readable_table
 from bloomscan.plans.report_table import report_table
@@ -100,8 +100,17 @@ def approx_distinct_sites(spark, data_dir) -> DataFrame:
 
 
 def load_observation_store(spark, data_dir) -> DataFrame:
-    """The observation store after loading the landed rows once."""
-    return _ws(spark, data_dir).store()
+    """Load the landed rows into the observation store and return them with their ids.
+
+    Every call is a load of its own: it appends another copy with new ids.
+    """
+    return _ws(spark, data_dir).load_store()
+
+
+def load_deliveries(spark, data_dir) -> DataFrame:
+    """Load every delivered yearly file into its store once; what each load brought."""
+    ws = _ws(spark, data_dir)
+    return store.load_deliveries(ws.table("observation_files"), ws.stream_path("delivery_store"))
 
 
 # Weather -------------------------------------------------------------------
@@ -417,9 +426,7 @@ def model_roundtrip(spark, data_dir) -> DataFrame:
     model reproduces the saved scores.
     """
     ws = _ws(spark, data_dir)
-    ws.model()
-    reloaded = BoostedTrees.load(spark, ws.model_path("classifier"))
-    mapping = [(r["level"], r["class_index"]) for r in spark.read.parquet(ws.model_path("labels")).collect()]
+    reloaded, mapping = TR.reloaded_model(ws), ws.mapping_rows()
     fresh = ws.materialize(spark, ws.new_path("rescored"), lambda: MD.score(reloaded, ws.training(), mapping))
     saved = TR.scores(ws)
     pairs = fresh.select("site", "obs_date", "label", "split", "obs_key", *SCORE_COLUMNS).join(
@@ -509,7 +516,7 @@ def national_bulletin(spark, data_dir) -> DataFrame:
     """The bulletin's data block, handed to the text-writing service as a table."""
     ws = _ws(spark, data_dir)
     block = RP.national_bulletin(bulletin_rows(spark, data_dir), bulletin_stats(spark, data_dir))
-    return ws.materialize(spark, ws.path("handoff/national_bulletin"), lambda: block)
+    return ws.materialize(spark, ws.path("national_bulletin"), lambda: block)
 
 
 def _local_clicks(ws: Workspace) -> DataFrame:
@@ -552,7 +559,7 @@ def local_report(spark, data_dir) -> DataFrame:
     ws = _ws(spark, data_dir)
     points = _local_points(ws)
     block = RP.local_report(ws.table("map_clicks"), SP.local_summary(points), SP.local_history(points))
-    return ws.materialize(spark, ws.path("handoff/local_report"), lambda: block)
+    return ws.materialize(spark, ws.path("local_report"), lambda: block)
 
 
 # Streaming -----------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -55,3 +56,39 @@ def materialize_or_reuse(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def finished_folders(spark: SparkSession, path: str, last: str = "") -> list[str]:
+    """Folders below ``path`` whose table ``last`` (or that themselves) was written to the end, oldest first."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, f"*/{last}/_SUCCESS" if last else "*/_SUCCESS")
+    done = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker) or []
+    found = []
+    for file in done:
+        folder = file.getPath().getParent()
+        found.append((file.getModificationTime(), (folder.getParent() if last else folder).toString()))
+    return [folder for _, folder in sorted(found)]
+
+
+def finished_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first folder below ``path`` whose write was completed."""
+    return next(iter(finished_folders(spark, path)), None)
+
+
+def build_once(
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None
+) -> DataFrame:
+    """The table kept at ``path``, built if no attempt to write it was completed.
+
+    Every attempt writes to a folder of its own, so one that was cut short is in
+    nobody's way, and of two at the same time readers agree on one.
+    """
+    done = finished_attempt(spark, path)
+    if done is None:
+        writer = build().write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{path}/{uuid.uuid4().hex}")
+        done = finished_attempt(spark, path)
+    table = readable_table(spark, done)
+    # A partitioned table without rows has no file that could tell its columns.
+    return spark.createDataFrame([], build().schema) if table is None else table

@@ -1,50 +1,71 @@
-"""The citizen report table: latest state per report id, upserted in buckets."""
+"""The citizen report table: latest state per report id, upserted in buckets.
+
+An upsert writes the buckets that it changes to a folder of its own and lists them as
+its last step.  A bucket's rows are those of the latest finished upsert that lists
+it, so readers see the table as before until an upsert is complete, and one that
+stops on the way changes nothing.  Older buckets stay on disk.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomscan.operators import feed as FD
-from bloomscan.plans.materialize import readable_table
+from bloomscan.plans.materialize import finished_folders
 from bloomscan.sources.tables import CITIZEN_REPORT_SCHEMA
 
 # Buckets of a new table; about one file of 128 MB each is a good size.
 REPORT_BUCKETS = 64
 
 
+def _current_buckets(spark: SparkSession, table_dir: str) -> tuple[int, int, dict[int, str]]:
+    """The number of upserts so far, of the table's buckets, and each bucket's folder."""
+    lists = [f"{upsert}/list" for upsert in finished_folders(spark, table_dir, "list")]
+    if not lists:
+        return 0, 0, {}
+    listed = spark.read.parquet(*lists)
+    # One row per bucket.
+    rows = listed.groupBy("bucket").agg(F.max_by("folder", "number").alias("folder"), F.max("number").alias("number"), F.max("buckets").alias("buckets")).collect()
+    if not rows:
+        return 0, 0, {}
+    return max(r.number for r in rows), rows[0].buckets, {r.bucket: f"{table_dir}/{r.folder}/rows/bucket={r.bucket}" for r in rows}
+
+
 def upsert_report_buckets(updates: DataFrame, table_dir: str, buckets: int = REPORT_BUCKETS) -> None:
     """Upsert report states by id; the newer ``fetched_at`` wins.
 
-    The table is partitioned by a hash bucket of the id; only buckets that
-    received updates are read, merged and rewritten (dynamic overwrite).  The
-    merge is idempotent, so a replayed micro-batch changes nothing.  ``buckets``
-    holds for a new table, which then keeps its number.
+    Only buckets that received updates are read, merged and written.  The merge is
+    idempotent, so a replayed micro-batch changes nothing.  ``buckets`` holds for a
+    new table, which then keeps its number.  One upsert at a time may run.
     """
-    current = readable_table(updates.sparkSession, table_dir)
-    if current is not None:
-        buckets = current.select("buckets").first()[0]
-    keyed = updates.select(*FD.REPORT_COLUMNS).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-    if current is not None:
-        touched = keyed.select("bucket").distinct()
-        keyed = current.join(touched, "bucket", "left_semi").select(*FD.REPORT_COLUMNS, "bucket").unionByName(keyed)
-    merged = (
-        FD.latest_state(keyed.select(*FD.REPORT_COLUMNS))
-        .withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-        .checkpoint(eager=True)
+    spark = updates.sparkSession
+    number, existing, folders = _current_buckets(spark, table_dir)
+    buckets = existing or buckets
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+    updates = updates.select(*FD.REPORT_COLUMNS).persist()
+    rows = updates
+    touched = [r.bucket for r in rows.select(bucket.alias("bucket")).distinct().collect()]
+    before = [folders[b] for b in touched if b in folders]
+    if before:
+        rows = spark.read.parquet(*before).select(*FD.REPORT_COLUMNS).unionByName(rows)
+    folder = uuid.uuid4().hex
+    # One task and so one file per bucket.
+    FD.latest_state(rows).withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(
+        f"{table_dir}/{folder}/rows"
     )
-    (
-        # One task and so one file per bucket.
-        merged.withColumn("buckets", F.lit(buckets)).repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("buckets", "bucket")
-        .parquet(table_dir)
+    updates.unpersist()
+    listed = [(number + 1, buckets, b, folder) for b in touched]
+    spark.createDataFrame(listed, "number int, buckets int, bucket int, folder string").coalesce(1).write.parquet(
+        f"{table_dir}/{folder}/list"
     )
 
 
 def report_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The report table's rows in the feed's report columns; none before the first report."""
-    table = readable_table(spark, table_dir)
-    if table is None:
-        table = FD.flatten_reports(spark.createDataFrame([], CITIZEN_REPORT_SCHEMA))
-    return table.select(*FD.REPORT_COLUMNS)
+    _, _, folders = _current_buckets(spark, table_dir)
+    if not folders:
+        return FD.flatten_reports(spark.createDataFrame([], CITIZEN_REPORT_SCHEMA)).select(*FD.REPORT_COLUMNS)
+    return spark.read.parquet(*folders.values()).select(*FD.REPORT_COLUMNS)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bloomscan.operators import model as MD
 from bloomscan.operators.boosting import BoostedTrees
-from bloomscan.plans.materialize import readable_table
+from bloomscan.plans.materialize import finished_attempt
 
 #: Session setting: parts of the training rows that grow trees of their own.
 PARTS_SETTING = "spark.bloomscan.model.parts"
@@ -16,47 +19,45 @@ PARTS_SETTING = "spark.bloomscan.model.parts"
 def load_or_train(ws) -> tuple[BoostedTrees, list[tuple[int, int]]]:
     """Reload the saved model of ``ws`` or fit it on the train split and save it.
 
-    Saved next to the model: the label mapping (``labels``), split sizes
-    and accuracies with the round count used (``metrics``) and the
-    feature importances (``importance``).
+    Its label mapping (``labels``), scores, split sizes and accuracies with the
+    round count used (``metrics``) and feature importances (``importance``) are
+    saved next to it.
     """
-    spark = ws.spark
-    model_path = ws.model_path("classifier")
+    spark, path = ws.spark, ws.model_path("classifier")
     mapping = ws.mapping_rows()
-    if readable_table(spark, model_path) is None:
-        train = ws.training().where(F.col("split") == "train")
-        parts = int(spark.conf.get(PARTS_SETTING, str(MD.FIT_PARTS)))
-        model = MD.fit_model(train, ws.label_mapping(), rounds=ws.model_rounds, parts=parts)
-        model.save(spark, model_path)
-    else:
-        model = BoostedTrees.load(spark, model_path)
-    scored = ws.materialize(
-        spark, ws.model_path("scores"), lambda: MD.score(model, ws.training(), mapping)
-    )
-    ws.materialize(
-        spark, ws.model_path("metrics"),
-        lambda: MD.split_accuracy(scored).withColumn("rounds", F.lit(ws.model_rounds)),
-    )
-    ws.materialize(
-        spark, ws.model_path("importance"),
-        lambda: MD.importance_table(spark, MD.feature_importance(model)),
-    )
+    saved = finished_attempt(spark, path)
+    if saved is not None:
+        return BoostedTrees.load(spark, saved), mapping
+    train = ws.training().where(F.col("split") == "train")
+    parts = int(spark.conf.get(PARTS_SETTING, str(MD.FIT_PARTS)))
+    model = MD.fit_model(train, ws.label_mapping(), rounds=ws.model_rounds, parts=parts)
+    model.save(spark, f"{path}/{uuid.uuid4().hex}")
     return model, mapping
 
 
+def reloaded_model(ws) -> BoostedTrees:
+    """The saved model, read from its files."""
+    ws.model()
+    return BoostedTrees.load(ws.spark, finished_attempt(ws.spark, ws.model_path("classifier")))
+
+
+def _saved(ws, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    return ws.once(f"model_{name}", lambda: ws.materialize(ws.spark, ws.model_path(name), build))
+
+
 def scores(ws) -> DataFrame:
     """Saved scores of every training row."""
-    ws.model()
-    return ws.spark.read.parquet(ws.model_path("scores"))
+    model, mapping = ws.model()
+    return _saved(ws, "scores", lambda: MD.score(model, ws.training(), mapping))
 
 
 def metrics(ws) -> DataFrame:
     """Saved validation and test metrics, with the round count used."""
-    ws.model()
-    return ws.spark.read.parquet(ws.model_path("metrics"))
+    importance(ws)
+    return _saved(ws, "metrics", lambda: MD.split_accuracy(scores(ws)).withColumn("rounds", F.lit(ws.model_rounds)))
 
 
 def importance(ws) -> DataFrame:
     """Saved feature importances."""
-    ws.model()
-    return ws.spark.read.parquet(ws.model_path("importance"))
+    model, _ = ws.model()
+    return _saved(ws, "importance", lambda: MD.importance_table(ws.spark, MD.feature_importance(model)))

@@ -22,11 +22,11 @@ from bloomscan.operators import hotspots as HS
 from bloomscan.operators import model as MD
 from bloomscan.operators import weather as WE
 from bloomscan.operators.joins import broadcast_if_small
-from bloomscan.plans.materialize import readable_table, write_mode
-from bloomscan.plans.materialize import materialize_or_reuse as _materialize
+from bloomscan.plans.materialize import build_once, finished_attempt, readable_table, write_mode
 from bloomscan.plans.report_table import report_table, upsert_report_buckets
+from bloomscan.plans.store import append_to_store
 from bloomscan.session import checkpoint_root
-from bloomscan.sources.tables import read_raw_observations, read_table, spread_small_scan
+from bloomscan.sources.tables import SCHEMAS, read_raw_observations, read_table, spread_small_scan
 
 def ingest(raw: DataFrame, out_dir: str, replace: bool = False) -> dict[str, int]:
     """Validate and type the landed rows; write clean and quarantine tables.
@@ -84,57 +84,79 @@ CL_EMPTY_RAW = "source_file string, site string, region string, obs_date string,
     "level_text string, tracking string, upkeep string, notes string, coords string, obs_key bigint"
 
 
-def append_to_store(rows: DataFrame, store_dir: str) -> DataFrame:
-    """Append store rows with fresh ids; returns the rows as written.
-
-    Ids continue above the store's current maximum: each row gets
-    ``max + 1 + monotonically_increasing_id()``, unique within the append and
-    above every earlier id.  The store is partitioned by the year of ``date``.
-    """
-    spark = rows.sparkSession
-    existing = readable_table(spark, store_dir)
-    highest = None if existing is None else existing.agg(F.max("id")).first()[0]
-    start = -1 if highest is None else highest
-    batch = str(uuid.uuid4())
-    with_ids = rows.select(
-        (F.lit(start + 1) + F.monotonically_increasing_id()).alias("id"),
-        *[c for c in FD.STORE_COLUMNS if c != "id"],
-        F.year("date").alias("year"),
-        F.lit(batch).alias("load_id"),
-    )
-    with_ids.write.mode("append").partitionBy("year").parquet(store_dir)
-    return spark.read.parquet(store_dir).where(F.col("load_id") == batch).select(*FD.STORE_COLUMNS)
+#: What each table is built from: landed tables and other tables of the workspace.
+BUILT_FROM = {
+    "observations": ["raw_observations"],
+    "store": ["observations"],
+    "year_tagged": ["observations"],
+    "hotspots": ["year_tagged"],
+    "nearest_hotspot": ["hotspots", "map_clicks"],
+    "point_summaries": ["observations"],
+    "local_points": ["point_summaries", "map_clicks"],
+    "local_report": ["local_points"],
+    "national_bulletin": ["observations"],
+    "report_table": ["citizen_reports"],
+    "weather_daily": ["weather_responses"],
+    "key_measures": ["observations", "weather_daily"],
+    "enriched": ["key_measures"],
+    "key_days": ["observations", "weather_daily"],
+    "weather_detail": ["key_days"],
+    "training": ["enriched"],
+    "sites": ["training"],
+    "climatology": ["training"],
+    "model": ["training"],
+    "requests": ["forecast_requests"],
+    "knn": ["requests", "sites"],
+    "typical_weather": ["knn", "climatology"],
+    "point_forecast": ["typical_weather", "model"],
+}
 
 
 class Workspace:
-    """Tables of one data folder, built on first use and then reused."""
+    """Tables of one data folder, built on first use and then reused.
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str, model_rounds: int = MD.ROUNDS, stream_dir: str | None = None):
+    A table's folder is named after the state of the landed tables that it is
+    built from, directly or not.  When one of them changes, only the tables that
+    read it are built anew.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, work_dir: str, landed: dict[str, str],
+        model_rounds: int = MD.ROUNDS, stream_dir: str | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.work_dir = work_dir.rstrip("/")
+        self.landed = landed
         self.model_rounds = model_rounds
         self.stream_dir = (stream_dir or f"{self.work_dir}/streams").rstrip("/")
         self._cache: dict[str, object] = {}
 
+    def version(self, name: str) -> str:
+        """A short text that changes with the landed tables behind ``name``."""
+        if name not in BUILT_FROM:
+            return self.landed.get(name, "none")
+        parts = [f"{source}={self.version(source)}" for source in BUILT_FROM[name]]
+        return hashlib.sha1(";".join(parts).encode()).hexdigest()[:16]
+
     def path(self, name: str) -> str:
-        return f"{self.work_dir}/{name}"
+        return f"{self.work_dir}/{name}-{self.version(name)}"
 
     def new_path(self, name: str) -> str:
         """A folder that no earlier run has written."""
-        return self.path(f"{name}-{uuid.uuid4().hex}")
+        return f"{self.work_dir}/{name}-{uuid.uuid4().hex}"
 
     def model_path(self, name: str) -> str:
         """Models with different settings lie side by side."""
-        return self.path(f"model-{self.model_rounds}-rounds/{name}")
+        return f"{self.path('model')}/{self.model_rounds}-rounds/{name}"
 
     def stream_path(self, name: str) -> str:
         """Stream results and progress outlive changes of the landed files."""
         return f"{self.stream_dir}/{name}"
 
     def materialize(self, spark: SparkSession, path: str, build, partition_by: list[str] | None = None) -> DataFrame:
-        """``materialize_or_reuse`` inside the workspace's own folder."""
-        return _materialize(spark, path, build, partition_by=partition_by)
+        """``build_once`` inside the workspace's own folder."""
+        return build_once(spark, path, build, partition_by=partition_by)
 
     # Landed inputs -------------------------------------------------------
     def raw(self) -> DataFrame:
@@ -152,29 +174,32 @@ class Workspace:
             self._cache[key] = build()
         return self._cache[key]
 
-    def ingest_counts(self) -> dict[str, int]:
+    def ingested(self) -> tuple[str, dict[str, int]]:
+        """The folder of the typed rows, and their counts, which are written last."""
+
         def build():
-            # Written last, so these counts also say that the ingest is complete.
-            done = readable_table(self.spark, self.path("ingest_counts"))
-            if done is not None:
-                return done.first().asDict()
-            counts = ingest(self.raw(), self.path("observations"))
-            self.spark.createDataFrame([counts]).write.parquet(self.path("ingest_counts"))
-            return counts
+            done = finished_attempt(self.spark, f"{self.path('observations')}/done")
+            if done is None:
+                folder = self.new_path("observations")
+                counts = ingest(self.raw(), folder)
+                done = f"{self.path('observations')}/done/{uuid.uuid4().hex}"
+                self.spark.createDataFrame([{"folder": folder, **counts}]).coalesce(1).write.json(done)
+            row = self.spark.read.json(done).first().asDict()
+            return row.pop("folder"), row
 
         return self.once("ingest", build)
 
+    def ingest_counts(self) -> dict[str, int]:
+        return self.ingested()[1]
+
     def clean(self) -> DataFrame:
-        self.ingest_counts()
-        return clean_table(self.spark, self.path("observations"))
+        return clean_table(self.spark, self.ingested()[0])
 
     def typed(self) -> DataFrame:
-        self.ingest_counts()
-        return typed_table(self.spark, self.path("observations"))
+        return typed_table(self.spark, self.ingested()[0])
 
     def quarantine(self) -> DataFrame:
-        self.ingest_counts()
-        return quarantine_table(self.spark, self.path("observations"))
+        return quarantine_table(self.spark, self.ingested()[0])
 
     def weather_daily(self) -> DataFrame:
         return self.once(
@@ -243,14 +268,13 @@ class Workspace:
         # At most one row per severity level.
         return [(r["level"], r["class_index"]) for r in self.label_mapping().collect()]
 
-    def store(self) -> DataFrame:
-        def build():
-            existing = readable_table(self.spark, self.path("store"))
-            if existing is None:
-                append_to_store(CL.store_rows_from_typed(self.typed()), self.path("store"))
-            return self.spark.read.parquet(self.path("store")).select(*FD.STORE_COLUMNS)
+    def load_store(self, load_id: str | None = None) -> DataFrame:
+        """Load the landed rows into the store, once per ``load_id``; returns the load's rows."""
+        return append_to_store(CL.store_rows_from_typed(self.typed()), self.path("store"), load_id)
 
-        return self.once("store", build)
+    def store(self) -> DataFrame:
+        """The stored rows of the landed observations, loaded once."""
+        return self.once("store", lambda: self.load_store("landed"))
 
     def citizen_latest(self) -> DataFrame:
         """Latest report states, upserted into the report table (newer fetch wins)."""
@@ -327,23 +351,24 @@ ROUNDS_SETTING = "spark.bloomscan.model.rounds"
 WORK_SETTING = "spark.bloomscan.work.dir"
 
 
-def landed_version(spark: SparkSession, data_dir: str) -> str:
-    """A short text that changes when a file below ``data_dir`` lands, changes or goes.
+def landed_versions(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """For each landed table, a short text that changes when one of its files lands, changes or goes.
 
     Only the listing is read (path, time and size of each file), not contents.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
-    state = files.agg(
+    table = F.regexp_extract("path", rf"/({'|'.join(SCHEMAS)})\.parquet(/|$)", 1)
+    state = files.groupBy(table.alias("name")).agg(
         F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(path, modificationTime, length))").alias("h")
-    ).first()
-    return f"{state['n']}-{(state['h'] or 0) & (2**64 - 1):016x}"
+    )
+    return {r["name"]: f"{r['n']}-{r['h'] & (2**64 - 1):016x}" for r in state.collect()}
 
 
 def workspace_for(spark: SparkSession, data_dir: str, model_rounds: int | None = None) -> Workspace:
     """The workspace of ``data_dir`` as its files are now.
 
-    Landed files are listed on every call: new or changed ones start a new set of
-    tables, while streams resume where they stopped.  With the session setting
+    Landed files are listed on every call: tables that read new or changed ones are
+    built anew, while streams resume where they stopped.  With the session setting
     ``spark.bloomscan.work.dir``, tables and stream progress stay in that folder
     and later processes continue with them; without it each process starts afresh
     below the checkpoint folder.  The model's round count is ``model_rounds``, else
@@ -353,11 +378,11 @@ def workspace_for(spark: SparkSession, data_dir: str, model_rounds: int | None =
         model_rounds = int(spark.conf.get(ROUNDS_SETTING, str(MD.ROUNDS)))
     # Calendar days of timestamps are UTC days throughout.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    version = landed_version(spark, data_dir)
-    key = (id(spark), data_dir.rstrip("/"), version, model_rounds)
+    landed = landed_versions(spark, data_dir)
+    key = (id(spark), data_dir.rstrip("/"), str(sorted(landed.items())), model_rounds)
     if key not in _WORKSPACES:
         digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
         work = spark.conf.get(WORK_SETTING, None) or f"{checkpoint_root(spark)}/bloomscan-work/{_RUN}"
         root = f"{work.rstrip('/')}/{digest}"
-        _WORKSPACES[key] = Workspace(spark, data_dir, f"{root}/{version}", model_rounds, f"{root}/streams")
+        _WORKSPACES[key] = Workspace(spark, data_dir, f"{root}/tables", landed, model_rounds, f"{root}/streams")
     return _WORKSPACES[key]

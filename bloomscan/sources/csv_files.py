@@ -53,8 +53,8 @@ FILE_ROW_SCHEMA = "file_id long, path string, record long, " + ", ".join(
 )
 
 
-def _records(content: bytes, encoding: str | None) -> list[list[str | None]]:
-    """A file's records in the order of ``FILE_COLUMNS``; none if it is unreadable."""
+def _records(content: bytes, encoding: str | None) -> list[list[str | None]] | None:
+    """A file's records in the order of ``FILE_COLUMNS``; None if it is unreadable."""
     content = content.removeprefix(codecs.BOM_UTF8)
     try:
         text = content.decode(encoding or "utf-8")
@@ -65,9 +65,9 @@ def _records(content: bytes, encoding: str | None) -> list[list[str | None]]:
         # Strict, so that a quote left open is an error.
         records = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=";", strict=True) if r]
     except csv.Error:
-        return []
+        return None
     if not records or max(map(len, records)) > len(records[0]):
-        return []
+        return None
     header = records[0]
     places = [header.index(name) if name in header else len(header) for name in FILE_COLUMNS]
     return [[(r[i] or None) if i < len(r) else None for i in places] for r in records[1:]]
@@ -106,6 +106,17 @@ def parse_observation_files(files: DataFrame, encoding: str | None = None) -> Da
     )
 
 
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """The ``file_id`` of files that are empty, leave a quote open or have a record longer than their header."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            broken = [_records(content.as_py() or b"", None) is None for content in batch["content"]]
+            yield batch.select(["file_id"]).filter(pa.array(broken, pa.bool_()))
+
+    return files.select("file_id", "content").mapInArrow(check, "file_id bigint")
+
+
 def scan_observation_files(spark: SparkSession, folder: str, encoding: str | None = None) -> DataFrame:
     """All yearly files under ``folder`` as raw text rows, ready for the ingest.
 
