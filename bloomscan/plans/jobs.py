@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bloomscan.functions.labels import model_label, report_label
+from bloomscan.operators import areas as AR
 from bloomscan.operators import boundaries as BD
 from bloomscan.operators import clean as CL
 from bloomscan.operators import features as FE
@@ -322,6 +323,12 @@ def merge_boundaries(spark, data_dir) -> DataFrame:
     return merged
 
 
+def area_day_counts(spark, data_dir) -> DataFrame:
+    """Citizen reports and official observations per map area and day, by where they lie."""
+    ws = _ws(spark, data_dir)
+    return AR.area_day_counts(ws.citizen_latest(), ws.store(), BD.scan_boundaries(ws.table("boundaries")))
+
+
 # Forecast features -----------------------------------------------------------
 
 
