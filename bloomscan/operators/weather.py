@@ -207,3 +207,35 @@ def bloom_driver(water: DataFrame, chosen_day_no: int = EVENT_DAYS_BEFORE) -> Da
         .when(F.col("peak_water") <= WARM_WATER_LIMIT, F.lit("nutrients"))
         .alias("driver"),
     )
+
+
+def weather_fetch_plan(obs: DataFrame, clicks: DataFrame, daily: DataFrame) -> DataFrame:
+    """Cells and months whose daily weather must still be fetched, and who waits for it.
+
+    Observations need the days of their trailing window, hotspot clicks those around
+    their chosen date; a day is missing when ``daily`` has no row for the cell.  Rows are
+    counted per cell and date before their days are listed.
+    """
+    asked = clicks.where((F.col("kind") == "hotspot") & F.col("chosen_date").isNotNull())
+
+    def needed(rows: DataFrame, date: str, before: int, after: int, observed: bool) -> DataFrame:
+        counted = with_cell(rows).groupBy(*CELL_KEYS, F.col(date).alias("date")).agg(F.count(F.lit(1)).alias("n"))
+        days = F.sequence(F.date_sub("date", before), F.date_add("date", after))
+        return counted.select(*CELL_KEYS, F.lit(observed).alias("observed"), "date", "n", F.explode(days).alias("day"))
+
+    both = needed(obs, "obs_date", TRAILING_DAYS - 1, 0, True).union(
+        needed(asked, "chosen_date", EVENT_DAYS_BEFORE, EVENT_DAYS_AFTER, False)
+    )
+    missing = both.join(daily.select(*CELL_KEYS, "day"), [*CELL_KEYS, "day"], "left_anti").withColumn(
+        "month", F.trunc("day", "month")
+    )
+    month = [*CELL_KEYS, "month"]
+    days = missing.groupBy(*month).agg(
+        F.countDistinct("day").alias("missing_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+    # A date counts once in each month that it misses days of.
+    waiting = missing.groupBy(*month, "observed", "date").agg(F.max("n").alias("n")).groupBy(*month).agg(*(
+        F.sum(F.when(F.col("observed") == of, F.col("n")).otherwise(0)).alias(name)
+        for name, of in (("observations", True), ("clicks", False))
+    ))
+    return days.join(waiting, month).select(*month, "missing_days", "first_day", "last_day", "observations", "clicks")

@@ -137,3 +137,21 @@ SELECT n.click_id, n.site, n.lat, n.lon, n.risk_score, n.bloom_years, n.focus_ma
        coalesce(h.history_rows, 0) AS history_rows, h.latest_obs, d.peak_water, d.driver
 FROM n LEFT JOIN h ON h.click_id = n.click_id LEFT JOIN d ON d.click_id = n.click_id
 """
+
+WEATHER_FETCH_PLAN_SQL = f"""
+WITH asked AS (
+  SELECT row_number() OVER () AS row, 'o' AS kind, lat, lon, obs_date - 6 AS first, obs_date AS last FROM ({INGEST_OBSERVATIONS_SQL}) i
+  UNION ALL
+  SELECT click_id, 'c', lat, lon, chosen_date - 30, chosen_date + 5 FROM map_clicks WHERE kind = 'hotspot' AND chosen_date IS NOT NULL
+), needed AS (
+  SELECT row, kind, floor(lat / 0.5) * 0.5 AS cell_lat, floor(lon / 0.5) * 0.5 AS cell_lon, CAST(first + CAST(i AS INTEGER) AS DATE) AS day
+  FROM asked, range(0, 36) t(i) WHERE i <= last - first
+), missing AS (
+  SELECT * FROM needed ANTI JOIN ({WEATHER_DAILY_SQL}) w USING (cell_lat, cell_lon, day)
+)
+SELECT cell_lat, cell_lon, CAST(date_trunc('month', day) AS DATE) AS month, count(DISTINCT day) AS missing_days,
+       min(day) AS first_day, max(day) AS last_day,
+       count(DISTINCT CASE WHEN kind = 'o' THEN row END) AS observations,
+       count(DISTINCT CASE WHEN kind = 'c' THEN row END) AS clicks
+FROM missing GROUP BY ALL
+"""

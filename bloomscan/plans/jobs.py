@@ -26,6 +26,7 @@ from bloomscan.operators import weather as WE
 from bloomscan.operators.joins import broadcast_if_small
 from bloomscan.plans import store
 from bloomscan.plans import training as TR
+from bloomscan.plans.backtest import forecast_season, season_accuracy
 from bloomscan.plans.materialize import readable_table
 from bloomscan.plans.report_table import report_table
 from bloomscan.plans.workspace import Workspace, clean_table, workspace_for
@@ -134,6 +135,12 @@ def weather_detail(spark, data_dir) -> DataFrame:
     return _ws(spark, data_dir).weather_detail()
 
 
+def weather_fetch_plan(spark, data_dir) -> DataFrame:
+    """Grid cells and months whose weather is still missing for observations or drill-downs."""
+    ws = _ws(spark, data_dir)
+    return WE.weather_fetch_plan(ws.clean(), ws.table("map_clicks"), ws.weather_daily())
+
+
 def enriched_csv_roundtrip(spark, data_dir) -> DataFrame:
     """The enriched table written as ``;`` CSV and read back with its types."""
     ws = _ws(spark, data_dir)
@@ -496,6 +503,14 @@ def scenario_forecast(spark, data_dir, n: int = 10) -> DataFrame:
     return MD.top_risk(MD.score(model, grid, mapping), n)
 
 
+def season_backtest(spark, data_dir) -> DataFrame:
+    """How well forecasts from earlier years alone predict the last season, per month."""
+    ws = _ws(spark, data_dir)
+    return ws.materialize(spark, ws.model_path("season_backtest"), lambda: season_accuracy(
+        forecast_season(ws.training(), lambda rows, mapping: TR.fit(ws, rows, mapping))
+    ))
+
+
 # Reports -----------------------------------------------------------------------
 
 

@@ -16,6 +16,12 @@ from bloomscan.plans.materialize import finished_attempt
 PARTS_SETTING = "spark.bloomscan.model.parts"
 
 
+def fit(ws, rows: DataFrame, mapping: DataFrame) -> BoostedTrees:
+    """Fit the classifier on ``rows`` with the session's settings."""
+    parts = int(ws.spark.conf.get(PARTS_SETTING, str(MD.FIT_PARTS)))
+    return MD.fit_model(rows, mapping, rounds=ws.model_rounds, parts=parts)
+
+
 def load_or_train(ws) -> tuple[BoostedTrees, list[tuple[int, int]]]:
     """Reload the saved model of ``ws`` or fit it on the train split and save it.
 
@@ -28,9 +34,7 @@ def load_or_train(ws) -> tuple[BoostedTrees, list[tuple[int, int]]]:
     saved = finished_attempt(spark, path)
     if saved is not None:
         return BoostedTrees.load(spark, saved), mapping
-    train = ws.training().where(F.col("split") == "train")
-    parts = int(spark.conf.get(PARTS_SETTING, str(MD.FIT_PARTS)))
-    model = MD.fit_model(train, ws.label_mapping(), rounds=ws.model_rounds, parts=parts)
+    model = fit(ws, ws.training().where(F.col("split") == "train"), ws.label_mapping())
     model.save(spark, f"{path}/{uuid.uuid4().hex}")
     return model, mapping
 

@@ -30,6 +30,7 @@ CASES = [
     ("weather_daily", WS.WEATHER_DAILY_SQL),
     ("enrich_observations", WS.ENRICH_OBSERVATIONS_SQL),
     ("weather_detail", WS.WEATHER_DETAIL_SQL),
+    ("weather_fetch_plan", WS.WEATHER_FETCH_PLAN_SQL),
     ("ingest_coverage", WS.INGEST_COVERAGE_SQL),
     ("event_weather", WS.EVENT_WEATHER_SQL),
     ("water_temperature", WS.WATER_TEMPERATURE_SQL),
