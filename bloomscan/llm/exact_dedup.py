@@ -65,7 +65,7 @@ def new_index(spark: SparkSession, buckets: int | None = None) -> DigestIndex:
     return DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}", new_folder(spark, "text-digests"), buckets)
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def deduplicate(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
     """Decide for every row whether it stays, and add new texts to the index.
 
     Reads ``doc_id`` and ``text`` (null counts as empty) and ignores other
@@ -73,8 +73,11 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     id only if all are null); rows that repeat the staying id all stay.  A text
     that an earlier batch brought keeps the row chosen then, so all its new
     copies go.  ``group_size`` counts the copies in this batch.
+
+    The index learns the texts at once.  Give a batch that may have to be repeated,
+    because its result could be lost, a name: under the same name it is decided as before.
     """
-    batch = uuid.uuid4().hex
+    batch = batch or uuid.uuid4().hex
     rows = docs.select("doc_id", F.sha2(text_or_empty().cast("binary"), 256).alias("text_sha256"))
     rows = rows.withColumn("digest", F.unhex("text_sha256"))
     groups = cut_lineage(

@@ -58,6 +58,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         F.lit(MAGIC),
         _header("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         _header("WARC-Record-ID", _record_id(F.col("page_id"))),
+        _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _header("WARC-Payload-Length", F.col("bytes")),
@@ -101,7 +102,7 @@ def _candidates(pieces: DataFrame) -> DataFrame:
         .withColumn("length", length)
         .select(
             "file", "split", "piece", "head", "head_bytes", "length",
-            F.octet_length("value").cast("long").alias("bytes"),
+            F.octet_length("value").cast("long").alias("bytes"), F.xxhash64("value").alias("print"),
             # Final for every payload that holds no magic line.
             F.sha1(F.substring(value, F.col("head_bytes") + 1, F.col("length").cast("int"))).alias("digest"),
         )
@@ -196,7 +197,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _joined_payloads(pieces: DataFrame, owned: DataFrame) -> DataFrame:
-    """Digests of the payloads that hold magic lines, put together from their pieces."""
+    """Digests of the payloads that hold magic lines, put together from their pieces.
+
+    Files may be split differently when they are read again, so pieces are found by
+    their own length and hash, wherever they stand.
+    """
     spark = pieces.sparkSession
     broken = owned.where("is_record and head_bytes + length > bytes").select(
         "file", "record", F.col("head_bytes").alias("skip"), F.col("length").alias("take")
@@ -204,9 +209,11 @@ def _joined_payloads(pieces: DataFrame, owned: DataFrame) -> DataFrame:
     # Stored first: its size is then known, and the texts are shuffled only if
     # the list is too long to broadcast.
     path = new_folder(spark, "broken-payloads")
-    owned.select("file", "split", "piece", "record", "offset").join(broken, ["file", "record"]).write.parquet(path)
-    texts = pieces.join(spark.read.parquet(path), ["file", "split", "piece"])
-    joined = texts.groupBy("file", "record", "skip", "take").agg(
+    owned.select("file", "record", "offset", "bytes", "print").join(broken, ["file", "record"]).write.parquet(path)
+    listed, key = spark.read.parquet(path), ["bytes", "print"]
+    values = pieces.select(F.octet_length("value").cast("long").alias("bytes"), F.xxhash64("value").alias("print"), "value")
+    values = values.join(listed.select(*key).distinct(), key, "left_semi").groupBy(*key).agg(F.first("value").alias("value"))
+    joined = listed.join(values, key).groupBy("file", "record", "skip", "take").agg(
         F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("parts")
     )
     magic = F.lit(MAGIC).cast("binary")

@@ -153,6 +153,15 @@ def test_exact_dedup_remembers_batches(spark, docs, rows, empty):
     assert exact_dedup.deduplicate(empty, index).count() == 0
 
 
+def test_a_repeated_batch_is_decided_as_before(spark, docs):
+    index = exact_dedup.new_index(spark)
+    exact_dedup.deduplicate(docs.where("doc_id < 10"), index, "first")
+    exact_dedup.deduplicate(docs, index, "second")  # its result is lost
+    again = [sorted(map(tuple, exact_dedup.deduplicate(docs, index, "second").collect())) for _ in range(2)]
+    assert again[0] == again[1] and any(r[3] for r in again[0])
+    assert not any(r.kept for r in exact_dedup.deduplicate(docs, index, "third").collect())
+
+
 def test_exact_dedup_continues_an_index_the_catalog_does_not_know(spark, docs):
     first = exact_dedup.new_index(spark, buckets=5)
     exact_dedup.deduplicate(docs, first).count()
@@ -190,6 +199,29 @@ def test_archives_with_magic_lines_inside_payloads(spark):
     assert len(got) == len(html)
 
 
+def test_archives_split_differently_when_read_again(spark, monkeypatch):
+    # Made-up pages that quote records, so their payloads are read a second time.
+    html = [f"{i} WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" * (i % 7 + 1) for i in range(200)]
+    pages = spark.createDataFrame([(i, "http://example.org", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    folder = new_folder(spark, "test-archives")
+    warc.write_archives(pages.coalesce(1), folder)
+    joined, names = warc._joined_payloads, ["spark.sql.files.minPartitionNum", "spark.sql.files.openCostInBytes"]
+
+    def split_again(*args):
+        spark.conf.set(names[0], "17")
+        return joined(*args)
+
+    monkeypatch.setattr(warc, "_joined_payloads", split_again)
+    spark.conf.set(names[0], "3")
+    spark.conf.set(names[1], "1")
+    try:
+        got = {r.record_id: r.payload_digest for r in warc.read_archives(spark, folder).collect()}
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+    assert got == {f"<urn:page:{i}>": hashlib.sha1(h.encode()).hexdigest() for i, h in enumerate(html)}
+
+
 def test_vectors_find_their_neighbours(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((150, 32))
