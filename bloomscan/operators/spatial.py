@@ -179,7 +179,7 @@ def nearest_points(
     order: list[str],
     dist_name: str = "dist",
     squared: bool = False,
-    cell_deg: float = KNN_CELL_DEG,
+    cell_deg: float | None = None,
 ) -> DataFrame:
     """Exact k nearest ``points`` per probe by distance in degrees.
 
@@ -188,21 +188,27 @@ def nearest_points(
     1..k, the point's columns and the distance.  Each round looks at a
     probe's own cell and the eight around it; the answer is final when the k-th
     distance is below one cell (no point outside can be that close) or the nine
-    cells hold every point.  Cells double in size between rounds, so a round
+    cells hold every point.  Cells grow fourfold between rounds, so a round
     costs nine cells a probe however far away its neighbours are.
+
+    The first size, unless ``cell_deg`` gives one, follows from the points: with
+    them spread evenly over the cells that hold any, a cell would have about
+    ``k`` points, so most probes are answered in the first round.
     """
     ext = points.agg(
-        F.min("lat").alias("y0"), F.max("lat").alias("y1"), F.min("lon").alias("x0"), F.max("lon").alias("x1")
+        F.min("lat").alias("y0"), F.max("lat").alias("y1"), F.min("lon").alias("x0"), F.max("lon").alias("x1"),
+        F.count(F.lit(1)).alias("n"),
+        F.approx_count_distinct(F.struct(*[F.floor(F.col(c) / KNN_CELL_DEG) for c in ("lat", "lon")])).alias("cells"),
     ).first()
     out_cols = [probe_id, "rank", *points.columns, dist_name]
     no_points = ext is None or ext["y0"] is None
     if no_points:
         # No points: one round finds nothing and is final.
-        ext = {"y0": 0, "y1": 0, "x0": 0, "x1": 0}
+        ext = {"y0": 0, "y1": 0, "x0": 0, "x1": 0, "n": 1, "cells": 1}
     dist_fn = degree_dist2 if squared else degree_dist
     pending = probes.select(probe_id, F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"))
     results, cached = [], []
-    size = cell_deg
+    size = cell_deg or KNN_CELL_DEG * min(max(math.sqrt(k * ext["cells"] / ext["n"]), 0.01), 16.0)
     while True:
         y0, y1, x0, x1 = (math.floor(ext[side] / size) for side in ("y0", "y1", "x0", "x1"))
         qy, qx = F.floor(F.col("q_lat") / size), F.floor(F.col("q_lon") / size)
@@ -254,7 +260,7 @@ def nearest_points(
         pending = status.where(~F.col("done")).drop("done").checkpoint(eager=True)
         if pending.isEmpty():
             break
-        size *= 2
+        size *= 4
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
