@@ -27,8 +27,7 @@ from bloomscan.operators.joins import broadcast_if_small
 from bloomscan.plans import store
 from bloomscan.plans import training as TR
 from bloomscan.plans.backtest import forecast_season, season_accuracy
-from bloomscan.plans.materialize import readable_table
-from bloomscan.plans.report_table import report_table
+from bloomscan.plans.bucket_table import report_table
 from bloomscan.plans.workspace import Workspace, clean_table, workspace_for
 from bloomscan.sources.csv_files import parse_observation_files, read_csv, write_csv
 from bloomscan.sources.tables import RAW_COLUMNS, read_table
@@ -622,15 +621,12 @@ def stream_citizen_reports(spark, data_dir) -> DataFrame:
 
 def stream_feed_daily_counts(spark, data_dir) -> DataFrame:
     """Per-day report counts maintained by the snapshot stream."""
-    from bloomscan.streaming.reports import day_counts_from_changes, stream_feed_daily_counts as run
+    from bloomscan.streaming.reports import day_counts, stream_feed_daily_counts as run
 
     ws = _ws(spark, data_dir)
-    changes = ws.stream_path("day_changes")
-    run(spark, data_dir, changes, ws.stream_path("_checkpoints/day_changes"))
-    table = readable_table(spark, changes)
-    if table is None:
-        return spark.createDataFrame([], "day date, n bigint")
-    return day_counts_from_changes(table)
+    days = ws.stream_path("report_days")
+    run(spark, data_dir, days, ws.stream_path("_checkpoints/report_days"))
+    return day_counts(spark, days)
 
 
 def stream_hotspot_map(spark, data_dir) -> DataFrame:
@@ -638,9 +634,9 @@ def stream_hotspot_map(spark, data_dir) -> DataFrame:
     from bloomscan.streaming.hotspots import hotspot_table, stream_hotspot_map as run
 
     ws = _ws(spark, data_dir)
-    maxima, table = ws.stream_path("site_year_maxima"), ws.stream_path("hotspots")
-    run(spark, data_dir, maxima, table, ws.stream_path("_checkpoints/hotspots"))
-    return hotspot_table(spark, table)
+    maxima = ws.stream_path("site_year_maxima")
+    run(spark, data_dir, maxima, ws.stream_path("_checkpoints/hotspots"))
+    return hotspot_table(spark, maxima)
 
 
 def stream_enrich_observations(spark, data_dir) -> DataFrame:

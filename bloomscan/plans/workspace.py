@@ -23,7 +23,7 @@ from bloomscan.operators import model as MD
 from bloomscan.operators import weather as WE
 from bloomscan.operators.joins import broadcast_if_small
 from bloomscan.plans.materialize import build_once, finished_attempt, readable_table, write_mode
-from bloomscan.plans.report_table import report_table, upsert_report_buckets
+from bloomscan.plans.bucket_table import report_table, upsert_reports
 from bloomscan.plans.store import append_to_store
 from bloomscan.session import checkpoint_root
 from bloomscan.sources.tables import SCHEMAS, read_raw_observations, read_table, spread_small_scan
@@ -280,7 +280,7 @@ class Workspace:
         """Latest report states, upserted into the report table (newer fetch wins)."""
 
         def build():
-            upsert_report_buckets(FD.flatten_reports(self.table("citizen_reports")), self.path("report_table"))
+            upsert_reports(FD.flatten_reports(self.table("citizen_reports")), self.path("report_table"))
             return report_table(self.spark, self.path("report_table"))
 
         return self.once("citizen", build)

@@ -1,10 +1,9 @@
 """The clean observation table kept in step with redelivered yearly files.
 
-Every micro-batch writes the records of its deliveries, clean and rejected
-ones, and a list of the deliveries themselves.  The newest delivery of a path
-counts; rows of older ones are left out on reading.  So the order of arrival
-does not matter, nothing written is touched again, and a replayed batch only
-rewrites its own partitions.
+The table is bucketed by file path.  A micro-batch's deliveries are merged into the
+buckets of their paths, where only the records of each path's newest delivery stay,
+clean and rejected ones.  So the order of arrival does not matter, a replayed batch
+changes nothing, and files that were not delivered anew are mostly left untouched.
 """
 
 from __future__ import annotations
@@ -13,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomscan.operators.clean import classified_rows
-from bloomscan.plans.materialize import readable_table
+from bloomscan.plans.bucket_table import current_table, merge_into_buckets
 from bloomscan.sources.csv_files import parse_observation_files
 from bloomscan.sources.tables import OBSERVATION_FILE_SCHEMA
-from bloomscan.streaming.common import run_until_caught_up, stream_table, write_batch
+from bloomscan.streaming.common import run_until_caught_up, stream_table
 
 
 def stream_deliveries(
@@ -31,25 +30,30 @@ def stream_deliveries(
     source = stream_table(spark, landing_dir, pattern, OBSERVATION_FILE_SCHEMA, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # Records first: a delivery is listed only once its records are there.
-        write_batch(classified_rows(parse_observation_files(batch)), f"{table_dir}/records", batch_id, ("kind", "year"))
-        write_batch(batch.select("file_id", "path", "landed_at"), f"{table_dir}/deliveries", batch_id)
+        # A row for each delivery too: one without records replaces its path's earlier rows as well.
+        listed = batch.select("file_id", F.col("path").alias("source_file"), "landed_at", F.lit("delivery").alias("kind"))
+        records = classified_rows(parse_observation_files(batch)).join(listed.select("file_id", "landed_at"), "file_id")
+        merge_into_buckets(records.unionByName(listed, allowMissingColumns=True), table_dir, "source_file", _newest_deliveries)
 
     run_until_caught_up(source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir))
 
 
+def _newest_deliveries(rows: DataFrame) -> DataFrame:
+    """The rows of each path's newest delivery; those of the same moment rank by ``file_id``."""
+    newest = rows.where("kind = 'delivery'").groupBy("source_file").agg(
+        F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
+    )
+    kept = rows.join(newest.select("file_id"), "file_id", "left_semi")
+    # A replayed delivery brings its records again.
+    return kept.dropDuplicates(["file_id", "kind", "obs_key"])
+
+
 def current_rows(spark: SparkSession, table_dir: str, kind: str = "clean") -> DataFrame:
     """Records of each path's newest delivery: the ``clean`` ones or the ``quarantine``.
 
-    Deliveries of the same moment rank by ``file_id``.  A path whose newest
-    delivery is unreadable has no rows.
+    A path whose newest delivery is unreadable has no rows.
     """
-    records = readable_table(spark, f"{table_dir}/records/kind={kind}")
-    if records is None:
-        nothing = spark.createDataFrame([], OBSERVATION_FILE_SCHEMA)
-        return classified_rows(parse_observation_files(nothing)).drop("kind")
-    newest = (
-        spark.read.parquet(f"{table_dir}/deliveries").groupBy("path")
-        .agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
-    )
-    return records.join(newest, "file_id", "left_semi").drop("batch_id")
+    table = current_table(spark, table_dir)
+    if table is None:
+        table = classified_rows(parse_observation_files(spark.createDataFrame([], OBSERVATION_FILE_SCHEMA)))
+    return table.where(F.col("kind") == kind)

@@ -1,11 +1,11 @@
 """The hotspot map kept current as observation files land.
 
 The stream keeps, in its checkpoint state, the maximum severity per
-(file, site, lat, lon, year).  Each micro-batch appends the changed maxima to
-a small maxima table and rewrites the hotspot table from it.  Keeping the
+(file, site, lat, lon, year).  Each micro-batch merges the changed maxima into
+a small maxima table, from which the hotspots are derived on reading.  Keeping the
 file in the key lets a later lower-case file displace its capitalised twin,
 as in the batch rules; the maxima table is tiny next to the observations, so
-rewriting the map from it stays cheap.
+deriving the map from it stays cheap.
 """
 
 from __future__ import annotations
@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from bloomscan.functions import coords as C
 from bloomscan.functions.parsing import observation_date, severity_level
 from bloomscan.operators import hotspots as HS
-from bloomscan.plans.materialize import readable_table
+from bloomscan.plans.bucket_table import current_table, merge_into_buckets
 from bloomscan.sources.tables import RAW_OBSERVATION_SCHEMA
-from bloomscan.streaming.common import run_until_caught_up, stream_table, write_batch
+from bloomscan.streaming.common import run_until_caught_up, stream_table
 
 KEY = ["source_file", "site", "lat", "lon", "year"]
-# Declared, because a first batch without a tagged file leaves an empty folder.
-MAXIMA_SCHEMA = "source_file string, site string, lat double, lon double, year int, max_level int, batch_id int"
+MAXIMA_SCHEMA = "source_file string, site string, lat double, lon double, year int, max_level int"
 
 
 def _tagged(raw: DataFrame) -> DataFrame:
@@ -43,11 +42,10 @@ def _tagged(raw: DataFrame) -> DataFrame:
 
 def hotspots_from_maxima(maxima: DataFrame, focus_year: int = HS.DEFAULT_FOCUS_YEAR, years=HS.DEFAULT_YEARS) -> DataFrame:
     """Hotspot rows from per-file maxima, with the batch file-selection rule."""
-    per_key = maxima.groupBy(*KEY).agg(F.max("max_level").alias("max_level"))
-    files = per_key.select("source_file").distinct()
+    files = maxima.select("source_file").distinct()
     kept_files = HS.tagged_files(files)
     yearly = (
-        per_key.join(kept_files, "source_file", "left_semi")
+        maxima.join(kept_files, "source_file", "left_semi")
         .where(F.col("site").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .groupBy("site", "lat", "lon", "year")
         .agg(F.max("max_level").alias("max_level"))
@@ -56,17 +54,20 @@ def hotspots_from_maxima(maxima: DataFrame, focus_year: int = HS.DEFAULT_FOCUS_Y
     return HS.hotspots(HS.site_risk(yearly, focus_year, years))
 
 
-def hotspot_table(spark: SparkSession, hotspot_dir: str) -> DataFrame:
-    """The hotspot table as the stream last wrote it; empty before the first observation."""
-    table = readable_table(spark, hotspot_dir)
-    return hotspots_from_maxima(spark.createDataFrame([], MAXIMA_SCHEMA)) if table is None else table
+def _highest(maxima: DataFrame) -> DataFrame:
+    return maxima.groupBy(*KEY).agg(F.max("max_level").alias("max_level"))
+
+
+def hotspot_table(spark: SparkSession, maxima_dir: str) -> DataFrame:
+    """The hotspots of all observations that the stream has seen."""
+    maxima = current_table(spark, maxima_dir)
+    return hotspots_from_maxima(spark.createDataFrame([], MAXIMA_SCHEMA) if maxima is None else maxima)
 
 
 def stream_hotspot_map(
     spark: SparkSession,
     landing_dir: str,
     maxima_dir: str,
-    hotspot_dir: str,
     checkpoint_dir: str,
     pattern: str = "raw_observations*.parquet",
     max_files_per_trigger: int | None = None,
@@ -76,9 +77,7 @@ def stream_hotspot_map(
     maxima = _tagged(source).groupBy(*KEY).agg(F.max("level").alias("max_level"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, maxima_dir, batch_id)
-        table = spark.read.schema(MAXIMA_SCHEMA).parquet(maxima_dir)
-        hotspots_from_maxima(table).write.mode("overwrite").parquet(hotspot_dir)
+        merge_into_buckets(batch, maxima_dir, "site", _highest)
 
     run_until_caught_up(
         maxima.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_dir)

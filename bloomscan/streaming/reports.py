@@ -2,10 +2,9 @@
 
 Latest state is a streaming aggregation (``max_by`` on fetch time) whose
 per-report state lives in the query checkpoint; each micro-batch's changed
-reports are upserted into the report table, touching only the hash buckets
-they fall in.  Day counts keep the same state with each report's day only: a
-changed report is written again with its new day, and the counts take the
-newest day of each report, so a report that moves moves its count.
+reports are merged into the report table, touching only the hash buckets they
+fall in.  Day counts keep a table of each report's day in the same way, so a
+report that moves moves its count.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomscan.operators import feed as FD
-from bloomscan.plans.report_table import upsert_report_buckets
+from bloomscan.plans.bucket_table import current_table, merge_into_buckets, upsert_reports
 from bloomscan.sources.tables import CITIZEN_REPORT_SCHEMA
-from bloomscan.streaming.common import run_until_caught_up, stream_table, write_batch
+from bloomscan.streaming.common import run_until_caught_up, stream_table
 
 
 def stream_citizen_reports(
@@ -38,7 +37,7 @@ def stream_citizen_reports(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_report_buckets(batch, table_dir)
+        upsert_reports(batch, table_dir)
 
     run_until_caught_up(
         latest.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
@@ -48,30 +47,31 @@ def stream_citizen_reports(
 def stream_feed_daily_counts(
     spark: SparkSession,
     landing_dir: str,
-    changes_dir: str,
+    days_dir: str,
     checkpoint_dir: str,
     pattern: str = "citizen_reports*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Run the day-count stream until caught up, appending each changed report's day."""
+    """Run the day-count stream until caught up, keeping each report's day."""
     source = stream_table(spark, landing_dir, pattern, CITIZEN_REPORT_SCHEMA, max_files_per_trigger)
-    changes = (
-        FD.flatten_reports(source)
-        .select("id", "fetched_at", F.to_date("reported_at").alias("day"))
-        .groupBy("id")
-        .agg(F.max_by(F.struct("fetched_at", "day"), F.col("fetched_at")).alias("v"))
-        .select("id", "v.fetched_at", "v.day")
-    )
+    changes = _newest_days(FD.flatten_reports(source).select("id", "fetched_at", F.to_date("reported_at").alias("day")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes_dir, batch_id)
+        merge_into_buckets(batch, days_dir, "id", _newest_days)
 
     run_until_caught_up(
         changes.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     )
 
 
-def day_counts_from_changes(changes: DataFrame) -> DataFrame:
+def _newest_days(days: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("fetched_at", "day"), F.col("fetched_at")).alias("v")
+    return days.groupBy("id").agg(newest).select("id", "v.fetched_at", "v.day")
+
+
+def day_counts(spark: SparkSession, days_dir: str) -> DataFrame:
     """Current per-day report counts; reports without a readable time count nowhere."""
-    newest = changes.groupBy("id").agg(F.max_by(F.struct("day"), F.col("fetched_at"))["day"].alias("day"))
-    return newest.where(F.col("day").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+    days = current_table(spark, days_dir)
+    if days is None:
+        return spark.createDataFrame([], "day date, n bigint")
+    return days.where(F.col("day").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("n"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bloomscan.sources.csv_files import parse_observation_files, scan_observation_files
 from bloomscan.sources.tables import OBSERVATION_FILE_SCHEMA
 from bloomscan.plans import workspace
+from bloomscan.plans.bucket_table import current_table
 from bloomscan.streaming.deliveries import current_rows, stream_deliveries
 
 HEADER = "Havaintopaikka;Päivämäärä;LevätilanneNum;Koordinaatit"
@@ -58,6 +59,8 @@ def test_newest_delivery_counts_in_any_order(spark, tmp_path, order):
     stream_deliveries(spark, landing, table, progress, pattern="*.parquet")
     assert [(r.file_id, r.site, r.level) for r in current_rows(spark, table).collect()] == [(2, "new", 2)] * 2
     assert [r.reasons for r in current_rows(spark, table, "quarantine").collect()] == [["bad_level"]]
+    # What older deliveries brought is gone from the table itself: 3 records and 2 deliveries are left.
+    assert current_table(spark, table).count() == 5
 
 
 def test_ingest_of_a_folder_of_files(spark, tmp_path):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bloomscan.operators import clean as CL
 from bloomscan.operators import feed as FD
 from bloomscan.plans import jobs, store, workspace
-from bloomscan.plans.report_table import report_table, upsert_report_buckets
+from bloomscan.plans.bucket_table import report_table, upsert_reports
 from bloomscan.sources.csv_files import parse_observation_files
 from bloomscan.sources.tables import OBSERVATION_FILE_SCHEMA, read_table
 from tests.conftest import rows_of_spark
@@ -114,13 +114,13 @@ def test_an_upsert_that_stops_leaves_the_report_table_as_it_was(spark, odd_dir,
     reports = FD.flatten_reports(read_table(spark, odd_dir, "citizen_reports"))
     path, half = str(tmp_path / "reports"), F.xxhash64("id", "fetched_at") % 2 == 0
     assert report_table(spark, path).count() == 0
-    upsert_report_buckets(reports.where(half), path, buckets=5)
+    upsert_reports(reports.where(half), path, buckets=5)
     before = rows_of_spark(report_table(spark, path))
     with monkeypatch.context() as broken:
         broken.setattr("pyspark.sql.classic.dataframe.DataFrame.coalesce", None)
         with pytest.raises(TypeError):
-            upsert_report_buckets(reports.where(~half), path)
+            upsert_reports(reports.where(~half), path)
     assert rows_of_spark(report_table(spark, path)) == before
     for _ in range(2):
-        upsert_report_buckets(reports.where(~half), path)
+        upsert_reports(reports.where(~half), path)
         assert rows_of_spark(report_table(spark, path)) == rows_of_spark(FD.latest_state(reports).select(*FD.REPORT_COLUMNS))

@@ -15,7 +15,7 @@ from bloomscan.operators import hotspots as HS
 from bloomscan.operators import weather as WE
 from bloomscan.operators import clean as CL
 from bloomscan.plans import jobs
-from bloomscan.plans.report_table import report_table
+from bloomscan.plans.bucket_table import report_table
 from bloomscan.sources.tables import read_raw_observations, read_table
 from bloomscan.streaming import enrichment as SE
 from bloomscan.streaming import hotspots as SH
@@ -63,13 +63,13 @@ def test_report_stream_keeps_latest_state_and_day_counts(spark, odd_dir):
         pq.write_table(table.slice(i * size, size), os.path.join(landing, f"citizen_reports-{i:03d}.parquet"))
         time.sleep(0.02)
     SR.stream_citizen_reports(spark, landing, f"{work}/table", f"{work}/ck1", max_files_per_trigger=1)
-    SR.stream_feed_daily_counts(spark, landing, f"{work}/changes", f"{work}/ck2", max_files_per_trigger=1)
+    SR.stream_feed_daily_counts(spark, landing, f"{work}/days", f"{work}/ck2", max_files_per_trigger=1)
     latest = FD.citizen_report_latest(read_table(spark, odd_dir, "citizen_reports"))
     assert rows_of_spark(report_table(spark, f"{work}/table")) == rows_of_spark(latest)
     want = FD.citizen_report_latest(read_table(spark, odd_dir, "citizen_reports")).where(
         F.col("reported_at").isNotNull()
     ).groupBy(F.to_date("reported_at").alias("day")).agg(F.count("*").alias("n"))
-    got = SR.day_counts_from_changes(spark.read.parquet(f"{work}/changes"))
+    got = SR.day_counts(spark, f"{work}/days")
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
@@ -78,9 +78,9 @@ def test_hotspot_stream_equals_batch_map(spark, odd_dir):
     landing = f"{work}/landing"
     os.makedirs(landing)
     _land(odd_dir, "raw_observations", landing, 3)
-    SH.stream_hotspot_map(spark, landing, f"{work}/maxima", f"{work}/hot", f"{work}/ck", max_files_per_trigger=1)
+    SH.stream_hotspot_map(spark, landing, f"{work}/maxima", f"{work}/ck", max_files_per_trigger=1)
     want = HS.hotspot_map(read_raw_observations(spark, odd_dir))
-    assert rows_of_spark(spark.read.parquet(f"{work}/hot")) == rows_of_spark(want)
+    assert rows_of_spark(SH.hotspot_table(spark, f"{work}/maxima")) == rows_of_spark(want)
 
 
 def test_enrichment_stream_updates_rows_when_weather_lands_late(spark, tiny_dir):
@@ -107,11 +107,11 @@ def test_hotspot_stream_resumes_after_a_stop(spark, tiny_dir):
     landing = f"{work}/landing"
     os.makedirs(landing)
     _land(tiny_dir, "raw_observations", landing, 3, 0, 2)
-    SH.stream_hotspot_map(spark, landing, f"{work}/maxima", f"{work}/hot", f"{work}/ck", max_files_per_trigger=1)
+    SH.stream_hotspot_map(spark, landing, f"{work}/maxima", f"{work}/ck", max_files_per_trigger=1)
     _land(tiny_dir, "raw_observations", landing, 3, 2, 3)
-    SH.stream_hotspot_map(spark, landing, f"{work}/maxima", f"{work}/hot", f"{work}/ck", max_files_per_trigger=1)
+    SH.stream_hotspot_map(spark, landing, f"{work}/maxima", f"{work}/ck", max_files_per_trigger=1)
     want = HS.hotspot_map(read_raw_observations(spark, tiny_dir))
-    assert rows_of_spark(spark.read.parquet(f"{work}/hot")) == rows_of_spark(want)
+    assert rows_of_spark(SH.hotspot_table(spark, f"{work}/maxima")) == rows_of_spark(want)
 
 
 STREAM_JOBS = {
