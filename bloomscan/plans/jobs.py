@@ -22,6 +22,7 @@ from bloomscan.operators import model as MD
 from bloomscan.operators import reports as RP
 from bloomscan.operators import spatial as SP
 from bloomscan.operators import stats as ST
+from bloomscan.operators import surroundings as SU
 from bloomscan.operators import weather as WE
 from bloomscan.operators.joins import broadcast_if_small
 from bloomscan.plans import store
@@ -583,6 +584,22 @@ def local_report(spark, data_dir) -> DataFrame:
     return ws.materialize(spark, ws.path("local_report"), lambda: block)
 
 
+def rising_risk(spark, data_dir) -> DataFrame:
+    """Where abundant algae become more frequent from year to year."""
+    return SU.rising_risk(_ws(spark, data_dir).clean())
+
+
+def current_situation(spark, data_dir) -> DataFrame:
+    """Whether each point's latest level is usual for the place and the time of year."""
+    return SU.current_situation(_ws(spark, data_dir).clean())
+
+
+def citizen_agreement(spark, data_dir) -> DataFrame:
+    """Levels stated by citizens against official ones nearby on the same day."""
+    ws = _ws(spark, data_dir)
+    return SU.citizen_agreement(ws.table("citizen_reports"), ws.clean())
+
+
 # Streaming -----------------------------------------------------------------------
 # Each job streams the landed files of ``data_dir`` until it has caught up and
 # returns the resulting table.  Progress and state stay in the job's
