@@ -493,14 +493,18 @@ def forecast_cards(spark, data_dir) -> DataFrame:
 
 
 def scenario_forecast(spark, data_dir, n: int = 10) -> DataFrame:
-    """Top ``n`` site-months by predicted level plus its probability."""
+    """Top ``n`` site-months by predicted level plus its probability.
+
+    Written next to the model, so the whole grid is scored once per model.
+    """
     ws = _ws(spark, data_dir)
-    model, mapping = ws.model()
-    grid = scenario_grid(spark, data_dir).withColumn(
-        "features",
-        F.array(*[F.col(c).cast("double") for c in FE.FEATURES]),
-    )
-    return MD.top_risk(MD.score(model, grid, mapping), n)
+
+    def build():
+        model, mapping = ws.model()
+        features = F.array(*[F.col(c).cast("double") for c in FE.FEATURES])
+        return MD.top_risk(MD.score(model, scenario_grid(spark, data_dir).withColumn("features", features), mapping), n)
+
+    return ws.materialize(spark, ws.model_path(f"scenario_top_{n}"), build)
 
 
 def season_backtest(spark, data_dir) -> DataFrame:

@@ -79,6 +79,7 @@ def test_geojson_lines_parse_back(spark):
 
 
 def test_store_ids_unique_across_appends(spark, tiny_dir):
+    from bloomscan.plans.store import stored_rows
     from bloomscan.sources.tables import read_raw_observations
 
     store = tempfile.mkdtemp(prefix="store-") + "/store"
@@ -87,7 +88,7 @@ def test_store_ids_unique_across_appends(spark, tiny_dir):
     second = append_to_store(rows, store)
     n = rows.count()
     assert first.count() == n and second.count() == n
-    all_rows = spark.read.parquet(store)
+    all_rows = stored_rows(spark, store)
     assert all_rows.count() == 2 * n
     assert all_rows.select("id").distinct().count() == 2 * n
 
