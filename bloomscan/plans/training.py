@@ -12,14 +12,10 @@ from bloomscan.operators import model as MD
 from bloomscan.operators.boosting import BoostedTrees
 from bloomscan.plans.materialize import finished_attempt
 
-#: Session setting: parts of the training rows that grow trees of their own.
-PARTS_SETTING = "spark.bloomscan.model.parts"
-
 
 def fit(ws, rows: DataFrame, mapping: DataFrame) -> BoostedTrees:
     """Fit the classifier on ``rows`` with the session's settings."""
-    parts = int(ws.spark.conf.get(PARTS_SETTING, str(MD.FIT_PARTS)))
-    return MD.fit_model(rows, mapping, rounds=ws.model_rounds, parts=parts)
+    return MD.fit_model(rows, mapping, rounds=ws.model_rounds, parts=ws.model_parts)
 
 
 def load_or_train(ws) -> tuple[BoostedTrees, list[tuple[int, int]]]:

@@ -122,13 +122,13 @@ class Workspace:
 
     def __init__(
         self, spark: SparkSession, data_dir: str, work_dir: str, landed: dict[str, str],
-        model_rounds: int = MD.ROUNDS, stream_dir: str | None = None,
+        model_rounds: int = MD.ROUNDS, stream_dir: str | None = None, model_parts: int = MD.FIT_PARTS,
     ):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.work_dir = work_dir.rstrip("/")
         self.landed = landed
-        self.model_rounds = model_rounds
+        self.model_rounds, self.model_parts = model_rounds, model_parts
         self.stream_dir = (stream_dir or f"{self.work_dir}/streams").rstrip("/")
         self._cache: dict[str, object] = {}
 
@@ -148,7 +148,7 @@ class Workspace:
 
     def model_path(self, name: str) -> str:
         """Models with different settings lie side by side."""
-        return f"{self.path('model')}/{self.model_rounds}-rounds/{name}"
+        return f"{self.path('model')}/{self.model_rounds}-rounds-{self.model_parts}-parts/{name}"
 
     def stream_path(self, name: str) -> str:
         """Stream results and progress outlive changes of the landed files."""
@@ -341,13 +341,15 @@ class Workspace:
         return self.once("model", lambda: load_or_train(self))
 
 
-_WORKSPACES: dict[tuple[int, str, str, int], Workspace] = {}
+_WORKSPACES: dict[tuple[int, str, str, int, int], Workspace] = {}
 _RUN = uuid.uuid4().hex[:12]
 
 
-# Session settings: boosting rounds other than the classifier's own, and a shared
-# folder whose tables, model and stream progress later runs continue with.
+# Session settings: boosting rounds and parts of the training rows other than the
+# classifier's own, and a shared folder whose tables, model and stream progress later
+# runs continue with.
 ROUNDS_SETTING = "spark.bloomscan.model.rounds"
+PARTS_SETTING = "spark.bloomscan.model.parts"
 WORK_SETTING = "spark.bloomscan.work.dir"
 
 
@@ -376,13 +378,14 @@ def workspace_for(spark: SparkSession, data_dir: str, model_rounds: int | None =
     """
     if model_rounds is None:
         model_rounds = int(spark.conf.get(ROUNDS_SETTING, str(MD.ROUNDS)))
+    parts = int(spark.conf.get(PARTS_SETTING, str(MD.FIT_PARTS)))
     # Calendar days of timestamps are UTC days throughout.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     landed = landed_versions(spark, data_dir)
-    key = (id(spark), data_dir.rstrip("/"), str(sorted(landed.items())), model_rounds)
+    key = (id(spark), data_dir.rstrip("/"), str(sorted(landed.items())), model_rounds, parts)
     if key not in _WORKSPACES:
         digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
         work = spark.conf.get(WORK_SETTING, None) or f"{checkpoint_root(spark)}/bloomscan-work/{_RUN}"
         root = f"{work.rstrip('/')}/{digest}"
-        _WORKSPACES[key] = Workspace(spark, data_dir, f"{root}/tables", landed, model_rounds, f"{root}/streams")
+        _WORKSPACES[key] = Workspace(spark, data_dir, f"{root}/tables", landed, model_rounds, f"{root}/streams", parts)
     return _WORKSPACES[key]
