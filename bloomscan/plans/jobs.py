@@ -19,6 +19,7 @@ from bloomscan.operators import features as FE
 from bloomscan.operators import feed as FD
 from bloomscan.operators import hotspots as HS
 from bloomscan.operators import model as MD
+from bloomscan.operators import outlook as OU
 from bloomscan.operators import reports as RP
 from bloomscan.operators import spatial as SP
 from bloomscan.operators import stats as ST
@@ -507,6 +508,35 @@ def scenario_forecast(spark, data_dir, n: int = 10) -> DataFrame:
     return ws.materialize(spark, ws.model_path(f"scenario_top_{n}"), build)
 
 
+def season_risk_map(spark, data_dir) -> DataFrame:
+    """Forecast for every measurement point and day from May to September, written for the map."""
+    ws = _ws(spark, data_dir)
+
+    def build():
+        model, mapping = ws.model()
+        places = ws.materialize(spark, ws.path("season_places"), lambda: ws.sites().select(
+            F.monotonically_increasing_id().alias("place_id"), "lat", "lon"
+        ))
+        typical = ws.materialize(spark, ws.path("season_weather"), lambda: OU.typical_season(
+            places, ws.sites(), ws.training(), ws.climatology()
+        ))
+        return OU.season_forecast(typical, model, mapping)
+
+    return ws.materialize(spark, ws.model_path("season_risk_map"), build)
+
+
+def climate_impact(spark, data_dir) -> DataFrame:
+    """Where and when a warmer and wetter climate would raise the expected algae level."""
+    ws = _ws(spark, data_dir)
+    return ws.materialize(spark, ws.model_path("climate_impact"), lambda: OU.climate_impact(TR.scores(ws), *ws.model()))
+
+
+def nutrient_sites(spark, data_dir) -> DataFrame:
+    """Points whose abundant algae come in cool water, which points to nutrients."""
+    ws = _ws(spark, data_dir)
+    return OU.nutrient_sites(ws.clean(), ws.weather_daily())
+
+
 def season_backtest(spark, data_dir) -> DataFrame:
     """How well forecasts from earlier years alone predict the last season, per month."""
     ws = _ws(spark, data_dir)

@@ -105,6 +105,8 @@ BUILT_FROM = {
     "sites": ["training"],
     "climatology": ["training"],
     "model": ["training"],
+    "season_places": ["sites"],
+    "season_weather": ["season_places", "climatology"],
     "requests": ["forecast_requests"],
     "knn": ["requests", "sites"],
     "typical_weather": ["knn", "climatology"],
