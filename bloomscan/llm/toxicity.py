@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from bloomscan.llm.common import cut_lineage, read_table, text_or_empty
+from bloomscan.llm.repeats import mixed
 
 #: The models are learned from at most so many labelled documents.
 SAMPLE_DOCUMENTS = 10_000
@@ -20,11 +23,12 @@ SAMPLE_DOCUMENTS = 10_000
 DISCOUNT = 0.75
 #: Weight of the shared model against a class's own counts.
 BACKOFF_COUNTS = 5.0
-#: Expressions whose class log-likelihoods differ by less use the shared model only.
+#: A pair whose log ratio differs from its last word's by less is backed off to that word.
 LEAST_RATIO = 1.0
-#: With these settings, no word after fewer different words gets that far; a pair does
-#: where its last word tells the classes apart.
+#: Pairs seen after fewer different words are backed off too, unless their last word tells the classes apart.
 LEAST_CONTEXTS = 4
+#: Pairs of words compared at a time, and text per shard when they are counted.
+LOT, SHARD_BYTES = 1 << 22, 1 << 26
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -32,90 +36,165 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def _contexts(labelled: DataFrame, pairs: bool) -> DataFrame:
-    """Distinct (class, expression, word before it) for expressions of one word, or of two.
+class _Codes(dict):
+    """Words as 32-bit numbers, computed once per word."""
 
-    Rows are dealt by expression, so they can be counted where they are.
+    def __missing__(self, word: str) -> int:
+        code = self[word] = zlib.crc32(word.encode())
+        return code
+
+
+def context_counts(texts: DataFrame, vocabulary: dict[str, int], parts: int) -> np.ndarray:
+    """How many different words stand before each word of ``vocabulary``, over all ``texts``.
+
+    Every task drops its own repeats first.  Pairs are then dealt by both words, so a
+    frequent word is counted in many shards and no shard gets all of it.
+    """
+
+    def packed(pairs: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.unique(np.concatenate(pairs))
+        part = (mixed(keys) % np.uint64(parts)).astype("i4")
+        order = np.argsort(part, kind="stable")
+        keys, cuts = keys[order], np.flatnonzero(np.diff(part[order])) + 1
+        columns = [np.diff(k >> np.uint64(32), prepend=np.uint64(0)).astype("u4").tobytes() for k in np.split(keys, cuts)]
+        before = [k.astype("u4").tobytes() for k in np.split(keys, cuts)]
+        numbers = part[order][np.append(0, cuts)]
+        return pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(columns, pa.binary()), pa.array(before, pa.binary())], ["part", "words", "before"])
+
+    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, lot, size = _Codes(), [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                words = words_of(text.as_py() or "")
+                known = np.fromiter(map(vocabulary.get, words, repeat(-1)), "i8", len(words))
+                before = np.fromiter(map(codes.__getitem__, ["", *words[:-1]]), "u8", max(len(words), 1))[: len(words)]
+                hit = known >= 0
+                lot.append(known[hit].astype("u8") << np.uint64(32) | before[hit])
+                size += len(lot[-1])
+                if size >= LOT:
+                    yield packed(lot)
+                    lot, size = [], 0
+        if size:
+            yield packed(lot)
+
+    def counted(table: pa.Table) -> pa.Table:
+        keys = np.unique(np.concatenate([
+            np.cumsum(np.frombuffer(w, "u4"), dtype="u8") << np.uint64(32) | np.frombuffer(b, "u4")
+            for w, b in zip(table["words"].to_pylist(), table["before"].to_pylist())
+        ]))
+        words, counts = np.unique(keys >> np.uint64(32), return_counts=True)
+        return pa.table({"word": words.astype("i4"), "n": counts.astype("i8")})
+
+    pairs = texts.select("text").mapInArrow(pairs_of, "part int, words binary, before binary")
+    found = pairs.groupBy("part").applyInArrow(counted, "word int, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(len(vocabulary))
+    counts[found["word"].to_numpy("i8")] = found["n"].to_numpy("f8")
+    return counts
+
+
+def word_likelihoods(toxic: np.ndarray, ordinary: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much likelier each class makes a word than the shared model does.
+
+    A class's discounted count is interpolated with what the shared counts let
+    expect, so a rare word stays near 1 and a frequent one follows the class.
+    """
+    return tuple(
+        (np.maximum(own - DISCOUNT, 0) + BACKOFF_COUNTS) / (own.sum() * shared / shared.sum() + BACKOFF_COUNTS)
+        for own in (toxic, ordinary)
+    )
+
+
+def _pair_counts(labelled: DataFrame, telling: DataFrame) -> DataFrame:
+    """Different words before each pair of words, by class.
+
+    Rare pairs without a last word in ``telling`` only count in the totals, as one row without a name.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = ["", "", *words_of(text.as_py())]
-                seen = {*(zip(map(" ".join, zip(words[1:], words[2:])), words) if pairs else zip(words[2:], words[1:]))}
+                seen = {*zip(map(" ".join, zip(words[1:], words[2:])), words)}
                 if seen:
                     grams, before = zip(*seen)
                     columns = [pa.array([toxic] * len(grams), pa.int32()), pa.array(grams), pa.array(before)]
                     yield pa.RecordBatch.from_arrays(columns, ["toxic", "gram", "before"])
 
-    return labelled.select("toxic", "text").mapInArrow(run, "toxic int, gram string, before string").repartition("gram").distinct()
+    # Dealt by pair, so that they can be counted where they are.
+    contexts = labelled.select("toxic", "text").mapInArrow(run, "toxic int, gram string, before string").repartition("gram").distinct()
+    classes = contexts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
+    known = F.broadcast(telling.select("last", F.lit(True).alias("tells")))
+    classes = classes.withColumn("last", F.substring_index("gram", " ", -1)).join(known, "last", "left")
+    named = F.when((F.col("toxic") + F.col("ordinary") >= LEAST_CONTEXTS) | F.col("tells").isNotNull(), F.col("gram"))
+    return cut_lineage(classes.groupBy(named.alias("gram")).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
-def _class_counts(labelled: DataFrame, telling: DataFrame | None = None) -> DataFrame:
-    """Different words before each expression, by class.
+def _pair_ratios(labelled: DataFrame, telling: DataFrame) -> dict[str, float]:
+    """Log ratios of the pairs that say something else than their last word."""
+    counts = _pair_counts(labelled, telling)
+    total = counts.agg(F.sum("toxic").alias("t"), F.sum("ordinary").alias("o")).first()
+    share = total["t"] / (total["t"] + total["o"])
+    seen = F.col("toxic") + F.col("ordinary")
 
-    Counts single words, or pairs if ``telling`` has the last words (``last``)
-    that tell the classes apart.  Rare expressions without such a last word only
-    count in the totals, as one row without a name.
-    """
-    classes = _contexts(labelled, telling is not None).groupBy("gram").agg(
-        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")
-    )
-    named = F.col("toxic") + F.col("ordinary") >= LEAST_CONTEXTS
-    if telling is not None:
-        known = F.broadcast(telling.select("last", F.lit(True).alias("tells")))
-        classes = classes.withColumn("last", F.substring_index("gram", " ", -1)).join(known, "last", "left")
-        named = named | F.col("tells").isNotNull()
-    named = F.when(named, F.col("gram")).alias("gram")
-    return cut_lineage(classes.groupBy(named).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    def likelihood(count: str, expected: float, prior: str):
+        own = F.greatest(F.col(count) - DISCOUNT, F.lit(0.0))
+        return (own + BACKOFF_COUNTS * F.coalesce(prior, F.lit(1.0))) / (seen * expected + BACKOFF_COUNTS)
 
+    pairs = counts.where("gram IS NOT NULL").withColumn("last", F.substring_index("gram", " ", -1)).join(F.broadcast(telling), "last", "left")
+    ratio = F.log(likelihood("toxic", share, "rt") / likelihood("ordinary", 1 - share, "ro"))
+    lower = F.coalesce(F.log(F.col("rt") / F.col("ro")), F.lit(0.0))
+    kept = pairs.select("gram", ratio.alias("ratio"), lower.alias("lower")).where(F.abs(F.col("ratio") - F.col("lower")) >= LEAST_RATIO)
+    return {r["gram"]: r["ratio"] for r in kept.collect()}
 
-def log_ratios(labelled: DataFrame) -> dict[str, float]:
-    """Log of toxic over ordinary likelihood, for expressions where the classes differ.
 
-    ``labelled`` has ``toxic`` (1 or 0) and ``text``.  As in Kneser-Ney models an
+def log_ratios(labelled: DataFrame, texts: DataFrame | None = None) -> dict[str, float]:
+    """Log of toxic over ordinary likelihood, for every labelled word and for telling pairs.
+
+    ``labelled`` has ``toxic`` (1 or 0) and ``text``; the shared counts come from all of
+    ``texts`` (the labelled ones if there are no others).  As in Kneser-Ney models an
     expression counts once per different word before it, so copied texts weigh
-    no more than one.  A class's discounted count is interpolated with what the
-    shared counts of both classes let expect; two words back off to the last.
+    no more than one.  Pairs back off to their last word, words to the shared
+    counts; a word that no labelled text has is equally likely in both classes.
     """
+    texts = labelled if texts is None else texts
+    words = labelled.select("text").mapInArrow(_distinct_words, "word string").distinct().toPandas()["word"]
+    vocabulary = {word: i for i, word in enumerate(sorted(words))}
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    toxic, ordinary = (context_counts(labelled.where(F.col("toxic") == c), vocabulary, 8) for c in (1, 0))
+    if not toxic.any() or not ordinary.any():
+        return {}
+    shared = context_counts(texts, vocabulary, 8 + size // SHARD_BYTES)
+    likelier = word_likelihoods(toxic, ordinary, shared)
+    ratios = dict(zip(vocabulary, np.log(likelier[0] / likelier[1]).tolist()))
+    telling = [(w, float(t), float(o)) for w, t, o in zip(vocabulary, *likelier) if abs(ratios[w]) >= LEAST_RATIO]
+    return ratios | _pair_ratios(labelled, labelled.sparkSession.createDataFrame(telling, "last string, rt double, ro double"))
 
-    def toxic_share(counts: DataFrame) -> float | None:
-        total = counts.agg(F.sum("toxic").alias("t"), F.sum("ordinary").alias("o")).first()
-        return total["t"] / (total["t"] + total["o"]) if total["t"] and total["o"] else None
 
-    def estimated(share: float, prior_toxic, prior_ordinary):
-        seen = F.col("toxic") + F.col("ordinary")
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = {word for text in batch.column(0) for word in words_of(text.as_py())}
+        yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.string())], ["word"])
 
-        def ratio(count: str, expected: float, prior):
-            own = F.greatest(F.col(count) - DISCOUNT, F.lit(0.0))
-            return (own + BACKOFF_COUNTS * prior) / (seen * expected + BACKOFF_COUNTS)
 
-        return ratio("toxic", share, prior_toxic), ratio("ordinary", 1 - share, prior_ordinary)
+def evidence(ratio: float) -> float:
+    """A log ratio, damped where it is weak.
+
+    Labels are spread unevenly over languages and subjects, whose many words all differ a
+    little; undamped, they would outweigh the few strong words of a long text.
+    """
+    return ratio * ratio**4 / (1 + ratio**4)
 
-    counts = _class_counts(labelled)
-    share = toxic_share(counts)
-    if share is None:
-        return {}
-    toxic, ordinary = estimated(share, F.lit(1.0), F.lit(1.0))
-    single = counts.where("gram IS NOT NULL").select("gram", toxic.alias("rt"), ordinary.alias("ro"))
-    kept_single = single.withColumn("ratio", F.log(F.col("rt") / F.col("ro"))).where(F.abs("ratio") >= LEAST_RATIO)
-    last = kept_single.select(F.col("gram").alias("last"), "rt", "ro", F.col("ratio").alias("lower"))
-    counts = _class_counts(labelled, last)
-    pairs = counts.where("gram IS NOT NULL").withColumn("last", F.substring_index("gram", " ", -1)).join(F.broadcast(last), "last", "left")
-    toxic, ordinary = estimated(toxic_share(counts), F.coalesce("rt", F.lit(1.0)), F.coalesce("ro", F.lit(1.0)))
-    kept_pairs = pairs.withColumn("ratio", F.log(toxic / ordinary)).where(
-        F.abs(F.col("ratio") - F.coalesce("lower", F.lit(0.0))) >= LEAST_RATIO
-    )
-    return {r["gram"]: r["ratio"] for r in kept_single.select("gram", "ratio").union(kept_pairs.select("gram", "ratio")).collect()}
 
+def mean_log_ratio(text: str, weights: dict[str, float], ends: set[str]) -> float:
+    """The difference of the two log-likelihoods per word; 0 for a text without words.
 
-def mean_log_ratio(text: str, ratios: dict[str, float], ends: set[str]) -> float:
-    """The difference of the two log-likelihoods per word; 0 for a text without words."""
+    ``ends`` are the last words of the pairs in ``weights``.
+    """
     words = words_of(text)
     total, before = 0.0, ""
     for word in words:
-        if word in ends:
-            total += ratios.get(f"{before} {word}", ratios.get(word, 0.0))
+        weight = weights.get(word, 0.0)
+        total += weights.get(f"{before} {word}", weight) if word in ends else weight
         before = word
     return total / max(len(words), 1)
 
@@ -131,29 +210,36 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
     return float(ranked[best] + max(ranked[best + 1] if best + 1 < len(ranked) else 0.0, 0.0)) / 2
 
 
-def _scored(docs: DataFrame, ratios: dict[str, float], threshold: float) -> DataFrame:
-    ends = {gram.rpartition(" ")[2] for gram in ratios}
-
-    def score(text: str) -> float:
-        value = max(mean_log_ratio(text, ratios, ends), 0.0)
-        return value if threshold == 0 else value / (value + threshold)
+def _scored(docs: DataFrame, weights: dict[str, float], score: Callable[[float], float]) -> DataFrame:
+    ends = {gram.rpartition(" ")[2] for gram in weights if " " in gram}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [score(text.as_py() or "") for text in batch.column("text")]
+            texts = [text.as_py() or "" for text in batch.column("text")]
+            scores = [score(mean_log_ratio(t, weights, ends)) if _WORD.search(t) else 0.0 for t in texts]
             yield batch.append_column("_toxicity", pa.array(scores, pa.float64()))
 
     return docs.mapInArrow(run, StructType([*docs.schema, StructField("_toxicity", DoubleType())]))
 
 
+def scale(threshold: float) -> Callable[[float], float]:
+    """Mean log ratios as scores from 0 to 1, in the same order; ``threshold`` becomes 0.5."""
+
+    def score(value: float) -> float:
+        distance = value / threshold - 1
+        return (1 + distance / (1 + abs(distance))) / 2
+
+    return score if math.isfinite(threshold) else lambda value: 0.0
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``_toxicity`` to every document: a score from 0 to 1, as ``labels`` marks it.
 
     ``docs`` has ``doc_id`` and ``text`` (null counts as empty); ``labels`` has
     ``doc_id`` and ``toxic``, and rows without either are not used.  Other
-    columns of ``docs`` are kept.  The models are learned from a sample of the labelled
-    documents, bounded by ``SAMPLE_DOCUMENTS``; all documents are scored over
-    their whole texts.  0.5 is the split with the best F1 on that sample.
+    columns of ``docs`` are kept.  The class counts come from a sample of the labelled
+    documents, bounded by ``SAMPLE_DOCUMENTS``, and the shared counts from all
+    documents; all are scored over their whole texts.  0.5 is the split with the best F1 on that sample.
     Texts without words score 0, as do all if only one class has labels.
     """
     sample = (
@@ -163,10 +249,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = cut_lineage(
         docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id").select("toxic", "text")
     )
-    ratios = log_ratios(labelled)
-    known = _scored(labelled, ratios, 0.0).select("toxic", "_toxicity").toPandas()
+    texts = docs.select(text_or_empty().alias("text"))
+    weights = {gram: evidence(ratio) for gram, ratio in log_ratios(labelled, texts).items()}
+    known = _scored(labelled, weights, float).select("toxic", "_toxicity").toPandas()
     threshold = best_threshold(known["_toxicity"].to_numpy("f8"), known["toxic"].to_numpy("i8"))
-    return _scored(docs, ratios, threshold)
+    return _scored(docs, weights, scale(threshold))
 
 
 def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

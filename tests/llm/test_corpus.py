@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -270,6 +271,28 @@ def test_rare_ordinary_phrases_correct_a_toxic_last_word(spark):
     assert ratios["garden zonk"] <= ratios["zonk"] - 1
 
 
+def test_word_likelihoods_against_counting(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(30)]
+    rows = [(int(i % 3 == 0), " ".join(rng.choices(words[i % 3 :], k=rng.randint(0, 40)))) for i in range(60)]
+    others = [(None, " ".join(rng.choices([*words, "unseen"], k=50))) for _ in range(40)] + [(None, None), (None, "")]
+    labelled = spark.createDataFrame(rows, "toxic int, text string")
+    texts = spark.createDataFrame(rows + others, "toxic int, text string").repartition(5)
+    got = toxicity.log_ratios(labelled, texts)
+
+    def before(chosen):
+        pairs = {p for _, t in chosen for w in [(t or "").split()] for p in zip(["", *w], w)}
+        return {w: sum(b == w for _, b in pairs) for w in words}
+
+    toxic, ordinary, shared = before([r for r in rows if r[0]]), before([r for r in rows if not r[0]]), before(rows + others)
+    for word in words:
+        likelihoods = [
+            (max(own[word] - 0.75, 0) + 5) / (sum(own.values()) * shared[word] / sum(shared.values()) + 5) for own in (toxic, ordinary)
+        ]
+        assert got[word] == pytest.approx(math.log(likelihoods[0] / likelihoods[1]))
+    assert "unseen" not in got
+
+
 def test_toxicity_on_texts_not_seen(spark):
     # Made-up texts; "blarg" and "zonk" stand for insults.
     rng = random.Random(4)
@@ -285,4 +308,5 @@ def test_toxicity_on_texts_not_seen(spark):
     got = {r.doc_id: r._toxicity for r in toxicity.score_toxicity(docs, labels).collect()}
     wrong = sum((got[i] >= 0.5) != (i % 5 == 0) for i in range(400, 600))
     assert wrong <= 4 and got[600] == got[601] == 0.0
+    assert len({got[i] for i in range(600)}) > 550
     assert toxicity.score_toxicity(docs, labels.limit(0)).where("_toxicity > 0").count() == 0
