@@ -6,7 +6,6 @@ import math
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +36,21 @@ def words_of(text: str) -> list[str]:
 
 
 class _Codes(dict):
-    """Words as 32-bit numbers, computed once per word."""
+    """Words as numbers, computed once per word: place in the vocabulary plus 1 (or 0), then 32 bits of hash."""
+
+    def __init__(self, vocabulary: dict[str, int]):
+        self.vocabulary = vocabulary
 
     def __missing__(self, word: str) -> int:
-        code = self[word] = zlib.crc32(word.encode())
+        code = self[word] = self.vocabulary.get(word, -1) + 1 << 32 | zlib.crc32(word.encode())
         return code
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
 def context_counts(texts: DataFrame, vocabulary: dict[str, int], parts: int) -> np.ndarray:
     """How many different words stand before each word of ``vocabulary``, over all ``texts``.
 
@@ -52,7 +59,7 @@ def context_counts(texts: DataFrame, vocabulary: dict[str, int], parts: int) ->
     """
 
     def packed(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.unique(np.concatenate(pairs))
+        keys = _distinct(np.concatenate(pairs))
         part = (mixed(keys) % np.uint64(parts)).astype("i4")
         order = np.argsort(part, kind="stable")
         keys, cuts = keys[order], np.flatnonzero(np.diff(part[order])) + 1
@@ -62,14 +69,14 @@ def context_counts(texts: DataFrame, vocabulary: dict[str, int], parts: int) ->
         return pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(columns, pa.binary()), pa.array(before, pa.binary())], ["part", "words", "before"])
 
     def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, lot, size = _Codes(), [], 0
+        codes, lot, size = _Codes(vocabulary), [], 0
         for batch in batches:
             for text in batch.column(0):
-                words = words_of(text.as_py() or "")
-                known = np.fromiter(map(vocabulary.get, words, repeat(-1)), "i8", len(words))
-                before = np.fromiter(map(codes.__getitem__, ["", *words[:-1]]), "u8", max(len(words), 1))[: len(words)]
-                hit = known >= 0
-                lot.append(known[hit].astype("u8") << np.uint64(32) | before[hit])
+                words = ["", *words_of(text.as_py() or "")]
+                code = np.fromiter(map(codes.__getitem__, words), "u8", len(words))
+                place, before = code[1:] >> np.uint64(32), code[:-1] & np.uint64(0xFFFFFFFF)
+                known = place > 0
+                lot.append(place[known] - np.uint64(1) << np.uint64(32) | before[known])
                 size += len(lot[-1])
                 if size >= LOT:
                     yield packed(lot)
@@ -78,12 +85,13 @@ def context_counts(texts: DataFrame, vocabulary: dict[str, int], parts: int) ->
             yield packed(lot)
 
     def counted(table: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate([
+        keys = _distinct(np.concatenate([
             np.cumsum(np.frombuffer(w, "u4"), dtype="u8") << np.uint64(32) | np.frombuffer(b, "u4")
             for w, b in zip(table["words"].to_pylist(), table["before"].to_pylist())
         ]))
-        words, counts = np.unique(keys >> np.uint64(32), return_counts=True)
-        return pa.table({"word": words.astype("i4"), "n": counts.astype("i8")})
+        words = keys >> np.uint64(32)
+        first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+        return pa.table({"word": words[first].astype("i4"), "n": np.diff(first, append=len(words))})
 
     pairs = texts.select("text").mapInArrow(pairs_of, "part int, words binary, before binary")
     found = pairs.groupBy("part").applyInArrow(counted, "word int, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
