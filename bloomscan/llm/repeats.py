@@ -25,9 +25,13 @@ from bloomscan.llm.common import cut_lineage, new_folder, text_or_empty
 
 #: Symbols hashed at a time.
 CHUNK = 1 << 17
+#: Text that is read as one block, and text whose stretches make up one shard.  Tasks
+#: hold one of either at a time, so a larger corpus has more of them, not larger ones.
+BLOCK_BYTES, SHARD_BYTES = 1 << 24, 1 << 21
 #: An anchor found in more documents has its windows dealt out one by one, by
 #: their own hashes, so a passage that very many documents quote is not one shard's.
-HOT_DOCUMENTS = 200
+#: That costs a whole window per symbol, and so many stretches take less than 1 MB.
+HOT_DOCUMENTS = 10_000
 #: Null document ids count as larger than all others.
 NO_ID = np.iinfo("i8").max
 _BASE, _INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -146,6 +150,20 @@ def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _packed(data: bytes) -> bytes:
+    """Compressed, after its size: stretches overlap, so most of their text is a repeat."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
+    rows = column.to_pylist()
+    return [np.frombuffer(pa.decompress(r[8:], int.from_bytes(r[:8], "little"), "zstd"), kind) for r in rows]
+
+
+def _all_unpacked(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *_unpacked(column, kind)])
+
+
 def _places(anchors: np.ndarray, parts: int) -> np.ndarray:
     """Each anchor's shard and, in the lower half, its 32-bit key there.
 
@@ -208,13 +226,20 @@ def remove_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
     smaller than each other; rows without an id come last.
     """
     spark = docs.sparkSession
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Bucketed as read, without a shuffle: every task writes its own block.
+    size = docs.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(buckets, (size["bytes"] or 0) // SHARD_BYTES)
+    block_rows = max(size["rows"] * BLOCK_BYTES // max(size["bytes"] or 0, 1), 1)
+    # The id's upper bits are the partition's number, the lower 33 count its rows.
+    row = F.monotonically_increasing_id()
+    inside = F.floor(row.bitwiseAND(F.lit((1 << 33) - 1)) / F.lit(block_rows)) % (1 << 16)
+    block = (F.spark_partition_id() % (1 << 15) * (1 << 16) + inside).cast("int")
+    # Bucketed as read, without a shuffle: every task writes its own blocks.
     name = f"text_blocks_{uuid.uuid4().hex}"
     (
-        docs.withColumn("text", text_or_empty().cast("binary")).withColumn("block", F.spark_partition_id())
+        docs.withColumn("text", text_or_empty().cast("binary")).withColumn("block", block)
         .write.format("parquet").option("compression", "zstd").option("path", new_folder(spark, "text-blocks"))
-        .bucketBy(parts, "block").saveAsTable(name)
+        .bucketBy(buckets, "block").saveAsTable(name)
     )
     texts = spark.table(name)
     slim = texts.select("block", "doc_id", "text")
@@ -261,16 +286,21 @@ def remove_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
             address, owner = address[order], ids[found.document + begin][order]
             starts = np.flatnonzero(np.append(True, address[1:] != address[:-1])) if len(address) else order
             lowest, highest = owner[starts], owner[np.append(starts[1:], len(owner)) - 1] if len(starts) else owner
-            one = order[starts]
+            # By shard and then in the order of the text, where neighbours have much in common.
+            part = _places(found.anchor[order[starts]], parts) >> np.uint64(32)
+            position = np.lexsort((order[starts], part))
+            part, one, lowest, highest = part[position], order[starts][position], lowest[position], highest[position]
             lengths = found.last[one] - found.first[one] + rule.window
-            split = _by_part(0, _places(found.anchor[one], parts), [np.arange(len(one))])
-            for part, rows in zip(split["part"].to_pylist(), split["c0"].to_pylist()):
-                rows = np.frombuffer(rows, "i8")
-                text = _gather(symbols, found.first[one[rows]], lengths[rows]).astype(rule.stored)
-                arrays = (text, lengths[rows].astype("i4"), lowest[rows], highest[rows] - lowest[rows])
-                out[part].append(tuple(a.tobytes() for a in arrays))
+            text = _gather(symbols.astype(rule.stored), found.first[one], lengths)
+            columns = [a.tobytes() for a in (text, lengths.astype("i4"), lowest, highest - lowest)]
+            cuts = np.flatnonzero(np.append(part[1:] != part[:-1], True)) + 1 if len(part) else np.zeros(0, "i8")
+            stops = zip((np.cumsum(lengths)[cuts - 1] * text.itemsize).tolist(), (4 * cuts).tolist(), (8 * cuts).tolist())
+            begins = 0, 0, 0
+            for number, ends_ in zip(part[cuts - 1].tolist(), stops):
+                (a, b, c), (x, y, z), begins = begins, ends_, ends_
+                out[number].append((columns[0][a:x], columns[1][b:y], columns[2][c:z], columns[3][c:z]))
         numbers = [pa.array(list(out), pa.int32()), pa.array([table["block"][0].as_py() for _ in out], pa.int32())]
-        packed = [pa.array([b"".join(r[i] for r in rows) for rows in out.values()], pa.binary()) for i in range(4)]
+        packed = [pa.array([_packed(b"".join(r[i] for r in rows)) for rows in out.values()], pa.binary()) for i in range(4)]
         return pa.table([*numbers, *packed], names=["part", "block", "c0", "c1", "c2", "c3"])
 
     def compared(table: pa.Table) -> pa.Table:
@@ -300,24 +330,37 @@ def remove_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
 _ANSWER = np.dtype([("first", "<i4"), ("count", "<i4")])
 
 
+def _may_share_windows(hashes: Hashes, begins: np.ndarray, rule: Rule) -> np.ndarray:
+    """Which of these different stretches have another one's anchor; only they can have equal windows."""
+    grams = begins[:, None] + np.arange(rule.window - rule.gram + 1)
+    anchors = hashes.runs(grams, grams + rule.gram).min(axis=1)
+    _, at, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+    return counts[at] > 1
+
+
 def _smallest_owners(table: pa.Table, rule: Rule) -> pa.Table:
     """For one shard's stretches: which windows start in a document with a smaller id."""
-    lengths, all_symbols = _joined(table["c1"], "i4").astype("i8"), _joined(table["c0"], rule.stored)
-    lowest = _joined(table["c2"], "i8")
-    highest = lowest + _joined(table["c3"], "i8")
+    by_row = _unpacked(table["c1"], "i4")
+    lengths, all_symbols = np.concatenate(by_row).astype("i8"), _all_unpacked(table["c0"], rule.stored)
+    lowest = _all_unpacked(table["c2"], "i8")
+    highest = lowest + _all_unpacked(table["c3"], "i8")
     stops = np.cumsum(lengths)
-    address = Hashes(all_symbols).runs(stops - lengths, stops)
-    block = np.repeat(table["block"].to_numpy(), [len(x) // 4 for x in table["c1"].to_pylist()])
+    hashes = Hashes(all_symbols)
+    address = hashes.runs(stops - lengths, stops)
+    block = np.repeat(table["block"].to_numpy(), [len(x) for x in by_row])
     distinct, one, at = np.unique(address, return_index=True, return_inverse=True)
     smallest = np.full(len(distinct), NO_ID)
     np.minimum.at(smallest, at, lowest)
     begins, sizes = (stops - lengths)[one], lengths[one]
-    symbols = _gather(all_symbols, begins, sizes)
-    classes = rule.classes(symbols, sizes, rule.window)
     windows = sizes - rule.window + 1
-    least = np.full(int(classes.max()) + 1, NO_ID)
-    np.minimum.at(least, classes, np.repeat(smallest, windows))
-    owner = least[classes]
+    owner = np.repeat(smallest, windows)
+    alike = _may_share_windows(hashes, begins, rule)
+    if alike.any():
+        classes = rule.classes(_gather(all_symbols, begins[alike], sizes[alike]), sizes[alike], rule.window)
+        compared = np.repeat(alike, windows)
+        least = np.full(int(classes.max()) + 1, NO_ID)
+        np.minimum.at(least, classes, owner[compared])
+        owner[compared] = least[classes]
     # Ranges of equal owners inside each stretch.
     starts = np.cumsum(windows) - windows
     edge = np.append(True, owner[1:] != owner[:-1])
@@ -340,7 +383,7 @@ def _smallest_owners(table: pa.Table, rule: Rule) -> pa.Table:
     columns = [np.split(x, cuts) for x in (address[row], owner[first[which]], answer)] if len(row) else [[], [], []]
     blocks = block[row][np.append(0, cuts).astype("i8")] if len(row) else block[:0]
     return pa.table(
-        [pa.array(blocks.astype("i4")), *(pa.array([x.tobytes() for x in c], pa.binary()) for c in columns)],
+        [pa.array(blocks.astype("i4")), *(pa.array([_packed(x.tobytes()) for x in c], pa.binary()) for c in columns)],
         names=["block", "c2", "c3", "c4"],
     )
 
@@ -350,8 +393,8 @@ def _cut_texts(table: pa.Table, answers: pa.Table, rule: Rule, parts: int) -> pa
     present = answers["c0"].is_valid()
     anchors, hot = _sorted_anchors(answers.filter(present))
     found = answers.filter(answers["c2"].is_valid())
-    address, owner = _joined(found["c2"], "u8"), _joined(found["c3"], "i8")
-    ranges = _joined(found["c4"], _ANSWER)
+    address, owner = _all_unpacked(found["c2"], "u8"), _all_unpacked(found["c3"], "i8")
+    ranges = _all_unpacked(found["c4"], _ANSWER)
     order = np.argsort(address, kind="stable")
     address, owner, ranges = address[order], owner[order], ranges[order]
     ids, texts = _ids(table), table["text"]

@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bloomscan.llm import (
@@ -71,6 +72,21 @@ def test_repeated_bytes(docs, rows, empty, monkeypatch, hot):
     assert suffix_array.remove_repeated_bytes(empty, 50).count() == 0
 
 
+def test_texts_are_compared_in_blocks_of_bounded_size(spark, monkeypatch):
+    """One input partition becomes many blocks and shards, with the same answers."""
+    texts = [(i, f"{i % 7} common passage that is longer than the window of fifty bytes {i}" * 3, 0) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, kept int").coalesce(1)
+    monkeypatch.setattr("bloomscan.llm.repeats.BLOCK_BYTES", 2000)
+    monkeypatch.setattr("bloomscan.llm.repeats.SHARD_BYTES", 100)
+    before = {t.name for t in spark.catalog.listTables()}
+    got = suffix_array.remove_repeated_bytes(docs, 50).collect()
+    want = without_repeats(texts, 50, lambda t: t.encode())
+    assert {r.doc_id: (r._symbols, r._removed, [*r._kept]) for r in got} == want
+    [blocks] = {t.name for t in spark.catalog.listTables() if t.name.startswith("text_blocks")} - before
+    sizes = spark.table(blocks).groupBy("block").agg(F.sum(F.octet_length("text")).alias("n")).collect()
+    assert len(sizes) > 5 and max(r.n for r in sizes) <= 2500
+
+
 def test_repeated_words(docs, rows, empty):
     want = {i: (n, r, b" ".join(k)) for i, (n, r, k) in without_repeats(rows, 13, lambda t: t.encode().split()).items()}
     got = fm_index.remove_repeated_words(docs, 13).collect()
