@@ -26,8 +26,10 @@ BACKOFF_COUNTS = 5.0
 LEAST_RATIO = 1.0
 #: Pairs seen after fewer different words are backed off too, unless their last word tells the classes apart.
 LEAST_CONTEXTS = 4
-#: Pairs of words compared at a time, and text per shard when they are counted.
-LOT, SHARD_BYTES = 1 << 22, 1 << 26
+#: Pairs of words sorted at a time, different pairs held before they are sent, and text per shard when they are counted.
+LOT, HELD, SHARD_BYTES = 1 << 20, 1 << 21, 1 << 25
+#: Words whose codes a task remembers.
+REMEMBERED = 1 << 17
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -42,12 +44,15 @@ class _Codes(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
         code = self[word] = self.vocabulary.get(word, -1) + 1 << 32 | zlib.crc32(word.encode())
         return code
 
 
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    keys = np.sort(keys)
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    keys = np.concatenate(parts)
+    keys.sort()
     return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
 
 
@@ -59,7 +64,7 @@ def context_counts(texts: DataFrame, vocabulary: dict[str, int], parts: int) ->
     """
 
     def packed(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        keys = _distinct(np.concatenate(pairs))
+        keys = _distinct(pairs)
         part = (mixed(keys) % np.uint64(parts)).astype("i4")
         order = np.argsort(part, kind="stable")
         keys, cuts = keys[order], np.flatnonzero(np.diff(part[order])) + 1
@@ -70,6 +75,7 @@ def context_counts(texts: DataFrame, vocabulary: dict[str, int], parts: int) ->
 
     def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, lot, size = _Codes(vocabulary), [], 0
+        held: list[np.ndarray] = []
         for batch in batches:
             for text in batch.column(0):
                 words = ["", *words_of(text.as_py() or "")]
@@ -79,16 +85,19 @@ def context_counts(texts: DataFrame, vocabulary: dict[str, int], parts: int) ->
                 lot.append(place[known] - np.uint64(1) << np.uint64(32) | before[known])
                 size += len(lot[-1])
                 if size >= LOT:
-                    yield packed(lot)
+                    held.append(_distinct(lot))
                     lot, size = [], 0
-        if size:
-            yield packed(lot)
+                    if sum(map(len, held)) >= HELD:
+                        yield packed(held)
+                        held = []
+        if held or size:
+            yield packed(held + lot)
 
     def counted(table: pa.Table) -> pa.Table:
-        keys = _distinct(np.concatenate([
+        keys = _distinct([
             np.cumsum(np.frombuffer(w, "u4"), dtype="u8") << np.uint64(32) | np.frombuffer(b, "u4")
             for w, b in zip(table["words"].to_pylist(), table["before"].to_pylist())
-        ]))
+        ])
         words = keys >> np.uint64(32)
         first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
         return pa.table({"word": words[first].astype("i4"), "n": np.diff(first, append=len(words))})

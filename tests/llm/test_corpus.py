@@ -309,6 +309,22 @@ def test_word_likelihoods_against_counting(spark):
     assert "unseen" not in got
 
 
+def test_word_codes_stay_bounded_and_counts_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "REMEMBERED", 50)
+    codes = toxicity._Codes({"w7": 3})
+    assert {codes[f"w{i}"] >> 32 for i in range(1000) if i % 100 == 7} == {0, 4} and codes["w7"] >> 32 == 4
+    for i in range(1000):
+        codes[f"w{i}"]
+    assert len(codes) <= 50
+    monkeypatch.setattr(toxicity, "LOT", 30)
+    monkeypatch.setattr(toxicity, "HELD", 45)
+    texts = [" ".join(f"w{i * j % 17}" for j in range(40)) for i in range(30)]
+    pairs = {(w, b) for t in texts for b, w in zip(["", *t.split()], t.split())}
+    vocabulary = {f"w{i}": i for i in range(17)}
+    got = toxicity.context_counts(spark.createDataFrame([(t,) for t in texts], "text string"), vocabulary, 3)
+    assert got.tolist() == [sum(w == word for w, _ in pairs) for word in vocabulary]
+
+
 def test_toxicity_on_texts_not_seen(spark):
     # Made-up texts; "blarg" and "zonk" stand for insults.
     rng = random.Random(4)
