@@ -45,6 +45,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
+# Records per written file.  Texts may hold line breaks, so a file is read whole by
+# one task; more rows make more files, not larger ones.
+FILE_RECORDS = 250_000
 
 
 YEARLY_NAME = r"(?i)(^|/)havainto[0-9]{2}\.csv$"
@@ -136,7 +139,8 @@ def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
     An existing folder at ``path`` is replaced only with ``replace=True``.
     """
     mode = "overwrite" if replace else "errorifexists"
-    df.write.mode(mode).options(**CSV_OPTIONS).option("encoding", "UTF-8").csv(path)
+    writer = df.write.mode(mode).options(**CSV_OPTIONS).option("encoding", "UTF-8")
+    writer.option("maxRecordsPerFile", FILE_RECORDS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -65,6 +65,16 @@ def test_csv_roundtrip_keeps_text_and_types(spark):
     assert rows_of_spark(back, 12) == rows_of_spark(df, 12)
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr("bloomscan.sources.csv_files.FILE_RECORDS", 100)
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    rows = spark.range(1000).coalesce(1)
+    write_csv(rows, path)
+    back = read_csv(spark, path, rows.schema)
+    assert len(back.inputFiles()) == 10
+    assert sorted(r["id"] for r in back.collect()) == list(range(1000))
+
+
 def test_geojson_lines_parse_back(spark):
     feats = spark.createDataFrame(
         [(0, "Feature", ("A",), ("Polygon", "[[[0,0],[1,0],[1,1],[0,0]]]")), (1, "Feature", ("B",), None)],
