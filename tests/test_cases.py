@@ -457,6 +457,15 @@ def test_split_shares_hold_for_each_level_and_overall(spark):
         assert abs(r["test"] - 2.6) <= 1 and abs(r["validation"] - 2.6) <= 1
 
 
+def test_split_moves_only_rows_near_its_limits(spark):
+    df = spark.range(0, 20_000, numPartitions=4).select(
+        F.col("id").alias("obs_key"), (F.col("id") % 4).cast("int").alias("label"), F.spark_partition_id().alias("origin")
+    )
+    split = MD.stratified_split(df).withColumn("at", F.spark_partition_id())
+    stayed = split.groupBy("at").agg(F.count("*").alias("n"), F.countDistinct("origin").alias("origins")).where("origins = 1")
+    assert stayed.agg(F.sum("n")).first()[0] > 19_000
+
+
 def test_nearest_points_with_one_far_away(spark):
     points = [(60.0 + i / 10, 25.0) for i in range(4)] + [(-60.0, -170.0)]
     probes = [(i, 61.0 + i, 24.0) for i in range(5)]
