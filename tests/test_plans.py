@@ -48,3 +48,8 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     assert rows_of_spark(WE.trailing_weather(obs, daily)) == rows_of_spark(
         WE.trailing_weather(obs.repartition(5), daily.repartition(3))
     )
+
+
+def test_enriched_rows_are_written_without_sorting_them_into_years(spark, tiny_dir):
+    files = jobs.enrich_observations(spark, tiny_dir).inputFiles()
+    assert files and not any("/year=" in file for file in files)
