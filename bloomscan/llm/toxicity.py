@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -37,6 +38,32 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+class WordTable(Mapping):
+    """Numbers by word, in two arrays.
+
+    A dict of all labelled words takes many times their memory, so tasks make one
+    from ``items`` for as long as they look words up; single look-ups scan the array.
+    """
+
+    def __init__(self, words: pa.Array, numbers: np.ndarray):
+        self.words, self.numbers = words, numbers
+
+    def __getitem__(self, word: str) -> float:
+        at = pc.index(self.words, word).as_py()
+        if at < 0:
+            raise KeyError(word)
+        return self.numbers[at].item()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.words.to_pylist())
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def items(self) -> Iterator[tuple[str, float]]:
+        return zip(self.words.to_pylist(), self.numbers.tolist())
+
+
 class _Codes(dict):
     """Words as numbers, computed once per word: place in the vocabulary plus 1 (or 0), then 32 bits of hash."""
 
@@ -56,12 +83,13 @@ def _distinct(parts: list[np.ndarray]) -> np.ndarray:
     return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
 
 
-def context_counts(texts: DataFrame, vocabulary: dict[str, int], parts: int) -> np.ndarray:
+def context_counts(texts: DataFrame, vocabulary: Mapping[str, int], parts: int) -> np.ndarray:
     """How many different words stand before each word of ``vocabulary``, over all ``texts``.
 
     Every task drops its own repeats first.  Pairs are then dealt by both words, so a
     frequent word is counted in many shards and no shard gets all of it.
     """
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def packed(pairs: list[np.ndarray]) -> pa.RecordBatch:
         keys = _distinct(pairs)
@@ -74,7 +102,7 @@ def context_counts(texts: DataFrame, vocabulary: dict[str, int], parts: int) ->
         return pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(columns, pa.binary()), pa.array(before, pa.binary())], ["part", "words", "before"])
 
     def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, lot, size = _Codes(vocabulary), [], 0
+        codes, lot, size = _Codes(dict(shared.value.items())), [], 0
         held: list[np.ndarray] = []
         for batch in batches:
             for text in batch.column(0):
@@ -103,9 +131,10 @@ def context_counts(texts: DataFrame, vocabulary: dict[str, int], parts: int) ->
         return pa.table({"word": words[first].astype("i4"), "n": np.diff(first, append=len(words))})
 
     pairs = texts.select("text").mapInArrow(pairs_of, "part int, words binary, before binary")
-    found = pairs.groupBy("part").applyInArrow(counted, "word int, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    found = pairs.groupBy("part").applyInArrow(counted, "word int, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    shared.destroy()
     counts = np.zeros(len(vocabulary))
-    counts[found["word"].to_numpy("i8")] = found["n"].to_numpy("f8")
+    counts[found["word"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
@@ -164,7 +193,7 @@ def _pair_ratios(labelled: DataFrame, telling: DataFrame) -> dict[str, float]:
     return {r["gram"]: r["ratio"] for r in kept.collect()}
 
 
-def log_ratios(labelled: DataFrame, texts: DataFrame | None = None) -> dict[str, float]:
+def log_ratios(labelled: DataFrame, texts: DataFrame | None = None) -> WordTable:
     """Log of toxic over ordinary likelihood, for every labelled word and for telling pairs.
 
     ``labelled`` has ``toxic`` (1 or 0) and ``text``; the shared counts come from all of
@@ -174,17 +203,20 @@ def log_ratios(labelled: DataFrame, texts: DataFrame | None = None) -> dict[str,
     counts; a word that no labelled text has is equally likely in both classes.
     """
     texts = labelled if texts is None else texts
-    words = labelled.select("text").mapInArrow(_distinct_words, "word string").distinct().toPandas()["word"]
-    vocabulary = {word: i for i, word in enumerate(sorted(words))}
+    words = labelled.select("text").mapInArrow(_distinct_words, "word string").distinct().toArrow()["word"].combine_chunks()
+    vocabulary = WordTable(words, np.arange(len(words)))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     toxic, ordinary = (context_counts(labelled.where(F.col("toxic") == c), vocabulary, 8) for c in (1, 0))
     if not toxic.any() or not ordinary.any():
-        return {}
+        return WordTable(words[:0], np.zeros(0))
     shared = context_counts(texts, vocabulary, 8 + size // SHARD_BYTES)
     likelier = word_likelihoods(toxic, ordinary, shared)
-    ratios = dict(zip(vocabulary, np.log(likelier[0] / likelier[1]).tolist()))
-    telling = [(w, float(t), float(o)) for w, t, o in zip(vocabulary, *likelier) if abs(ratios[w]) >= LEAST_RATIO]
-    return ratios | _pair_ratios(labelled, labelled.sparkSession.createDataFrame(telling, "last string, rt double, ro double"))
+    ratios = np.log(likelier[0] / likelier[1])
+    tells = np.flatnonzero(np.abs(ratios) >= LEAST_RATIO)
+    # Made from an Arrow table, which needs no Python process on the executors.
+    telling = pa.table({"last": words.take(pa.array(tells)), "rt": likelier[0][tells], "ro": likelier[1][tells]})
+    pairs = _pair_ratios(labelled, labelled.sparkSession.createDataFrame(telling))
+    return WordTable(pa.concat_arrays([words, pa.array(pairs, words.type)]), np.append(ratios, [*pairs.values()]))
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,12 +259,14 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
     return float(ranked[best] + max(ranked[best + 1] if best + 1 < len(ranked) else 0.0, 0.0)) / 2
 
 
-def _scored(docs: DataFrame, weights: dict[str, float], score: Callable[[float], float]) -> DataFrame:
-    ends = {gram.rpartition(" ")[2] for gram in weights if " " in gram}
+def _scored(docs: DataFrame, table: WordTable, score: Callable[[float], float]) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = dict(shared.value.items())
+        ends = {gram.rpartition(" ")[2] for gram in weights if " " in gram}
         for batch in batches:
-            texts = [text.as_py() or "" for text in batch.column("text")]
+            texts = (text.as_py() or "" for text in batch.column("text"))
             scores = [score(mean_log_ratio(t, weights, ends)) if _WORD.search(t) else 0.0 for t in texts]
             yield batch.append_column("_toxicity", pa.array(scores, pa.float64()))
 
@@ -267,7 +301,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id").select("toxic", "text")
     )
     texts = docs.select(text_or_empty().alias("text"))
-    weights = {gram: evidence(ratio) for gram, ratio in log_ratios(labelled, texts).items()}
+    ratios = log_ratios(labelled, texts)
+    weights = WordTable(ratios.words, np.fromiter(map(evidence, ratios.numbers.tolist()), "f8", len(ratios)))
     known = _scored(labelled, weights, float).select("toxic", "_toxicity").toPandas()
     threshold = best_threshold(known["_toxicity"].to_numpy("f8"), known["toxic"].to_numpy("i8"))
     return _scored(docs, weights, scale(threshold))

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -325,6 +326,21 @@ def test_word_codes_stay_bounded_and_counts_stay_whole(spark, monkeypatch):
     assert got.tolist() == [sum(w == word for w, _ in pairs) for word in vocabulary]
 
 
+def test_many_labelled_words_take_little_memory(spark):
+    rows = [(i % 2, " ".join(f"w{i}x{j}" for j in range(1000))) for i in range(100)]
+    labelled = spark.createDataFrame(rows, "toxic int, text string")
+    tracemalloc.start()
+    ratios = toxicity.log_ratios(labelled)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(ratios) >= 100_000 and peak < 10_000_000
+
+
+def test_classes_with_equal_texts_tell_nothing(spark):
+    labelled = spark.createDataFrame([(i % 2, "calm clear water") for i in range(4)], "toxic int, text string")
+    assert {*toxicity.log_ratios(labelled).items()} == {("calm", 0.0), ("clear", 0.0), ("water", 0.0)}
+
+
 def test_toxicity_on_texts_not_seen(spark):
     # Made-up texts; "blarg" and "zonk" stand for insults.
     rng = random.Random(4)
