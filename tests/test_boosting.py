@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bloomscan.operators import boosting
 from bloomscan.operators.boosting import BoostedTrees, fit_boosted_trees
 
 
@@ -74,3 +75,11 @@ def test_rows_of_one_class_get_that_class(spark):
     assert (model.probabilities(np.array([[1.0], [9.0]])) == 1).all()
     with pytest.raises(ValueError):
         fit_boosted_trees(only.limit(0), 1, rounds=3, learning_rate=0.1, depth=2)
+
+
+def test_every_task_helps_to_grow_one_tree_per_round_and_class(spark, rows, model, monkeypatch):
+    monkeypatch.setattr(boosting, "TASK_ROWS", 300)
+    spread = fit_boosted_trees(rows, 3, rounds=12, learning_rate=0.3, depth=3)
+    assert spread.trees.feature.shape == (12, 3, 7)
+    for part in ("feature", "cut", "value"):
+        assert (getattr(spread.trees, part) == getattr(model.trees, part)).all()
